@@ -1,0 +1,81 @@
+"""A Parquet table that takes upserts without being rewritten for each batch."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from quayside.operators.joins import with_keys_in, without_keys_in
+from quayside.operators.ranking import latest_per_key
+from quayside.storage.snapshots import Snapshots
+
+
+class KeyedTable:
+    """A full copy of a table plus the batches of changed rows that arrived since.
+
+    An upsert writes only its own batch. Reading lays the batches over the copy: for each changed
+    key, the row that is greatest in the ``newest_by`` columns wins. Since that does not depend on
+    arrival order, late and replayed batches are harmless. Once ``max_pending`` batches have piled
+    up they are folded into a new copy.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        newest_by: Sequence[str],
+        max_pending: int = 32,
+    ):
+        self.keys = list(keys)
+        self.newest_by = list(newest_by)
+        self.max_pending = max_pending
+        self._copies = Snapshots(spark, f"{folder}/full")
+        self._batches = Snapshots(spark, f"{folder}/changes")
+
+    def declare(self, schema: StructType) -> None:
+        """Name the columns in advance, so that the table reads as empty before its first write."""
+        self._copies.declare(schema)
+        self._batches.declare(schema)
+
+    def version(self) -> int | None:
+        """The number of the last batch: 0 before the first, None if nothing is stored."""
+        return self._batches.latest() or self._copies.latest()
+
+    def initialize(self, rows: DataFrame) -> None:
+        """Store the starting rows, which may repeat keys. An existing table stays as it is."""
+        if self.version() is None:
+            self._copies.write(rows, version=0)
+
+    def upsert(self, rows: DataFrame) -> int:
+        """Apply a batch as a whole and return the table's new version."""
+        version = self._batches.write(rows)
+        if version - (self._copies.latest() or 0) >= self.max_pending:
+            self.compact()
+        return version
+
+    def compact(self) -> None:
+        """Fold the pending batches into a new full copy, which makes reading cheaper."""
+        version = self.version()
+        if version != self._copies.latest():
+            self._copies.write(self.read(version), version)
+
+    def changes(self, after: int, up_to: int) -> DataFrame:
+        """The rows upserted between two different versions, whether or not they won."""
+        return self._batches.read(*(v for v in self._batches.versions(after) if v <= up_to))
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table now, or as it was at an earlier version."""
+        version = self.version() if version is None else version
+        if version is None:
+            return self._copies.read()
+        copied = self._copies.latest(up_to=version)
+        if copied == version:
+            return self._copies.read(copied)
+        changes = self.changes(copied or 0, version)
+        if copied is None:
+            return latest_per_key(changes, self.keys, self.newest_by)
+        rows = self._copies.read(copied)
+        rivals = with_keys_in(rows.dropna(subset=self.newest_by), changes, self.keys)
+        winners = latest_per_key(rivals.unionByName(changes), self.keys, self.newest_by)
+        return without_keys_in(rows, changes, self.keys).unionByName(winners)
