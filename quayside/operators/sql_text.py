@@ -1,5 +1,6 @@
 """Spark SQL statements that run over DataFrames and can also be stored as catalog views."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -21,7 +22,8 @@ def literal(value: Value) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Braces too, or Spark would expand ${...} and they could pass for a table's placeholder.
+        return "'" + re.sub(r"['\\{}]", lambda found: f"\\u{ord(found[0]):04x}", value) + "'"
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     return str(value)
@@ -35,11 +37,8 @@ class Statement:
 
     def bind(self, **values: Value) -> "Statement":
         """Fill in the values. A view keeps only text, so they cannot stay parameters."""
-        escaped = {
-            name: literal(value).replace("{", "{{").replace("}", "}}")
-            for name, value in values.items()
-        }
-        return Statement(Template(self.text).substitute(escaped))
+        literals = {name: literal(value) for name, value in values.items()}
+        return Statement(Template(self.text).substitute(literals))
 
     def over(self, **tables: DataFrame) -> DataFrame:
         """The query's rows for these DataFrames."""

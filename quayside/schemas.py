@@ -73,6 +73,9 @@ ORDER_UPDATES = StructType(
 # Of two updates to one order, the one that is greater in these columns is newer.
 UPDATE_SEQUENCE = ("changedat", "updateid")
 
+# Delivered CSV files, archived as one row per line. Line 1 of a file is its header.
+SOURCE_LINES = _schema("lineid feed filename lineno rawline", lineid=LongType(), lineno=_INT)
+
 DIRECT = {
     "suppliers": _schema("supplierid suppliername supplierrating", supplierrating=_INT),
     "products": _schema(

@@ -11,8 +11,6 @@ from quayside.sources.tables import read_table
 from quayside.storage import files
 from quayside.storage.scratch import scratch_folder
 
-ARCHIVE_SCHEMA = "lineid bigint, feed string, filename string, lineno int, rawline string"
-
 _LAYOUTS = {**{feed: schemas.DIRECT[table] for table, feed in FEEDS.items()}, **schemas.BRONZE}
 
 
@@ -52,6 +50,6 @@ def restore_files(
 def restored_source(spark: SparkSession, data_dir: str, feeds: Collection[str]) -> str:
     """Restore feeds from ``source_csv_lines`` into a scratch folder and return that folder."""
     source_dir = scratch_folder(spark, "source") + "/feeds"
-    archive = read_table(spark, data_dir, "source_csv_lines", ARCHIVE_SCHEMA)
+    archive = read_table(spark, data_dir, "source_csv_lines", schemas.SOURCE_LINES)
     restore_files(archive, feeds, source_dir)
     return source_dir

@@ -1,6 +1,7 @@
 """Sources, triggers and state settings that the streaming jobs share."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -17,6 +18,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 def stream_updates(
@@ -72,5 +74,5 @@ def start_aggregate(
         store(changed)
 
     writer = triggered(aggregate, checkpoint, every).outputMode("update").foreachBatch(store_batch)
-    with _state_on_disk(aggregate.sparkSession):
+    with _starting, _state_on_disk(aggregate.sparkSession):
         return writer.start()
