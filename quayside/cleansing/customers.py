@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import parse_month_first_date, parse_month_first_timestamp
+from quayside.functions.dates import parse_date, parse_timestamp
 from quayside.functions.text import canonical, digits_of, label_by_prefix
 
 # The shop marks a copied account by putting this letter in its id.
@@ -22,7 +22,7 @@ def is_original_account(marker: str = DUPLICATE_MARKER) -> Column:
 
 def parse_customer_date(text: Column | str) -> Column:
     """The month-first date before the first space; a time after it is ignored."""
-    return parse_month_first_date(F.substring_index(F.trim(text), " ", 1))
+    return parse_date(F.substring_index(F.trim(text), " ", 1), "M/d/yyyy")
 
 
 def normalize_segment(segment: Column | str) -> Column:
@@ -35,9 +35,9 @@ def normalize_segment(segment: Column | str) -> Column:
     )
 
 
-def _dialled_digits(phone: Column | str) -> Column:
-    """The phone's digits after the international prefix 001, if it has one."""
-    return F.regexp_replace(digits_of(phone), r"\A001", "")
+def _dialled(digits: Column) -> Column:
+    """The digits after the international prefix 001, if there is one."""
+    return F.substr(digits, F.when(digits.startswith("001"), 4).otherwise(1))
 
 
 def normalize_customer_phone(phone: Column | str) -> Column:
@@ -46,15 +46,15 @@ def normalize_customer_phone(phone: Column | str) -> Column:
     A leading 1 also stays as the first of the ten digits, which is how stored numbers look.
     """
     digits = digits_of(phone)
-    country = F.when(F.rlike(digits, F.lit(r"\A(?:00)?1")), "+1").otherwise("")
-    number = F.substring(_dialled_digits(phone), 1, 10)
+    country = F.when(digits.startswith("1") | digits.startswith("001"), "+1").otherwise("")
+    number = F.substring(_dialled(digits), 1, 10)
     return F.when(F.length(digits) >= 10, F.concat(country, number))
 
 
 def extract_phone_extension(phone: Column | str) -> Column:
     """What follows the ten digits of a longer number; a single space for any other."""
-    extension = F.substr(_dialled_digits(phone), F.lit(11))
-    return F.when(F.length(digits_of(phone)) > 10, extension).otherwise(" ")
+    digits = digits_of(phone)
+    return F.when(F.length(digits) > 10, F.substr(_dialled(digits), F.lit(11))).otherwise(" ")
 
 
 @cache
@@ -64,7 +64,7 @@ def customer_rules() -> dict[str, Column]:
         "address": F.trim("address"),
         "postalcode": F.coalesce("postalcode", F.lit("NA")),
         "registrationdate": parse_customer_date("registrationdate"),
-        "lastlogindate": parse_month_first_timestamp("lastlogindate"),
+        "lastlogindate": parse_timestamp("lastlogindate", "M/d/yyyy H:mm"),
         "customersegment": normalize_segment("customersegment"),
         "dateofbirth": parse_customer_date("dateofbirth"),
         "phone": normalize_customer_phone("phone"),

@@ -5,12 +5,15 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import parse_mixed_timestamp
+from quayside.functions.dates import parse_iso_timestamp, parse_timestamp
 from quayside.functions.text import canonical, label_by_prefix
 
 TIMESTAMP_COLUMNS = ("orderdate", "shipdate", "actualdeliverydate")
 LABEL_COLUMNS = ("orderstatus", "shippingmethod", "paymentmethod", "paymentstatus")
 
+# The formats, besides ISO, in which order, ship and delivery times are sent.
+TIMESTAMP_FORMATS = ("MM/dd/yyyy HH:mm", "dd-MMM-yyyy hh:mma", "yyyyMMddHHmmss")
+
 # The shop's labels, each under the prefix by which it is recognized in raw text.
 ORDER_STATUSES = {
     "DELIVERED": "DELIVERED",
@@ -44,6 +47,11 @@ PAYMENT_STATUSES = {
 }
 
 
+def parse_mixed_timestamp(text: Column | str) -> Column:
+    """An order's time in any of the known formats, or null."""
+    return F.coalesce(parse_iso_timestamp(text), parse_timestamp(text, *TIMESTAMP_FORMATS))
+
+
 def normalize_order_status(status: Column | str) -> Column:
     """The known order status, or null."""
     return label_by_prefix(canonical(status), ORDER_STATUSES)

@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import parse_day_first_date, parse_year_first_date
+from quayside.functions.dates import parse_date
 
 # Suppliers known to report negative stock.
 NEGATIVE_STOCK_WATCHLIST = ("S002", "S004", "S005", "S006", "S007")
@@ -49,11 +49,8 @@ def flag_stock_anomaly(stock: Column, supplier: Column, watchlist: Sequence[str]
 
 def parse_launch_date(text: Column | str) -> Column:
     """A year-first date, or text starting with a date that, unlike a customer's, is day first."""
-    return F.coalesce(
-        parse_year_first_date(text, "/"),
-        parse_year_first_date(text, "-"),
-        parse_day_first_date(F.substring(text, 1, 10)),
-    )
+    day_first = parse_date(F.substring(text, 1, 10), "dd/MM/yyyy")
+    return F.coalesce(parse_date(text, "yyyy/M/d", "yyyy-M-d"), day_first)
 
 
 @cache

@@ -1,81 +1,54 @@
-"""Strict parsing of the date spellings in the shop's files.
-
-Each spelling is rearranged into ISO text and then cast. Spark's pattern-based parsers go through
-the session time zone and would move a time that falls in a daylight-saving gap; this does not.
-Text in any other shape, and impossible dates or times, give null.
-"""
+"""Strict parsing of the date spellings in the shop's files, free of any time zone."""
 
 from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.text import canonical, fullmatch
+from quayside.functions.text import fullmatch
 
 _YEAR = r"(?!0000)\d{4}"
-_MONTH_NAMES = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
-
-# Spellings of order, ship and delivery times.
-_ISO = rf" *{_YEAR}-\d\d-\d\d(?:[ Tt]\d\d:\d\d:\d\d)? *"
-_SLASHED = rf" *(\d\d)/(\d\d)/({_YEAR}) (\d\d:\d\d) *"
-_COMPACT = rf" *({_YEAR})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d) *"
-_TWELVE_HOUR = rf"(?i) *\d\d-[a-z]{{3}}-{_YEAR} (?:0[1-9]|1[0-2]):\d\d[ap]m *"
-
-_MONTH_FIRST = rf" *(\d\d?)/(\d\d?)/({_YEAR})"
-
-
-def _rearranged(text: Column | str, shape: str, iso: str) -> Column:
-    return F.when(fullmatch(text, shape), F.regexp_replace(text, rf"\A{shape}\z", iso))
-
-
-def _from_twelve_hour_clock(text: Column | str) -> Column:
-    """ISO text for a time spelt like ``05-Mar-2024 01:30PM``."""
-    day, month_name, year, clock_hour, minute, half = (
-        F.substring(canonical(text), start, length)
-        for start, length in ((1, 2), (4, 3), (8, 4), (13, 2), (16, 2), (18, 2))
-    )
-    month = F.find_in_set(month_name, F.lit(_MONTH_NAMES))
-    hour = clock_hour.try_cast("int") % 12 + F.when(half == "PM", 12).otherwise(0)
-    iso = F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), hour, F.lit(":"), minute)
-    return F.when(fullmatch(text, _TWELVE_HOUR), iso)
-
+_ISO_SHAPE = rf"{_YEAR}-\d\d-\d\d(?:[ Tt]\d\d:\d\d:\d\d)?"
 
-def parse_mixed_timestamp(text: Column | str) -> Column:
-    """Read ISO, ``MM/dd/yyyy HH:mm``, ``yyyyMMddHHmmss`` or ``dd-MMM-yyyy hh:mma`` text."""
-    iso = F.coalesce(
-        F.when(fullmatch(text, _ISO), F.upper(text)),
-        _rearranged(text, _SLASHED, "$3-$1-$2 $4"),
-        _rearranged(text, _COMPACT, "$1-$2-$3 $4:$5:$6"),
-        _from_twelve_hour_clock(text),
-    )
-    return iso.try_cast("timestamp_ntz")
+# The other formats that occur, each with the exact shape of its text.
+_SHAPES = {
+    "MM/dd/yyyy HH:mm": rf"\d\d/\d\d/{_YEAR} \d\d:\d\d",
+    "dd-MMM-yyyy hh:mma": rf"(?i)\d\d-[a-z]{{3}}-{_YEAR} \d\d:\d\d[ap]m",
+    "yyyyMMddHHmmss": rf"{_YEAR}\d{{10}}",
+    "M/d/yyyy H:mm": rf"\d\d?/\d\d?/{_YEAR} \d\d?:\d\d",
+    "M/d/yyyy": rf"\d\d?/\d\d?/{_YEAR}",
+    "dd/MM/yyyy": rf"\d\d/\d\d/{_YEAR}",
+    "yyyy/M/d": rf"{_YEAR}/\d\d?/\d\d?",
+    "yyyy-M-d": rf"{_YEAR}-\d\d?-\d\d?",
+}
 
 
-def parse_month_first_timestamp(text: Column | str) -> Column:
-    """Read ``M/d/yyyy H:mm``."""
-    iso = _rearranged(text, rf"{_MONTH_FIRST} (\d\d?:\d\d) *", "$3-$1-$2 $4")
-    return iso.try_cast("timestamp_ntz")
-
+def local_time(moment: date | datetime) -> Column:
+    """A timestamp literal without zone; a date stands for its midnight."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
-def parse_month_first_date(text: Column | str) -> Column:
-    """Read ``M/d/yyyy``."""
-    return _rearranged(text, f"{_MONTH_FIRST} *", "$3-$1-$2").try_cast("date")
 
+def parse_timestamp(text: Column | str, *formats: str) -> Column:
+    """Read text in one of the formats, ignoring outer spaces. Other or impossible values give null.
 
-def parse_day_first_date(text: Column | str) -> Column:
-    """Read ``dd/MM/yyyy``, with exactly these digits."""
-    return _rearranged(text, rf"(\d\d)/(\d\d)/({_YEAR})", "$3-$2-$1").try_cast("date")
+    The shape is checked first, which spares the parser an exception for each piece of junk. The
+    text is then read as UTC, because the session's zone would move a time that falls in a
+    daylight-saving gap.
+    """
+    shape = "|".join(f"(?:{_SHAPES[name]})" for name in formats)
+    in_utc = F.when(fullmatch(text, f" *(?:{shape}) *"), F.concat(F.trim(text), F.lit("Z")))
+    instant = F.try_to_timestamp(in_utc, F.lit("".join(f"[{name}]" for name in formats) + "X"))
+    return local_time(date(1970, 1, 1)) + F.unix_seconds(instant).cast("interval second")
 
 
-def parse_year_first_date(text: Column | str, separator: str = "/") -> Column:
-    """Read ``yyyy/M/d``, or the same with another separator."""
-    shape = rf" *({_YEAR})[{separator}](\d\d?)[{separator}](\d\d?) *"
-    return _rearranged(text, shape, "$1-$2-$3").try_cast("date")
+def parse_date(text: Column | str, *formats: str) -> Column:
+    """The calendar date that ``parse_timestamp`` reads."""
+    return parse_timestamp(text, *formats).cast("date")
 
 
-def local_time(moment: date | datetime) -> Column:
-    """A timestamp literal without zone; a date stands for its midnight."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+def parse_iso_timestamp(text: Column | str) -> Column:
+    """Read ``yyyy-MM-dd``, alone or followed by a space or T and ``HH:mm:ss``; else null."""
+    return F.when(fullmatch(text, f" *{_ISO_SHAPE} *"), F.upper(text)).try_cast("timestamp_ntz")
 
 
 def month_of(moment: Column | str) -> Column:

@@ -1,5 +1,6 @@
 """Weekly demand per product, as a basis for restocking."""
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,8 @@ _FIXED_POINT = 1_000_000
 def _level(origin: int, half_life: int) -> Column:
     """Aggregate: exponentially weighted weekly units before week ``origin``, in fixed point."""
     decay = 0.5 ** (1 / half_life)
-    weight = F.floor(F.pow(F.lit(decay), origin - 1 - F.col("week")) * ((1 - decay) * _FIXED_POINT))
+    faded = F.exp((origin - 1 - F.col("week")) * math.log(decay))
+    weight = F.floor(faded * ((1 - decay) * _FIXED_POINT))
     return sum_or_zero(F.when(F.col("week") < origin, F.col("units") * weight))
 
 

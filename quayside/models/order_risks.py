@@ -65,7 +65,7 @@ def cancellation_risk(shop: Tables, start: date = SCORING_START) -> DataFrame:
         "young_account": flag(F.datediff("orderdate", "registrationdate") <= _YOUNG_ACCOUNT_DAYS),
     }
     examples, names = _examples(orders, "orderid", features, _route())
-    risk = fit_logistic(examples, names, "label").probability()
+    risk = fit_logistic(examples, names).probability()
     return _scored(examples, "orderid", "cancelled", risk.alias("risk"))
 
 
@@ -98,7 +98,7 @@ def delivery_delay_forecast(
     }
     orders = orders.join(baskets, "orderid", "left")
     examples, names = _examples(orders, "orderid", features, _route())
-    mean_delay = fit_linear(examples, names, "label").score()
+    mean_delay = fit_linear(examples, names).score()
     # Errors in tenths of a day take few values, so their exact median needs little memory.
     median_error = examples.agg(F.median(F.round(F.col("label") - mean_delay, 1))).scalar()
     prediction = (mean_delay + F.zeroifnull(median_error)).alias("predicted_delay")
@@ -127,5 +127,5 @@ def return_risk(shop: Tables, start: date = SCORING_START) -> DataFrame:
         "supplier": F.col("supplierid"),
     }
     examples, names = _examples(lines, "orderitemid", features, factors)
-    risk = fit_logistic(examples, names, "label").probability()
+    risk = fit_logistic(examples, names).probability()
     return _scored(examples, "orderitemid", "returned", risk.alias("risk"))

@@ -1,9 +1,11 @@
 """Linear and logistic models that are fitted with MLlib and applied as column expressions."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -31,37 +33,46 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.score()))
 
 
-def _fit(examples: DataFrame, features: Sequence[str], label: str, family: str) -> LinearModel:
-    """Fit on the rows that have a label. Without variation, fall back on the plain average."""
-    columns = [label, *features]
-    examples = examples.dropna(subset=label).select(*columns).persist()
+def _fit(
+    examples: DataFrame,
+    features: Sequence[str],
+    learner: type[Estimator],
+    baseline: Callable[[float, int], float],
+) -> LinearModel:
+    """Fit on the rows that have a ``label``.
+
+    Unless the labels vary there is nothing to learn, and ``baseline`` gives the intercept from
+    their sum and number.
+    """
+    examples = examples.dropna(subset="label").select("label", *features).persist()
     try:
-        size, total, varies = examples.agg(
-            F.count("*"),
-            F.zeroifnull(F.sum(label)),
-            F.array(*(F.expr(f"min({column}) < max({column})") for column in columns)),
+        total, size, varies = examples.agg(
+            F.zeroifnull(F.sum("label")), F.count("*"), F.min("label") < F.max("label")
         ).first()
-        usable = [column for column, flag in zip(columns, varies, strict=True) if flag]
-        if label not in usable or usable == [label]:
-            if family == "binomial":
-                return LinearModel(math.log((total + 1) / (size - total + 1)))
-            return LinearModel(total / max(size, 1))
-
-        vectors = VectorAssembler(inputCols=usable[1:], outputCol="features").transform(examples)
-        learner = GeneralizedLinearRegression(family=family, labelCol=label, regParam=1 / size)
-        model = learner.fit(vectors)
+        if not varies:
+            return LinearModel(baseline(total, size))
+        vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
+        model = learner(regParam=1 / size).fit(vectors)
     finally:
         examples.unpersist()
     weights = (round(float(weight), _COEFFICIENT_DIGITS) for weight in model.coefficients)
     intercept = round(model.intercept, _COEFFICIENT_DIGITS)
-    return LinearModel(intercept, dict(zip(usable[1:], weights, strict=True)))
+    return LinearModel(intercept, dict(zip(features, weights, strict=True)))
+
+
+def fit_logistic(examples: DataFrame, features: Sequence[str]) -> LinearModel:
+    """Lightly regularized logistic regression of a 0/1 ``label``. Features must not be null."""
+
+    def smoothed_log_odds(hits: float, size: int) -> float:
+        return math.log((hits + 1) / (size - hits + 1))
+
+    return _fit(examples, features, LogisticRegression, smoothed_log_odds)
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """Lightly regularized logistic regression of a 0/1 label. Features must not be null."""
-    return _fit(examples, features, label, "binomial")
+def fit_linear(examples: DataFrame, features: Sequence[str]) -> LinearModel:
+    """Lightly regularized least squares for a numeric ``label``. Features must not be null."""
 
+    def mean(total: float, size: int) -> float:
+        return total / max(size, 1)
 
-def fit_linear(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """Lightly regularized least squares. Features must not be null."""
-    return _fit(examples, features, label, "gaussian")
+    return _fit(examples, features, GeneralizedLinearRegression, mean)

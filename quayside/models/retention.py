@@ -71,7 +71,7 @@ def repeat_purchase_chance(
     examples = materialize(
         examples.select("customerid", "ordered_again", "label", *features), "examples"
     )
-    chance = fit_logistic(examples, list(features), "label").probability()
+    chance = fit_logistic(examples, list(features)).probability()
     return examples.where(F.isnull("label")).select(
         "customerid", "ordered_again", chance.alias("probability")
     )

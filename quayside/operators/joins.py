@@ -13,7 +13,7 @@ def _reshuffled(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     the join key would share the join's stage and prevent that. Hiding its partitioning costs one
     shuffle of the summary and also reveals its real size, so a small one is broadcast instead.
     """
-    return summary.withColumns({key: F.coalesce(key, key) for key in keys})
+    return summary.withColumns({key: F.greatest(key, key) for key in keys})
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:

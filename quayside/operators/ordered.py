@@ -1,19 +1,29 @@
 """Running totals and runs over ordered groups of any size.
 
-A window puts a whole group in one task. Here the sorted rows are first cut into slices of even
-size. Each slice is handled by itself, and one summary row per slice carries the result across.
+A window puts a whole group in one task, so it is used alone only after checking that all groups are
+small. Otherwise the sorted rows are first cut into slices of even size. Each slice is handled by
+itself, and one summary row per slice carries the result across. The check reads the rows one more
+time, so costly ones should be stored first. Passing a number of ``slices`` skips it.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quayside.operators.frames import count_by
 from quayside.storage.scratch import materialize
 
+# Groups of up to this many rows are left to a plain window.
+WINDOW_LIMIT = 100_000
+
 _SLICE = "_slice"
 
 
+def _fits_a_window(rows: DataFrame, groups: Sequence[str]) -> bool:
+    return count_by(rows, *groups).where(F.col("row_count") > WINDOW_LIMIT).isEmpty()
+
+
 def _sliced(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], slices: int | None
 ) -> DataFrame:
@@ -42,8 +52,11 @@ def with_running_totals(
     """Add, for each ``name: column`` of ``totals``, the column's sum up to and including the row.
 
     Group keys and summed columns must not be null, and ``order`` should tell a group's rows apart.
-    By default Spark chooses the number of slices.
     """
+    if not slices and _fits_a_window(rows, groups):
+        whole = Window.partitionBy(*groups).orderBy(*order)
+        return rows.withColumns({name: F.sum(c).over(whole) for name, c in totals.items()})
+
     sliced = _sliced(rows, groups, order, slices)
     earlier = Window.partitionBy(*groups).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carry = (
@@ -62,6 +75,12 @@ def with_running_totals(
     )
 
 
+def _numbered_runs(rows: DataFrame, window: WindowSpec, value: str, name: str) -> DataFrame:
+    is_first = F.row_number().over(window) == 1
+    starts_run = is_first | ~F.equal_null(value, F.lag(value).over(window))
+    return rows.withColumn(name, starts_run).withColumn(name, F.count_if(name).over(window))
+
+
 def with_run_numbers(
     rows: DataFrame,
     groups: Sequence[str],
@@ -74,15 +93,11 @@ def with_run_numbers(
 
     Group keys must not be null, and ``order`` must tell a group's rows apart.
     """
+    if not slices and _fits_a_window(rows, groups):
+        return _numbered_runs(rows, Window.partitionBy(*groups).orderBy(*order), value, name)
+
     within = Window.partitionBy(*groups, _SLICE).orderBy(*order)
-    starts_run = (F.row_number().over(within) == 1) | ~F.equal_null(
-        value, F.lag(value).over(within)
-    )
-    numbered = (
-        _sliced(rows, groups, order, slices)
-        .withColumn("_starts_run", starts_run)
-        .withColumn("_run", F.count_if("_starts_run").over(within))
-    )
+    numbered = _numbered_runs(_sliced(rows, groups, order, slices), within, value, "_run")
 
     across = Window.partitionBy(*groups).orderBy(_SLICE)
     follows = F.row_number().over(across) > 1

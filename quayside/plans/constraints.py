@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.operators.frames import any_of, count_by
 from quayside.operators.joins import join_summary
 from quayside.schemas import Constraints
+from quayside.sources.csv_lines import keep_origin_if_refused
 
 
 def _own_fault(rules: Constraints) -> Column:
@@ -61,9 +62,7 @@ def enforce(parsed: DataFrame, rules: Constraints, parents: Mapping[str, DataFra
     the loaded ``parents``). No choice depends on line order. Lines refused for the first three keep
     their file name and text. Equal lines are merged before anything is joined.
     """
-    faulty = F.isnotnull("reason")
-    lines = parsed.withColumn("reason", _own_fault(rules)).drop("malformed")
-    lines = lines.withColumns({c: F.when(faulty, F.col(c)) for c in ("filename", "rawline")})
+    lines = keep_origin_if_refused(parsed.withColumn("reason", _own_fault(rules)).drop("malformed"))
     rows = _reject_conflicts(count_by(lines, *lines.columns, name="line_count"), rules.primary_key)
     for key, parent in rules.foreign_keys.items():
         rows = _reject_orphans(rows, parents[parent], key)

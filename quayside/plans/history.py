@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quayside.cleansing.orders import normalize_order_status
 from quayside.operators.ordered import with_run_numbers
 from quayside.schemas import UPDATE_SEQUENCE
+from quayside.storage.scratch import materialize
 
 
 def order_status_history(raw_updates: DataFrame, slices: int | None = None) -> DataFrame:
@@ -13,11 +14,10 @@ def order_status_history(raw_updates: DataFrame, slices: int | None = None) -> D
 
     Updates count once each, in the order in which they happened, however they arrived.
     """
-    updates = (
-        raw_updates.dropna(subset="orderid")
-        .select("orderid", *UPDATE_SEQUENCE, normalize_order_status("orderstatus").alias("status"))
-        .distinct()
+    updates = raw_updates.dropna(subset="orderid").select(
+        "orderid", *UPDATE_SEQUENCE, normalize_order_status("orderstatus").alias("status")
     )
+    updates = materialize(updates.distinct(), "updates")
     periods = (
         with_run_numbers(updates, ["orderid"], UPDATE_SEQUENCE, "status", "run", slices)
         # An update belongs to its own period and bounds the one before.

@@ -1,5 +1,6 @@
 """Keep the silver orders and the supplier report current from batches of changed orders."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from itertools import pairwise
 
@@ -9,15 +10,12 @@ from pyspark.sql import functions as F
 from quayside.cleansing.orders import clean_orders
 from quayside.defaults import MARKET_CITY
 from quayside.functions.dates import local_time
-from quayside.operators.joins import with_match
 from quayside.reports import gold
 from quayside.schemas import BRONZE, ORDER_UPDATES, UPDATE_SEQUENCE
 from quayside.sources.tables import Tables
 from quayside.storage.keyed_table import KeyedTable
 from quayside.storage.snapshots import Snapshots
 
-_STORED_COLUMNS = (*BRONZE["orders"].names, "updateid", "changedat")
-
 
 def export_batches(updates: DataFrame, count: int) -> list[DataFrame]:
     """Cut a log of updates into ``count`` batches that cover equal spans of export time."""
@@ -35,22 +33,24 @@ class CurrentOrders:
 
     An update replaces all rows of its order, unless a newer one has been applied. Batches may
     therefore come in any order and any number of times. Updates without an order id are set aside.
+    A copy that serves a single report can be limited to the ``columns`` which that reads.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] | None = None):
+        self._columns = (*(columns or BRONZE["orders"].names), "updateid", "changedat")
         self.table = KeyedTable(spark, f"{folder}/orders", ["orderid"], UPDATE_SEQUENCE)
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["updateid"], ["exportedat"])
 
     def initialize(self, orders: DataFrame) -> None:
         """Store the cleaned starting rows, unless the table exists already."""
         never_updated = {c: F.lit(None).cast(ORDER_UPDATES[c].dataType) for c in UPDATE_SEQUENCE}
-        self.table.initialize(orders.withColumns(never_updated).select(*_STORED_COLUMNS))
+        self.table.initialize(orders.withColumns(never_updated).select(*self._columns))
 
     def apply(self, raw_updates: DataFrame) -> None:
         """Clean and upsert one batch."""
         self.quarantine.upsert(raw_updates.where(F.isnull("orderid")))
         usable = raw_updates.where(F.isnotnull("orderid"))
-        self.table.upsert(clean_orders(usable).select(*_STORED_COLUMNS))
+        self.table.upsert(clean_orders(usable).select(*self._columns))
 
     def read(self) -> DataFrame:
         """The orders, with the id and time of the update that each reflects, if any."""
@@ -87,8 +87,7 @@ class SupplierReport:
             self._copies.write(self._advanced(reflected, current), current)
 
     def _advanced(self, old: int, new: int) -> DataFrame:
-        touched = self._orders.changes(old, new)
-        before, after = (with_match(self._orders.read(v), touched, "orderid") for v in (old, new))
+        before, after = self._orders.difference(old, new)
         change = gold.supplier_fulfillment_change(before, after, *self._inputs)
         totals = (F.sum(measure).alias(measure) for measure in change.columns[1:])
         report = self._copies.read(old).unionByName(change).groupBy("supplierid").agg(*totals)

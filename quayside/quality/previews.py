@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside import schemas
-from quayside.cleansing.orders import LABEL_COLUMNS, TIMESTAMP_COLUMNS, order_rules
+from quayside.cleansing.orders import (
+    LABEL_COLUMNS,
+    TIMESTAMP_COLUMNS,
+    order_rules,
+    parse_mixed_timestamp,
+)
 from quayside.cleansing.silver import COLUMN_RULES, ROW_FILTERS
 from quayside.cleansing.suppliers import supplier_rules
-from quayside.functions.dates import parse_mixed_timestamp
 from quayside.operators.frames import count_by, summary_rows, union_labelled
 from quayside.quality.values import date_format_tests, offending_values
 from quayside.sources.tables import Tables

@@ -18,6 +18,16 @@ from quayside.operators.sql_text import Statement
 # A product's cancellation rate is high above this percentage.
 HIGH_CANCEL_RATE = 20
 
+# All that the supplier report reads of an order.
+SUPPLIER_REPORT_ORDER_COLUMNS = (
+    "orderid",
+    "shippingcity",
+    "orderstatus",
+    "paymentstatus",
+    "expecteddeliverydate",
+    "actualdeliverydate",
+)
+
 
 def _percent(part: str, whole: str) -> str:
     """SQL for an exact percentage with two decimals, rounded half up."""

@@ -10,6 +10,7 @@ from quayside.functions.text import is_label
 from quayside.operators.frames import count_by
 from quayside.operators.ordered import with_running_totals
 from quayside.reports.order_lines import lines_of
+from quayside.storage.scratch import materialize
 
 
 def market_average_stock(
@@ -57,8 +58,9 @@ def backorder_allocation(orders: DataFrame, items: DataFrame, products: DataFram
     queue = lines_of(items.where(quantity > 0), waiting, products).select(
         *line_columns, "orderdate", stock_on_hand().alias("stock")
     )
+    oldest_first = [F.asc_nulls_last("orderdate"), "orderitemid"]
     queue = with_running_totals(
-        queue, ["productid"], [F.asc_nulls_last("orderdate"), "orderitemid"], {"asked": "quantity"}
+        materialize(queue, "queue"), ["productid"], oldest_first, {"asked": "quantity"}
     )
     short = F.least(quantity, F.greatest(F.col("asked") - F.col("stock"), F.lit(0))).cast("int")
     return queue.select(

@@ -1,8 +1,8 @@
 """CSV files as lines and fields.
 
 Spark's CSV parser repairs broken quoting silently and cannot show the line behind a row. The loads
-must refuse such lines and hand them back to the sender, so files are read line by line and split
-with column expressions. Large files are still divided among tasks.
+must refuse such lines and hand them back to the sender, so files are read line by line and each
+line is checked before it is parsed. Large files are still divided among tasks.
 """
 
 from collections.abc import Callable
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from quayside.functions.text import fullmatch, null_if_empty
+from quayside.functions.text import fullmatch
 from quayside.storage import files
 
 _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
@@ -19,6 +19,9 @@ _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 # No line holds a line feed, so using it as separator and quote keeps each line in one piece.
 _WHOLE_LINE_OPTIONS = {"header": True, "sep": "\n", "quote": "\n"}
 
+# A field that is missing is null anyway. A null marker that cannot occur keeps "" from being so too.
+_FIELD_OPTIONS = {"escape": '"', "lineSep": "\n", "nullValue": "\n"}
+
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
@@ -34,11 +37,10 @@ def _percent_decoded(text: Column | str) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _delivered_name() -> Column:
+def _delivered_name(path: str) -> Column:
     """The file's name or, for a file kept in parts, that of its folder ``filename=<name>``."""
-    folder = F.regexp_substr("_metadata.file_path", F.lit("(?<=/filename=)[^/]+"))
-    name = F.coalesce(_percent_decoded(folder), "_metadata.file_name")
-    return _percent_decoded(name).alias("filename")
+    folder = F.regexp_substr(path, F.lit("(?<=/filename=)[^/]+"))
+    return _percent_decoded(F.coalesce(_percent_decoded(folder), F.substring_index(path, "/", -1)))
 
 
 def _without_carriage_return(line: str) -> Column:
@@ -56,7 +58,10 @@ def _data_lines(reader: Callable[[], DataFrameReader | DataStreamReader], path:
     filled = reader().schema("value string").options(**_LINE_OPTIONS, **_WHOLE_LINE_OPTIONS)
     blank = reader().options(**_LINE_OPTIONS).text(path)
     blank = blank.where((F.col("value") < "!") & fullmatch("value", r"[\x00-\x20]*"))
-    columns = _delivered_name(), _without_carriage_return("value").alias("rawline")
+    columns = (
+        F.col("_metadata.file_path").alias("path"),
+        _without_carriage_return("value").alias("rawline"),
+    )
     return (
         filled.csv(path)
         .select(*columns, F.lit(False).alias("blank"))
@@ -65,7 +70,7 @@ def _data_lines(reader: Callable[[], DataFrameReader | DataStreamReader], path:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``filename``, ``rawline`` and ``blank`` for each data line of the LF or CRLF files."""
+    """``path``, ``rawline`` and ``blank`` for each data line of the LF or CRLF files."""
     return _data_lines(lambda: spark.read, path)
 
 
@@ -75,33 +80,23 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _data_lines(lambda: spark.readStream.options(**options), folder)
 
 
-def _split(line: str, empty_is_null: bool) -> Column:
-    def content(field: Column) -> Column:
-        unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), quote)
-        return F.when(F.startswith(field, quote), unquoted).otherwise(
-            null_if_empty(field) if empty_is_null else field
-        )
-
-    quote = F.lit('"')
-    fields = F.when(~F.contains(line, quote), F.split(line, ",")).when(
-        fullmatch(line, f"{_FIELD}(?:,{_FIELD})*+"),
-        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")),
-    )
-    return F.transform(fields, content)
-
-
-def with_fields(lines: DataFrame, names: list[str], empty_is_null: bool) -> DataFrame:
+def with_fields(lines: DataFrame, names: list[str]) -> DataFrame:
     """Add a text column per name, by position, and the flag ``malformed``.
 
     A field may be enclosed in double quotes, with inner quotes doubled. Any other use of quotes, or
-    a wrong number of fields, makes the line malformed. A quoted empty field is always ''.
+    a wrong number of fields, makes the line malformed. An empty field is null unless it is quoted.
     """
-    # Filters do not pass a generator, so a line is split once however many conditions read it.
-    split = lines.select("*", F.explode(F.array(_split("rawline", empty_is_null))).alias("fields"))
-    complete = F.equal_null(F.array_size("fields"), F.lit(len(names)))
-    return split.select(
-        "filename",
-        "rawline",
-        (F.col("blank") | ~complete).alias("malformed"),
-        *(F.get("fields", position).alias(name) for position, name in enumerate(names)),
-    )
+    sound = fullmatch("rawline", f"{_FIELD}(?:,{_FIELD}){{{len(names) - 1}}}+")
+    schema = ", ".join(f"{name} string" for name in names)
+    fields = F.when(sound, F.from_csv("rawline", schema, _FIELD_OPTIONS))
+    # Filters do not pass a generator, so a line is parsed once however many conditions read it.
+    parsed = lines.select("*", F.explode(F.array(fields)).alias("fields"))
+    malformed = F.col("blank") | F.isnull("fields")
+    return parsed.select("path", "rawline", malformed.alias("malformed"), "fields.*")
+
+
+def keep_origin_if_refused(lines: DataFrame) -> DataFrame:
+    """Give the lines that have a ``reason`` their ``filename``, and drop the text of the others."""
+    refused = F.isnotnull("reason")
+    origin = {"filename": _delivered_name("path"), "rawline": F.col("rawline")}
+    return lines.withColumns({c: F.when(refused, value) for c, value in origin.items()}).drop("path")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, NumericType, StructField, TimestampNTZType
 
 from quayside import schemas
-from quayside.functions import dates
+from quayside.functions.dates import parse_timestamp
 from quayside.functions.numbers import DIGITS_ONLY, parse_number
 from quayside.functions.text import null_if_empty
 from quayside.sources import csv_lines
@@ -22,8 +22,8 @@ FEEDS = {
 # Columns that are not read the usual way for their type.
 _READERS = {
     "supplierrating": lambda text: parse_number(text, IntegerType(), DIGITS_ONLY),
-    "launchdate": dates.parse_year_first_date,
-    "expecteddeliverydate": dates.parse_month_first_date,
+    "launchdate": lambda text: parse_timestamp(text, "yyyy/M/d"),
+    "expecteddeliverydate": lambda text: parse_timestamp(text, "M/d/yyyy"),
     "productstatus": lambda text: null_if_empty(F.trim(text)),
     "returnstatus": lambda text: null_if_empty(F.trim(text)),
     "paymentstatus": null_if_empty,
@@ -34,18 +34,18 @@ _READERS = {
 def _typed(field: StructField) -> Column:
     text = F.col(field.name)
     if field.name in _READERS:
-        return _READERS[field.name](text).cast(field.dataType)
+        return _READERS[field.name](text)
     if isinstance(field.dataType, NumericType):
         return parse_number(text, field.dataType)
     if isinstance(field.dataType, TimestampNTZType):
-        return dates.parse_month_first_timestamp(text)
+        return parse_timestamp(text, "M/d/yyyy H:mm")
     return text
 
 
 def parse_lines(lines: DataFrame, table: str) -> DataFrame:
-    """The table's typed columns for each line, after ``filename``, ``rawline``, ``malformed``."""
+    """The table's typed columns for each line, after ``path``, ``rawline`` and ``malformed``."""
     schema = schemas.DIRECT[table]
-    fields = csv_lines.with_fields(lines, schema.names, empty_is_null=False)
+    fields = csv_lines.with_fields(lines, schema.names).fillna("", schema.names)
     return fields.withColumns({field.name: _typed(field) for field in schema})
 
 

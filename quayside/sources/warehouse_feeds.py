@@ -27,11 +27,9 @@ def parse_lines(lines: DataFrame, feed: str) -> DataFrame:
     numbers = {f.name: _number(f) for f in schema if isinstance(f.dataType, NumericType)}
     unreadable = any_of(F.isnotnull(name) & F.isnull(value) for name, value in numbers.items())
     reason = F.when(F.col("malformed"), "malformed").when(unreadable, "bad_number")
-    return (
-        csv_lines.with_fields(lines, schema.names, empty_is_null=True)
-        .withColumns({**numbers, "feed": F.lit(feed), "reason": reason})
-        .select(*schema.names, *REJECT_COLUMNS)
-    )
+    fields = csv_lines.with_fields(lines, schema.names)
+    typed = fields.withColumns({**numbers, "feed": F.lit(feed), "reason": reason})
+    return csv_lines.keep_origin_if_refused(typed).select(*schema.names, *REJECT_COLUMNS)
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:

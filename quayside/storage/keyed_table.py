@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from quayside.operators.joins import with_keys_in, without_keys_in
 from quayside.operators.ranking import latest_per_key
+from quayside.storage.scratch import materialize
 from quayside.storage.snapshots import Snapshots
 
 
@@ -60,10 +61,20 @@ class KeyedTable:
         if version != self._copies.latest():
             self._copies.write(self.read(version), version)
 
-    def changes(self, after: int, up_to: int) -> DataFrame:
+    def _changes(self, after: int, up_to: int) -> DataFrame:
         """The rows upserted between two different versions, whether or not they won."""
         return self._batches.read(*(v for v in self._batches.versions(after) if v <= up_to))
 
+    def _winners(self, touched_rows: DataFrame, changes: DataFrame) -> DataFrame:
+        rivals = touched_rows.dropna(subset=self.newest_by)
+        return latest_per_key(rivals.unionByName(changes), self.keys, self.newest_by)
+
+    def difference(self, old: int, new: int) -> tuple[DataFrame, DataFrame]:
+        """For the keys touched between two versions: their rows before, and their rows after."""
+        changes = self._changes(old, new)
+        before = materialize(with_keys_in(self.read(old), changes, self.keys), "touched")
+        return before, self._winners(before, changes)
+
     def read(self, version: int | None = None) -> DataFrame:
         """The table now, or as it was at an earlier version."""
         version = self.version() if version is None else version
@@ -72,10 +83,9 @@ class KeyedTable:
         copied = self._copies.latest(up_to=version)
         if copied == version:
             return self._copies.read(copied)
-        changes = self.changes(copied or 0, version)
+        changes = self._changes(copied or 0, version)
         if copied is None:
             return latest_per_key(changes, self.keys, self.newest_by)
         rows = self._copies.read(copied)
-        rivals = with_keys_in(rows.dropna(subset=self.newest_by), changes, self.keys)
-        winners = latest_per_key(rivals.unionByName(changes), self.keys, self.newest_by)
+        winners = self._winners(with_keys_in(rows, changes, self.keys), changes)
         return without_keys_in(rows, changes, self.keys).unionByName(winners)

@@ -63,10 +63,13 @@ def test_each_line_is_loaded_or_refused_with_a_reason(spark, tmp_path):
     }
     deliver(tmp_path, "order_items.csv", *reasons, ending="\r\n")
     parsed = warehouse_feeds.parse_feed(spark, str(tmp_path), "order_items")
-    assert dict(rows(parsed, "rawline", "reason")) == reasons
-    assert set(rows(parsed, "feed", "filename")) == {("order_items", "order_items.csv")}
-    first = rows(warehouse_feeds.accepted_rows(parsed))[0]
-    assert first == ("L", "O", "P", 2, Decimal("0.0001"), -1, None)
+    assert bag(warehouse_feeds.rejected_lines(parsed)) == bag(
+        [("order_items", "order_items.csv", line, why) for line, why in reasons.items() if why]
+    )
+    assert rows(warehouse_feeds.accepted_rows(parsed)) == [
+        ("L", "O", "P", 2, Decimal("0.0001"), -1, None),
+        ("L", "O", "P", None, None, None, None),
+    ]
 
 
 def test_a_missing_feed_is_reported(spark, tmp_path):
@@ -115,7 +118,7 @@ def test_a_large_archived_file_is_restored_in_parts(spark, tmp_path):
     archived = frame(spark, schemas.SOURCE_LINES, lines)
     archive.restore_files(archived, ["suppliers"], str(source), part_lines=10)
     assert len(list(source.rglob("*.txt"))) == 3
-    restored = csv_lines.read_lines(spark, csv_lines.locate_feed(spark, str(source), "suppliers"))
+    restored = warehouse_feeds.parse_feed(spark, str(source), "suppliers")
     assert bag(restored, "filename", "rawline") == bag([(name, line[4]) for line in lines[1:]])
 
 

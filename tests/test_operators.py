@@ -53,6 +53,14 @@ def test_run_numbers_match_a_window(events):
     assert bag(sliced) == bag(expected)
 
 
+def test_a_group_beyond_the_window_limit_is_sliced(spark):
+    size = ordered.WINDOW_LIMIT + 1
+    steps = spark.range(size).withColumns({"key": F.lit("hot"), "one": F.lit(1)})
+    counted = ordered.with_running_totals(steps, ["key"], ["id"], {"position": "one"})
+    assert "slices" in counted.inputFiles()[0]
+    assert counted.where("position = id + 1").count() == size
+
+
 def test_ranks_match_a_window(events):
     rank = F.rank().over(Window.partitionBy("key").orderBy(F.desc("amount")))
     ranked = ranking.with_rank(events, "key", "amount", "rank")
