@@ -47,8 +47,8 @@ def normalize_customer_phone(phone: Column | str) -> Column:
     """
     digits = digits_of(phone)
     country = F.when(digits.startswith("1") | digits.startswith("001"), "+1").otherwise("")
-    number = F.substring(_dialled(digits), 1, 10)
-    return F.when(F.length(digits) >= 10, F.concat(country, number))
+    # With the number outside the condition, Spark extracts the digits once instead of per use.
+    return F.concat(F.when(F.length(digits) >= 10, country), F.substring(_dialled(digits), 1, 10))
 
 
 def extract_phone_extension(phone: Column | str) -> Column:

@@ -11,7 +11,7 @@ from quayside.defaults import MARKET_CITY, NEW_CUSTOMER_CUTOFF
 from quayside.plans.direct import DirectTrack
 from quayside.plans.warehouse import Warehouse
 from quayside.session import build_session
-from quayside.sources.csv_export import write_report
+from quayside.sources.csv_export import Export, write_report
 from quayside.storage import files
 
 
@@ -41,7 +41,7 @@ def _refresh_warehouse(arguments: argparse.Namespace) -> None:
         arguments.source, arguments.exports, arguments.city, arguments.cutoff, arguments.strict
     )
     for view in exports:
-        print(f"{arguments.exports}/{view}")
+        print(Export(warehouse.spark, arguments.exports, view).folder())
 
 
 def _run_direct_track(arguments: argparse.Namespace) -> None:

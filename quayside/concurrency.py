@@ -1,7 +1,7 @@
 """Submit independent Spark jobs side by side, so that small ones do not idle the cluster."""
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,10 +11,25 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def run_each(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+def run_dependent(
+    spark: SparkSession,
+    job: Callable[[Item, Callable[[Item], Result]], Result],
+    items: Iterable[Item],
 ) -> dict[Item, Result]:
-    """Run ``job`` for every item at once and wait for all; the first failure is raised."""
+    """Run ``job`` for every item at once and wait for all; the first failure is raised.
+
+    The job's second argument waits for the result of an item that is listed before its own.
+    """
+    running: dict[Item, Future] = {}
     with ThreadPoolExecutor() as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        for item in items:
+            in_session = inheritable_thread_target(spark)(job)
+            running[item] = pool.submit(in_session, item, lambda other: running[other].result())
     return {item: future.result() for item, future in running.items()}
+
+
+def run_each(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """``run_dependent`` for items that do not need each other."""
+    return run_dependent(spark, lambda item, _: job(item), items)

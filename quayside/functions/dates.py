@@ -54,3 +54,8 @@ def parse_iso_timestamp(text: Column | str) -> Column:
 def month_of(moment: Column | str) -> Column:
     """The first day of the month."""
     return F.trunc(F.to_date(moment), "month")
+
+
+def minutes_between(start: str, end: str) -> Column:
+    """The whole minutes from one timestamp column to a later one."""
+    return (F.col(end) - F.col(start)).cast("interval minute").cast("bigint")

@@ -51,3 +51,14 @@ def sum_or_zero(values: Column | str) -> Column:
 def sum_if(condition: Column, values: str) -> Column:
     """Aggregate: the sum of a column over the rows that meet the condition; 0 if none does."""
     return sum_or_zero(F.when(condition, F.col(values)))
+
+
+def proportion_gap_z(hits: Column, size: Column, other_hits: Column, other_size: Column) -> Column:
+    """The two-proportion z-score: standard errors by which the first share exceeds the other.
+
+    It is null where it is undefined: without both groups, or if all cases ended alike.
+    """
+    pooled = F.try_divide(hits + other_hits, size + other_size)
+    sizes = F.try_divide(F.lit(1), size) + F.try_divide(F.lit(1), other_size)
+    gap = F.try_divide(hits, size) - F.try_divide(other_hits, other_size)
+    return F.try_divide(gap, F.sqrt(pooled * (1 - pooled) * sizes))

@@ -1,6 +1,8 @@
 """Greedy maximum coverage."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +11,8 @@ from quayside.operators.frames import count_by
 from quayside.operators.joins import without_match
 from quayside.storage.scratch import materialize
 
-# The candidates that cover an element are kept as the bits of one long.
-MAX_SHORTLIST = 63
+# Sixteen candidates can overlap in at most 65,535 ways, however many elements there are.
+MAX_SHORTLIST = 16
 
 
 @dataclass(frozen=True)
@@ -25,46 +27,36 @@ class Pick:
         return -self.gain, self.candidate
 
 
-def _best(gains: DataFrame, limit: int) -> list[Pick]:
-    return [Pick(*row) for row in gains.orderBy(F.desc("gain"), "candidate").take(limit)]
-
-
-def _pick_from_shortlist(
-    pairs: DataFrame, shortlist: list[Pick], runner_up: Pick | None, wanted: int
-) -> list[Pick]:
+def _picks_from(pairs: DataFrame, shortlist: list[Pick], runner_up: Pick | None) -> Iterator[Pick]:
     """Pick among the shortlist for as long as no candidate outside it could do better.
 
-    Gains only shrink, so the best outsider's present gain bounds all outsiders from now on.
+    Spark counts the elements per combination of shortlisted candidates that covers them, and the
+    picks follow from those counts. Gains only shrink, so the best outsider's present gain bounds
+    all outsiders from now on.
     """
-    picks = shortlist[:1]
-    if wanted == 1:
-        return picks
     bits = {pick.candidate: 1 << position for position, pick in enumerate(shortlist)}
-    bit_of = F.map_from_arrays(F.lit(list(bits)), F.lit(list(bits.values())).cast("array<bigint>"))
-    masks = (
+    bit_of = F.map_from_arrays(F.lit(list(bits)), F.lit(list(bits.values())))
+    elements = (
         pairs.where(F.col("candidate").isin(*bits))
         .groupBy("element")
         .agg(F.bit_or(bit_of[F.col("candidate")]).alias("mask"))
     )
-    overlaps = materialize(count_by(masks, "mask", name="elements"), "overlaps")
-    offers = overlaps.select("*", F.explode(bit_of).alias("candidate", "bit"))
-
-    while len(picks) < wanted:
-        taken = sum(bits[pick.candidate] for pick in picks)
-        open_offers = offers.where(f"mask & bit != 0 AND mask & {taken} = 0")
-        best = _best(open_offers.groupBy("candidate").agg(F.sum("elements").alias("gain")), 1)
-        if not best or (runner_up and runner_up.rank() < best[0].rank()):
-            break
-        picks += best
-    return picks
+    masks, uncovered = (column.to_numpy() for column in count_by(elements, "mask").toArrow())
+    while uncovered.any():
+        offers = (Pick(name, int(uncovered[masks & bit != 0].sum())) for name, bit in bits.items())
+        best = min(offers, key=Pick.rank)
+        if runner_up and runner_up.rank() < best.rank():
+            return
+        yield best
+        uncovered = uncovered * (masks & bits[best.candidate] == 0)
 
 
 def greedy_cover(pairs: DataFrame, limit: int, shortlist_size: int = MAX_SHORTLIST) -> list[Pick]:
     """Pick up to ``limit`` candidates, each covering the most elements not yet covered.
 
     ``pairs`` has two columns, a text candidate and an element it covers. Ties go to the smaller
-    candidate. The result is exactly that of the plain greedy method, but most picks read only a
-    summary of how the leading candidates overlap. All pairs are counted again whenever another
+    candidate. The result is exactly that of the plain greedy method, but one pass over the leading
+    candidates' pairs settles several picks. All remaining pairs are counted again whenever another
     candidate might have caught up.
     """
     if not 1 <= shortlist_size <= MAX_SHORTLIST:
@@ -73,11 +65,12 @@ def greedy_cover(pairs: DataFrame, limit: int, shortlist_size: int = MAX_SHORTLI
     picks: list[Pick] = []
     while len(picks) < limit:
         pairs = materialize(pairs, "uncovered")
-        leaders = _best(count_by(pairs, "candidate", name="gain"), shortlist_size + 1)
+        gains = count_by(pairs, "candidate", name="gain").orderBy(F.desc("gain"), "candidate")
+        leaders = [Pick(*row) for row in gains.take(shortlist_size + 1)]
         if not leaders:
             break
         runner_up = leaders.pop() if len(leaders) > shortlist_size else None
-        picks += _pick_from_shortlist(pairs, leaders, runner_up, limit - len(picks))
+        picks += islice(_picks_from(pairs, leaders, runner_up), limit - len(picks))
         if runner_up is None:
             break
         covered = pairs.where(F.col("candidate").isin([pick.candidate for pick in picks]))

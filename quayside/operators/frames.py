@@ -1,20 +1,21 @@
 """Reshaping helpers."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def literal_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
-    """A handful of rows as a DataFrame. Unlike ``createDataFrame`` it starts no Python worker."""
-    row_type = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).simpleString()
-    structs = [F.struct(*map(F.lit, row)).cast(row_type) for row in rows]
-    table = F.array(*structs).cast(f"array<{row_type}>")
+    """A handful of rows of text and numbers. Unlike ``createDataFrame`` it needs no Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
+    table = F.from_json(F.lit(records), ArrayType(schema))
     return spark.range(0, 1, numPartitions=1).select(F.inline(table))
 
 
@@ -28,14 +29,11 @@ def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
-def summary_rows(rows: DataFrame, names: list[str], records: Iterable[list[Column]]) -> DataFrame:
-    """One row per record of literals and aggregates, all computed in a single scan."""
-    keys = [F.lit(name) for name in names]
-    structs = [
-        F.named_struct(*(part for pair in zip(keys, record, strict=True) for part in pair))
-        for record in records
-    ]
-    return rows.agg(F.array(*structs).alias("records")).select(F.inline("records"))
+def summary_rows(rows: DataFrame, records: Iterable[Mapping[str, str]]) -> DataFrame:
+    """One row per record of SQL literals and aggregates by column name, all from a single scan."""
+    structs = (", ".join(f"{sql} AS {name}" for name, sql in record.items()) for record in records)
+    table = ", ".join(f"struct({fields})" for fields in structs)
+    return rows.selectExpr(f"array({table}) AS records").select(F.inline("records"))
 
 
 def count_by(rows: DataFrame, *keys: Column | str, name: str = "row_count") -> DataFrame:

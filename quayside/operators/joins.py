@@ -1,4 +1,8 @@
-"""Joins against per-key summaries that adaptive execution can split on a hot key."""
+"""Joins that adaptive execution can split on a hot key.
+
+Spark splits a skewed join only if the join has a stage to itself. An aggregate by the join key,
+just before or just after it, would share that stage and leave the whole hot key to one task.
+"""
 
 from collections.abc import Sequence
 
@@ -6,19 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _reshuffled(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+def forget_partitioning(rows: DataFrame, *keys: str) -> DataFrame:
     """The same rows, with Spark no longer knowing that they are partitioned by the keys.
 
-    Spark splits a skewed join only when both inputs come straight from a shuffle. An aggregate by
-    the join key would share the join's stage and prevent that. Hiding its partitioning costs one
-    shuffle of the summary and also reveals its real size, so a small one is broadcast instead.
+    The next step that needs them together then gets a shuffle of its own. That shuffle carries only
+    aggregated rows, whereas ``repartition`` would move them all.
     """
-    return summary.withColumns({key: F.greatest(key, key) for key in keys})
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows, among which one key may be very common, to an aggregate with one row per key."""
-    joined = rows.join(_reshuffled(summary, [key]), key, how)
+    """Join rows, among which one key may be very common, to an aggregate with one row per key.
+
+    The summary's shuffle also reveals its real size, so a small one is broadcast instead.
+    """
+    joined = rows.join(forget_partitioning(summary, key), key, how)
     return joined.select(*rows.columns, *(c for c in joined.columns if c not in rows.columns))
 
 
@@ -32,16 +38,21 @@ def without_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return join_summary(rows, others.select(key).distinct(), key, "left_anti")
 
 
-def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    wanted = _reshuffled(others.select(*keys).distinct(), keys).toDF(*(f"_{k}" for k in keys))
-    return rows.join(wanted, [F.equal_null(key, f"_{key}") for key in keys], how)
+def join_summary_null_safe(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    """Like ``join_summary``, but taking null as a value like any other."""
+    aliases = {key: f"_{key}" for key in keys}
+    summary = forget_partitioning(summary, *keys).withColumnsRenamed(aliases)
+    joined = rows.join(summary, [F.equal_null(*pair) for pair in aliases.items()], how)
+    return joined.drop(*aliases.values())
 
 
 def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``others``, taking null as a value like any other."""
-    return _filter_by_keys(rows, others, keys, "left_semi")
+    return join_summary_null_safe(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
 def without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in ``others``, taking null as a value like any other."""
-    return _filter_by_keys(rows, others, keys, "left_anti")
+    return join_summary_null_safe(rows, others.select(*keys).distinct(), keys, "left_anti")

@@ -1,14 +1,13 @@
 """Enforcement of keys, required columns and text widths, which Parquet tables cannot declare."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.frames import any_of, count_by
-from quayside.operators.joins import join_summary
+from quayside.operators.joins import join_summary_null_safe
 from quayside.schemas import Constraints
 from quayside.sources.csv_lines import keep_origin_if_refused
+from quayside.sources.tables import Tables
 
 
 def _own_fault(rules: Constraints) -> Column:
@@ -26,9 +25,15 @@ def _reject(rows: DataFrame, condition: Column, reason: str) -> DataFrame:
 
 
 def _reject_conflicts(rows: DataFrame, key: str) -> DataFrame:
-    rivals = rows.groupBy(key).agg(F.count_if(F.isnull("reason")).alias("rivals"))
-    marked = join_summary(rows, rivals.where(F.col("rivals") > 1), key, "left")
-    return _reject(marked, F.isnotnull("rivals"), "key_conflict").drop("rivals")
+    """A key is contested if its sound lines are not all copies of one row.
+
+    Both sides of the join read all of ``rows``, null keys and line counts included, so they share
+    one shuffle and the feed is parsed once.
+    """
+    sound_lines = F.when(F.isnull("reason"), F.col("line_count"))
+    keys = rows.groupBy(key).agg((F.sum(sound_lines) > F.max(sound_lines)).alias("contested"))
+    marked = join_summary_null_safe(rows, keys.where("contested"), [key], "left")
+    return _reject(marked, F.col("contested"), "key_conflict").drop("contested")
 
 
 def _reject_orphans(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
@@ -54,7 +59,7 @@ def _split_off_repeats(rows: DataFrame) -> DataFrame:
     )
 
 
-def enforce(parsed: DataFrame, rules: Constraints, parents: Mapping[str, DataFrame]) -> DataFrame:
+def enforce(parsed: DataFrame, rules: Constraints, parents: Tables) -> DataFrame:
     """Judge parsed lines: add the ``reason`` to refuse them, if any, and their ``line_count``.
 
     The first reason that fits counts: 'malformed', 'null_required', 'too_long', 'repeat' (of an

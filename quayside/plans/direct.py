@@ -1,14 +1,15 @@
 """The direct track: CSV files, constrained tables, three fixes and twelve reports."""
 
+from collections.abc import Callable
 from datetime import date
-from graphlib import TopologicalSorter
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import schemas
 from quayside.cleansing import fixes
-from quayside.concurrency import run_each
+from quayside.concurrency import run_dependent
 from quayside.defaults import MARKET_CITY, NEW_CUSTOMER_CUTOFF
 from quayside.operators.frames import union_labelled
 from quayside.plans.constraints import enforce
@@ -23,24 +24,25 @@ FIX_LOG = "fix_log"
 
 def standard_reports(
     shop: Tables, city: str = MARKET_CITY, cutoff: date = NEW_CUSTOMER_CUTOFF
-) -> dict[str, DataFrame]:
-    """The twelve reports of a full run, by name."""
+) -> dict[str, Callable[[], DataFrame]]:
+    """What computes each of the twelve reports of a full run, by name."""
     market_lines = (shop.orders, shop.order_items, shop.products, city)
     new_customers = (shop.orders, shop.customers, city, cutoff)
-    return {
-        "out_of_stock_products": stockouts.out_of_stock_products(shop.products),
-        "stockout_cancellations": stockouts.stockout_cancellations(*market_lines),
-        "market_order_totals": markets.market_order_totals(shop.orders, city),
-        "market_average_stock": inventory.market_average_stock(*market_lines),
-        "new_customer_count": customers.new_customer_count(shop.customers, cutoff),
-        "delay_by_shipping_method": delays.delay_by_shipping_method(shop.orders),
-        "new_customer_cancel_rate": customers.new_customer_cancel_rate(*new_customers),
-        "delay_buckets": customers.delay_buckets(*new_customers),
-        "delay_histogram": delays.delay_histogram(shop.orders),
-        "trimmed_delay_by_shipping_method": delays.trimmed_delay_by_shipping_method(shop.orders),
-        "repeat_rate_by_delay": customers.repeat_rate_by_delay(*new_customers),
-        "supplier_scorecard": suppliers.supplier_scorecard(shop, city, cutoff),
-    }
+    reports = (
+        partial(suppliers.supplier_scorecard, shop, city, cutoff),
+        partial(stockouts.stockout_cancellations, *market_lines),
+        partial(stockouts.out_of_stock_products, shop.products),
+        partial(inventory.market_average_stock, *market_lines),
+        partial(markets.market_order_totals, shop.orders, city),
+        partial(customers.new_customer_count, shop.customers, cutoff),
+        partial(customers.new_customer_cancel_rate, *new_customers),
+        partial(customers.delay_buckets, *new_customers),
+        partial(customers.repeat_rate_by_delay, *new_customers),
+        partial(delays.delay_histogram, shop.orders),
+        partial(delays.delay_by_shipping_method, shop.orders),
+        partial(delays.trimmed_delay_by_shipping_method, shop.orders),
+    )
+    return {report.func.__name__: report for report in reports}
 
 
 class DirectTrack:
@@ -62,21 +64,14 @@ class DirectTrack:
 
         Parents are loaded before their children, so a refused row takes its dependants with it.
         """
-        loads: dict[str, StagedLoad] = {}
 
-        def stage(name: str) -> StagedLoad:
-            rules, columns = schemas.CONSTRAINTS[name], schemas.DIRECT[name].names
-            parents = {p: loads[p].accepted.read(self.spark) for p in rules.foreign_keys.values()}
-            lines = enforce(direct_feeds.parse_feed(self.spark, source_dir, name), rules, parents)
-            return self.tables.stage_load(name, lines, columns, lines.columns)
+        def stage(name: str, load_of: Callable[[str], StagedLoad]) -> StagedLoad:
+            parents = Tables(lambda parent: load_of(parent).accepted.read(self.spark))
+            parsed = direct_feeds.parse_feed(self.spark, source_dir, name)
+            lines = enforce(parsed, schemas.CONSTRAINTS[name], parents)
+            return self.tables.stage_load(name, lines, schemas.DIRECT[name].names, lines.columns)
 
-        waiting = TopologicalSorter(
-            {name: rules.foreign_keys.values() for name, rules in schemas.CONSTRAINTS.items()}
-        )
-        waiting.prepare()
-        while ready := waiting.get_ready():
-            loads.update(run_each(self.spark, stage, ready))
-            waiting.done(*ready)
+        loads = run_dependent(self.spark, stage, schemas.TABLE_NAMES)
         publish_load(loads, self.tables, self.quarantine, strict)
 
     def load_outcomes(self) -> DataFrame:
@@ -93,12 +88,14 @@ class DirectTrack:
     def apply_fixes(self, source: Tables | None = None) -> DataFrame:
         """Store the fixed form of the loaded tables, or of the given ones; return the changes."""
         source = source or Tables(self.tables.table)
-        self.tables.replace({FIX_LOG: fixes.fix_log(source), **fixes.fixed_tables(source)})
+        outputs = {FIX_LOG: fixes.fix_log(source), **fixes.fixed_tables(source)}
+        self.tables.replace(outputs, lambda name: outputs[name])
         return self.tables.table(FIX_LOG)
 
     def deliver_reports(self, city: str = MARKET_CITY, cutoff: date = NEW_CUSTOMER_CUTOFF) -> None:
         """Store the twelve reports over the present tables."""
-        self.reports.replace(standard_reports(Tables(self.tables.table), city, cutoff))
+        reports = standard_reports(Tables(self.tables.table), city, cutoff)
+        self.reports.replace(reports, lambda name: reports[name]())
 
     def full_run(
         self,

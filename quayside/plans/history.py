@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.cleansing.orders import normalize_order_status
+from quayside.functions.dates import minutes_between
+from quayside.functions.numbers import ratio
 from quayside.operators.ordered import with_run_numbers
 from quayside.schemas import UPDATE_SEQUENCE
 from quayside.storage.scratch import materialize
 
 
-def order_status_history(raw_updates: DataFrame, slices: int | None = None) -> DataFrame:
-    """One row per period in which an order kept its status; the open period has no ``valid_to``.
-
-    Updates count once each, in the order in which they happened, however they arrived.
-    """
+def _status_periods(raw_updates: DataFrame, slices: int | None) -> DataFrame:
     updates = raw_updates.dropna(subset="orderid").select(
         "orderid", *UPDATE_SEQUENCE, normalize_order_status("orderstatus").alias("status")
     )
@@ -27,7 +25,34 @@ def order_status_history(raw_updates: DataFrame, slices: int | None = None) -> D
     own = F.col("version") == F.col("run")
     return periods.groupBy("orderid", F.col("version").cast("int").alias("version")).agg(
         F.max(F.when(own, F.col("status"))).alias("orderstatus"),
+        F.max(F.when(~own, F.col("status"))).alias("next_status"),
         F.min("changedat").alias("valid_from"),
         F.min(F.when(~own, F.col("changedat"))).alias("valid_to"),
         F.count_if(own).alias("update_count"),
     )
+
+
+def order_status_history(raw_updates: DataFrame, slices: int | None = None) -> DataFrame:
+    """One row per period in which an order kept its status; the open period has no ``valid_to``.
+
+    Updates count once each, in the order in which they happened, however they arrived.
+    """
+    return _status_periods(raw_updates, slices).drop("next_status")
+
+
+def status_waiting_times(raw_updates: DataFrame, slices: int | None = None) -> DataFrame:
+    """Per change from one status to another: how often it happens, and after how many hours.
+
+    Periods that are still open are left out, as their length is not known yet.
+    """
+    minutes = minutes_between("valid_from", "valid_to")
+    return (
+        _status_periods(raw_updates, slices)
+        .where(F.isnotnull("valid_to"))
+        .groupBy("orderstatus", "next_status")
+        .agg(
+            F.count("*").alias("transitions"),
+            ratio(F.sum(minutes), F.count("*") * 60).alias("mean_hours"),
+            ratio(F.max(minutes), F.lit(60)).alias("max_hours"),
+        )
+    )

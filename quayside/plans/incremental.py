@@ -13,7 +13,7 @@ from quayside.functions.dates import local_time
 from quayside.reports import gold
 from quayside.schemas import BRONZE, ORDER_UPDATES, UPDATE_SEQUENCE
 from quayside.sources.tables import Tables
-from quayside.storage.keyed_table import KeyedTable
+from quayside.storage.batched_tables import KeyedTable
 from quayside.storage.snapshots import Snapshots
 
 

@@ -22,7 +22,8 @@ from quayside.sources.archive import restored_source
 from quayside.sources.direct_feeds import FEEDS
 from quayside.sources.tables import bronze_tables, direct_tables, order_updates
 from quayside.storage.layers import Layer
-from quayside.storage.scratch import save, scratch_folder
+from quayside.storage.scratch import scratch_folder
+from quayside.storage.snapshots import replace_table
 
 
 def _prefix() -> str:
@@ -61,7 +62,7 @@ def load_silver(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Store the five cleaned tables and return null and distinct counts per column."""
     warehouse, _ = _warehouse(spark, output_dir)
     warehouse.load_silver(bronze_tables(spark, data_dir))
-    return _profiled(warehouse.silver, TABLE_NAMES, "table_name", profiles.cardinality_profile)
+    return profiles.cardinality_profile({name: warehouse.silver.table(name) for name in TABLE_NAMES})
 
 
 def publish_gold(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -147,4 +148,10 @@ def order_status_history(
 ) -> DataFrame:
     """Store each order's statuses with their periods of validity, to show where orders wait."""
     periods = history.order_status_history(order_updates(spark, data_dir))
-    return save(periods, f"{output_dir or scratch_folder(spark, 'history')}/order_status_history")
+    output_dir = output_dir or scratch_folder(spark, "history")
+    return replace_table(periods, f"{output_dir}/order_status_history")
+
+
+def status_waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long orders wait in each status before they move on, and to which status."""
+    return history.status_waiting_times(order_updates(spark, data_dir))

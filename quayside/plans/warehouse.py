@@ -11,7 +11,8 @@ from quayside.defaults import MARKET_CITY, NEW_CUSTOMER_CUTOFF
 from quayside.functions.dates import local_time
 from quayside.plans.loading import publish_load
 from quayside.reports.gold import view_statements
-from quayside.sources import csv_export, warehouse_feeds
+from quayside.sources import warehouse_feeds
+from quayside.sources.csv_export import Export
 from quayside.sources.tables import Tables
 from quayside.storage.layers import Layer, StagedLoad
 
@@ -49,7 +50,7 @@ class Warehouse:
         silver = cleaned(bronze or Tables(self.bronze.table))
         stamp = local_time(loaded_at or datetime.now(UTC).replace(tzinfo=None))
         self.silver.replace(
-            {name: silver[name].withColumn("ingestion_time", stamp) for name in schemas.TABLE_NAMES}
+            schemas.TABLE_NAMES, lambda name: silver[name].withColumn("ingestion_time", stamp)
         )
 
     def publish_gold(self, city: str = MARKET_CITY, cutoff: date = NEW_CUSTOMER_CUTOFF) -> None:
@@ -60,12 +61,12 @@ class Warehouse:
             self.gold.define_view(name, statement.over_catalog(tables))
 
     def export_gold(self, export_dir: str) -> dict[str, DataFrame]:
-        """Write each view of the gold layer as CSV under its name, and return the files' rows."""
+        """Replace the CSV export of each view of the gold layer, and return the files' rows."""
 
         def export(view: str) -> DataFrame:
-            report, folder = self.gold.table(view), f"{export_dir}/{view}"
-            csv_export.write_report(report, folder)
-            return csv_export.read_report(self.spark, folder, report.schema)
+            report, files = self.gold.table(view), Export(self.spark, export_dir, view)
+            files.replace(report)
+            return files.read(report.schema)
 
         return run_each(self.spark, export, self.gold.view_names())
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from quayside import schemas
 from quayside.concurrency import run_each
 from quayside.operators.frames import any_of, summary_rows, union_labelled
+from quayside.operators.sql_text import literal
 from quayside.quality import keys, lines, products, values
 from quayside.sources.tables import Tables
-from quayside.storage.scratch import save
+from quayside.storage.snapshots import replace_table
 
 
 @dataclass(frozen=True)
@@ -58,9 +59,15 @@ def _scanned_counts(bronze: Tables) -> DataFrame:
             for name, check in CHECKS.items()
             if table in check.tables
         }
-        records = [[F.lit(name), F.count("*"), F.count_if(flag)] for name, flag in flags.items()]
-        names = ["check_name", "checked_rows", "offending_rows"]
-        return summary_rows(bronze[table], names, records)
+        records = (
+            {
+                "check_name": literal(name),
+                "checked_rows": "count(*)",
+                "offending_rows": f"count_if({name})",
+            }
+            for name in flags
+        )
+        return summary_rows(bronze[table].withColumns(flags), records)
 
     return union_labelled("table_name", {table: counts(table) for table in schemas.TABLE_NAMES})
 
@@ -80,9 +87,11 @@ def _found_counts(findings: DataFrame, check: Check) -> DataFrame:
 
 def audit(spark: SparkSession, bronze: Tables, findings_dir: str) -> DataFrame:
     """Store each check's findings under its name, and summarize them per check and table."""
-    findings = run_each(
-        spark, lambda name: save(CHECKS[name].findings(bronze), f"{findings_dir}/{name}"), CHECKS
-    )
+
+    def run(name: str) -> DataFrame:
+        return replace_table(CHECKS[name].findings(bronze), f"{findings_dir}/{name}")
+
+    findings = run_each(spark, run, CHECKS)
     found = {
         name: _found_counts(findings[name], check)
         for name, check in CHECKS.items()

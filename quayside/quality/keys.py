@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from quayside import schemas
 from quayside.cleansing.customers import is_original_account
-from quayside.functions.numbers import sum_or_zero
 from quayside.operators.frames import count_by, summary_rows, union_all, union_labelled
 from quayside.operators.joins import without_match
+from quayside.operators.sql_text import literal
 from quayside.sources.tables import Tables
 
 # The column of each raw table that should hold no value twice.
@@ -62,34 +62,50 @@ def orphan_rows(bronze: Tables) -> DataFrame:
     return union_labelled("table_name", findings)
 
 
-def _table_violations(bronze: Tables, name: str) -> DataFrame:
-    rows, rules = bronze[name], schemas.CONSTRAINTS[name]
-    names = ["column_name", "rule", "violating_rows"]
+def _violation(table: str, column: str, rule: str, total: str) -> dict[str, str]:
+    return {
+        "table_name": literal(table),
+        "column_name": literal(column),
+        "rule": literal(rule),
+        "violating_rows": f"coalesce({total}, 0)",
+    }
+
 
-    required = [_RAW_NAMES.get(column, column) for column in rules.required]
-    row_tests = [(column, "not_null", F.isnull(column)) for column in required] + [
-        (column, "max_length", F.length(column) > width)
+def _value_violations(bronze: Tables, table: str) -> DataFrame:
+    """The table's required columns and text widths."""
+    rows, rules = bronze[table], schemas.CONSTRAINTS[table]
+    required = (_RAW_NAMES.get(column, column) for column in rules.required)
+    nulls = [_violation(table, c, "not_null", f"count_if({c} IS NULL)") for c in required]
+    lengths = [
+        _violation(table, column, "max_length", f"count_if(length({column}) > {width})")
         for column, width in rules.widths.items()
         if column in rows.columns
     ]
-    counts = [[F.lit(column), F.lit(rule), F.count_if(test)] for column, rule, test in row_tests]
+    return summary_rows(rows, nulls + lengths)
 
-    def key_total(column: str, rule: str, bad_keys: DataFrame) -> DataFrame:
-        total = [F.lit(column), F.lit(rule), sum_or_zero("row_count")]
-        return summary_rows(bad_keys, names, [total])
 
-    primary_key = rules.primary_key
-    repeated = repeated_values(rows.dropna(subset=primary_key), primary_key)
-    parts = [summary_rows(rows, names, counts), key_total(primary_key, "primary_key", repeated)]
-    for key, parent in rules.foreign_keys.items():
-        used = count_by(rows.dropna(subset=key), key)
-        unknown = used.join(bronze[parent].select(key).distinct(), key, "left_anti")
-        parts.append(key_total(key, "foreign_key", unknown))
-    return union_all(parts)
+def _key_violations(bronze: Tables, table: str) -> DataFrame:
+    """The table's primary key and the foreign keys that point to it.
+
+    Counting how often each value occurs in each of these tables answers all without a join.
+    """
+    key = schemas.CONSTRAINTS[table].primary_key
+    children = [n for n, rules in schemas.CONSTRAINTS.items() if rules.foreign_keys.get(key) == table]
+    holders = [table, *children]
+    uses = union_all(
+        bronze[holder].selectExpr(key, *(f"{int(name == holder)} AS {name}" for name in holders))
+        for holder in holders
+    )
+    counts = uses.dropna().groupBy(key).agg(*(F.sum(name).alias(name) for name in holders))
+    repeated = _violation(table, key, "primary_key", f"sum({table}) FILTER (WHERE {table} > 1)")
+    unknown = [
+        _violation(child, key, "foreign_key", f"sum({child}) FILTER (WHERE {table} = 0)")
+        for child in children
+    ]
+    return summary_rows(counts, [repeated, *unknown])
 
 
 def constraint_violations(bronze: Tables) -> DataFrame:
     """How many raw rows would break each constraint of the direct track's schema."""
-    return union_labelled(
-        "table_name", {name: _table_violations(bronze, name) for name in schemas.TABLE_NAMES}
-    )
+    checks = (_key_violations, _value_violations)
+    return union_all(check(bronze, table) for table in schemas.TABLE_NAMES for check in checks)

@@ -2,14 +2,24 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.terms import is_cancelled
+from quayside.cleansing.orders import normalize_order_status
+from quayside.defaults import MARKET_CITY
+from quayside.functions.terms import is_cancelled, ships_to
 from quayside.operators.frames import count_by
 from quayside.operators.joins import join_summary, with_match
 from quayside.quality.lines import invalid_quantity_lines
 
+# Impossible sequences of events: in each, the first date must not lie before the second.
+DATE_CONFLICTS = {
+    "shipped_before_ordered": ("shipdate", "orderdate"),
+    "promised_before_ordered": ("expecteddeliverydate", "orderdate"),
+    "delivered_before_ordered": ("actualdeliverydate", "orderdate"),
+    "delivered_before_shipped": ("actualdeliverydate", "shipdate"),
+}
+
 
 def orders_with_invalid_lines(orders: DataFrame, raw_items: DataFrame) -> DataFrame:
     """The orders that have a raw line with a zero or negative quantity."""
@@ -65,3 +75,43 @@ def undated_cancellations(orders: DataFrame) -> DataFrame:
     """The cancelled orders that carry no date at all, with their payment status."""
     any_date = F.coalesce("orderdate", "shipdate", "expecteddeliverydate", "actualdeliverydate")
     return orders.where(F.isnull(any_date) & is_cancelled()).select("orderid", "paymentstatus")
+
+
+def order_date_conflicts(orders: DataFrame) -> DataFrame:
+    """One row per order and impossible sequence of its dates, with the calendar days between them.
+
+    Unlike a long delay, which may be real, each of these is certainly a mistake in the data.
+    """
+    gaps = (F.datediff(due, day).alias(name) for name, (day, due) in DATE_CONFLICTS.items())
+    return (
+        orders.select("orderid", *gaps)
+        .unpivot("orderid", list(DATE_CONFLICTS), "conflict", "days_too_early")
+        .where(F.col("days_too_early") > 0)
+    )
+
+
+def market_spelling_variants(
+    raw_orders: DataFrame, city: str = MARKET_CITY, max_edits: int = 2
+) -> DataFrame:
+    """The spellings that probably mean the city, their orders, and which track counts them.
+
+    Neither track cleans the city, so every market report misses some of these orders. Spellings are
+    compared by their letters a-z alone, ignoring case, and may differ by up to ``max_edits``.
+    """
+
+    def letters(text: Column | str) -> Column:
+        return F.lower(F.regexp_replace(text, "[^A-Za-z]", ""))
+
+    cancelled = normalize_order_status("orderstatus") == "CANCELLED"
+    return (
+        raw_orders.groupBy("shippingcity")
+        .agg(F.count("*").alias("total_orders"), F.count_if(cancelled).alias("cancelled_orders"))
+        .withColumns(
+            {
+                "edits": F.levenshtein(letters("shippingcity"), letters(F.lit(city))),
+                "in_warehouse_market": F.col("shippingcity") == city,
+                "in_direct_market": ships_to(city),
+            }
+        )
+        .where(F.col("edits") <= max_edits)
+    )

@@ -14,7 +14,8 @@ from quayside.cleansing.orders import (
 )
 from quayside.cleansing.silver import COLUMN_RULES, ROW_FILTERS
 from quayside.cleansing.suppliers import supplier_rules
-from quayside.operators.frames import count_by, summary_rows, union_labelled
+from quayside.functions.numbers import sum_if
+from quayside.operators.frames import count_by, literal_frame, union_labelled
 from quayside.quality.values import date_format_tests, offending_values
 from quayside.sources.tables import Tables
 
@@ -58,43 +59,41 @@ def order_timestamp_preview(raw_orders: DataFrame) -> DataFrame:
     )
 
 
-def _table_losses(raw: DataFrame, rules: Mapping[str, Column], kept: Column) -> DataFrame:
-    """Rows are first reduced to their pattern of nulls, so that each rule runs once per row."""
-    patterns = count_by(
-        raw,
-        kept.alias("kept"),
-        *(F.isnull(c).alias(f"was_{c}") for c in raw.columns),
-        *(F.isnull(rule).alias(f"is_{c}") for c, rule in rules.items() if c in raw.columns),
-    )
-
-    def rows_where(condition: str) -> Column:
-        return F.expr(f"coalesce(sum(row_count) FILTER (WHERE {condition}), 0)")
+def _null_changes(raw: DataFrame, table: str) -> DataFrame:
+    """Row counts by column and by whether the row is ``kept``, ``was_null`` and ``is_null``.
 
-    def record(column: str) -> list[Column]:
-        was_null = f"was_{column}"
-        is_null = f"is_{column}" if column in rules else was_null
-        return [
-            F.lit(column),
-            rows_where("kept"),
-            rows_where("NOT kept"),
-            rows_where(f"kept AND {was_null}"),
-            rows_where(f"kept AND {was_null} AND NOT {is_null}"),
-            rows_where(f"kept AND {is_null} AND NOT {was_null}"),
-            rows_where(f"kept AND {is_null}"),
-        ]
-
-    names = "column_name kept_rows dropped_rows raw_nulls filled_values lost_values clean_nulls"
-    return summary_rows(patterns, names.split(), map(record, raw.columns))
+    Rows are first reduced to their pattern of nulls, so that each rule runs once per row.
+    """
+    rules = {c: rule for c, rule in COLUMN_RULES[table]().items() if c in raw.columns}
+    kept = ROW_FILTERS[table]() if table in ROW_FILTERS else F.lit(True)
+    flags = raw.withColumns({"kept": kept, **{f"clean_{c}": rule for c, rule in rules.items()}})
+    flags = flags.selectExpr("kept", *(f"{c} IS NULL AS {c}" for c in flags.columns if c != "kept"))
+    pairs = ", ".join(f"'{c}', {c}, {'clean_' if c in rules else ''}{c}" for c in raw.columns)
+    return count_by(flags, *flags.columns).selectExpr(
+        "kept", "row_count", f"stack({len(raw.columns)}, {pairs}) AS (column_name, was_null, is_null)"
+    )
 
 
 def cleansing_losses(bronze: Tables) -> DataFrame:
     """Per raw column, how many values cleansing fills with a default and how many it loses."""
-    losses = {
-        name: _table_losses(
-            bronze[name],
-            COLUMN_RULES[name](),
-            ROW_FILTERS[name]() if name in ROW_FILTERS else F.lit(True),
-        )
-        for name in schemas.TABLE_NAMES
+    changes = {name: _null_changes(bronze[name], name) for name in schemas.TABLE_NAMES}
+    changes = union_labelled("table_name", changes)
+    every_column = literal_frame(
+        changes.sparkSession,
+        [(name, column) for name in schemas.TABLE_NAMES for column in bronze[name].columns],
+        "table_name string, column_name string",
+    )
+    kept, was_null, is_null = map(F.col, ("kept", "was_null", "is_null"))
+    measures = {
+        "kept_rows": kept,
+        "dropped_rows": ~kept,
+        "raw_nulls": kept & was_null,
+        "filled_values": kept & was_null & ~is_null,
+        "lost_values": kept & is_null & ~was_null,
+        "clean_nulls": kept & is_null,
     }
-    return union_labelled("table_name", losses)
+    return (
+        changes.unionByName(every_column, allowMissingColumns=True)
+        .groupBy(*every_column.columns)
+        .agg(*(sum_if(condition, "row_count").alias(name) for name, condition in measures.items()))
+    )

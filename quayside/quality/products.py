@@ -1,8 +1,12 @@
 """Checks of product prices and stock."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.cleansing.products import NEGATIVE_STOCK_WATCHLIST
+from quayside.functions.numbers import percent, proportion_gap_z
 from quayside.operators.joins import with_match
 
 
@@ -15,3 +19,38 @@ def invalid_stock_products(products: DataFrame) -> DataFrame:
     """The products whose stock is missing, zero or negative."""
     invalid = F.isnull("stockquantity") | (F.col("stockquantity") <= 0)
     return products.where(invalid).select("productid", "productname", "stockquantity")
+
+
+def stock_watchlist_review(
+    raw_products: DataFrame, watchlist: Sequence[str] = NEGATIVE_STOCK_WATCHLIST, min_z: float = 3.0
+) -> DataFrame:
+    """Per supplier, how often its stock is negative, and what that means for the watchlist.
+
+    Cleansing takes negative stock as usual for the suppliers on the watchlist and as unexpected for
+    the rest, so a stale list hides new offenders. A supplier stands out if its share of negative
+    rows lies more than ``min_z`` standard errors above that of all other suppliers. The ``advice``
+    is 'keep' or 'add' for those, 'review' for a listed one that does not stand out, and else null.
+    """
+    counts = [
+        F.count("*").alias("stock_rows"),
+        F.count_if(F.col("stockquantity") < 0).alias("negative_rows"),
+    ]
+    stocked = raw_products.where(F.isnotnull("supplierid") & F.isnotnull("stockquantity"))
+    everyone = stocked.agg(F.struct(*counts)).scalar()
+    negative, size = F.col("negative_rows"), F.col("stock_rows")
+    others = everyone["negative_rows"] - negative, everyone["stock_rows"] - size
+
+    listed, stands_out = F.col("on_watchlist"), F.col("z_score") > min_z
+    advice = F.when(stands_out & listed, "keep").when(stands_out, "add").when(listed, "review")
+    return (
+        stocked.groupBy("supplierid")
+        .agg(*counts)
+        .withColumns(
+            {
+                "negative_percent": percent(negative, size),
+                "z_score": proportion_gap_z(negative, size, *others),
+                "on_watchlist": F.col("supplierid").isin(list(watchlist)),
+            }
+        )
+        .withColumn("advice", advice)
+    )

@@ -1,11 +1,14 @@
 """Control totals of whole tables, by which a load or an export can be verified."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
-from quayside.functions.numbers import sum_if, sum_or_zero
-from quayside.operators.frames import count_by, summary_rows
+from quayside.functions.numbers import sum_if
+from quayside.operators.frames import count_by, literal_frame, summary_rows, union_all
+from quayside.operators.sql_text import identifier, literal
 
 
 def numeric_columns(rows: DataFrame) -> list[str]:
@@ -16,32 +19,39 @@ def numeric_columns(rows: DataFrame) -> list[str]:
 def content_profile(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls, and the summed length of its text or the sum of its numbers."""
 
-    def record(field: StructField) -> list[Column]:
-        name, nothing = field.name, F.lit(None)
-        is_text = isinstance(field.dataType, StringType)
-        is_number = isinstance(field.dataType, NumericType)
-        return [
-            F.lit(name),
-            F.count("*"),
-            F.count_if(F.isnull(name)),
-            (sum_or_zero(F.length(name)) if is_text else nothing).cast("bigint"),
-            (sum_or_zero(name) if is_number else nothing).cast("decimal(38,4)"),
-        ]
+    def record(field: StructField) -> dict[str, str]:
+        column = identifier(field.name)
+
+        def total(values: str, of_type: type) -> str:
+            return f"coalesce(sum({values}), 0)" if isinstance(field.dataType, of_type) else "NULL"
 
-    names = ["column_name", "row_count", "null_count", "total_chars", "total_value"]
-    return summary_rows(rows, names, map(record, rows.schema))
+        return {
+            "column_name": literal(field.name),
+            "row_count": "count(*)",
+            "null_count": f"count(*) - count({column})",
+            "total_chars": total(f"length({column})", StringType) + "::BIGINT",
+            "total_value": total(column, NumericType) + "::DECIMAL(38, 4)",
+        }
 
+    return summary_rows(rows, map(record, rows.schema))
 
-def cardinality_profile(rows: DataFrame) -> DataFrame:
-    """Per column: rows, nulls and the exact number of different values.
+
+def cardinality_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, nulls and the exact number of different values.
 
     Spark would answer many distinct counts by copying every whole row once per column. Unpivoting
-    shuffles one narrow row per different value instead.
+    shuffles one narrow row per different value instead, for all tables together.
     """
-    as_text = [F.col(column).cast("string") for column in rows.columns]
-    values = rows.select(F.posexplode(F.array(*as_text)).alias("position", "value"))
-    per_column = (
-        count_by(values, "position", "value")
+    columns = [(name, column) for name, rows in tables.items() for column in rows.columns]
+
+    def values(name: str, rows: DataFrame) -> DataFrame:
+        texts = ", ".join(f"string({identifier(column)})" for column in rows.columns)
+        first = columns.index((name, rows.columns[0]))
+        unpivoted = rows.selectExpr(f"posexplode(array({texts})) AS (position, value)")
+        return unpivoted.selectExpr(f"position + {first} AS position", "value")
+
+    counts = (
+        count_by(union_all(values(*table) for table in tables.items()), "position", "value")
         .groupBy("position")
         .agg(
             F.sum("row_count").alias("row_count"),
@@ -49,22 +59,25 @@ def cardinality_profile(rows: DataFrame) -> DataFrame:
             F.count("value").alias("distinct_count"),
         )
     )
-    measures = ["row_count", "null_count", "distinct_count"]
-    records = [
-        [F.lit(column)]
-        + [F.expr(f"coalesce(sum({m}) FILTER (WHERE position = {position}), 0)") for m in measures]
-        for position, column in enumerate(rows.columns)
-    ]
-    return summary_rows(per_column, ["column_name", *measures], records)
+    names = literal_frame(
+        counts.sparkSession,
+        [(position, *column) for position, column in enumerate(columns)],
+        "position int, table_name string, column_name string",
+    )
+    return names.join(counts, "position", "left").drop("position").fillna(0)
 
 
 def measure_totals(report: DataFrame) -> DataFrame:
     """Per numeric column of a report: the report's rows and the column's sum."""
-    records = [
-        [F.lit(measure), F.count("*"), F.sum(measure).cast("decimal(30,2)")]
+    records = (
+        {
+            "measure": literal(measure),
+            "row_count": "count(*)",
+            "total": f"sum({identifier(measure)})::DECIMAL(30, 2)",
+        }
         for measure in numeric_columns(report)
-    ]
-    return summary_rows(report, ["measure", "row_count", "total"], records)
+    )
+    return summary_rows(report, records)
 
 
 def measure_values(report: DataFrame) -> DataFrame:

@@ -80,6 +80,11 @@ def invalid_stock_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.invalid_stock_products(direct_tables(spark, data_dir).products)
 
 
+def stock_watchlist_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which suppliers report negative stock unusually often, and whether the watchlist has them."""
+    return products.stock_watchlist_review(bronze_tables(spark, data_dir).products)
+
+
 def invalid_quantity_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw order lines with a zero or negative quantity."""
     return lines.invalid_quantity_lines(bronze_tables(spark, data_dir).order_items)
@@ -127,6 +132,16 @@ def undated_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.undated_cancellations(direct_tables(spark, data_dir).orders)
 
 
+def order_date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direct-track orders whose dates are in an impossible order, to tell typos from delays."""
+    return orders.order_date_conflicts(direct_tables(spark, data_dir).orders)
+
+
+def market_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of the market's name, and how many orders the reports lose through each."""
+    return orders.market_spelling_variants(bronze_tables(spark, data_dir).orders)
+
+
 def duplicate_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts linked by shared emails or phones, which the id marker misses."""
     return duplicates.duplicate_customer_clusters(bronze_tables(spark, data_dir).customers)

@@ -6,12 +6,12 @@ task: they are aggregated first, or joined in a way that adaptive execution can
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.defaults import LATE_AFTER_DAYS, MARKET_CITY, NEW_CUSTOMER_CUTOFF
 from quayside.functions.dates import month_of
-from quayside.functions.numbers import percent
+from quayside.functions.numbers import percent, proportion_gap_z
 from quayside.functions.terms import delivery_delay, is_cancelled, registered_since, ships_to
 from quayside.functions.text import is_label
 from quayside.operators.frames import count_by
@@ -94,51 +94,6 @@ def repeat_rate_by_delay(
     )
 
 
-def first_order_repeat_rate(
-    orders: DataFrame,
-    customers: DataFrame,
-    cutoff: date = NEW_CUSTOMER_CUTOFF,
-    late_days: int = LATE_AFTER_DAYS,
-    within_days: int = 90,
-) -> DataFrame:
-    """Per cohort and outcome of the first order, the share of customers who soon ordered again.
-
-    Customers whose first order is less than ``within_days`` old have not had their full chance and
-    are left out.
-    """
-    outcome = (
-        F.when(is_cancelled(), "cancelled")
-        .when(delivery_delay() > late_days, "late")
-        .when(delivery_delay() <= late_days, "on_time")
-        .otherwise("unknown")
-    )
-    days = (
-        orders.dropna(subset="orderdate")
-        .groupBy("customerid", F.to_date("orderdate").alias("day"))
-        .agg(
-            F.count("*").alias("orders"),
-            F.min_by(outcome, F.struct("orderdate", "orderid")).alias("first_outcome"),
-        )
-    )
-    in_sequence = Window.partitionBy("customerid").orderBy("day")
-    next_gap = F.datediff(F.lead("day").over(in_sequence), "day")
-    last_order = orders.agg(F.max("orderdate")).scalar()
-    first_days = days.withColumns(
-        {
-            "is_first": F.row_number().over(in_sequence) == 1,
-            "repeats": (F.col("orders") > 1) | (next_gap <= within_days),
-        }
-    ).where(F.col("is_first") & (F.datediff(last_order, "day") >= within_days))
-
-    cohort = F.when(registered_since(cutoff), "New").otherwise("Existing")
-    return (
-        first_days.join(customers.select("customerid", cohort.alias("cohort")), "customerid")
-        .groupBy("cohort", "first_outcome")
-        .agg(F.count("*").alias("total_customers"), F.count_if("repeats").alias("repeat_customers"))
-        .withColumn("repeat_rate", percent("repeat_customers", "total_customers"))
-    )
-
-
 def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """For each month of registration, the share of its customers who order in each later month."""
     members = customers.select("customerid", month_of("registrationdate").alias("cohort_month"))
@@ -159,30 +114,40 @@ def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def cohort_cancel_gap(
-    orders: DataFrame, customers: DataFrame, cutoff: date = NEW_CUSTOMER_CUTOFF
+def _cohort_gap(
+    orders: DataFrame, customers: DataFrame, cutoff: date, name: str, problem: Column
 ) -> DataFrame:
-    """Per city, a two-proportion z-test of new against existing customers' cancellation rates.
-
-    The score is null where it is undefined: without both cohorts, or if all orders ended alike.
-    """
+    """Per city: each cohort's orders, those with the problem, and the z-score of the difference."""
     is_new = F.coalesce(registered_since(cutoff), F.lit(False))
-    placed = orders.select(
-        "customerid", F.lower("shippingcity").alias("city"), is_cancelled().alias("cancelled")
-    )
-    new, cancelled = F.col("is_new"), F.col("cancelled")
+    placed = orders.select("customerid", F.lower("shippingcity").alias("city"), problem.alias(name))
+    new, hit = F.col("is_new"), F.col(name)
     counts = (
         placed.join(customers.select("customerid", is_new.alias("is_new")), "customerid")
         .groupBy("city")
         .agg(
             F.count_if(new).alias("new_orders"),
-            F.count_if(new & cancelled).alias("new_cancelled"),
+            F.count_if(new & hit).alias(f"new_{name}"),
             F.count_if(~new).alias("existing_orders"),
-            F.count_if(~new & cancelled).alias("existing_cancelled"),
+            F.count_if(~new & hit).alias(f"existing_{name}"),
         )
     )
-    new_orders, new_cancelled, old_orders, old_cancelled = map(F.col, counts.columns[1:])
-    pooled = (new_cancelled + old_cancelled) / (new_orders + old_orders)
-    sizes = F.try_divide(F.lit(1), new_orders) + F.try_divide(F.lit(1), old_orders)
-    gap = F.try_divide(new_cancelled, new_orders) - F.try_divide(old_cancelled, old_orders)
-    return counts.withColumn("z_score", F.try_divide(gap, F.sqrt(pooled * (1 - pooled) * sizes)))
+    shares = map(F.col, (f"new_{name}", "new_orders", f"existing_{name}", "existing_orders"))
+    return counts.withColumn("z_score", proportion_gap_z(*shares))
+
+
+def cohort_cancel_gap(
+    orders: DataFrame, customers: DataFrame, cutoff: date = NEW_CUSTOMER_CUTOFF
+) -> DataFrame:
+    """Per city, a two-proportion z-test of new against existing customers' cancellation rates."""
+    return _cohort_gap(orders, customers, cutoff, "cancelled", is_cancelled())
+
+
+def cohort_late_gap(
+    orders: DataFrame,
+    customers: DataFrame,
+    cutoff: date = NEW_CUSTOMER_CUTOFF,
+    late_days: int = LATE_AFTER_DAYS,
+) -> DataFrame:
+    """The same test for deliveries more than ``late_days`` late, among orders with both dates."""
+    dated = orders.where(F.isnotnull(delivery_delay()))
+    return _cohort_gap(dated, customers, cutoff, "late", delivery_delay() > late_days)

@@ -9,8 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.defaults import PLAUSIBLE_DELAY_DAYS
-from quayside.functions.numbers import ratio
+from quayside.defaults import LATE_AFTER_DAYS, PLAUSIBLE_DELAY_DAYS
+from quayside.functions.dates import minutes_between
+from quayside.functions.numbers import ratio, sum_if
 from quayside.functions.terms import delivery_delay
 from quayside.operators.frames import count_by
 
@@ -127,3 +128,44 @@ def delay_outlier_clipping(orders: DataFrame, sigmas: int = 3) -> DataFrame:
         (kept["total"].cast("double") / kept["n"]).alias("mean_delay"),
         _deviation(kept).alias("stddev_delay"),
     )
+
+
+def late_delivery_stages(
+    orders: DataFrame, late_days: int = LATE_AFTER_DAYS, max_days: int = PLAUSIBLE_DELAY_DAYS
+) -> DataFrame:
+    """Per city and method, whether late orders lose their time before or after they are shipped.
+
+    Handling lasts from the order to shipping and transit from there to delivery. Each has its mean
+    hours for punctual and for late orders. The ``bottleneck`` is the stage that late orders overrun
+    by more, if they overrun any. Orders with dates out of sequence, or a delay beyond ``max_days``,
+    are taken for mistakes and left out.
+    """
+    stages = {"handling": ("orderdate", "shipdate"), "transit": ("shipdate", "actualdeliverydate")}
+    groups = {"on_time": F.col("delay") <= late_days, "late": F.col("delay") > late_days}
+    in_sequence = F.col("shipdate").between(F.col("orderdate"), F.col("actualdeliverydate"))
+    routes = (
+        _dated(orders)
+        .where(in_sequence & (F.abs("delay") <= max_days))
+        .withColumns({stage: minutes_between(*ends) for stage, ends in stages.items()})
+        .groupBy(
+            F.lower("shippingcity").alias("city"), F.lower("shippingmethod").alias("shippingmethod")
+        )
+        .agg(
+            *(F.count_if(member).alias(f"{group}_orders") for group, member in groups.items()),
+            *(
+                sum_if(member, stage).alias(f"{group}_{stage}")
+                for stage in stages
+                for group, member in groups.items()
+            ),
+        )
+    )
+
+    def mean_hours(group: str, stage: str) -> Column:
+        hours = ratio(F.col(f"{group}_{stage}"), F.col(f"{group}_orders") * 60)
+        return hours.alias(f"{group}_{stage}_hours")
+
+    hours = (mean_hours(group, stage) for stage in stages for group in groups)
+    handling, transit = (F.col(f"late_{s}_hours") - F.col(f"on_time_{s}_hours") for s in stages)
+    worse = F.when(handling > transit, "handling").otherwise("transit")
+    means = routes.select("city", "shippingmethod", "on_time_orders", "late_orders", *hours)
+    return means.withColumn("bottleneck", F.when(F.greatest(handling, transit) > 0, worse))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import month_of
+from quayside.functions.dates import minutes_between, month_of
 from quayside.functions.terms import is_cancelled
 from quayside.reports.order_lines import stockout_lines
 
@@ -46,8 +46,7 @@ def approx_customers_hit_by_stockouts(
 
 def approx_lead_time_percentiles(orders: DataFrame) -> DataFrame:
     """Per city and method, the 50th, 90th and 99th percentile of minutes from order to delivery."""
-    lead_time = F.col("actualdeliverydate") - F.col("orderdate")
-    minutes = lead_time.cast("interval minute").cast("bigint")
+    minutes = minutes_between("orderdate", "actualdeliverydate")
     points = (50, 90, 99)
     estimates = F.percentile_approx(minutes, [p / 100 for p in points], _PERCENTILE_ACCURACY)
     return (

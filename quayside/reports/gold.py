@@ -4,7 +4,8 @@ They are written in Spark SQL because the gold layer stores them as views.
 
 Silver keys may repeat, and every match of repeated rows counts. Rather than multiply rows out, the
 statements reduce each table to counts per key and multiply those, so a heavily repeated key costs
-no more than any other.
+no more than any other. Order lines are the outer side of their join. That keeps Spark, which judges
+them by their compressed size, from broadcasting the largest table.
 """
 
 from datetime import date
@@ -35,7 +36,8 @@ def _percent(part: str, whole: str) -> str:
 
 
 # `demand` is read three times. It holds three disjoint counts that every reader adds up, and the
-# join to products is an outer one, so no reader can trim it and Spark computes it only once.
+# join to products is an outer one, so no reader can trim it and Spark computes it only once. The
+# readers are joined rather than nested as subqueries, which Spark would plan apart and might rerun.
 # The demand cut sorts the distinct line counts, of which a trillion lines have under 1.5 million.
 _TROUBLED_PRODUCTS = f"""
 WITH market_orders AS (
@@ -50,7 +52,7 @@ demand AS (
            sum(if(cancelled, 0, copies)) AS kept,
            sum(if(cancelled AND NOT unpaid, copies, 0)) AS paid_cancels,
            sum(if(cancelled AND unpaid, copies, 0)) AS unpaid_cancels
-    FROM {{order_items}} JOIN market_orders USING (orderid)
+    FROM {{order_items}} LEFT JOIN market_orders USING (orderid)
     GROUP BY productid
 ),
 catalogue AS (
@@ -64,26 +66,30 @@ catalogue AS (
 ),
 product_demand AS (
     SELECT *, paid_cancels + unpaid_cancels AS cancels, kept + cancels AS lines,
-           lines * copies AS total_orders
+           coalesce(lines * copies, 0) AS total_orders
     FROM demand LEFT JOIN catalogue USING (productid)
 ),
 levels AS (
-    SELECT total_orders, count(total_orders) AS products FROM product_demand GROUP BY total_orders
+    SELECT total_orders, count_if(total_orders > 0) AS products, sum(lines) AS lines
+    FROM (SELECT total_orders, 0 AS lines FROM product_demand
+          UNION ALL
+          SELECT 0, kept + paid_cancels + unpaid_cancels FROM demand)
+    GROUP BY total_orders
 ),
 level_shares AS (
-    SELECT total_orders,
+    SELECT total_orders, products,
            sum(products) OVER (ORDER BY total_orders DESC) AS at_least,
-           sum(products) OVER () AS all_products
+           sum(products) OVER () AS all_products,
+           sum(lines) OVER () AS market_lines
     FROM levels
 ),
-demand_cut AS (
-    SELECT min(total_orders) AS min_lines
+top_levels AS (
+    SELECT total_orders, market_lines
     FROM level_shares
-    WHERE at_least * 100 <= all_products * $top_percent
+    WHERE products > 0 AND at_least * 100 <= all_products * $top_percent
 ),
 troubled AS (
     SELECT productid, productname, total_orders,
-           (SELECT sum(kept + paid_cancels + unpaid_cancels) FROM demand) AS market_lines,
            {_percent("total_orders", "market_lines")} AS total_orders_percent,
            {_percent("cancels", "lines")} AS cancel_rate_percent,
            cancels * out_of_stock AS outofstock_cancels,
@@ -92,15 +98,14 @@ troubled AS (
            cancels * negative_stock AS invalid_stock_cancels,
            unpaid_cancels * active AS payment_issue_cancels,
            cancels * copies AS cancelled_lines
-    FROM product_demand
-    WHERE coalesce(total_orders, 0) >= (SELECT min_lines FROM demand_cut)
+    FROM product_demand JOIN top_levels USING (total_orders)
 )
 """
 
 _PRODUCTS_BY_VOLUME = Statement(
     _TROUBLED_PRODUCTS
     + """
-SELECT * EXCEPT (market_lines, cancelled_lines)
+SELECT * EXCEPT (cancelled_lines)
 FROM troubled
 WHERE cancel_rate_percent > $min_rate
 ORDER BY cancelled_lines DESC, cancel_rate_percent DESC, payment_issue_cancels DESC,
@@ -111,7 +116,7 @@ ORDER BY cancelled_lines DESC, cancel_rate_percent DESC, payment_issue_cancels D
 _PRODUCTS_BY_RATE = Statement(
     _TROUBLED_PRODUCTS
     + """
-SELECT * EXCEPT (market_lines, cancelled_lines, total_orders_percent, payment_issue_cancels)
+SELECT * EXCEPT (cancelled_lines, total_orders_percent, payment_issue_cancels)
 FROM troubled
 WHERE cancel_rate_percent > $min_rate
 ORDER BY cancel_rate_percent DESC, cancelled_lines, productid, productname
@@ -188,7 +193,7 @@ FROM totals
 )
 
 
-def _supplier_counts(order_weight: str) -> str:
+def _supplier_counts(order_weight: str, join: str) -> str:
     """The supplier report, unsorted, with each order row counting ``order_weight`` times."""
     return f"""
 WITH market_orders AS (
@@ -207,8 +212,9 @@ demand AS (
            sum(if(late, copies, 0)) AS late_cancels,
            sum(if(returnstatus = 'Completed', copies, 0)) AS completed,
            sum(if(returnstatus = 'Approved', copies, 0)) AS approved
-    FROM {{order_items}} JOIN market_orders USING (orderid)
+    FROM {{order_items}} {join} JOIN market_orders USING (orderid)
     GROUP BY productid
+    HAVING lines IS NOT NULL
 ),
 catalogue AS (
     SELECT productid, supplierid, count(*) AS copies,
@@ -246,7 +252,7 @@ FROM supply JOIN listed USING (supplierid)
 
 
 _SUPPLIERS = Statement(
-    _supplier_counts("1")
+    _supplier_counts("1", "LEFT")
     + "ORDER BY products_supplied DESC, products_outofstock_count DESC, supplierid"
 )
 
@@ -359,5 +365,5 @@ def supplier_fulfillment_change(
     signed = removed_orders.withColumn("sign", F.lit(-1)).unionByName(
         added_orders.withColumn("sign", F.lit(1))
     )
-    statement = Statement(_supplier_counts("sign")).bind(city=city, any_payment=False)
+    statement = Statement(_supplier_counts("sign", "INNER")).bind(city=city, any_payment=False)
     return statement.over(orders=signed, order_items=items, products=products, suppliers=suppliers)

@@ -1,18 +1,21 @@
 """Joins of the direct track's order lines to their orders and products.
 
-Both joins sit directly between shuffles, so adaptive execution splits a hot order or product and
-broadcasts a side once it has measured it as small. No broadcast is forced.
+Both joins sit directly between shuffles, whatever is aggregated next, so adaptive execution splits
+a hot order or product. It also broadcasts a side that it has measured as small; none is forced.
 """
 
 from pyspark.sql import DataFrame
 
 from quayside.functions.terms import is_cancelled, is_out_of_stock, ships_to
+from quayside.operators.joins import forget_partitioning
 
 
 def lines_of(items: DataFrame, orders: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """The lines of these orders and, if given, of these products, with all their columns."""
     lines = items.join(orders, "orderid")
-    return lines if products is None else lines.join(products, "productid")
+    if products is None:
+        return forget_partitioning(lines, "orderid")
+    return forget_partitioning(lines.join(products, "productid"), "productid")
 
 
 def stockout_lines(

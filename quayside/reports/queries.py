@@ -9,6 +9,7 @@ from quayside.reports import (
     customers,
     delays,
     estimates,
+    first_orders,
     gold,
     inventory,
     markets,
@@ -16,7 +17,8 @@ from quayside.reports import (
     suppliers,
 )
 from quayside.sources.tables import bronze_tables, direct_tables
-from quayside.storage.scratch import save, scratch_folder
+from quayside.storage.scratch import scratch_folder
+from quayside.storage.snapshots import replace_table
 
 
 def top_demand_cancelled_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +71,7 @@ def order_line_fact(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store the joined order, line and product facts of all cities, for dashboards to slice."""
     silver = cleaned(bronze_tables(spark, data_dir))
     facts = comparisons.order_line_fact(silver.orders, silver.order_items, silver.products)
-    return save(facts, f"{output_dir or scratch_folder(spark, 'facts')}/order_line_fact")
+    return replace_table(facts, f"{output_dir or scratch_folder(spark, 'facts')}/order_line_fact")
 
 
 def regional_fulfillment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +101,12 @@ def top_seller_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stockouts.top_seller_stockouts(shop.orders, shop.order_items, shop.products)
 
 
+def stockout_excess_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market's cancellations beyond the usual among orders with an out-of-stock product."""
+    shop = direct_tables(spark, data_dir)
+    return stockouts.stockout_excess_cancellations(shop.orders, shop.order_items, shop.products)
+
+
 def stockout_lost_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-stock products ranked by lost market revenue, with the cumulative share."""
     shop = direct_tables(spark, data_dir)
@@ -172,7 +180,13 @@ def repeat_rate_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_order_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a cancelled or late first order lowers the chance of a second within 90 days."""
     shop = direct_tables(spark, data_dir)
-    return customers.first_order_repeat_rate(shop.orders, shop.customers)
+    return first_orders.first_order_repeat_rate(shop.orders, shop.customers)
+
+
+def second_order_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, the share of customers who have ordered again, the newest ones included."""
+    shop = direct_tables(spark, data_dir)
+    return first_orders.second_order_curve(shop.orders, shop.customers)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,6 +201,12 @@ def cohort_cancel_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_cancel_gap(shop.orders, shop.customers)
 
 
+def cohort_late_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, a test of whether new customers see more late deliveries than existing ones."""
+    shop = direct_tables(spark, data_dir)
+    return customers.cohort_late_gap(shop.orders, shop.customers)
+
+
 def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per day of delivery delay, which reveals outliers."""
     return delays.delay_histogram(direct_tables(spark, data_dir).orders)
@@ -207,6 +227,11 @@ def delay_outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.delay_outlier_clipping(direct_tables(spark, data_dir).orders)
 
 
+def late_delivery_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and method, whether late orders are held up in handling or in transit."""
+    return delays.late_delivery_stages(direct_tables(spark, data_dir).orders)
+
+
 def market_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of all orders and of cancelled orders in the market."""
     return markets.market_order_totals(direct_tables(spark, data_dir).orders)

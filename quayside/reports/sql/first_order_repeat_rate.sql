@@ -1,20 +1,7 @@
--- uses: _shop_orders
-WITH firsts AS (
-    SELECT *, lead(orderdate::DATE) OVER history - orderdate::DATE AS gap
-    FROM _shop_orders
-    WHERE orderdate IS NOT NULL AND known_customer
-    WINDOW history AS (PARTITION BY customerid ORDER BY orderdate, orderid)
-    QUALIFY row_number() OVER history = 1
-)
-SELECT if(is_new, 'New', 'Existing') AS cohort,
-       CASE
-           WHEN cancelled THEN 'cancelled'
-           WHEN delay IS NULL THEN 'unknown'
-           WHEN delay > 3 THEN 'late'
-           ELSE 'on_time'
-       END AS first_outcome,
+-- uses: _first_orders
+SELECT cohort, first_outcome,
        count(*) AS total_customers, count(*) FILTER (gap <= 90) AS repeat_customers,
        round(100000 * repeat_customers // total_customers * 0.001, 2) AS repeat_rate
-FROM firsts
-WHERE orderdate::DATE + 90 <= last_day
-GROUP BY 1, 2
+FROM _first_orders
+WHERE watched >= 90
+GROUP BY cohort, first_outcome

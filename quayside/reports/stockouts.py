@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.cleansing.fixes import standardize_category
 from quayside.defaults import MARKET_CITY, TOP_PERCENT
 from quayside.functions.dates import month_of
-from quayside.functions.numbers import percent, sum_if
+from quayside.functions.numbers import percent, ratio, sum_if
 from quayside.functions.terms import is_cancelled, is_out_of_stock, ships_to
 from quayside.operators.coverage import greedy_cover
 from quayside.operators.frames import literal_frame
@@ -85,6 +85,46 @@ def top_seller_stockouts(
     )
 
 
+def stockout_excess_cancellations(
+    orders: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    city: str = MARKET_CITY,
+    min_others: int = 30,
+) -> DataFrame:
+    """How many more of the city's orders are cancelled when they hold an out-of-stock product.
+
+    The other reports blame a stockout for every cancellation that it touches, although some orders
+    would have been cancelled anyway. ``excess_cancellations`` takes off what the rate of the other
+    orders predicts. Large orders meet more stockouts by chance, so orders are compared within size
+    classes that start at ``min_lines`` of 1, 2, 4, 8 and so on. Only known products' lines count.
+    A class with fewer than ``min_others`` orders to compare with gets no estimate.
+    """
+    baskets = (
+        lines_of(items, orders.where(ships_to(city)), products)
+        .groupBy("orderid", is_cancelled().alias("cancelled"))
+        .agg(F.count("*").alias("lines"), (F.count_if(is_out_of_stock()) > 0).alias("stockout"))
+    )
+    stockout, cancelled = F.col("stockout"), F.col("cancelled")
+    size_class = F.pow(2, F.length(F.bin("lines")) - 1).cast("bigint")
+    classes = baskets.groupBy(size_class.alias("min_lines")).agg(
+        F.count_if(stockout).alias("stockout_orders"),
+        F.count_if(stockout & cancelled).alias("stockout_cancelled"),
+        F.count_if(~stockout).alias("other_orders"),
+        F.count_if(~stockout & cancelled).alias("other_cancelled"),
+    )
+    at_other_rate = F.col("stockout_orders").cast("decimal(18,0)") * F.col("other_cancelled")
+    others = F.when(F.col("other_orders") >= min_others, F.col("other_orders"))
+    anyway = ratio(at_other_rate, others, precision=18, scale=0).cast("bigint")
+    return classes.withColumns(
+        {
+            "stockout_cancel_rate": percent("stockout_cancelled", "stockout_orders"),
+            "other_cancel_rate": percent("other_cancelled", "other_orders"),
+            "excess_cancellations": F.col("stockout_cancelled") - anyway,
+        }
+    )
+
+
 def stockout_lost_revenue(
     orders: DataFrame, items: DataFrame, products: DataFrame, city: str = MARKET_CITY
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside import schemas
@@ -22,24 +22,16 @@ def restore_files(
     Each file becomes a folder of parts, so that a huge one is written by many tasks. Every part
     starts with a header that names the feed's columns.
     """
-    part_keys = ["feed", "filename", "part"]
-    lines = archive.where(F.col("feed").isin(*feeds) & (F.col("lineno") > 1)).select(
-        "feed", "filename", F.floor(F.col("lineno") / part_lines).alias("part"), "lineno", "rawline"
-    )
     header_of = F.create_map(
         *(F.lit(text) for feed in feeds for text in (feed, ",".join(_LAYOUTS[feed].names)))
     )
-    headers = (
-        lines.select(*part_keys)
-        .distinct()
-        .withColumns({"lineno": F.lit(1), "rawline": header_of[F.col("feed")]})
-    )
+    folders = ["feed", "filename", "part"]
+    is_first = F.row_number().over(Window.partitionBy(*folders).orderBy("lineno")) == 1
     (
-        lines.unionByName(headers)
-        .repartition(*part_keys)
-        .sortWithinPartitions(*part_keys, "lineno")
-        .drop("lineno")
-        .write.partitionBy(*part_keys)
+        archive.where(F.col("feed").isin(*feeds) & (F.col("lineno") > 1))
+        .withColumn("part", F.floor(F.col("lineno") / part_lines))
+        .select(*folders, F.concat_ws("\n", F.when(is_first, header_of[F.col("feed")]), "rawline"))
+        .write.partitionBy(*folders)
         .option("maxRecordsPerFile", 0)
         .text(source_dir)
     )

@@ -5,10 +5,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quayside.sources.csv_lines import QUOTING
+from quayside.storage.snapshots import MARK_SUCCESS, Versions
+
 # By default Spark trims text and escapes quotes with a backslash.
 _FORMAT = {
+    **QUOTING,
     "header": True,
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -17,12 +20,12 @@ _FORMAT = {
 
 
 def write_report(rows: DataFrame, folder: str) -> None:
-    """Replace the CSV report in ``folder``.
+    """Write a CSV report to the new ``folder``.
 
     Every part file has a header, and the parts in name order keep the order of the rows. Null is
     written as nothing and the empty string as two quotes.
     """
-    rows.write.mode("overwrite").options(**_FORMAT).csv(folder)
+    rows.write.options(**_FORMAT, **MARK_SUCCESS).csv(folder)
 
 
 def read_report(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -30,3 +33,27 @@ def read_report(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     # A missing field is always null. An unused marker keeps a quoted empty field from being so too.
     reader = spark.read.schema(schema).options(**_FORMAT, nullValue=uuid.uuid4().hex)
     return reader.csv(folder, multiLine=True, mode="FAILFAST")
+
+
+class Export:
+    """A report that is exported again and again under one name.
+
+    Each export replaces the one before, but only once it is whole: it goes to the next numbered
+    folder, and readers take the latest complete one.
+    """
+
+    def __init__(self, spark: SparkSession, export_dir: str, name: str):
+        self._versions = Versions(spark, f"{export_dir}/{name}")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Export the rows."""
+        _, folder = self._versions.new_folder()
+        write_report(rows, folder)
+
+    def folder(self) -> str:
+        """Where the files of the current export are."""
+        return self._versions.path()
+
+    def read(self, schema: StructType) -> DataFrame:
+        """The rows of the current export."""
+        return read_report(self._versions.spark, self.folder(), schema)

@@ -19,8 +19,11 @@ _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 # No line holds a line feed, so using it as separator and quote keeps each line in one piece.
 _WHOLE_LINE_OPTIONS = {"header": True, "sep": "\n", "quote": "\n"}
 
-# A field that is missing is null anyway. A null marker that cannot occur keeps "" from being so too.
-_FIELD_OPTIONS = {"escape": '"', "lineSep": "\n", "nullValue": "\n"}
+# Inner quotes are doubled. Without the second option the parser drops NUL from quoted text.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+# A missing field is null anyway. A null marker that cannot occur keeps "" from being so too.
+_FIELD_OPTIONS = {**QUOTING, "lineSep": "\n", "nullValue": "\n"}
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 

@@ -6,7 +6,8 @@ from quayside import schemas
 from quayside.sources import direct_feeds, warehouse_feeds
 from quayside.sources.archive import restored_source
 from quayside.sources.csv_lines import locate_feed
-from quayside.storage.scratch import save, scratch_folder
+from quayside.storage.scratch import scratch_folder
+from quayside.storage.snapshots import replace_table
 
 
 def _restored_feed(spark: SparkSession, data_dir: str, feed: str) -> str:
@@ -28,8 +29,8 @@ def csv_rejected_lines(
 ) -> DataFrame:
     """Quarantine the lines that the warehouse refuses, so that their senders can correct them."""
     source_dir = restored_source(spark, data_dir, schemas.TABLE_NAMES)
-    output_dir = output_dir or scratch_folder(spark, "rejects")
-    return save(warehouse_feeds.all_rejected_lines(spark, source_dir), f"{output_dir}/quarantine")
+    rejected = warehouse_feeds.all_rejected_lines(spark, source_dir)
+    return replace_table(rejected, f"{output_dir or scratch_folder(spark, 'rejects')}/quarantine")
 
 
 def parse_direct_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,11 +39,16 @@ class Tables:
         return self["order_items"]
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """The Parquet file or folder of a table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, schema: StructType | str
 ) -> DataFrame:
-    """The file or folder ``<name>.parquet``. The fixed schema spares a pass over its footers."""
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    """A table's rows. The fixed schema spares a pass over the files' footers."""
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
 def bronze_tables(spark: SparkSession, data_dir: str) -> Tables:

@@ -1,0 +1,134 @@
+"""Parquet tables that take batches of changes without being rewritten for each."""
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quayside.operators.joins import with_keys_in, without_keys_in
+from quayside.operators.ranking import latest_per_key
+from quayside.storage.scratch import materialize
+from quayside.storage.snapshots import Snapshots
+
+# This many batches may pile up before they are folded into a new full copy.
+MAX_PENDING = 32
+
+
+class BatchedTable(ABC):
+    """A full copy of a table plus the batches that arrived since, merged when it is read."""
+
+    def __init__(self, spark: SparkSession, folder: str, max_pending: int):
+        self.max_pending = max_pending
+        self._copies = Snapshots(spark, f"{folder}/full")
+        self._batches = Snapshots(spark, f"{folder}/changes")
+
+    @abstractmethod
+    def _merged(self, copy: DataFrame | None, changes: DataFrame) -> DataFrame:
+        """The table that a full copy, if there is one, and the later batches amount to."""
+
+    def declare(self, schema: StructType) -> None:
+        """Name the columns in advance, so that the table reads as empty before its first write."""
+        self._copies.declare(schema)
+        self._batches.declare(schema)
+
+    def version(self) -> int | None:
+        """The number of the last batch: 0 before the first, None if nothing is stored."""
+        return self._batches.latest() or self._copies.latest()
+
+    def _append(self, rows: DataFrame, version: int | None = None) -> None:
+        if self._batches.write(rows, version) - (self._copies.latest() or 0) >= self.max_pending:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the pending batches into a new full copy, which makes reading cheaper."""
+        version = self.version()
+        if version != self._copies.latest():
+            self._copies.write(self.read(version), version)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table now, or as it was at an earlier version."""
+        version = self.version() if version is None else version
+        copied = self._copies.latest(up_to=version)
+        if copied == version:
+            return self._copies.read(copied)
+        copy = None if copied is None else self._copies.read(copied)
+        return self._merged(copy, self._batches.read_range(copied or 0, version))
+
+
+class KeyedTable(BatchedTable):
+    """A table that takes upserts.
+
+    For each changed key, the row that is greatest in the ``newest_by`` columns wins. Since that
+    does not depend on arrival order, late and replayed batches are harmless.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        newest_by: Sequence[str],
+        max_pending: int = MAX_PENDING,
+    ):
+        super().__init__(spark, folder, max_pending)
+        self.keys = list(keys)
+        self.newest_by = list(newest_by)
+
+    def initialize(self, rows: DataFrame) -> None:
+        """Store the starting rows, unless the table exists already.
+
+        They may repeat keys. Those that are null in the ``newest_by`` columns lose to any upsert.
+        """
+        if self.version() is None:
+            self._copies.write(rows, version=0)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Apply a batch as a whole."""
+        self._append(rows)
+
+    def _winners(self, touched_rows: DataFrame, changes: DataFrame) -> DataFrame:
+        # This filter reaches the Parquet reader, which then skips the starting rows unread.
+        rivals = touched_rows.where(F.isnotnull(self.newest_by[0]))
+        return latest_per_key(rivals.unionByName(changes), self.keys, self.newest_by)
+
+    def _merged(self, copy: DataFrame | None, changes: DataFrame) -> DataFrame:
+        if copy is None:
+            return latest_per_key(changes, self.keys, self.newest_by)
+        winners = self._winners(with_keys_in(copy, changes, self.keys), changes)
+        return without_keys_in(copy, changes, self.keys).unionByName(winners)
+
+    def difference(self, old: int, new: int) -> tuple[DataFrame, DataFrame]:
+        """For the keys touched between two versions: their rows before, and their rows after."""
+        changes = self._batches.read_range(old, new)
+        before = materialize(with_keys_in(self.read(old), changes, self.keys), "touched")
+        return before, self._winners(before, changes)
+
+
+class SummaryTable(BatchedTable):
+    """An aggregate that grows batch by batch.
+
+    ``summarize`` reduces rows to one per group and must accept its own output as input.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        summarize: Callable[[DataFrame], DataFrame],
+        max_pending: int = MAX_PENDING,
+    ):
+        super().__init__(spark, folder, max_pending)
+        self.summarize = summarize
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Count in the rows of a batch. These are numbered from 0, and each number counts once.
+
+        A replayed batch is stored again rather than skipped, because a stream commits its state
+        only when the batch is computed.
+        """
+        self._append(self.summarize(rows), batch_id + 1)
+
+    def _merged(self, copy: DataFrame | None, changes: DataFrame) -> DataFrame:
+        return self.summarize(changes if copy is None else copy.unionByName(changes))

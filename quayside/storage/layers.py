@@ -1,7 +1,7 @@
 """Catalog namespaces whose tables are replaced by switching them to a new folder."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,22 +92,21 @@ class Layer:
     def publish(self, tables: Mapping[str, StagedTable]) -> None:
         """Point each table at its staged rows, creating it if need be."""
         self.create()
-        for name, staged in tables.items():
-            self._point(self.full_name(name), staged)
-            log.info("Published %s.%s from %s", self.namespace, name, staged.location)
+        run_each(self.spark, lambda name: self._point(name, tables[name]), tables)
 
-    def _point(self, table: str, staged: StagedTable) -> None:
-        catalog = self.spark.catalog
+    def _point(self, name: str, staged: StagedTable) -> None:
+        catalog, table = self.spark.catalog, self.full_name(name)
         if not catalog.tableExists(table):
             catalog.createTable(table, staged.location, "parquet", staged.schema)
         elif self.spark.table(table).schema.simpleString() == staged.schema.simpleString():
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(staged.location)}")
         else:
             raise ValueError(f"{table} exists with other columns; migrate or drop it first.")
+        log.info("Published %s.%s from %s", self.namespace, name, staged.location)
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace tables in full. None is switched before all are written."""
-        self.publish(run_each(self.spark, lambda name: self.stage(name, tables[name]), tables))
+    def replace(self, names: Iterable[str], rows_of: Callable[[str], DataFrame]) -> None:
+        """Replace tables in full, side by side. None is switched before all are written."""
+        self.publish(run_each(self.spark, lambda name: self.stage(name, rows_of(name)), names))
 
     def define_view(self, name: str, query: str) -> None:
         """Create or replace a view."""

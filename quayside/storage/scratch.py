@@ -25,16 +25,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows as the Parquet table at ``path`` and return that table."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once and continue from a stored copy.
 
     The copy cuts the lineage and outlives any executor. Unlike a checkpoint it can be read column
     by column, and its true size tells the optimizer whether a broadcast is safe.
     """
-    return save(rows, scratch_folder(rows.sparkSession, purpose))
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

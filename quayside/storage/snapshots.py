@@ -1,6 +1,7 @@
-"""Numbered Parquet folders, which count only once they are completely written."""
+"""Numbered folders, which count only once they are completely written."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,68 +9,92 @@ from pyspark.sql.types import StructType
 from quayside.operators.frames import literal_frame
 from quayside.storage import files
 
-_SUCCESS_MARKER = "_SUCCESS"
-_WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Write options that make a finished job leave its marker, even where the cluster turns that off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_FOLDER_NAME = re.compile(r"(?P<version>\d+)(-retry\d+)?")
 
-class Snapshots:
-    """The versions of one table, for one writer at a time.
 
-    A write goes to a folder of its own, so a stopped job never damages what readers see. Earlier
-    versions are not deleted, as running queries may still read them; leave that to the storage's
-    retention rules.
+class Versions:
+    """The versions of one output, for one writer at a time.
+
+    Every write goes to a folder of its own and replaces the earlier ones the moment it is complete,
+    so a stopped job never damages what readers see. Nothing is deleted, as running queries may
+    still read it; leave that to the storage's retention rules.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._schema: StructType | None = None
 
-    def declare(self, schema: StructType) -> None:
-        """Name the columns in advance, so that the table reads as empty before its first write."""
-        self._schema = schema
+    def _attempts(self) -> list[tuple[int, str]]:
+        """The version and path of every write that was started, newest first."""
+        matches = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.folder))
+        attempts = ((int(m["version"]), f"{self.folder}/{m[0]}") for m in matches if m)
+        return sorted(attempts, reverse=True)
+
+    def complete(self, after: int = -1, up_to: int | None = None) -> Iterator[tuple[int, str]]:
+        """The version and path of the finished writes in a range, newest first."""
+        for version, path in self._attempts():
+            in_range = version > after and (up_to is None or version <= up_to)
+            if in_range and files.exists(self.spark, f"{path}/_SUCCESS"):
+                yield version, path
 
-    def path(self, version: int) -> str:
-        """The folder of a version."""
-        return f"{self.folder}/{version:08d}"
+    def latest(self, up_to: int | None = None) -> int | None:
+        """The newest complete version, if there is one."""
+        return next((version for version, _ in self.complete(up_to=up_to)), None)
 
-    def _started(self) -> list[int]:
-        names = files.list_names(self.spark, self.folder)
-        return sorted(int(name) for name in names if name.isdigit())
+    def path(self, version: int | None = None) -> str:
+        """The folder of a complete version; by default that of the latest."""
+        for _, path in self.complete() if version is None else self.complete(version - 1, version):
+            return path
+        raise FileNotFoundError(f"No such complete version in {self.folder}")
 
-    def _is_complete(self, version: int) -> bool:
-        return files.exists(self.spark, f"{self.path(version)}/{_SUCCESS_MARKER}")
+    def new_folder(self, version: int | None = None) -> tuple[int, str]:
+        """An unused path for the given version or for the next one, after that version's number."""
+        started = [number for number, _ in self._attempts()]
+        if version is None:
+            version = max(started, default=0) + 1
+        retry = f"-retry{started.count(version)}" if version in started else ""
+        return version, f"{self.folder}/{version:08d}{retry}"
 
-    def versions(self, after: int = -1) -> list[int]:
-        """The complete versions, oldest first."""
-        return [v for v in self._started() if v > after and self._is_complete(v)]
 
-    def latest(self, up_to: int | None = None) -> int | None:
-        """The newest complete version, if there is one."""
-        candidates = (v for v in reversed(self._started()) if up_to is None or v <= up_to)
-        return next(filter(self._is_complete, candidates), None)
+class Snapshots(Versions):
+    """The versions of one Parquet table."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._schema: StructType | None = None
+
+    def declare(self, schema: StructType) -> None:
+        """Name the columns in advance, so that the table reads as empty before its first write."""
+        self._schema = schema
 
     def write(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
     ) -> int:
         """Store the rows under the given number, or the next free one, and return that number."""
-        if version is None:
-            version = max(self._started(), default=0) + 1
-        writer = rows.write.mode("overwrite").options(**_WRITE_MARKER)
-        writer.option("partitionOverwriteMode", "static").parquet(
-            self.path(version), partitionBy=list(partition_by) or None
-        )
+        version, path = self.new_folder(version)
+        rows.write.options(**MARK_SUCCESS).parquet(path, partitionBy=list(partition_by) or None)
         self._schema = rows.schema
         return version
 
-    def read(self, *versions: int) -> DataFrame:
-        """The rows of the given versions together; by default those of the latest."""
-        if not versions:
-            latest = self.latest()
-            if latest is None and self._schema is None:
-                raise FileNotFoundError(f"No complete version in {self.folder}")
-            if latest is None:
-                return literal_frame(self.spark, [], self._schema)
-            versions = (latest,)
+    def _read(self, *paths: str) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*map(self.path, versions))
+        return reader.parquet(*paths)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of a version; by default those of the latest."""
+        if version is None and self._schema and self.latest() is None:
+            return literal_frame(self.spark, [], self._schema)
+        return self._read(self.path(version))
+
+    def read_range(self, after: int, up_to: int) -> DataFrame:
+        """The rows of one or more versions together, taking a single write of each."""
+        return self._read(*dict(self.complete(after, up_to)).values())
+
+
+def replace_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Make the rows the latest version of the table in ``folder`` and return that table."""
+    table = Snapshots(rows.sparkSession, folder)
+    return table.read(table.write(rows))

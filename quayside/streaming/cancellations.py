@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.cleansing.orders import normalize_order_status
 from quayside.defaults import MARKET_CITY
 from quayside.operators.joins import with_match
-from quayside.storage.keyed_table import KeyedTable
+from quayside.storage.batched_tables import KeyedTable, SummaryTable
 from quayside.storage.scratch import materialize
 from quayside.storage.snapshots import Snapshots
-from quayside.streaming.runtime import start_aggregate
+from quayside.streaming.runtime import first_sightings, start_aggregate
 
 
 class DailyCancellations:
@@ -22,13 +22,17 @@ class DailyCancellations:
     """
 
     _GROUP = ("change_date", "shippingcity")
+    _COUNTS = ("update_count", "cancelled_orders", "late_updates")
 
     def __init__(
         self, spark: SparkSession, folder: str, late_after: timedelta = timedelta(hours=24)
     ):
         self.late_after = late_after
         self._checkpoint = f"{folder}/checkpoint"
-        self._days = KeyedTable(spark, f"{folder}/days", self._GROUP, ["update_count"])
+        self._days = SummaryTable(spark, f"{folder}/days", self._per_day)
+
+    def _per_day(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*self._GROUP).agg(*(F.sum(c).alias(c) for c in self._COUNTS))
 
     def start(self, raw_updates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of updates.
@@ -38,26 +42,21 @@ class DailyCancellations:
         order was cancelled", and only the first sighting of a fact is counted.
         """
         cancelled = normalize_order_status("orderstatus") == "CANCELLED"
-        facts = (
-            raw_updates.select(
-                F.to_date("changedat").alias("change_date"),
-                "shippingcity",
-                (F.col("exportedat") - F.col("changedat") > self.late_after).alias("late"),
-                F.col("updateid").cast("string").alias("update"),
-                F.when(cancelled, F.col("orderid")).alias("cancellation"),
-            )
-            .unpivot([*self._GROUP, "late"], ["update", "cancellation"], "kind", "id")
-            .dropna(subset="id")
-            .dropDuplicates([*self._GROUP, "kind", "id"])
+        late = F.col("exportedat") - F.col("changedat") > self.late_after
+        facts = raw_updates.withColumns({"cancelled": cancelled, "late": late}).selectExpr(
+            "to_date(changedat) AS change_date",
+            "shippingcity",
+            "stack(2, updateid, late, NULL, NULL, NULL, if(cancelled, orderid, NULL))"
+            " AS (updateid, late, orderid)",
         )
-        is_update = F.col("kind") == "update"
-        days = facts.groupBy(*self._GROUP).agg(
-            F.count_if(is_update).alias("update_count"),
-            F.count_if(~is_update).alias("cancelled_orders"),
-            F.count_if(is_update & F.col("late")).alias("late_updates"),
+        counts = first_sightings(facts.dropna("all", subset=["updateid", "orderid"])).selectExpr(
+            *self._GROUP,
+            "bigint(updateid IS NOT NULL) AS update_count",
+            "bigint(orderid IS NOT NULL) AS cancelled_orders",
+            "bigint(late IS TRUE) AS late_updates",
         )
-        self._days.declare(days.schema)
-        return start_aggregate(days, self._days.upsert, self._checkpoint, every)
+        self._days.declare(counts.schema)
+        return start_aggregate(counts, self._days.add, self._checkpoint, every)
 
     def read(self) -> DataFrame:
         """The counts as of the last micro-batch."""
@@ -99,7 +98,7 @@ class StockoutCancellations:
             )
         )
 
-        def attribute(changed: DataFrame) -> None:
+        def attribute(changed: DataFrame, _batch_id: int) -> None:
             # Stored first, so that the join knows the batch's size and can adapt to skew.
             stored = self._changes.read(self._changes.write(changed))
             self._hits.upsert(lines.join(stored, "orderid"))

@@ -1,9 +1,11 @@
 """Order files cleaned as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.cleansing.orders import clean_orders
+from quayside.schemas import BRONZE
 from quayside.sources import warehouse_feeds
 from quayside.sources.csv_lines import stream_lines
 from quayside.streaming.runtime import triggered
@@ -12,36 +14,32 @@ from quayside.streaming.runtime import triggered
 class OrderFileIngest:
     """Appends the rows of arriving CSV files to a silver table, and refused lines to a quarantine.
 
-    Both go through Spark's file sink, whose log makes each line count exactly once.
+    The two are partitions of one file sink. Each line is therefore parsed once, and the sink's log
+    makes it count exactly once, on one side or the other.
     """
 
     def __init__(
         self, spark: SparkSession, inbox: str, folder: str, files_per_batch: int | None = None
     ):
         self.spark = spark
-        self.folder = folder
+        self._checkpoint, self._tables = f"{folder}/checkpoint", f"{folder}/orders"
         lines = warehouse_feeds.parse_lines(stream_lines(spark, inbox, files_per_batch), "orders")
-        self._outputs = {
-            "orders": clean_orders(warehouse_feeds.accepted_rows(lines)),
-            "quarantine": warehouse_feeds.rejected_lines(lines),
-        }
-
-    def start(self, every: str | None = None) -> list[StreamingQuery]:
-        """Start or resume both outputs. Without an interval they stop once they have caught up."""
-        return [
-            triggered(rows, f"{self.folder}/checkpoints/{name}", every).start(
-                f"{self.folder}/{name}", format="parquet"
-            )
-            for name, rows in self._outputs.items()
-        ]
-
-    def _read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self._outputs[name].schema).parquet(f"{self.folder}/{name}")
+        layer = F.when(F.isnull("reason"), "silver").otherwise("quarantine")
+        self._rows = clean_orders(lines).withColumn("layer", layer)
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Start or resume. Without an interval the stream stops once it has caught up."""
+        writer = triggered(self._rows, self._checkpoint, every).partitionBy("layer")
+        return writer.start(self._tables, format="parquet")
+
+    def _read(self, layer: str) -> DataFrame:
+        stored = self.spark.read.schema(self._rows.schema).parquet(self._tables)
+        return stored.where(F.col("layer") == layer)
 
     def read(self) -> DataFrame:
         """The cleaned orders so far."""
-        return self._read("orders")
+        return self._read("silver").select(*BRONZE["orders"].names)
 
     def rejected(self) -> DataFrame:
         """The refused lines so far."""
-        return self._read("quarantine")
+        return self._read("quarantine").select(*warehouse_feeds.REJECT_COLUMNS)

@@ -8,9 +8,9 @@ from quayside.cleansing.orders import clean_orders
 from quayside.defaults import LATE_AFTER_DAYS
 from quayside.operators.ranking import latest_per_key
 from quayside.schemas import UPDATE_SEQUENCE
-from quayside.storage.keyed_table import KeyedTable
+from quayside.storage.batched_tables import SummaryTable
 from quayside.storage.snapshots import Snapshots
-from quayside.streaming.runtime import start_aggregate
+from quayside.streaming.runtime import first_sightings, start_aggregate
 
 # Statuses of an order that the customer is still waiting for.
 OPEN_STATUSES = ("PENDING", "PROCESSING", "SHIPPED", "PARTIALLY SHIPPED")
@@ -38,21 +38,23 @@ class LatestOrderStates:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._checkpoint = f"{folder}/checkpoint"
-        self._states = KeyedTable(spark, f"{folder}/states", ["orderid"], ["update_count"])
+        self._states = SummaryTable(spark, f"{folder}/states", self._per_order)
 
-    def start(self, raw_updates: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume following a stream of updates."""
-        states = (
-            clean_orders(raw_updates.dropna(subset="orderid"))
-            .select("orderid", *UPDATE_SEQUENCE, *self._COLUMNS)
-            .dropDuplicates(["updateid"])
-            .groupBy("orderid")
-            .agg(_newest(*self._COLUMNS), F.count("*").alias("update_count"))
+    def _per_order(self, updates: DataFrame) -> DataFrame:
+        return (
+            updates.groupBy("orderid")
+            .agg(_newest(*self._COLUMNS), F.sum("update_count").alias("update_count"))
             .select("orderid", "newest.*", "update_count")
-            .select("orderid", "updateid", "changedat", *self._COLUMNS, "update_count")
+            .select(*updates.columns)
         )
-        self._states.declare(states.schema)
-        return start_aggregate(states, self._states.upsert, self._checkpoint, every)
+
+    def start(self, raw_updates: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume following a stream of updates."""
+        updates = clean_orders(raw_updates.dropna(subset="orderid"))
+        updates = first_sightings(updates.select("orderid", "updateid", "changedat", *self._COLUMNS))
+        updates = updates.withColumn("update_count", F.lit(1).cast("bigint"))
+        self._states.declare(updates.schema)
+        return start_aggregate(updates, self._states.add, self._checkpoint, every)
 
     def read(self) -> DataFrame:
         """The states as of the last micro-batch."""
@@ -82,7 +84,7 @@ class OverdueOrders:
         self._watched.declare(states.schema)
         return start_aggregate(states, self._watch, self._checkpoint, every)
 
-    def _watch(self, changed: DataFrame) -> None:
+    def _watch(self, changed: DataFrame, _batch_id: int) -> None:
         known = self._changes.read(self._changes.write(changed)).unionByName(self._watched.read())
         keeps_date = F.col("changedat") == known.agg(F.max("changedat")).scalar()
         states = latest_per_key(known, ["orderid"], UPDATE_SEQUENCE)

@@ -1,57 +1,66 @@
-"""Replay a data folder's files and updates through the streaming jobs and return their results."""
+"""Stream a data folder's files and updates until they are used up, and return the result so far.
+
+Called again with the same ``output_dir``, a job resumes where it stopped and reads only new files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.cleansing.products import clean_products
 from quayside.sources.archive import restored_source
 from quayside.sources.csv_lines import locate_feed
-from quayside.sources.tables import bronze_tables, order_updates
+from quayside.sources.tables import bronze_tables, table_path
 from quayside.storage.scratch import scratch_folder
 from quayside.streaming.cancellations import DailyCancellations, StockoutCancellations
 from quayside.streaming.order_files import OrderFileIngest
 from quayside.streaming.order_states import LatestOrderStates, OverdueOrders
-from quayside.streaming.runtime import replay_updates
+from quayside.streaming.runtime import stream_updates
 
 
-def _replayed(spark: SparkSession, data_dir: str) -> DataFrame:
-    inbox = scratch_folder(spark, "updates") + "/inbox"
-    return replay_updates(order_updates(spark, data_dir), inbox)
+def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_updates(spark, table_path(data_dir, "order_updates"))
 
 
 def stream_order_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean order files as they arrive and append them to a silver table exactly once."""
     inbox = locate_feed(spark, restored_source(spark, data_dir, ["orders"]), "orders")
     ingest = OrderFileIngest(spark, inbox, scratch_folder(spark, "order-files"))
-    for query in ingest.start():
-        query.awaitTermination()
+    ingest.start().awaitTermination()
     return ingest.read()
 
 
-def stream_latest_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_order_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Maintain the current status of every order from repeated and out-of-order updates."""
-    states = LatestOrderStates(spark, scratch_folder(spark, "order-states"))
-    states.start(_replayed(spark, data_dir)).awaitTermination()
+    states = LatestOrderStates(spark, output_dir or scratch_folder(spark, "order-states"))
+    states.start(_updates(spark, data_dir)).awaitTermination()
     return states.read()
 
 
-def stream_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overdue_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep a live list of open orders more than three days past their promised date."""
-    overdue = OverdueOrders(spark, scratch_folder(spark, "overdue-orders"))
-    overdue.start(_replayed(spark, data_dir)).awaitTermination()
+    overdue = OverdueOrders(spark, output_dir or scratch_folder(spark, "overdue-orders"))
+    overdue.start(_updates(spark, data_dir)).awaitTermination()
     return overdue.read()
 
 
-def stream_daily_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_cancellations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Monitor cancellations per city and day, and how many updates came late."""
-    days = DailyCancellations(spark, scratch_folder(spark, "daily-cancellations"))
-    days.start(_replayed(spark, data_dir)).awaitTermination()
+    days = DailyCancellations(spark, output_dir or scratch_folder(spark, "daily-cancellations"))
+    days.start(_updates(spark, data_dir)).awaitTermination()
     return days.read()
 
 
-def stream_stockout_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stockout_cancellations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Attribute cancelled market orders to out-of-stock products as the cancellations arrive."""
     bronze = bronze_tables(spark, data_dir)
-    hits = StockoutCancellations(spark, scratch_folder(spark, "stockout-cancellations"))
-    updates = _replayed(spark, data_dir)
+    hits = StockoutCancellations(spark, output_dir or scratch_folder(spark, "stockout-hits"))
+    updates = _updates(spark, data_dir)
     hits.start(updates, bronze.order_items, clean_products(bronze.products)).awaitTermination()
     return hits.read()

@@ -1,6 +1,5 @@
 """Sources, triggers and state settings that the streaming jobs share."""
 
-import math
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -11,6 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quayside.schemas import ORDER_UPDATES
 
+# How much input one micro-batch takes, and so how much work a stop can cost.
+BYTES_PER_BATCH = 64 * 2**30
+
 # State grows with the number of orders, so it belongs on disk rather than on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,25 +24,25 @@ _starting = threading.Lock()
 
 
 def stream_updates(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """Raw order updates, as their Parquet files arrive anywhere under a folder."""
-    reader = spark.readStream.schema(ORDER_UPDATES).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """Raw order updates from a Parquet file, or as files arrive anywhere under a folder.
+
+    A backlog is worked off in micro-batches of about ``bytes_per_batch``, or of one larger file.
+    """
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": bytes_per_batch}
+    return spark.readStream.schema(ORDER_UPDATES).options(**options).parquet(path)
 
 
-def replay_updates(log: DataFrame, folder: str, batches: int = 2) -> DataFrame:
-    """Stream a stored log of updates in about ``batches`` micro-batches, for a backfill.
+def first_sightings(facts: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the micro-batch that first brings it. Needs update mode.
 
-    The log is laid out in the new ``folder`` as one delivery per week of export.
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before
+    the shuffle, so a sender that repeats itself endlessly holds nothing up.
     """
-    week = F.trunc(F.to_date("exportedat"), "week")
-    log.withColumn("export_week", week).write.partitionBy("export_week").parquet(folder)
-    spark = log.sparkSession
-    file_count = len(spark.read.schema(ORDER_UPDATES).parquet(folder).inputFiles())
-    return stream_updates(spark, folder, math.ceil(file_count / batches))
+    sightings = facts.withColumn("batch_time", F.current_timestamp()).groupBy(*facts.columns)
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return sightings.agg(is_new.alias("is_new")).where("is_new").drop("is_new")
 
 
 def triggered(rows: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
@@ -63,16 +65,15 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 def start_aggregate(
-    aggregate: DataFrame, store: Callable[[DataFrame], object], checkpoint: str, every: str | None
+    aggregate: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    every: str | None,
 ) -> StreamingQuery:
-    """Hand the groups that each micro-batch changed to ``store``.
+    """Hand the groups that each micro-batch changed, and the batch's number, to ``store``.
 
     After a stop the last batch may come again, so ``store`` must be idempotent.
     """
-
-    def store_batch(changed: DataFrame, _batch_id: int) -> None:
-        store(changed)
-
-    writer = triggered(aggregate, checkpoint, every).outputMode("update").foreachBatch(store_batch)
+    writer = triggered(aggregate, checkpoint, every).outputMode("update").foreachBatch(store)
     with _starting, _state_on_disk(aggregate.sparkSession):
         return writer.start()

@@ -4,6 +4,8 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from quayside import schemas
 from quayside.sources import archive, csv_export, csv_lines, direct_feeds, warehouse_feeds
@@ -127,10 +129,25 @@ def test_reports_survive_an_export_unchanged(spark, tmp_path):
     moment = datetime(2024, 3, 10, 2, 30)
     records = [(text, text, Decimal("1.50"), moment) for text in texts] + [(None,) * 4]
     report = frame(spark, "a string, b string, figure decimal(12,2), at timestamp_ntz", records)
+    export = csv_export.Export(spark, str(tmp_path), "report")
     for _ in range(2):
-        csv_export.write_report(report, str(tmp_path / "report"))
-    read = csv_export.read_report(spark, str(tmp_path / "report"), report.schema)
-    assert bag(read) == bag(records)
+        export.replace(report)
+    assert bag(export.read(report.schema)) == bag(records)
+
+
+def test_an_export_is_replaced_only_by_a_whole_one_and_deletes_nothing(spark, tmp_path):
+    first, second = (frame(spark, "n int", [(n,)]) for n in (1, 2))
+    export = csv_export.Export(spark, str(tmp_path), "report")
+    export.replace(first)
+    note = tmp_path / "report" / "note.txt"
+    note.write_text("left here by a reader")
+
+    with pytest.raises(PySparkException):
+        export.replace(second.withColumn("n", F.raise_error("lost").cast("int")))
+    assert rows(export.read(first.schema)) == [(1,)]
+    export.replace(second)
+    assert rows(export.read(first.schema)) == [(2,)]
+    assert note.exists()
 
 
 def test_an_empty_report_is_exported_with_its_header(spark, tmp_path):

@@ -9,7 +9,16 @@ from fractions import Fraction
 
 import pytest
 
-from quayside.reports import baskets, customers, delays, inventory, markets, stockouts, suppliers
+from quayside.reports import (
+    baskets,
+    customers,
+    delays,
+    first_orders,
+    inventory,
+    markets,
+    stockouts,
+    suppliers,
+)
 from quayside.sources.tables import direct_tables
 from quayside.sql_definitions import definition
 from tests.support import bag, direct, rows, sql_rows
@@ -121,12 +130,73 @@ def test_a_second_order_counts_up_to_day_ninety(spark):
             order("O5", customerid="C3", orderdate=first + timedelta(days=90, hours=1)),
         ],
     )
-    assert bag(customers.first_order_repeat_rate(shop.orders, shop.customers)) == bag(
+    assert bag(first_orders.first_order_repeat_rate(shop.orders, shop.customers)) == bag(
         [("New", "cancelled", 1, 1, 100), ("Existing", "late", 1, 1, 100)]
         + [("Existing", "on_time", 1, 0, 0)]
     )
 
 
+def test_the_second_order_curve_counts_a_newcomer_only_while_watched(spark):
+    order_days = {"C1": [0, 2], "C2": [0, 10], "C3": [0], "C4": [5]}
+    shop = direct(
+        spark,
+        customers=[(customer,) for customer in order_days],
+        orders=[
+            order(f"{customer}-{day}", customerid=customer, orderdate=PROMISED + timedelta(day))
+            for customer, days in order_days.items()
+            for day in days
+        ],
+    )
+    curve = first_orders.second_order_curve(shop.orders, shop.customers)
+    assert bag(curve.drop("cohort", "first_outcome")) == bag([(2, 4, 1, 0.25), (10, 2, 1, 0.625)])
+
+
+def test_the_late_gap_ignores_orders_without_a_delivery(spark):
+    delays_of = {"C1": [4, 4, None], "C2": [3, -1]}
+    shop = direct(
+        spark,
+        customers=[NEW_CUSTOMER, ("C2",)],
+        orders=[
+            order(f"{customer}-{n}", delay=delay, customerid=customer)
+            for customer, own in delays_of.items()
+            for n, delay in enumerate(own)
+        ],
+    )
+    gap = customers.cohort_late_gap(shop.orders, shop.customers)
+    assert rows(gap) == [("port harcourt", 2, 2, 2, 0, 2.0)]
+
+
+def test_late_orders_are_traced_to_the_stage_that_they_overrun_most(spark):
+    def shipped(order_id, after_days, delay):
+        placed = PROMISED - timedelta(days=3)
+        times = {"orderdate": placed, "shipdate": placed + timedelta(after_days)}
+        return order(order_id, delay=delay, actualdeliverydate=PROMISED + timedelta(delay), **times)
+
+    mistakes = [shipped("O3", 9, delay=0), shipped("O4", 1, delay=31)]
+    shop = direct(spark, orders=[shipped("O1", 1, delay=0), shipped("O2", 4, delay=4), *mistakes])
+    stages = delays.late_delivery_stages(shop.orders).drop("city", "shippingmethod")
+    assert rows(stages) == [(1, 1, 24, 96, 48, 72, "handling")]
+
+
+def test_only_cancellations_beyond_the_usual_rate_are_put_down_to_stockouts(spark):
+    cases = [(["out"], "Cancelled")] * 3 + [(["out"], "Delivered"), (["in"], "Cancelled")]
+    cases += [(["in", "unknown"], "Delivered")] * 3 + [(["in", "in", "out"], "Cancelled")]
+    shop = direct(
+        spark,
+        products=[product("out"), product("in") | {"productstatus": None}],
+        orders=[order(f"O{n}", status) for n, (_, status) in enumerate(cases)],
+        order_items=[
+            (f"L{n}-{line}", f"O{n}", item, 1)
+            for n, (items, _) in enumerate(cases)
+            for line, item in enumerate(items)
+        ],
+    )
+    tables = shop.orders, shop.order_items, shop.products
+    assert bag(stockouts.stockout_excess_cancellations(*tables, min_others=4)) == bag(
+        [(1, 4, 3, 4, 1, 75, 25, 2), (2, 1, 1, 0, 0, 100, None, None)]
+    )
+
+
 def test_the_scorecard_calls_the_promised_morning_late(spark):
     shop = direct(
         spark,

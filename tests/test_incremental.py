@@ -1,13 +1,14 @@
 """Upserts and the incremental report under late, replayed and interrupted batches."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.cleansing.silver import cleaned
 from quayside.plans.history import order_status_history
 from quayside.plans.incremental import CurrentOrders, SupplierReport, export_batches
 from quayside.sources.tables import bronze_tables, order_updates
 from quayside.sql_definitions import definition
-from quayside.storage.keyed_table import KeyedTable
+from quayside.storage.batched_tables import KeyedTable, SummaryTable
 from quayside.storage.snapshots import Snapshots
 from tests.support import bag, frame, rows, sql_rows
 
@@ -25,7 +26,21 @@ def test_a_half_written_version_is_ignored(spark, tmp_path):
     (tmp_path / f"{interrupted:08d}" / "_SUCCESS").unlink()
     assert rows(Snapshots(spark, str(tmp_path)).read()) == [(1,)]
     assert versions.write(frame(spark, "n int", [(3,)])) == 3
-    assert versions.versions() == [1, 3]
+    assert [version for version, _ in versions.complete()] == [3, 1]
+    versions.write(frame(spark, "n int", [(22,)]), interrupted)
+    assert bag(versions.read_range(0, 3)) == bag([(1,), (22,), (3,)])
+
+
+@pytest.mark.parametrize("max_pending", [1, 2, 100])
+def test_a_summary_counts_each_batch_once_whenever_it_is_compacted(spark, tmp_path, max_pending):
+    def totals(counts):
+        return counts.groupBy("key").agg(F.sum("n").alias("n"))
+
+    batches = [[("a", 1), ("a", 2), (None, 4)], [], [("a", 8), (None, 16)]]
+    for batch_id in (0, 0, 1, 2, 2):
+        table = SummaryTable(spark, str(tmp_path), totals, max_pending)
+        table.add(frame(spark, "key string, n bigint", batches[batch_id]), batch_id)
+    assert bag(table.read()) == bag([("a", 11), (None, 20)])
 
 
 @pytest.mark.parametrize("max_pending", [1, 2, 100])

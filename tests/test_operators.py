@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.numbers import percent
 from quayside.operators import linear_system, ordered, ranking
-from quayside.operators.components import connected_components
-from quayside.operators.coverage import Pick, greedy_cover
+from quayside.operators.components import TAIL_EDGES, connected_components
+from quayside.operators.coverage import MAX_SHORTLIST, Pick, greedy_cover
 from tests.support import bag, frame, rows
 
 
@@ -74,7 +74,8 @@ def test_top_percent_matches_the_cumulative_distribution(events, share):
     assert bag(ranking.top_percent(events, "amount", share)) == bag(expected)
 
 
-def test_components_match_union_find(spark):
+@pytest.mark.parametrize("tail_edges", [0, 300, TAIL_EDGES])
+def test_components_match_union_find(spark, tail_edges):
     chance = random.Random(7)
     edges = list(pairwise(f"chain{n:04}" for n in range(1_000)))
     edges += [("hub", f"spoke{n}") for n in range(500)]
@@ -85,13 +86,13 @@ def test_components_match_union_find(spark):
         merged = expected.get(a, frozenset([a])) | expected.get(b, frozenset([b]))
         expected.update(dict.fromkeys(merged, merged))
 
-    labelled = connected_components(frame(spark, "a string, b string", edges))
+    labelled = connected_components(frame(spark, "a string, b string", edges), tail_edges)
     found = rows(labelled.groupBy("component").agg(F.collect_list("node")))
     assert {frozenset(nodes) for _, nodes in found} == set(expected.values())
     assert sum(len(nodes) for _, nodes in found) == len(expected)
 
 
-@pytest.mark.parametrize("shortlist_size", [1, 3, 63])
+@pytest.mark.parametrize("shortlist_size", [1, 3, MAX_SHORTLIST])
 def test_greedy_cover_is_exact_for_any_shortlist(spark, shortlist_size):
     sets = {"b": range(10), "a": range(10), "c": range(9), "d": range(8, 12), "e": range(20, 22)}
     pairs = [(name, element) for name, elements in sets.items() for element in elements] * 2

@@ -6,7 +6,8 @@ import pytest
 
 from quayside.cleansing.silver import cleaned
 from quayside.quality import audit, duplicates, keys, orders, previews, products
-from tests.support import bag, bronze, frame, rows
+from quayside.storage.snapshots import Snapshots
+from tests.support import bag, bronze, direct, frame, rows
 
 
 @pytest.mark.parametrize(
@@ -65,7 +66,7 @@ def test_audit_counts_a_row_once_per_check_and_stores_findings(spark, tmp_path):
         [("duplicate_keys", "orders", 2, 2, False), ("padded_values", "orders", 2, 2, False)]
     )
     assert {folder.name for folder in tmp_path.iterdir()} == set(audit.CHECKS)
-    stored = spark.read.parquet(str(tmp_path / "padded_values"))
+    stored = Snapshots(spark, str(tmp_path / "padded_values")).read()
     assert bag(stored, "raw_value", "row_count") == bag([(" a", 2), ("b ", 2)])
 
 
@@ -85,3 +86,35 @@ def test_accounts_cluster_through_chains_of_contacts(spark):
     expected = [(member, "C10", 4) for member in ("C9", "C10", "C2D", "C3")]
     expected += [("C4", "C4", 1), ("C5", "C5", 1)]
     assert bag(duplicates.duplicate_customer_clusters(raw.customers)) == bag(expected)
+
+
+def test_the_watchlist_review_finds_new_offenders_and_stale_entries(spark):
+    stocks = {"listed": [-1] * 10, "new": [-1] * 10, "mended": [5] * 40, "fine": [0] * 40 + [None]}
+    catalogue = [{"supplierid": s, "stockquantity": n} for s, own in stocks.items() for n in own]
+    raw = bronze(spark, products=catalogue)
+    review = products.stock_watchlist_review(raw.products, ["listed", "mended"])
+    assert bag(review, "supplierid", "stock_rows", "advice") == bag(
+        [("listed", 10, "keep"), ("new", 10, "add"), ("mended", 40, "review"), ("fine", 40, None)]
+    )
+
+
+def test_only_dates_on_an_earlier_day_conflict(spark):
+    same_day = ("O1", "C1", "2024-05-02 18:00", "2024-05-02 09:00", "2024-05-02", None)
+    mistyped = ("O2", "C1", "2024-05-02", "2024-05-03", "2024-05-09", "2024-04-30")
+    assert bag(orders.order_date_conflicts(direct(spark, orders=[same_day, mistyped]).orders)) == bag(
+        [("O2", "delivered_before_ordered", 2), ("O2", "delivered_before_shipped", 3)]
+    )
+
+
+def test_spellings_of_the_market_show_which_track_misses_them(spark):
+    cities = ["Port Harcourt", "PORT HARCOURT", " port-harcourt", "Port Hacourt", "Portland", None]
+    raw = bronze(spark, orders=[{"shippingcity": city} for city in cities])
+    variants = orders.market_spelling_variants(raw.orders).drop("total_orders", "cancelled_orders")
+    assert bag(variants) == bag(
+        [
+            ("Port Harcourt", 0, True, True),
+            ("PORT HARCOURT", 0, False, True),
+            (" port-harcourt", 0, False, False),
+            ("Port Hacourt", 1, False, False),
+        ]
+    )

@@ -1,12 +1,19 @@
 """Properties of the physical plans that decide how the jobs behave on large data."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from quayside.cleansing.silver import cleaned
 from quayside.jobs import all_jobs, jobs_of
+from quayside.plans.constraints import enforce
 from quayside.quality import keys, orders
 from quayside.reports import comparisons, customers, gold, inventory, stockouts, suppliers
+from quayside.reports.order_lines import lines_of
+from quayside.schemas import CONSTRAINTS
+from quayside.sources import direct_feeds
+from quayside.sources.archive import restored_source
 from quayside.sources.tables import Tables, bronze_tables, direct_tables
 from quayside.storage.scratch import materialize
 from tests.support import final_plan, settings
@@ -44,6 +51,14 @@ def test_reading_good_csv_rows_scans_and_parses_each_line_once(spark, shop_dir):
         assert "Exchange" not in plan
 
 
+def test_enforcing_constraints_parses_each_line_once(spark, shop_dir):
+    source = restored_source(spark, shop_dir, ["order_items"])
+    parsed = direct_feeds.parse_feed(spark, source, "order_items")
+    judged = enforce(parsed, CONSTRAINTS["order_items"], direct_tables(spark, shop_dir))
+    plan = final_plan(judged)
+    assert (plan.count("FileScan csv"), plan.count("ReusedExchange")) == (1, 1)
+
+
 def with_hot_key(tables, table, key, value):
     """The tables, with many more rows in one of them that all hold the same key."""
     copies = tables[table].repartition(8).withColumn("copy", F.explode(F.lit(list(range(20)))))
@@ -94,6 +109,14 @@ SKEWED_JOBS = {
         lines_of_one_order(direct_tables),
         lambda t: inventory.market_average_stock(t.orders, t.order_items, t.products),
     ),
+    "lines grouped by their order": (
+        lines_of_one_order(direct_tables),
+        lambda t: lines_of(t.order_items, t.orders).groupBy("orderid", "productid").count(),
+    ),
+    "lines grouped by their product": (
+        lambda *source: with_hot_key(direct_tables(*source), "order_items", "productid", "P0001"),
+        lambda t: lines_of(t.order_items, t.orders.hint("broadcast"), t.products).distinct(),
+    ),
     "scorecard": (orders_of_one_customer(direct_tables), suppliers.supplier_scorecard),
     "cancel gap": (
         orders_of_one_customer(direct_tables),
@@ -108,3 +131,10 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, shop_dir, case)
     with settings(spark, SMALL_PARTITIONS):
         result = job(load(spark, shop_dir))
         assert "skew=true" in final_plan(result.agg(F.bit_xor(F.xxhash64("*"))))
+
+
+def test_the_product_report_joins_lines_to_orders_only_once(spark, shop_dir):
+    load, job = SKEWED_JOBS["product report"]
+    with settings(spark, SMALL_PARTITIONS):
+        plan = final_plan(job(load(spark, shop_dir)))
+    assert re.findall(r"Join(\S*) \[orderid", plan) == ["(skew=true)"]

@@ -38,7 +38,7 @@ def test_a_restarted_job_gives_the_batch_result(spark, odd_dir, tmp_path, name):
         for delivery in deliveries:
             delivery.write.mode("append").parquet(inbox)
         job = JOBS[name](spark, str(folder))
-        job.start(stream_updates(spark, inbox, files_per_batch=1), *static).awaitTermination()
+        job.start(stream_updates(spark, inbox, bytes_per_batch=1), *static).awaitTermination()
         return job
 
     early, late = export_batches(order_updates(spark, odd_dir), 2)
@@ -58,8 +58,7 @@ def test_order_files_are_ingested_exactly_once(spark, tmp_path):
     def run_after(name, *lines):
         (inbox / name).write_text("".join(f"{line}\n" for line in ("HEADER", *lines)))
         ingest = OrderFileIngest(spark, str(inbox), str(folder))
-        for query in ingest.start():
-            query.awaitTermination()
+        ingest.start().awaitTermination()
         return ingest
 
     # The blank and the cut-off line are made up to be refused.

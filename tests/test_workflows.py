@@ -59,7 +59,8 @@ def deliver(folder, feeds):
 
 
 def exported(folder):
-    """The data rows of an export, read by an independent parser."""
+    """The data rows of the latest complete export under a folder, read by an independent parser."""
+    folder = max(folder.rglob("_SUCCESS")).parent
     parts = sorted(folder.glob("*.csv"))
     return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
 
@@ -126,8 +127,9 @@ def test_a_failed_silver_load_changes_no_table_and_views_follow_the_next(warehou
 def test_export_takes_every_view_of_the_layer_and_nothing_else(spark, warehouse, tmp_path):
     numbers = frame(spark, "n int", [(1,), (2,)])
     numbers.createOrReplaceTempView("passing_thought")
-    warehouse.gold.replace({"stored": numbers})
-    warehouse.gold.define_view("counted", f"SELECT sum(n) n FROM {warehouse.gold.full_name('stored')}")
+    gold = warehouse.gold
+    gold.replace(["stored"], lambda _: numbers)
+    gold.define_view("counted", f"SELECT sum(n) n FROM {gold.full_name('stored')}")
     assert list(warehouse.export_gold(str(tmp_path))) == ["counted"]
     assert exported(tmp_path / "counted") == [{"n": "3"}]
 
