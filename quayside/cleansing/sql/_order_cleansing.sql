@@ -26,7 +26,8 @@ SELECT * EXCLUDE (times, labels) REPLACE (
            times[3]::DATE AS expecteddeliverydate,
            times[4] AS actualdeliverydate,
            replace(nullif(regexp_extract(
-               labels[1], '^(DELIVERED|CANCEL|PENDING|RETURNED|SHIPPED|PARTIALLY SHIPPED|PROCESSING)'
+               labels[1],
+               '^(DELIVERED|CANCEL|PENDING|RETURNED|SHIPPED|PARTIALLY SHIPPED|PROCESSING)'
            ), ''), 'CANCEL', 'CANCELLED') AS orderstatus,
            ifnull(
                nullif(regexp_extract(

@@ -22,5 +22,6 @@ SELECT productid, productname, trim(category, ' ') AS category, supplierid,
        )::DATE AS launchdate,
        weight_kg, raw
 FROM (
-    SELECT *, raw, stockquantity AS stock, upper(productstatus) AS status FROM bronze_products AS raw
+    SELECT *, raw, stockquantity AS stock, upper(productstatus) AS status
+    FROM bronze_products AS raw
 )

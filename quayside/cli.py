@@ -13,6 +13,20 @@ from quayside.plans.warehouse import Warehouse
 from quayside.session import build_session
 from quayside.sources.csv_export import Export, write_report
 from quayside.storage import files
+from quayside.streaming.order_files import OrderFileIngest
+
+_CITY = {"help": "the market to report on"}
+_CUTOFF = {"type": date.fromisoformat, "help": "the day that separates new from existing customers"}
+_EVERY = {"help": "keep a stream running at an interval such as '1 minute'"}
+
+# The options of the run command that only some jobs take, by the name of the job's parameter.
+_JOB_OPTIONS = {
+    "city": ("--city", _CITY),
+    "cutoff": ("--cutoff", _CUTOFF),
+    "order_ids": ("--orders", {"nargs": "+", "help": "the ids of the orders to look up"}),
+    "output_dir": ("--store", {"help": "folder in which the job keeps its tables between runs"}),
+    "every": ("--every", _EVERY),
+}
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -22,11 +36,21 @@ def _list_jobs(_: argparse.Namespace) -> None:
             print(f"  {name:36}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _job_options(job: jobs.Job, arguments: argparse.Namespace) -> dict[str, object]:
+    given = {name: value for name, value in vars(arguments).items() if name in _JOB_OPTIONS}
+    accepted = inspect.signature(job).parameters
+    if refused := [_JOB_OPTIONS[name][0] for name in given if name not in accepted]:
+        raise SystemExit(f"{arguments.job} does not take {' or '.join(refused)}.")
+    return given
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
+    job = jobs.all_jobs()[arguments.job]
+    options = _job_options(job, arguments)
     spark = build_session(master=arguments.master)
     if arguments.output and files.exists(spark, arguments.output):
         raise SystemExit(f"{arguments.output} exists already; name a new folder.")
-    result = jobs.all_jobs()[arguments.job](spark, arguments.data)
+    result = job(spark, arguments.data, **options)
     if not arguments.output:
         result.show(truncate=False)
     elif arguments.csv:
@@ -50,17 +74,18 @@ def _run_direct_track(arguments: argparse.Namespace) -> None:
     track.load_outcomes().orderBy("table_name", "outcome").show(50, truncate=False)
 
 
+def _ingest_order_files(arguments: argparse.Namespace) -> None:
+    spark = build_session(master=arguments.master)
+    ingest = OrderFileIngest(spark, arguments.inbox, arguments.root)
+    ingest.start(arguments.every).awaitTermination()
+
+
 def _add_track_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--source", required=True, help="folder with the CSV feeds")
     command.add_argument("--root", required=True, help="folder for the stored tables")
     command.add_argument("--prefix", default="", help="put before the catalog namespaces")
-    command.add_argument("--city", default=MARKET_CITY, help="the market to report on")
-    command.add_argument(
-        "--cutoff",
-        type=date.fromisoformat,
-        default=NEW_CUSTOMER_CUTOFF,
-        help="registration date that separates new from existing customers",
-    )
+    command.add_argument("--city", default=MARKET_CITY, **_CITY)
+    command.add_argument("--cutoff", default=NEW_CUSTOMER_CUTOFF, **_CUTOFF)
     command.add_argument("--strict", action="store_true", help="fail if any line is refused")
 
 
@@ -76,6 +101,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder with the input tables")
     run.add_argument("--output", help="new folder for the result; without it, show the first rows")
     run.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
+    for name, (flag, details) in _JOB_OPTIONS.items():
+        run.add_argument(flag, dest=name, default=argparse.SUPPRESS, **details)
     run.set_defaults(action=_run_job)
 
     warehouse = commands.add_parser("warehouse", help="CSV feeds to bronze, silver, gold, exports")
@@ -86,6 +113,12 @@ def _parser() -> argparse.ArgumentParser:
     direct = commands.add_parser("direct", help="CSV feeds to constrained tables and reports")
     _add_track_options(direct)
     direct.set_defaults(action=_run_direct_track)
+
+    ingest = commands.add_parser("ingest", help="arriving order files to a silver table")
+    ingest.add_argument("--inbox", required=True, help="folder in which the CSV files arrive")
+    ingest.add_argument("--root", required=True, help="folder for the table and its checkpoint")
+    ingest.add_argument("--every", **_EVERY)
+    ingest.set_defaults(action=_ingest_order_files)
     return parser
 
 

@@ -61,7 +61,7 @@ def weekly_demand_forecast(
     by replaying the last ``weeks`` before the start.
     """
     week = F.col("week")
-    dated = orders.select("orderid", F.floor(F.datediff("orderdate", F.lit(start)) / 7).alias("week"))
+    dated = orders.withColumn("week", F.floor(F.datediff("orderdate", F.lit(start)) / 7))
     products = (
         items.where(F.col("quantity") > 0)
         .join(dated.where(week < weeks), "orderid")

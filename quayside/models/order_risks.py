@@ -40,7 +40,8 @@ def _examples(
 
 
 def _scored(examples: DataFrame, key: str, outcome: str, prediction: Column) -> DataFrame:
-    return examples.where(F.isnull("label")).select(key, F.col("outcome").alias(outcome), prediction)
+    later = examples.where(F.isnull("label"))
+    return later.select(key, F.col("outcome").alias(outcome), prediction)
 
 
 def cancellation_risk(shop: Tables, start: date = SCORING_START) -> DataFrame:

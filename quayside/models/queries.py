@@ -12,7 +12,7 @@ def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict how many days late or early an order arrives, from what is known when it is placed."""
+    """Predict how many days late or early an order arrives, from what is known as it is placed."""
     return order_risks.delivery_delay_forecast(direct_tables(spark, data_dir))
 
 

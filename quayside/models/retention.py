@@ -77,7 +77,9 @@ def repeat_purchase_chance(
     )
 
 
-def _rate_difference(buyers: DataFrame, late: str, repeats: str, strata: Sequence[str]) -> DataFrame:
+def _rate_difference(
+    buyers: DataFrame, late: str, repeats: str, strata: Sequence[str]
+) -> DataFrame:
     """Per cohort and overall, the repeat rate with minus without lateness, pooled over strata.
 
     This is the Mantel-Haenszel risk difference with the variance of Greenland and Robins (1985).
@@ -119,7 +121,7 @@ def late_delivery_effect(
     """How much a late delivery changes the share of customers who order again, by two methods.
 
     'any_delivery' compares customers who ever had a late delivery with those who never did. It is
-    biased, because whoever orders often meets more delays by chance, and is shown only for contrast.
+    biased, because whoever orders often meets more delays by chance, and is shown for contrast.
 
     'first_delivery' gives each customer exactly one chance of lateness. Both groups are watched for
     ``follow_up_days`` from the day on which that delivery would count as late, and are compared

@@ -11,6 +11,9 @@ from quayside.operators.joins import join_summary
 from quayside.reports.order_lines import lines_of
 from quayside.storage.scratch import materialize
 
+# Popularity always keeps some weight, so that it can rank the products that got no votes.
+_MAX_SHARED_TASTE = 0.99
+
 
 def _best(rows: DataFrame, group: str, measure: str, limit: int) -> DataFrame:
     """Each group's best substitutes. Spark applies the limit within tasks before it shuffles."""
@@ -18,20 +21,53 @@ def _best(rows: DataFrame, group: str, measure: str, limit: int) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= limit)
 
 
+def _popularity(favourites: DataFrame, on_offer: DataFrame) -> DataFrame:
+    """Each available product's share of its category's fans, and the chance that two fans agree.
+
+    Every product starts with one fan, so that unsold ones can be suggested too.
+    """
+    fans = favourites.select("category", "substitute").union(on_offer)
+    fans = count_by(fans, "category", "substitute", name="fans")
+    categories = fans.groupBy("category").agg(
+        F.sum("fans").alias("all_fans"),
+        (F.sum(F.pow("fans", 2)) / F.pow(F.sum("fans"), 2)).alias("chance_agreement"),
+    )
+    popularity = (F.col("fans") / F.col("all_fans")).alias("popularity")
+    return join_summary(fans, categories, "category").select(
+        "category", "substitute", popularity, "chance_agreement"
+    )
+
+
+def _shared_taste(votes: DataFrame) -> float:
+    """How much more alike the buyers of one product vote than any two customers, from 0 to 1.
+
+    This is the moment estimate of the correlation in a Dirichlet-multinomial model. It compares how
+    far each product's votes lie from the category's popularity with how far chance would put them.
+    """
+    count, turnout, by_chance = map(F.col, ("votes", "turnout", "chance_agreement"))
+    polls = votes.groupBy("productid", "chance_agreement").agg(
+        F.sum(count).alias("turnout"),
+        F.sum(count * (count - 1.0)).alias("agreeing_pairs"),
+        F.sum(count * F.col("popularity")).alias("conformity"),
+    )
+    distance = (
+        F.col("agreeing_pairs") / (turnout - 1) - 2 * F.col("conformity")
+    ) / turnout + by_chance
+    estimate = F.try_divide(F.sum((turnout - 1) * distance), F.sum((turnout - 1) * (1 - by_chance)))
+    (taste,) = polls.where(turnout > 1).agg(F.round(F.zeroifnull(estimate), 4)).first()
+    return min(max(taste, 0.0), _MAX_SHARED_TASTE)
+
+
 def stockout_substitutes(
-    orders: DataFrame,
-    items: DataFrame,
-    products: DataFrame,
-    suggestions: int = 3,
-    prior_votes: float = 5.0,
+    orders: DataFrame, items: DataFrame, products: DataFrame, suggestions: int = 3
 ) -> DataFrame:
     """For each out-of-stock product, the best active, stocked products of the same category.
 
     Every customer has one favourite among a category's available products: the one they ordered
     most often, then most recently. The customers who wanted an out-of-stock product each vote for
-    theirs. ``score`` is a substitute's share of those votes, after adding ``prior_votes`` that are
-    split like the favourites of all customers. A product with few buyers thus falls back on what
-    its category prefers.
+    theirs. ``score`` estimates the chance that the next such customer favours the substitute. It
+    blends the votes with the category's popularity, and the data decide the blend: where buyers of
+    the same product turn out to share no taste, their votes are noise and popularity alone counts.
 
     One vote per customer keeps the work linear, where pairing up everything that a customer bought
     would not be, and lets a shared guest account count as one customer.
@@ -49,16 +85,8 @@ def stockout_substitutes(
     favourite = F.max_by("productid", F.struct("lines", "last_ordered", "productid"))
     favourites = purchases.where("available").groupBy("customerid", "category")
     favourites = materialize(favourites.agg(favourite.alias("substitute")), "favourites")
-
-    # Each available product starts with one fan, so that unsold ones can be suggested too.
     on_offer = catalogue.where("available").select("category", "productid")
-    fans = favourites.select("category", "substitute").union(on_offer)
-    popularity = join_summary(
-        count_by(fans, "category", "substitute", name="fans"),
-        count_by(fans, "category", name="category_fans"),
-        "category",
-    ).select("category", "substitute", (F.col("fans") / F.col("category_fans")).alias("popularity"))
-    popularity = materialize(popularity, "popularity")
+    popularity = materialize(_popularity(favourites, on_offer), "popularity")
 
     # Among products without votes only the most popular can make the list, so this loses nothing.
     fallbacks = catalogue.where(~F.col("available")).join(
@@ -71,11 +99,14 @@ def stockout_substitutes(
         .groupBy("productid", "substitute")
         .agg(F.sum("votes").alias("votes"))
     )
-    votes = materialize(votes, "votes")
+    votes = materialize(votes.join(popularity, "substitute"), "votes")
+
+    taste = _shared_taste(votes)
     turnout = votes.groupBy("productid").agg(F.sum("votes").alias("turnout"))
-    score = (F.col("votes") + F.col("popularity") * prior_votes) / (F.col("turnout") + prior_votes)
-    scored = join_summary(votes, turnout, "productid").join(popularity, "substitute")
-    return _best(scored.withColumn("score", score), "productid", "score", suggestions).select(
+    support = F.col("votes") * taste + F.col("popularity") * (1 - taste)
+    score = support / (F.col("turnout") * taste + (1 - taste))
+    scored = join_summary(votes, turnout, "productid").withColumn("score", score)
+    return _best(scored, "productid", "score", suggestions).select(
         F.col("productid").alias("stockout_productid"),
         F.col("rank").alias("suggestion_rank"),
         F.col("substitute").alias("substitute_productid"),

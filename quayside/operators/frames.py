@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, StructType
 def literal_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
-    """A handful of rows of text and numbers. Unlike ``createDataFrame`` it needs no Python worker."""
+    """A few rows of text and numbers. Unlike ``createDataFrame`` it needs no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
     table = F.from_json(F.lit(records), ArrayType(schema))

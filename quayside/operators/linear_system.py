@@ -26,7 +26,7 @@ def _solve_dense(unknowns: DataFrame, couplings: DataFrame) -> DataFrame:
 def _solve_iteratively(
     unknowns: DataFrame, couplings: DataFrame, tolerance: float, max_steps: int
 ) -> DataFrame:
-    """Conjugate gradients with a diagonal preconditioner; one join and one stored table per step."""
+    """Conjugate gradients with a diagonal preconditioner; a join and a stored table per step."""
     diagonal, residual, direction = map(F.col, ("diagonal", "residual", "direction"))
     state = unknowns.select("id", "diagonal", F.col("target").alias("residual"))
     state = state.withColumns({"solution": F.lit(0.0), "direction": F.lit(0.0)})

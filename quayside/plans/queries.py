@@ -1,10 +1,10 @@
 """Workflows over a data folder. Each stores its tables and returns them or their control totals.
 
-Without an ``output_dir`` they work in a scratch folder. Their catalog namespaces get a prefix of
-their own, so they never touch the layers that dashboards read.
+Without an ``output_dir`` they work in a scratch folder. Their catalog namespaces get a prefix that
+follows from the folder, so a rerun replaces its own tables and never those that dashboards read.
 """
 
-import uuid
+import hashlib
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,18 +26,19 @@ from quayside.storage.scratch import scratch_folder
 from quayside.storage.snapshots import replace_table
 
 
-def _prefix() -> str:
-    return f"run_{uuid.uuid4().hex[:12]}_"
+def _prefix(root: str) -> str:
+    return f"run_{hashlib.sha256(root.encode()).hexdigest()[:12]}_"
 
 
 def _warehouse(spark: SparkSession, output_dir: str | None) -> tuple[Warehouse, str]:
     """A warehouse and the folder for its exports."""
     root = output_dir or scratch_folder(spark, "warehouse")
-    return Warehouse(spark, root, _prefix()), f"{root}/exports"
+    return Warehouse(spark, root, _prefix(root)), f"{root}/exports"
 
 
 def _direct_track(spark: SparkSession, output_dir: str | None) -> DirectTrack:
-    return DirectTrack(spark, output_dir or scratch_folder(spark, "direct"), _prefix())
+    root = output_dir or scratch_folder(spark, "direct")
+    return DirectTrack(spark, root, _prefix(root))
 
 
 def _profiled(
@@ -62,7 +63,8 @@ def load_silver(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Store the five cleaned tables and return null and distinct counts per column."""
     warehouse, _ = _warehouse(spark, output_dir)
     warehouse.load_silver(bronze_tables(spark, data_dir))
-    return profiles.cardinality_profile({name: warehouse.silver.table(name) for name in TABLE_NAMES})
+    stored = {name: warehouse.silver.table(name) for name in TABLE_NAMES}
+    return profiles.cardinality_profile(stored)
 
 
 def publish_gold(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: order_status_history
 WITH waits AS (
-    SELECT orderstatus, lead(orderstatus) OVER (PARTITION BY orderid ORDER BY version) AS next_status,
+    SELECT orderstatus,
+           lead(orderstatus) OVER (PARTITION BY orderid ORDER BY version) AS next_status,
            date_sub('minute', valid_from, valid_to) AS waited
     FROM order_status_history
 )

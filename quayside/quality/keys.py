@@ -90,7 +90,7 @@ def _key_violations(bronze: Tables, table: str) -> DataFrame:
     Counting how often each value occurs in each of these tables answers all without a join.
     """
     key = schemas.CONSTRAINTS[table].primary_key
-    children = [n for n, rules in schemas.CONSTRAINTS.items() if rules.foreign_keys.get(key) == table]
+    children = [name for name, rules in schemas.CONSTRAINTS.items() if key in rules.foreign_keys]
     holders = [table, *children]
     uses = union_all(
         bronze[holder].selectExpr(key, *(f"{int(name == holder)} AS {name}" for name in holders))

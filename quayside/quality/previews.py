@@ -69,9 +69,8 @@ def _null_changes(raw: DataFrame, table: str) -> DataFrame:
     flags = raw.withColumns({"kept": kept, **{f"clean_{c}": rule for c, rule in rules.items()}})
     flags = flags.selectExpr("kept", *(f"{c} IS NULL AS {c}" for c in flags.columns if c != "kept"))
     pairs = ", ".join(f"'{c}', {c}, {'clean_' if c in rules else ''}{c}" for c in raw.columns)
-    return count_by(flags, *flags.columns).selectExpr(
-        "kept", "row_count", f"stack({len(raw.columns)}, {pairs}) AS (column_name, was_null, is_null)"
-    )
+    per_column = f"stack({len(raw.columns)}, {pairs}) AS (column_name, was_null, is_null)"
+    return count_by(flags, *flags.columns).selectExpr("kept", "row_count", per_column)
 
 
 def cleansing_losses(bronze: Tables) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from quayside.functions.numbers import sum_if
-from quayside.operators.frames import count_by, literal_frame, summary_rows, union_all
+from quayside.operators.frames import count_by, literal_frame, summary_rows, union_labelled
 from quayside.operators.sql_text import identifier, literal
 
 
@@ -40,31 +40,29 @@ def cardinality_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, nulls and the exact number of different values.
 
     Spark would answer many distinct counts by copying every whole row once per column. Unpivoting
-    shuffles one narrow row per different value instead, for all tables together.
+    shuffles one narrow row per different value instead.
     """
-    columns = [(name, column) for name, rows in tables.items() for column in rows.columns]
 
-    def values(name: str, rows: DataFrame) -> DataFrame:
+    def value_counts(rows: DataFrame) -> DataFrame:
         texts = ", ".join(f"string({identifier(column)})" for column in rows.columns)
-        first = columns.index((name, rows.columns[0]))
-        unpivoted = rows.selectExpr(f"posexplode(array({texts})) AS (position, value)")
-        return unpivoted.selectExpr(f"position + {first} AS position", "value")
+        values = rows.selectExpr(f"posexplode(array({texts})) AS (position, value)")
+        return count_by(values, "position", "value")
 
     counts = (
-        count_by(union_all(values(*table) for table in tables.items()), "position", "value")
-        .groupBy("position")
+        union_labelled("table_name", {name: value_counts(rows) for name, rows in tables.items()})
+        .groupBy("table_name", "position")
         .agg(
             F.sum("row_count").alias("row_count"),
             sum_if(F.isnull("value"), "row_count").alias("null_count"),
             F.count("value").alias("distinct_count"),
         )
     )
-    names = literal_frame(
+    columns = literal_frame(
         counts.sparkSession,
-        [(position, *column) for position, column in enumerate(columns)],
-        "position int, table_name string, column_name string",
+        [(name, *column) for name, rows in tables.items() for column in enumerate(rows.columns)],
+        "table_name string, position int, column_name string",
     )
-    return names.join(counts, "position", "left").drop("position").fillna(0)
+    return columns.join(counts, ["table_name", "position"], "left").drop("position").fillna(0)
 
 
 def measure_totals(report: DataFrame) -> DataFrame:

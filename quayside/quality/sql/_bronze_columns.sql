@@ -2,7 +2,8 @@
 SELECT table_name, column_name, row_count
 FROM (
     SELECT 'suppliers' AS table_name, count(COLUMNS(*) IS NULL) FROM bronze_suppliers
-    UNION ALL BY NAME SELECT 'products' AS table_name, count(COLUMNS(*) IS NULL) FROM bronze_products
+    UNION ALL BY NAME
+    SELECT 'products' AS table_name, count(COLUMNS(*) IS NULL) FROM bronze_products
     UNION ALL BY NAME
     SELECT 'customers' AS table_name, count(COLUMNS(*) IS NULL) FROM bronze_customers
     UNION ALL BY NAME SELECT 'orders' AS table_name, count(COLUMNS(*) IS NULL) FROM bronze_orders

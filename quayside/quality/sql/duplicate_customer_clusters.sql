@@ -1,5 +1,6 @@
 WITH RECURSIVE accounts AS (
-    SELECT customerid, lower(trim(email, ' ')) AS email, regexp_replace(phone, '\D', '', 'g') AS phone
+    SELECT customerid, lower(trim(email, ' ')) AS email,
+           regexp_replace(phone, '\D', '', 'g') AS phone
     FROM bronze_customers
     WHERE customerid IS NOT NULL
 ),

@@ -12,7 +12,9 @@ from quayside.functions.terms import delivery_delay, is_cancelled, registered_si
 _GROUP = ("cohort", "first_outcome")
 
 
-def first_orders(orders: DataFrame, customers: DataFrame, cutoff: date, late_days: int) -> DataFrame:
+def first_orders(
+    orders: DataFrame, customers: DataFrame, cutoff: date, late_days: int
+) -> DataFrame:
     """One row per known customer with a dated order, describing the first one.
 
     ``days_to_second`` is null without a second order, and ``days_watched`` runs until the latest

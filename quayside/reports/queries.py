@@ -1,8 +1,11 @@
-"""Reports over the tables of a data folder, with the default market and cutoff."""
+"""Reports over the tables of a data folder."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.cleansing.silver import cleaned
+from quayside.defaults import MARKET_CITY, NEW_CUSTOMER_CUTOFF
 from quayside.reports import (
     baskets,
     comparisons,
@@ -21,49 +24,63 @@ from quayside.storage.scratch import scratch_folder
 from quayside.storage.snapshots import replace_table
 
 
-def top_demand_cancelled_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_demand_cancelled_products(
+    spark: SparkSession, data_dir: str, city: str = MARKET_CITY
+) -> DataFrame:
     """The market's most-ordered, often-cancelled products, split by stock and payment causes."""
     silver = cleaned(bronze_tables(spark, data_dir))
-    return gold.top_demand_cancelled_products(silver.orders, silver.order_items, silver.products)
+    return gold.top_demand_cancelled_products(
+        silver.orders, silver.order_items, silver.products, city
+    )
 
 
-def top_demand_by_cancel_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_demand_by_cancel_rate(
+    spark: SparkSession, data_dir: str, city: str = MARKET_CITY
+) -> DataFrame:
     """The market's most-ordered, often-cancelled products, ranked by rate instead of volume."""
     silver = cleaned(bronze_tables(spark, data_dir))
-    return gold.top_demand_by_cancel_rate(silver.orders, silver.order_items, silver.products)
+    return gold.top_demand_by_cancel_rate(silver.orders, silver.order_items, silver.products, city)
 
 
-def order_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_delivery_status(
+    spark: SparkSession, data_dir: str, city: str = MARKET_CITY, cutoff: date = NEW_CUSTOMER_CUTOFF
+) -> DataFrame:
     """Each market order with its cohort, a cancel flag and its delivery against the usual delay."""
     silver = cleaned(bronze_tables(spark, data_dir))
-    return gold.order_delivery_status(silver.orders, silver.customers)
+    return gold.order_delivery_status(silver.orders, silver.customers, city, cutoff)
 
 
-def cohort_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_behavior(
+    spark: SparkSession, data_dir: str, city: str = MARKET_CITY, cutoff: date = NEW_CUSTOMER_CUTOFF
+) -> DataFrame:
     """Repeat, cancellation and late-delivery rates of the market's new and existing customers."""
     silver = cleaned(bronze_tables(spark, data_dir))
-    return gold.cohort_behavior(silver.orders, silver.customers)
+    return gold.cohort_behavior(silver.orders, silver.customers, city, cutoff)
 
 
-def cohort_behavior_all_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_behavior_all_markets(
+    spark: SparkSession, data_dir: str, cutoff: date = NEW_CUSTOMER_CUTOFF
+) -> DataFrame:
     """Repeat, cancellation and late-delivery rates of new and existing customers everywhere."""
     silver = cleaned(bronze_tables(spark, data_dir))
-    return gold.cohort_behavior(silver.orders, silver.customers, city=None)
+    return gold.cohort_behavior(silver.orders, silver.customers, city=None, cutoff=cutoff)
 
 
-def supplier_fulfillment(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_fulfillment(spark: SparkSession, data_dir: str, city: str = MARKET_CITY) -> DataFrame:
     """Stockouts, cancellations by cause and returns per supplier over the market's lines."""
     silver = cleaned(bronze_tables(spark, data_dir))
     return gold.supplier_fulfillment(
-        silver.orders, silver.order_items, silver.products, silver.suppliers
+        silver.orders, silver.order_items, silver.products, silver.suppliers, city
     )
 
 
-def supplier_fulfillment_any_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_fulfillment_any_payment(
+    spark: SparkSession, data_dir: str, city: str = MARKET_CITY
+) -> DataFrame:
     """The supplier report, counting every cancelled line of an active product as unpaid."""
     silver = cleaned(bronze_tables(spark, data_dir))
     return gold.supplier_fulfillment(
-        silver.orders, silver.order_items, silver.products, silver.suppliers, any_payment=True
+        silver.orders, silver.order_items, silver.products, silver.suppliers, city, any_payment=True
     )
 
 
@@ -79,9 +96,11 @@ def regional_fulfillment_rollup(spark: SparkSession, data_dir: str) -> DataFrame
     return comparisons.regional_fulfillment_rollup(cleaned(bronze_tables(spark, data_dir)).orders)
 
 
-def track_definition_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_definition_gap(
+    spark: SparkSession, data_dir: str, cutoff: date = NEW_CUSTOMER_CUTOFF
+) -> DataFrame:
     """How far the two tracks disagree on new, out of stock, late and returned, on the same data."""
-    return comparisons.track_definition_gap(bronze_tables(spark, data_dir))
+    return comparisons.track_definition_gap(bronze_tables(spark, data_dir), cutoff)
 
 
 def out_of_stock_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,46 +108,52 @@ def out_of_stock_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return stockouts.out_of_stock_products(direct_tables(spark, data_dir).products)
 
 
-def stockout_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_cancellations(
+    spark: SparkSession, data_dir: str, city: str = MARKET_CITY
+) -> DataFrame:
     """The out-of-stock products that appear in more than 100 cancelled market orders."""
     shop = direct_tables(spark, data_dir)
-    return stockouts.stockout_cancellations(shop.orders, shop.order_items, shop.products)
+    return stockouts.stockout_cancellations(shop.orders, shop.order_items, shop.products, city)
 
 
-def top_seller_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_seller_stockouts(spark: SparkSession, data_dir: str, city: str = MARKET_CITY) -> DataFrame:
     """Month by month, how often the market's top sellers are out of stock and cancelled."""
     shop = direct_tables(spark, data_dir)
-    return stockouts.top_seller_stockouts(shop.orders, shop.order_items, shop.products)
+    return stockouts.top_seller_stockouts(shop.orders, shop.order_items, shop.products, city)
 
 
-def stockout_excess_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_excess_cancellations(
+    spark: SparkSession, data_dir: str, city: str = MARKET_CITY
+) -> DataFrame:
     """The market's cancellations beyond the usual among orders with an out-of-stock product."""
     shop = direct_tables(spark, data_dir)
-    return stockouts.stockout_excess_cancellations(shop.orders, shop.order_items, shop.products)
+    return stockouts.stockout_excess_cancellations(
+        shop.orders, shop.order_items, shop.products, city
+    )
 
 
-def stockout_lost_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_lost_revenue(spark: SparkSession, data_dir: str, city: str = MARKET_CITY) -> DataFrame:
     """Out-of-stock products ranked by lost market revenue, with the cumulative share."""
     shop = direct_tables(spark, data_dir)
-    return stockouts.stockout_lost_revenue(shop.orders, shop.order_items, shop.products)
+    return stockouts.stockout_lost_revenue(shop.orders, shop.order_items, shop.products, city)
 
 
-def restock_priority_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def restock_priority_list(spark: SparkSession, data_dir: str, city: str = MARKET_CITY) -> DataFrame:
     """Ten products to restock first, each touching the most cancelled orders not yet covered."""
     shop = direct_tables(spark, data_dir)
-    return stockouts.restock_priority_list(shop.orders, shop.order_items, shop.products)
+    return stockouts.restock_priority_list(shop.orders, shop.order_items, shop.products, city)
 
 
-def stockout_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_basket_pairs(spark: SparkSession, data_dir: str, city: str = MARKET_CITY) -> DataFrame:
     """The available products that cancelled market orders lose with each out-of-stock one."""
     shop = direct_tables(spark, data_dir)
-    return baskets.stockout_basket_pairs(shop.orders, shop.order_items, shop.products)
+    return baskets.stockout_basket_pairs(shop.orders, shop.order_items, shop.products, city)
 
 
-def market_average_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_average_stock(spark: SparkSession, data_dir: str, city: str = MARKET_CITY) -> DataFrame:
     """The demand-weighted average stock of the products ordered in the market."""
     shop = direct_tables(spark, data_dir)
-    return inventory.market_average_stock(shop.orders, shop.order_items, shop.products)
+    return inventory.market_average_stock(shop.orders, shop.order_items, shop.products, city)
 
 
 def stock_cover_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,9 +168,11 @@ def backorder_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.backorder_allocation(shop.orders, shop.order_items, shop.products)
 
 
-def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_scorecard(
+    spark: SparkSession, data_dir: str, city: str = MARKET_CITY, cutoff: date = NEW_CUSTOMER_CUTOFF
+) -> DataFrame:
     """Availability, cancellations and returns per supplier over new customers' market lines."""
-    return suppliers.supplier_scorecard(direct_tables(spark, data_dir))
+    return suppliers.supplier_scorecard(direct_tables(spark, data_dir), city, cutoff)
 
 
 def supplier_return_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,39 +181,51 @@ def supplier_return_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.supplier_return_ranking(shop.orders, shop.order_items, shop.products)
 
 
-def new_customer_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_customer_count(
+    spark: SparkSession, data_dir: str, cutoff: date = NEW_CUSTOMER_CUTOFF
+) -> DataFrame:
     """The number of customers acquired since the cutoff."""
-    return customers.new_customer_count(direct_tables(spark, data_dir).customers)
+    return customers.new_customer_count(direct_tables(spark, data_dir).customers, cutoff)
 
 
-def new_customer_cancel_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_customer_cancel_rate(
+    spark: SparkSession, data_dir: str, city: str = MARKET_CITY, cutoff: date = NEW_CUSTOMER_CUTOFF
+) -> DataFrame:
     """The share of new customers' market orders that were cancelled."""
     shop = direct_tables(spark, data_dir)
-    return customers.new_customer_cancel_rate(shop.orders, shop.customers)
+    return customers.new_customer_cancel_rate(shop.orders, shop.customers, city, cutoff)
 
 
-def delay_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_buckets(
+    spark: SparkSession, data_dir: str, city: str = MARKET_CITY, cutoff: date = NEW_CUSTOMER_CUTOFF
+) -> DataFrame:
     """New customers' market orders by lateness bucket and order status."""
     shop = direct_tables(spark, data_dir)
-    return customers.delay_buckets(shop.orders, shop.customers)
+    return customers.delay_buckets(shop.orders, shop.customers, city, cutoff)
 
 
-def repeat_rate_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_rate_by_delay(
+    spark: SparkSession, data_dir: str, city: str = MARKET_CITY, cutoff: date = NEW_CUSTOMER_CUTOFF
+) -> DataFrame:
     """The repeat-purchase rate of new market customers with and without a late delivery."""
     shop = direct_tables(spark, data_dir)
-    return customers.repeat_rate_by_delay(shop.orders, shop.customers)
+    return customers.repeat_rate_by_delay(shop.orders, shop.customers, city, cutoff)
 
 
-def first_order_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_order_repeat_rate(
+    spark: SparkSession, data_dir: str, cutoff: date = NEW_CUSTOMER_CUTOFF
+) -> DataFrame:
     """Whether a cancelled or late first order lowers the chance of a second within 90 days."""
     shop = direct_tables(spark, data_dir)
-    return first_orders.first_order_repeat_rate(shop.orders, shop.customers)
+    return first_orders.first_order_repeat_rate(shop.orders, shop.customers, cutoff)
 
 
-def second_order_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def second_order_curve(
+    spark: SparkSession, data_dir: str, cutoff: date = NEW_CUSTOMER_CUTOFF
+) -> DataFrame:
     """Day by day, the share of customers who have ordered again, the newest ones included."""
     shop = direct_tables(spark, data_dir)
-    return first_orders.second_order_curve(shop.orders, shop.customers)
+    return first_orders.second_order_curve(shop.orders, shop.customers, cutoff)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,16 +234,20 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(shop.orders, shop.customers)
 
 
-def cohort_cancel_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_cancel_gap(
+    spark: SparkSession, data_dir: str, cutoff: date = NEW_CUSTOMER_CUTOFF
+) -> DataFrame:
     """Per city, a test of whether new customers see more cancellations than existing ones."""
     shop = direct_tables(spark, data_dir)
-    return customers.cohort_cancel_gap(shop.orders, shop.customers)
+    return customers.cohort_cancel_gap(shop.orders, shop.customers, cutoff)
 
 
-def cohort_late_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_late_gap(
+    spark: SparkSession, data_dir: str, cutoff: date = NEW_CUSTOMER_CUTOFF
+) -> DataFrame:
     """Per city, a test of whether new customers see more late deliveries than existing ones."""
     shop = direct_tables(spark, data_dir)
-    return customers.cohort_late_gap(shop.orders, shop.customers)
+    return customers.cohort_late_gap(shop.orders, shop.customers, cutoff)
 
 
 def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,9 +275,9 @@ def late_delivery_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.late_delivery_stages(direct_tables(spark, data_dir).orders)
 
 
-def market_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_order_totals(spark: SparkSession, data_dir: str, city: str = MARKET_CITY) -> DataFrame:
     """The number of all orders and of cancelled orders in the market."""
-    return markets.market_order_totals(direct_tables(spark, data_dir).orders)
+    return markets.market_order_totals(direct_tables(spark, data_dir).orders, city)
 
 
 def monthly_market_growth(spark: SparkSession, data_dir: str) -> DataFrame:

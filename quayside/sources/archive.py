@@ -1,4 +1,4 @@
-"""Restore delivered CSV files from the archive that keeps them as one row per line."""
+"""The archive that keeps delivered CSV files as one row per line, and restoring files from it."""
 
 from collections.abc import Collection
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside import schemas
+from quayside.sources.csv_lines import stored_lines
 from quayside.sources.direct_feeds import FEEDS
 from quayside.sources.tables import read_table
 from quayside.storage import files
@@ -14,6 +15,20 @@ from quayside.storage.scratch import scratch_folder
 _LAYOUTS = {**{feed: schemas.DIRECT[table] for table, feed in FEEDS.items()}, **schemas.BRONZE}
 
 
+def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of a data folder."""
+    return read_table(spark, data_dir, "source_csv_lines", schemas.SOURCE_LINES)
+
+
+def _data_rows(archive: DataFrame, feeds: Collection[str]) -> DataFrame:
+    return archive.where(F.col("feed").isin(*feeds) & (F.col("lineno") > 1))
+
+
+def archived_lines(archive: DataFrame, feed: str) -> DataFrame:
+    """A feed's data lines, ready to be parsed without restoring its files."""
+    return stored_lines(_data_rows(archive, [feed]))
+
+
 def restore_files(
     archive: DataFrame, feeds: Collection[str], source_dir: str, part_lines: int = 250_000
 ) -> None:
@@ -28,7 +43,7 @@ def restore_files(
     folders = ["feed", "filename", "part"]
     is_first = F.row_number().over(Window.partitionBy(*folders).orderBy("lineno")) == 1
     (
-        archive.where(F.col("feed").isin(*feeds) & (F.col("lineno") > 1))
+        _data_rows(archive, feeds)
         .withColumn("part", F.floor(F.col("lineno") / part_lines))
         .select(*folders, F.concat_ws("\n", F.when(is_first, header_of[F.col("feed")]), "rawline"))
         .write.partitionBy(*folders)
@@ -42,6 +57,5 @@ def restore_files(
 def restored_source(spark: SparkSession, data_dir: str, feeds: Collection[str]) -> str:
     """Restore feeds from ``source_csv_lines`` into a scratch folder and return that folder."""
     source_dir = scratch_folder(spark, "source") + "/feeds"
-    archive = read_table(spark, data_dir, "source_csv_lines", schemas.SOURCE_LINES)
-    restore_files(archive, feeds, source_dir)
+    restore_files(read_archive(spark, data_dir), feeds, source_dir)
     return source_dir

@@ -83,6 +83,15 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _data_lines(lambda: spark.readStream.options(**options), folder)
 
 
+def stored_lines(rows: DataFrame) -> DataFrame:
+    """The same as ``read_lines``, for data lines kept as rows of ``filename`` and ``rawline``."""
+    return rows.select(
+        F.replace(F.url_encode("filename"), F.lit("+"), F.lit("%20")).alias("path"),
+        _without_carriage_return("rawline").alias("rawline"),
+        (F.col("rawline") == "").alias("blank"),
+    )
+
+
 def with_fields(lines: DataFrame, names: list[str]) -> DataFrame:
     """Add a text column per name, by position, and the flag ``malformed``.
 
@@ -102,4 +111,5 @@ def keep_origin_if_refused(lines: DataFrame) -> DataFrame:
     """Give the lines that have a ``reason`` their ``filename``, and drop the text of the others."""
     refused = F.isnotnull("reason")
     origin = {"filename": _delivered_name("path"), "rawline": F.col("rawline")}
-    return lines.withColumns({c: F.when(refused, value) for c, value in origin.items()}).drop("path")
+    kept = {column: F.when(refused, value) for column, value in origin.items()}
+    return lines.withColumns(kept).drop("path")

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside import schemas
 from quayside.sources import direct_feeds, warehouse_feeds
-from quayside.sources.archive import restored_source
+from quayside.sources.archive import archived_lines, read_archive, restored_source
 from quayside.sources.csv_lines import locate_feed
 from quayside.storage.scratch import scratch_folder
 from quayside.storage.snapshots import replace_table
@@ -28,8 +27,8 @@ def csv_rejected_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the lines that the warehouse refuses, so that their senders can correct them."""
-    source_dir = restored_source(spark, data_dir, schemas.TABLE_NAMES)
-    rejected = warehouse_feeds.all_rejected_lines(spark, source_dir)
+    archive = read_archive(spark, data_dir)
+    rejected = warehouse_feeds.all_rejected_lines(lambda feed: archived_lines(archive, feed))
     return replace_table(rejected, f"{output_dir or scratch_folder(spark, 'rejects')}/quarantine")
 
 

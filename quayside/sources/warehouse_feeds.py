@@ -1,5 +1,7 @@
 """The warehouse's CSV feeds as raw rows: text stays exactly as sent and only numbers are typed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, NumericType, StructField
@@ -54,6 +56,7 @@ def read_raw_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
     return accepted_rows(parse_lines(lines, feed))
 
 
-def all_rejected_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The lines of all five feeds that the warehouse load refuses."""
-    return union_all(rejected_lines(parse_feed(spark, source_dir, f)) for f in schemas.TABLE_NAMES)
+def all_rejected_lines(lines_of: Callable[[str], DataFrame]) -> DataFrame:
+    """What the warehouse load refuses of all five feeds, given the lines of each."""
+    parsed = (parse_lines(lines_of(feed), feed) for feed in schemas.TABLE_NAMES)
+    return union_all(map(rejected_lines, parsed))

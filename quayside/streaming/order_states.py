@@ -50,9 +50,9 @@ class LatestOrderStates:
 
     def start(self, raw_updates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of updates."""
-        updates = clean_orders(raw_updates.dropna(subset="orderid"))
-        updates = first_sightings(updates.select("orderid", "updateid", "changedat", *self._COLUMNS))
-        updates = updates.withColumn("update_count", F.lit(1).cast("bigint"))
+        sent = clean_orders(raw_updates.dropna(subset="orderid"))
+        sent = sent.select("orderid", "updateid", "changedat", *self._COLUMNS)
+        updates = first_sightings(sent).withColumn("update_count", F.lit(1).cast("bigint"))
         self._states.declare(updates.schema)
         return start_aggregate(updates, self._states.add, self._checkpoint, every)
 

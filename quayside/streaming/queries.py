@@ -1,6 +1,7 @@
 """Stream a data folder's files and updates until they are used up, and return the result so far.
 
 Called again with the same ``output_dir``, a job resumes where it stopped and reads only new files.
+Given an interval ``every``, it keeps watching for those until it is stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,38 +30,38 @@ def stream_order_files_to_silver(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_latest_order_state(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Maintain the current status of every order from repeated and out-of-order updates."""
     states = LatestOrderStates(spark, output_dir or scratch_folder(spark, "order-states"))
-    states.start(_updates(spark, data_dir)).awaitTermination()
+    states.start(_updates(spark, data_dir), every).awaitTermination()
     return states.read()
 
 
 def stream_overdue_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a live list of open orders more than three days past their promised date."""
     overdue = OverdueOrders(spark, output_dir or scratch_folder(spark, "overdue-orders"))
-    overdue.start(_updates(spark, data_dir)).awaitTermination()
+    overdue.start(_updates(spark, data_dir), every).awaitTermination()
     return overdue.read()
 
 
 def stream_daily_cancellations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Monitor cancellations per city and day, and how many updates came late."""
     days = DailyCancellations(spark, output_dir or scratch_folder(spark, "daily-cancellations"))
-    days.start(_updates(spark, data_dir)).awaitTermination()
+    days.start(_updates(spark, data_dir), every).awaitTermination()
     return days.read()
 
 
 def stream_stockout_cancellations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Attribute cancelled market orders to out-of-stock products as the cancellations arrive."""
     bronze = bronze_tables(spark, data_dir)
     hits = StockoutCancellations(spark, output_dir or scratch_folder(spark, "stockout-hits"))
-    updates = _updates(spark, data_dir)
-    hits.start(updates, bronze.order_items, clean_products(bronze.products)).awaitTermination()
+    products = clean_products(bronze.products)
+    hits.start(_updates(spark, data_dir), bronze.order_items, products, every).awaitTermination()
     return hits.read()

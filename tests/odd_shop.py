@@ -34,8 +34,10 @@ VALUES = {
     "orderstatus": ["Cancelled"] * 4
     + ["Delivered", "delivered", "Returned", "Pending", "PROCESSING", "Shipped", "CANCELLED"]
     + ["Canceled", " cancelled", "\tshipped", "partially shipped!", "lost", ""],
-    "shippingcity": ["Port Harcourt"] * 5 + ["PORT HARCOURT", "Port Harcourt ", "Ìbàdàn", "Aba", ""],
-    "shippingmethod": ["Standard", "standard", "Std.", "std", " Express ", "Local Pickup (PH Only)"],
+    "shippingcity": ["Port Harcourt"] * 5
+    + ["PORT HARCOURT", "Port Harcourt ", "Ìbàdàn", "Aba", ""],
+    "shippingmethod": ["Standard", "standard", "Std.", "std", " Express "]
+    + ["Local Pickup (PH Only)"],
     "paymentmethod": ["credit", "Card", "cash ", "Bank wire", "ussd", "PayPal", "barter"],
     "paymentstatus": ["Paid", " paid in full", "pending", "Failed", "Refunded", "authorized", "?"],
     "productstatus": ["outofstock", "OutOfStock", "active", "active", " outofstock", "coming soon"],
@@ -138,7 +140,8 @@ def _csv_line(chance, record):
         return '"' + text.replace('"', '""') + '"' if quote else text
 
     line = ",".join(map(field, record.values()))
-    damaged = ["", " ", line + ",x", '"' + line, line + '"', line[:-9], line.replace(",10,", ",1e1,")]
+    damaged = ["", " ", line + ",x", '"' + line, line + '"', line[:-9]]
+    damaged.append(line.replace(",10,", ",1e1,"))
     return chance.choice(damaged) if chance.random() < 0.05 else line
 
 

@@ -22,7 +22,7 @@ _FROM_TEXT = {
 
 
 def arrow_table(schema, records):
-    """Tuples or dicts as a table. Missing fields are null; times and decimals may be given as text."""
+    """Tuples or dicts as a table. Missing fields are null; times and decimals may be text."""
     records = [r if isinstance(r, dict) else dict(zip(schema.names, r)) for r in records]
 
     def column(field):

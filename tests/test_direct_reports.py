@@ -256,7 +256,8 @@ def test_backlog_runs_until_delivery_or_the_last_order_date(spark):
 def test_growth_is_null_after_a_month_without_orders(spark):
     days = ["2023-12-01", "2023-12-31", "2024-01-01", "2024-03-01"]
     shop = direct(spark, orders=[order(day, orderdate=day) for day in days])
-    assert dict(rows(markets.monthly_market_growth(shop.orders), "order_month", "growth_percent")) == {
+    growth = markets.monthly_market_growth(shop.orders)
+    assert dict(rows(growth, "order_month", "growth_percent")) == {
         date(2023, 12, 1): None,
         date(2024, 1, 1): -50,
         date(2024, 3, 1): None,

@@ -24,7 +24,8 @@ def test_customers_hit_are_within_five_percent(spark, folder):
             WHERE stockout AND cancelled AND orderdate IS NOT NULL
             GROUP BY ALL""",
     )
-    found = {row[:2]: row[2:] for row in rows(queries.approx_customers_hit_by_stockouts(spark, folder))}
+    estimates = rows(queries.approx_customers_hit_by_stockouts(spark, folder))
+    found = {row[:2]: row[2:] for row in estimates}
     assert len(found) == len(exact) > 0
     for supplier, period, lines, customers in exact:
         assert found[supplier, period] == (lines, pytest.approx(customers, rel=0.05))

@@ -48,7 +48,8 @@ def test_products_tied_at_the_demand_cut_fall_together(spark):
 def test_a_cancel_rate_of_exactly_twenty_is_not_high(spark):
     tables = market(spark, {"A": (8, 2), **SLOW_SELLERS})
     assert rows(gold.top_demand_cancelled_products(*tables)) == []
-    assert rows(gold.top_demand_cancelled_products(*tables, min_rate=19.99), "productid") == [("A",)]
+    just_below = gold.top_demand_cancelled_products(*tables, min_rate=19.99)
+    assert rows(just_below, "productid") == [("A",)]
 
 
 def test_unknown_products_count_only_towards_the_market_total(spark):

@@ -1,13 +1,16 @@
 """Held-out accuracy, freedom from leakage, and recovery of planted effects."""
 
+import heapq
 import math
 import random
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.cleansing.fixes import standardize_category
 from quayside.models import delay_effects, demand, order_risks, queries, retention, substitutes
 from quayside.sources.tables import Tables, direct_tables
 from quayside.sql_definitions import definition
@@ -29,7 +32,9 @@ def area_under_curve(outcomes, scores):
         (queries.repeat_purchase_model, 0.70, 0.05),
     ],
 )
-def test_risks_rank_later_outcomes_and_are_calibrated(spark, large_shop_dir, job, min_area, max_bias):
+def test_risks_rank_later_outcomes_and_are_calibrated(
+    spark, large_shop_dir, job, min_area, max_bias
+):
     keys, outcomes, scores = map(np.array, zip(*rows(job(spark, large_shop_dir)), strict=True))
     assert len(set(keys)) == len(keys) > 5_000
     assert area_under_curve(outcomes, scores) >= min_area
@@ -121,7 +126,8 @@ def test_delay_effects_solve_the_ridge_problem(request, spark, data, dense_limit
     levels = sorted(set().union(*described))
     design = np.array([[level in line for level in levels] for line in described], dtype=float)
     delays = np.array([line[3] for line in lines])
-    best = np.linalg.solve(design.T @ design + np.eye(len(levels)), (delays - delays.mean()) @ design)
+    penalized = design.T @ design + np.eye(len(levels))
+    best = np.linalg.solve(penalized, (delays - delays.mean()) @ design)
 
     shop = direct_tables(spark, folder)
     tables = shop.orders, shop.order_items, shop.products
@@ -141,8 +147,8 @@ def test_the_effect_of_lateness_is_not_confused_with_buying_often(spark, quit_ch
             placed, late = datetime(2024, 1, 1) + timedelta(days=int(day)), chance.random() < 0.25
             promised = placed + timedelta(days=1)
             delivered = promised + timedelta(days=6 if late else 0)
-            order_id = f"O{len(orders)}"
-            orders.append((order_id, f"C{customer}", placed, None, promised, delivered, "Delivered"))
+            ids = f"O{len(orders)}", f"C{customer}"
+            orders.append((*ids, placed, None, promised, delivered, "Delivered"))
             if late and chance.random() < quit_chance:
                 quits_on = min(quits_on, int(day) + 5)
             day += chance.expovariate(1 / mean_gap)
@@ -181,3 +187,30 @@ def test_substitutes_follow_the_taste_of_a_products_buyers(spark):
         ("unsold", 1, "cola", 0),
         ("unsold", 2, "herbal", 0),
     ]
+
+
+def test_held_out_buyers_take_the_substitutes_as_often_as_the_best_sellers(spark, large_shop_dir):
+    shop = direct_tables(spark, large_shop_dir)
+    held_out = F.crc32("customerid") % 4 == 0
+    lines = shop.orders.withColumn("held_out", held_out).join(shop.order_items, "orderid")
+    bought, buyers = defaultdict(set), Counter()
+    for customer, item, is_held_out in bag(lines, "customerid", "productid", "held_out"):
+        if is_held_out:
+            bought[customer].add(item)
+        else:
+            buyers[item] += 1
+
+    shelves = defaultdict(list)
+    available = shop.products.where("lower(productstatus) = 'active' AND stockquantity > 0")
+    for item, category in rows(available.select("productid", F.lower(standardize_category()))):
+        shelves[category].append(item)
+    suggested, best_sellers = defaultdict(set), {}
+    tables = shop.orders.where(~held_out), shop.order_items, shop.products
+    for wanted, _, substitute, category, *_ in rows(substitutes.stockout_substitutes(*tables)):
+        suggested[wanted].add(substitute)
+        best_sellers[wanted] = set(heapq.nlargest(3, shelves[category], key=buyers.__getitem__))
+
+    def hits(offers):
+        return sum(len(offers[item] & own) for own in bought.values() for item in own & set(offers))
+
+    assert hits(suggested) >= 0.97 * hits(best_sellers) > 1_000

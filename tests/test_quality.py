@@ -101,7 +101,8 @@ def test_the_watchlist_review_finds_new_offenders_and_stale_entries(spark):
 def test_only_dates_on_an_earlier_day_conflict(spark):
     same_day = ("O1", "C1", "2024-05-02 18:00", "2024-05-02 09:00", "2024-05-02", None)
     mistyped = ("O2", "C1", "2024-05-02", "2024-05-03", "2024-05-09", "2024-04-30")
-    assert bag(orders.order_date_conflicts(direct(spark, orders=[same_day, mistyped]).orders)) == bag(
+    shop = direct(spark, orders=[same_day, mistyped])
+    assert bag(orders.order_date_conflicts(shop.orders)) == bag(
         [("O2", "delivered_before_ordered", 2), ("O2", "delivered_before_shipped", 3)]
     )
 

@@ -9,12 +9,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quayside import cli
+from quayside.jobs import all_jobs
 from quayside.plans.direct import DirectTrack
 from quayside.plans.loading import RejectedLinesError
 from quayside.plans.warehouse import Warehouse
 from quayside.schemas import TABLE_NAMES
 from quayside.sources.tables import Tables
-from tests.support import bag, frame, rows
+from quayside.sql_definitions import definition
+from quayside.streaming.order_files import OrderFileIngest
+from tests.support import bag, frame, rows, sql_rows
 
 FEEDS = {
     "suppliers": ["S1,Acme,,,,,,4.5", "S2,Best,,,,,,"],
@@ -176,3 +179,29 @@ def test_the_command_line_lists_and_runs_jobs(spark, odd_dir, tmp_path, capsys):
     assert list(exported(tmp_path / "out")[0]) == ["totalorders", "cancelledorders"]
     with pytest.raises(SystemExit, match="exists already"):
         cli.main(command)
+
+
+def test_the_command_line_passes_options_only_to_jobs_that_take_them(spark, odd_dir, tmp_path):
+    command = ["run", "market_order_totals", "--data", odd_dir]
+    cli.main([*command, "--city", "aba", "--output", f"{tmp_path}/out"])
+    _, expected = sql_rows(odd_dir, "SELECT count(*) FROM direct_orders WHERE shippingcity = 'Aba'")
+    assert rows(spark.read.parquet(f"{tmp_path}/out"), "totalorders") == expected
+    with pytest.raises(SystemExit, match="does not take --cutoff"):
+        cli.main([*command, "--cutoff", "2024-01-01"])
+
+
+def test_the_command_line_ingests_each_order_file_once(spark, tmp_path):
+    inbox, root = deliver(tmp_path / "inbox", {"monday": FEEDS["orders"]}), str(tmp_path / "job")
+    for _ in range(2):
+        cli.main(["ingest", "--inbox", inbox, "--root", root])
+    assert bag(OrderFileIngest(spark, inbox, root).read(), "orderid") == bag([("O1",), ("O2",)])
+
+
+@pytest.mark.parametrize(
+    "name", ["order_line_fact", "load_bronze", "merge_order_updates", "stream_daily_cancellations"]
+)
+def test_a_job_run_again_on_its_own_folder_doubles_nothing(spark, odd_dir, tmp_path, name):
+    job = all_jobs()[name]
+    job(spark, odd_dir, output_dir=str(tmp_path))
+    _, expected = sql_rows(odd_dir, definition(name))
+    assert bag(job(spark, odd_dir, output_dir=str(tmp_path))) == bag(expected)
