@@ -1,11 +1,11 @@
 """Available products that are lost together with out-of-stock ones.
 
-An order's products are handled in tiles of bounded size, so no task ever holds a huge order. Pairs
-are formed only inside one-tile orders, and in cancelled orders, where each is a row of the report.
-Other large orders are merely looked up for the pairs that the report already has.
+An order's products are handled in tiles of bounded size, so no task ever holds a huge order. All
+pairs are formed only in one-tile orders, and in cancelled orders, where each is a row of the
+report. Other large orders are only searched for the pairs that the report already has.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.defaults import MARKET_CITY
@@ -29,37 +29,62 @@ def _pair_counts(tiles: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(members: DataFrame, *keys: Column | str) -> DataFrame:
+def _small_order_counts(members: DataFrame) -> DataFrame:
+    """Pair counts of orders that fit in one tile."""
     stockout, product = F.col("stockout"), F.col("productid")
-    return members.groupBy("orderid", "cancelled", *keys).agg(
+    tiles = members.groupBy("orderid", "cancelled").agg(
         F.collect_list(F.when(stockout, product)).alias("stockouts"),
         F.collect_list(F.when(~stockout, product)).alias("companions"),
     )
+    return _pair_counts(tiles)
 
 
-def _large_cancelled_counts(members: DataFrame, tile_size: int) -> DataFrame:
-    """Pair counts of large cancelled orders, each spread over a grid of tiles."""
-    tile_count = F.ceil(F.col("size") / tile_size)
-    tiles = _tiles(members, "size", F.pmod(F.xxhash64("productid"), tile_count).alias("tile"))
-    opposite = F.explode(F.sequence(F.lit(0), tile_count - 1))
-    rows = tiles.select("*", opposite.alias("across")).withColumnRenamed("tile", "down")
-    columns = tiles.select("*", opposite.alias("down")).withColumnRenamed("tile", "across")
+def _grid_counts(members: DataFrame, tile_size: int) -> DataFrame:
+    """Pair counts of large orders, each laid out as a grid: stockouts down, companions across."""
+    stockout = F.col("stockout")
+    shapes = members.groupBy("orderid").agg(
+        F.ceil(F.count_if(stockout) / tile_size).alias("tiles_down"),
+        F.ceil(F.count_if(~stockout) / tile_size).alias("tiles_across"),
+    )
+    members = join_summary(members, shapes.where("tiles_down > 0 AND tiles_across > 0"), "orderid")
     cell = ["orderid", "cancelled", "down", "across"]
-    grid = rows.drop("companions").join(columns.drop("stockouts").hint("merge"), cell)
-    return _pair_counts(grid)
 
+    def side(products: DataFrame, name: str, along: str, facing: str) -> DataFrame:
+        tile = F.pmod(F.xxhash64("productid"), F.col(f"tiles_{along}")).alias(along)
+        return (
+            products.groupBy("orderid", "cancelled", f"tiles_{facing}", tile)
+            .agg(F.collect_list("productid").alias(name))
+            .withColumn(facing, F.explode(F.sequence(F.lit(0), F.col(f"tiles_{facing}") - 1)))
+            .select(*cell, name)
+        )
+
+    stockouts = side(members.where(stockout), "stockouts", "down", "across")
+    companions = side(members.where(~stockout), "companions", "across", "down")
+    # A shuffled join is what spreads one order's cells over the cluster.
+    return _pair_counts(stockouts.join(companions.hint("merge"), cell))
 
-def _large_kept_counts(members: DataFrame, reported: DataFrame) -> DataFrame:
-    """How many large orders that were not cancelled hold each of the reported pairs."""
-    stockouts = members.where("stockout").select("orderid", F.col("productid").alias(_STOCKOUT))
-    companions = members.select("orderid", F.col("productid").alias(_COMPANION))
-    return (
-        reported.select(*_PAIR)
-        .join(stockouts, _STOCKOUT)
-        .join(companions, ["orderid", _COMPANION], "left_semi")
+
+def _large_kept_counts(members: DataFrame, reported: DataFrame, tile_size: int) -> DataFrame:
+    """Pair counts of large orders that were not cancelled, complete for the reported pairs.
+
+    Each stockout in an order goes through the shorter of two lists: its reported partners, or the
+    order's products. Neither a best seller nor a huge order can then multiply the work.
+    """
+    partners = count_by(reported, F.col(_STOCKOUT).alias("productid"), name="partners")
+    stockouts = join_summary(members, partners, "productid")
+    companions = members.where(~F.col("stockout"))
+    few_partners = F.col("partners") < F.col("size")
+
+    by_partner = (
+        stockouts.where(few_partners)
+        .select("orderid", F.col("productid").alias(_STOCKOUT))
+        .join(reported, _STOCKOUT)
+        .join(companions.withColumnRenamed("productid", _COMPANION), ["orderid", _COMPANION])
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared_orders"), F.lit(0).alias("cancelled_orders"))
     )
+    by_order = stockouts.where(~few_partners).drop("partners").unionByName(companions)
+    return by_partner.unionByName(_grid_counts(materialize(by_order, "searched"), tile_size))
 
 
 def _added(counts: DataFrame, more: DataFrame) -> DataFrame:
@@ -94,14 +119,13 @@ def stockout_basket_pairs(
     reported = F.col("cancelled_orders") > 0
 
     if large_orders.isEmpty():
-        counts = _pair_counts(_tiles(members)).where(reported)
+        counts = _small_order_counts(members)
     else:
         small = join_summary(members, large_orders, "orderid", "left_anti")
         large = materialize(join_summary(members, large_orders, "orderid"), "large-baskets")
-        counts = _added(
-            _pair_counts(_tiles(small)),
-            _large_cancelled_counts(large.where("cancelled"), tile_size),
-        )
+        cancelled, kept = large.where("cancelled"), large.where("NOT cancelled")
+        counts = _added(_small_order_counts(small), _grid_counts(cancelled, tile_size))
         counts = materialize(counts.where(reported), "pairs")
-        counts = _added(counts, _large_kept_counts(large.where(~F.col("cancelled")), counts))
-    return counts.withColumn("cancel_rate", percent("cancelled_orders", "shared_orders"))
+        counts = _added(counts, _large_kept_counts(kept, counts, tile_size))
+    cancel_rate = percent("cancelled_orders", "shared_orders")
+    return counts.where(reported).withColumn("cancel_rate", cancel_rate)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.cleansing.orders import normalize_order_status
 from quayside.defaults import MARKET_CITY
-from quayside.operators.joins import with_match
+from quayside.operators.joins import forget_partitioning, with_match
 from quayside.storage.batched_tables import KeyedTable, SummaryTable
 from quayside.storage.scratch import materialize
 from quayside.storage.snapshots import Snapshots
@@ -101,7 +101,8 @@ class StockoutCancellations:
         def attribute(changed: DataFrame, _batch_id: int) -> None:
             # Stored first, so that the join knows the batch's size and can adapt to skew.
             stored = self._changes.read(self._changes.write(changed))
-            self._hits.upsert(lines.join(stored, "orderid"))
+            hits = forget_partitioning(lines.join(stored, "orderid"), "orderid")
+            self._hits.upsert(hits.distinct())
 
         self._hits.declare(lines.join(orders, "orderid").schema)
         return start_aggregate(orders, attribute, self._checkpoint, every)
