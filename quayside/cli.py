@@ -62,7 +62,12 @@ def _run_job(arguments: argparse.Namespace) -> None:
 def _refresh_warehouse(arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(master=arguments.master), arguments.root, arguments.prefix)
     exports = warehouse.full_refresh(
-        arguments.source, arguments.exports, arguments.city, arguments.cutoff, arguments.strict
+        arguments.source,
+        arguments.exports,
+        arguments.city,
+        arguments.cutoff,
+        arguments.strict,
+        arguments.max_loss,
     )
     for view in exports:
         print(Export(warehouse.spark, arguments.exports, view).folder())
@@ -108,6 +113,9 @@ def _parser() -> argparse.ArgumentParser:
     warehouse = commands.add_parser("warehouse", help="CSV feeds to bronze, silver, gold, exports")
     _add_track_options(warehouse)
     warehouse.add_argument("--exports", required=True, help="folder for the exported reports")
+    warehouse.add_argument(
+        "--max-loss", type=float, help="fail if a greater percentage of a column is unreadable"
+    )
     warehouse.set_defaults(action=_refresh_warehouse)
 
     direct = commands.add_parser("direct", help="CSV feeds to constrained tables and reports")

@@ -11,6 +11,9 @@ DECIMAL_NUMBER = r"[+-]?\d+(?:\.\d+)?"
 WHOLE_NUMBER = r"[+-]?\d+"
 DIGITS_ONLY = r"\d+"
 
+# For whole numbers that outgrow a long.
+EXACT_WHOLE = "decimal(38,0)"
+
 
 def parse_number(text: Column, data_type: DataType, spelling: str = DECIMAL_NUMBER) -> Column:
     """Read text as an int or a decimal, rounding half away from zero.
@@ -62,3 +65,13 @@ def proportion_gap_z(hits: Column, size: Column, other_hits: Column, other_size:
     sizes = F.try_divide(F.lit(1), size) + F.try_divide(F.lit(1), other_size)
     gap = F.try_divide(hits, size) - F.try_divide(other_hits, other_size)
     return F.try_divide(gap, F.sqrt(pooled * (1 - pooled) * sizes))
+
+
+def scaled_variance(n: Column, total: Column, squares: Column) -> Column:
+    """The population variance of n whole numbers times n squared, which is whole and exact."""
+    return n.cast(EXACT_WHOLE) * squares - total.cast(EXACT_WHOLE) * total
+
+
+def population_deviation(n: Column, total: Column, squares: Column) -> Column:
+    """The standard deviation of n whole numbers, from their sum and summed squares."""
+    return F.try_divide(F.sqrt(scaled_variance(n, total, squares)), n)

@@ -41,15 +41,18 @@ def _fit(
 ) -> LinearModel:
     """Fit on the rows that have a ``label``.
 
-    Unless the labels vary there is nothing to learn, and ``baseline`` gives the intercept from
-    their sum and number.
+    Features that never vary are left out, as rounding noise alone would decide their weight. If
+    none is left, or the labels do not vary, ``baseline`` gives the intercept from the labels' sum
+    and number.
     """
     examples = examples.dropna(subset="label").select("label", *features).persist()
     try:
+        spreads = (F.expr(f"min({name}) < max({name}) AS {name}") for name in examples.columns)
         total, size, varies = examples.agg(
-            F.zeroifnull(F.sum("label")), F.count("*"), F.min("label") < F.max("label")
+            F.zeroifnull(F.sum("label")), F.count("*"), F.struct(*spreads)
         ).first()
-        if not varies:
+        features = [feature for feature in features if varies[feature]]
+        if not (features and varies["label"]):
             return LinearModel(baseline(total, size))
         vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
         model = learner(regParam=1 / size).fit(vectors)

@@ -60,7 +60,7 @@ def _split_off_repeats(rows: DataFrame) -> DataFrame:
 
 
 def enforce(parsed: DataFrame, rules: Constraints, parents: Tables) -> DataFrame:
-    """Judge parsed lines: add the ``reason`` to refuse them, if any, and their ``line_count``.
+    """Check parsed lines: add the ``reason`` to refuse them, if any, and their ``line_count``.
 
     The first reason that fits counts: 'malformed', 'null_required', 'too_long', 'repeat' (of an
     equal row), 'key_conflict' (all different rows with one primary key) or 'orphan' (no match among

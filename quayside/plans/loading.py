@@ -1,7 +1,11 @@
-"""What the two tracks' CSV loads have in common."""
+"""The conditions under which a load may replace the present tables."""
 
 from collections.abc import Mapping
 
+from pyspark.sql import functions as F
+
+from quayside.quality.previews import cleansing_losses
+from quayside.sources.tables import Tables
 from quayside.storage.layers import Layer, StagedLoad
 
 
@@ -9,6 +13,10 @@ class RejectedLinesError(ValueError):
     """A strict load met lines that it must refuse."""
 
 
+class LostValuesError(ValueError):
+    """Cleansing would lose more of a column's values than the load allows."""
+
+
 def publish_load(
     loads: Mapping[str, StagedLoad], tables: Layer, quarantine: Layer, strict: bool
 ) -> None:
@@ -22,3 +30,15 @@ def publish_load(
         if failed:
             raise RejectedLinesError(f"See {quarantine.namespace} for: {', '.join(failed)}")
     tables.publish({name: load.accepted for name, load in loads.items()})
+
+
+def check_losses(bronze: Tables, max_percent: float) -> None:
+    """Fail if cleansing turns more than ``max_percent`` of any column's values into nulls.
+
+    Unreadable values do not stop cleansing, so a sender who changes a date format would otherwise
+    empty the column unnoticed.
+    """
+    present = F.col("kept_rows") - F.col("raw_nulls")
+    excessive = cleansing_losses(bronze).where(F.col("lost_values") * 100 > present * max_percent)
+    if columns := sorted(f"{row.table_name}.{row.column_name}" for row in excessive.collect()):
+        raise LostValuesError(f"Over {max_percent}% unreadable in: {', '.join(columns)}")

@@ -9,7 +9,7 @@ from quayside.cleansing.silver import cleaned
 from quayside.concurrency import run_each
 from quayside.defaults import MARKET_CITY, NEW_CUSTOMER_CUTOFF
 from quayside.functions.dates import local_time
-from quayside.plans.loading import publish_load
+from quayside.plans.loading import check_losses, publish_load
 from quayside.reports.gold import view_statements
 from quayside.sources import warehouse_feeds
 from quayside.sources.csv_export import Export
@@ -42,12 +42,21 @@ class Warehouse:
         loads = run_each(self.spark, stage, schemas.TABLE_NAMES)
         publish_load(loads, self.bronze, self.quarantine, strict)
 
-    def load_silver(self, bronze: Tables | None = None, loaded_at: datetime | None = None) -> None:
+    def load_silver(
+        self,
+        bronze: Tables | None = None,
+        loaded_at: datetime | None = None,
+        max_loss_percent: float | None = None,
+    ) -> None:
         """Rebuild the five clean tables from the bronze layer, or from the given raw tables.
 
         Every row is stamped with the same ``ingestion_time``, by default the present time in UTC.
+        With ``max_loss_percent``, a greater share of unreadable values in any column stops it.
         """
-        silver = cleaned(bronze or Tables(self.bronze.table))
+        bronze = bronze or Tables(self.bronze.table)
+        if max_loss_percent is not None:
+            check_losses(bronze, max_loss_percent)
+        silver = cleaned(bronze)
         stamp = local_time(loaded_at or datetime.now(UTC).replace(tzinfo=None))
         self.silver.replace(
             schemas.TABLE_NAMES, lambda name: silver[name].withColumn("ingestion_time", stamp)
@@ -77,9 +86,10 @@ class Warehouse:
         city: str = MARKET_CITY,
         cutoff: date = NEW_CUSTOMER_CUTOFF,
         strict: bool = False,
+        max_loss_percent: float | None = None,
     ) -> dict[str, DataFrame]:
         """Run every step from the CSV feeds to the exported reports, and return those."""
         self.load_bronze(source_dir, strict)
-        self.load_silver()
+        self.load_silver(max_loss_percent=max_loss_percent)
         self.publish_gold(city, cutoff)
         return self.export_gold(export_dir)

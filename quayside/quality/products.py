@@ -21,7 +21,7 @@ def invalid_stock_products(products: DataFrame) -> DataFrame:
     return products.where(invalid).select("productid", "productname", "stockquantity")
 
 
-def stock_watchlist_review(
+def stock_watchlist_check(
     raw_products: DataFrame, watchlist: Sequence[str] = NEGATIVE_STOCK_WATCHLIST, min_z: float = 3.0
 ) -> DataFrame:
     """Per supplier, how often its stock is negative, and what that means for the watchlist.
@@ -29,7 +29,7 @@ def stock_watchlist_review(
     Cleansing takes negative stock as usual for the suppliers on the watchlist and as unexpected for
     the rest, so a stale list hides new offenders. A supplier stands out if its share of negative
     rows lies more than ``min_z`` standard errors above that of all other suppliers. The ``advice``
-    is 'keep' or 'add' for those, 'review' for a listed one that does not stand out, and else null.
+    is 'keep' or 'add' for those, 'drop' for a listed one that does not stand out, and else null.
     """
     counts = [
         F.count("*").alias("stock_rows"),
@@ -41,7 +41,7 @@ def stock_watchlist_review(
     others = everyone["negative_rows"] - negative, everyone["stock_rows"] - size
 
     listed, stands_out = F.col("on_watchlist"), F.col("z_score") > min_z
-    advice = F.when(stands_out & listed, "keep").when(stands_out, "add").when(listed, "review")
+    advice = F.when(stands_out & listed, "keep").when(stands_out, "add").when(listed, "drop")
     return (
         stocked.groupBy("supplierid")
         .agg(*counts)

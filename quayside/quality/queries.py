@@ -80,9 +80,9 @@ def invalid_stock_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.invalid_stock_products(direct_tables(spark, data_dir).products)
 
 
-def stock_watchlist_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_watchlist_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which suppliers report negative stock unusually often, and whether the watchlist has them."""
-    return products.stock_watchlist_review(bronze_tables(spark, data_dir).products)
+    return products.stock_watchlist_check(bronze_tables(spark, data_dir).products)
 
 
 def invalid_quantity_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,5 +22,5 @@ SELECT supplierid, stock_rows, negative_rows,
            / sqrt(variance * (1 / stock_rows + 1 / other_rows))
        END AS z_score,
        supplierid IN ('S002', 'S004', 'S005', 'S006', 'S007') AS on_watchlist,
-       if(z_score > 3, if(on_watchlist, 'keep', 'add'), if(on_watchlist, 'review', NULL)) AS advice
+       if(z_score > 3, if(on_watchlist, 'keep', 'add'), if(on_watchlist, 'drop', NULL)) AS advice
 FROM compared

@@ -67,7 +67,7 @@ def track_definition_gap(
 ) -> DataFrame:
     """How often the two tracks agree on what is new, out of stock, late and returned."""
 
-    def verdicts(rows: DataFrame, warehouse: Column, direct: Column) -> DataFrame:
+    def flagged(rows: DataFrame, warehouse: Column, direct: Column) -> DataFrame:
         flags = rows.select(warehouse.alias("warehouse_flag"), direct.alias("direct_flag"))
         return flags.fillna(False)
 
@@ -81,12 +81,12 @@ def track_definition_gap(
         F.col("returnstatus").alias("as_sent"), F.trim("returnstatus").alias("returnstatus")
     )
     topics = {
-        "new_customer": verdicts(silver.customers, registered > cutoff, registered >= cutoff),
-        "out_of_stock": verdicts(products, F.col("reconciled") == "OUTOFSTOCK", is_out_of_stock()),
-        "late_order": verdicts(
+        "new_customer": flagged(silver.customers, registered > cutoff, registered >= cutoff),
+        "out_of_stock": flagged(products, F.col("reconciled") == "OUTOFSTOCK", is_out_of_stock()),
+        "late_order": flagged(
             with_lateness(silver.orders), F.col("is_late"), F.col("delay_days") > late_days
         ),
-        "returned_line": verdicts(items, F.col("as_sent") == "Completed", is_returned()),
+        "returned_line": flagged(items, F.col("as_sent") == "Completed", is_returned()),
     }
     flags = union_labelled("topic", topics)
     return count_by(flags, *flags.columns)

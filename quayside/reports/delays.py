@@ -1,133 +1,58 @@
 """How early or late orders arrive.
 
-Statistics are taken from a histogram of delays in exact integer arithmetic. It has one row per day
-of delay however many orders there are, and the results do not depend on partitioning.
+Statistics are taken from exact sums of whole days, so they do not depend on partitioning.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.defaults import LATE_AFTER_DAYS, PLAUSIBLE_DELAY_DAYS
 from quayside.functions.dates import minutes_between
-from quayside.functions.numbers import ratio, sum_if
+from quayside.functions.numbers import EXACT_WHOLE, population_deviation, ratio, sum_if
 from quayside.functions.terms import delivery_delay
 from quayside.operators.frames import count_by
 
-_EXACT = "decimal(38,0)"
-
 
-def _dated(orders: DataFrame) -> DataFrame:
+def with_delay(orders: DataFrame) -> DataFrame:
+    """The orders that have both delivery dates, with their ``delay`` and a lower-cased method."""
     dated = orders.where(F.isnotnull("actualdeliverydate") & F.isnotnull("expecteddeliverydate"))
-    return dated.withColumn("delay", delivery_delay())
-
-
-def _method_histograms(orders: DataFrame) -> DataFrame:
-    """Per shipping method, the array ``bins`` of (delay, orders). The calendar bounds its size."""
-    method = F.lower("shippingmethod").alias("shippingmethod")
-    counts = count_by(_dated(orders), method, "delay", name="orders")
-    bins = F.collect_list(F.struct("delay", "orders"))
-    return counts.groupBy("shippingmethod").agg(bins.alias("bins"))
-
-
-def _moments(bins: Column | str, finish: Callable[[Column], Column] | None = None) -> Column:
-    """The number of orders ``n``, their summed delays ``total`` and summed ``squares``."""
-
-    def add(sums: Column, entry: Column) -> Column:
-        orders, delay = entry["orders"].cast(_EXACT), entry["delay"]
-        return F.struct(
-            (sums["n"] + orders).alias("n"),
-            (sums["total"] + orders * delay).alias("total"),
-            (sums["squares"] + orders * delay * delay).alias("squares"),
-        )
+    method = F.lower("shippingmethod")
+    return dated.withColumns({"delay": delivery_delay(), "shippingmethod": method})
 
-    zero = F.struct(*(F.lit(0).cast(_EXACT).alias(name) for name in ("n", "total", "squares")))
-    return F.aggregate(bins, zero, add, finish)
 
-
-def _scaled_variance(moments: Column) -> Column:
-    """The population variance times n squared, which is a whole number."""
-    return moments["n"] * moments["squares"] - moments["total"] * moments["total"]
-
-
-def _deviation(moments: Column) -> Column:
-    return F.try_divide(F.sqrt(_scaled_variance(moments)), moments["n"])
-
-
-def _rounded_statistics(histograms: DataFrame, mean_name: str, deviation_name: str) -> DataFrame:
-    moments = F.col("moments")
-    return histograms.withColumn("moments", _moments("bins")).select(
+def _per_method(orders: DataFrame, days: Column, mean_name: str, deviation_name: str) -> DataFrame:
+    """The mean and population standard deviation of the non-null ``days``, with two decimals."""
+    sums = orders.groupBy("shippingmethod").agg(
+        F.count(days).alias("n"),
+        F.sum(days).alias("total"),
+        F.sum((days.cast("bigint") * days).cast(EXACT_WHOLE)).alias("squares"),
+    )
+    n, total, squares = map(F.col, ("n", "total", "squares"))
+    return sums.select(
         "shippingmethod",
-        ratio(moments["total"], moments["n"].cast("bigint")).alias(mean_name),
-        _deviation(moments).cast("decimal(12,2)").alias(deviation_name),
+        ratio(total, n).alias(mean_name),
+        population_deviation(n, total, squares).cast("decimal(12,2)").alias(deviation_name),
     )
 
 
 def delay_histogram(orders: DataFrame) -> DataFrame:
     """The number of orders per day of delay, most frequent first."""
-    counts = count_by(_dated(orders), F.col("delay").alias("delivery_delay"), name="frequency")
+    counts = count_by(with_delay(orders), F.col("delay").alias("delivery_delay"), name="frequency")
     return counts.orderBy(F.desc("frequency"), "delivery_delay")
 
 
 def delay_by_shipping_method(orders: DataFrame) -> DataFrame:
     """The mean and population standard deviation of the delay per method, outliers included."""
-    histograms = _method_histograms(orders)
-    return _rounded_statistics(histograms, "avg_delivery_delay", "stddev_delivery_delay")
+    days = F.col("delay")
+    return _per_method(with_delay(orders), days, "avg_delivery_delay", "stddev_delivery_delay")
 
 
 def trimmed_delay_by_shipping_method(
     orders: DataFrame, max_days: int = PLAUSIBLE_DELAY_DAYS
 ) -> DataFrame:
     """The same without delays beyond ``max_days``. A method with no others shows two nulls."""
-    plausible = F.filter("bins", lambda entry: F.abs(entry["delay"]) <= max_days)
-    histograms = _method_histograms(orders).withColumn("bins", plausible)
-    return _rounded_statistics(histograms, "avg_delay_capped", "stddev_delay_capped")
-
-
-def _inliers(bins: Column, sigmas: int) -> Column:
-    """The bins that lie at most ``sigmas`` standard deviations from the mean of all of them."""
-
-    def near_mean(moments: Column) -> Column:
-        def is_near(entry: Column) -> Column:
-            distance = moments["n"] * entry["delay"] - moments["total"]
-            return distance * distance <= _scaled_variance(moments) * sigmas**2
-
-        return F.filter(bins, is_near)
-
-    return _moments(bins, near_mean)
-
-
-def delay_outlier_clipping(orders: DataFrame, sigmas: int = 3) -> DataFrame:
-    """Per method, the delays that survive sigma clipping, as outlier limits drawn from the data.
-
-    Orders more than ``sigmas`` deviations from the mean are dropped, again and again, until none
-    is. ``rounds`` is how often some were.
-    """
-
-    def state(kept: Column, rounds: Column, settled: Column) -> Column:
-        return F.struct(kept.alias("kept"), rounds.alias("rounds"), settled.alias("settled"))
-
-    def clip_once(before: Column, _: Column) -> Column:
-        kept = _inliers(before["kept"], sigmas)
-        settled = F.size(kept) == F.size(before["kept"])
-        after = state(kept, before["rounds"] + F.when(settled, 0).otherwise(1), settled)
-        return F.when(before["settled"], before).otherwise(after)
-
-    # Every step but the last drops a bin, so one step per bin is always enough.
-    clipping = F.aggregate("bins", state(F.col("bins"), F.lit(0), F.lit(False)), clip_once)
-    clipped = _method_histograms(orders).withColumn("clipped", clipping)
-    kept = F.col("kept")
-    return clipped.withColumn("kept", _moments("clipped.kept")).select(
-        "shippingmethod",
-        kept["n"].cast("bigint").alias("kept_orders"),
-        (_moments("bins")["n"] - kept["n"]).cast("bigint").alias("dropped_orders"),
-        "clipped.rounds",
-        F.array_min("clipped.kept.delay").alias("min_delay"),
-        F.array_max("clipped.kept.delay").alias("max_delay"),
-        (kept["total"].cast("double") / kept["n"]).alias("mean_delay"),
-        _deviation(kept).alias("stddev_delay"),
-    )
+    days = F.when(F.abs("delay") <= max_days, F.col("delay"))
+    return _per_method(with_delay(orders), days, "avg_delay_capped", "stddev_delay_capped")
 
 
 def late_delivery_stages(
@@ -144,12 +69,10 @@ def late_delivery_stages(
     groups = {"on_time": F.col("delay") <= late_days, "late": F.col("delay") > late_days}
     in_sequence = F.col("shipdate").between(F.col("orderdate"), F.col("actualdeliverydate"))
     routes = (
-        _dated(orders)
+        with_delay(orders)
         .where(in_sequence & (F.abs("delay") <= max_days))
         .withColumns({stage: minutes_between(*ends) for stage, ends in stages.items()})
-        .groupBy(
-            F.lower("shippingcity").alias("city"), F.lower("shippingmethod").alias("shippingmethod")
-        )
+        .groupBy(F.lower("shippingcity").alias("city"), "shippingmethod")
         .agg(
             *(F.count_if(member).alias(f"{group}_orders") for group, member in groups.items()),
             *(

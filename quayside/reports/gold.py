@@ -4,7 +4,7 @@ They are written in Spark SQL because the gold layer stores them as views.
 
 Silver keys may repeat, and every match of repeated rows counts. Rather than multiply rows out, the
 statements reduce each table to counts per key and multiply those, so a heavily repeated key costs
-no more than any other. Order lines are the outer side of their join. That keeps Spark, which judges
+no more than any other. Order lines are the outer side of their join. That keeps Spark, which weighs
 them by their compressed size, from broadcasting the largest table.
 """
 
@@ -124,7 +124,7 @@ ORDER BY cancel_rate_percent DESC, cancelled_lines, productid, productname
 )
 
 # An order is late when its delay exceeds the mean of all non-negative delays, to one decimal.
-_JUDGED_ORDERS = """
+_FLAGGED_ORDERS = """
 WITH delays AS (
     SELECT *, datediff(actualdeliverydate, expecteddeliverydate) AS delay_days FROM {orders}
 ),
@@ -136,7 +136,7 @@ usual_delay AS (
                   DIV sum(if(delay_days >= 0, orders, NULL))) * 0.01, 1) AS days
     FROM delay_counts
 ),
-judged_orders AS (
+flagged_orders AS (
     SELECT *, int(orderstatus <=> 'CANCELLED') AS is_cancelled,
            coalesce(delay_days > (SELECT days FROM usual_delay), false) AS is_late
     FROM delays
@@ -145,7 +145,7 @@ judged_orders AS (
 """
 
 _ORDERS_AND_COHORTS = (
-    _JUDGED_ORDERS
+    _FLAGGED_ORDERS
     + """,
 cohorts AS (
     SELECT customerid, if(registrationdate > $cutoff, 'New', 'Existing') AS cohort FROM {customers}
@@ -161,7 +161,7 @@ SELECT orderid, customerid, cohort, is_cancelled, delay_days,
        if(actualdeliverydate IS NULL,
           if(expecteddeliverydate IS NULL, 'Cancelled', 'Not deliverd'),
           if(is_late, 'Late delivery', 'Intime delivey')) AS delivery_status
-FROM judged_orders JOIN cohorts USING (customerid)
+FROM flagged_orders JOIN cohorts USING (customerid)
 """
 )
 
@@ -170,7 +170,7 @@ _COHORTS = Statement(
     + f""",
 buyers AS (
     SELECT customerid, count(*) AS orders, sum(is_cancelled) AS cancelled, count_if(is_late) AS late
-    FROM judged_orders
+    FROM flagged_orders
     GROUP BY customerid
 ),
 accounts AS (
@@ -304,7 +304,7 @@ def top_demand_by_cancel_rate(
 
 def with_lateness(orders: DataFrame) -> DataFrame:
     """Add ``delay_days``, ``is_cancelled`` and ``is_late``, which means later than is usual."""
-    statement = Statement(_JUDGED_ORDERS + "SELECT * FROM judged_orders")
+    statement = Statement(_FLAGGED_ORDERS + "SELECT * FROM flagged_orders")
     return statement.bind(city=None).over(orders=orders)
 
 

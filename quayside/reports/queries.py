@@ -16,6 +16,7 @@ from quayside.reports import (
     gold,
     inventory,
     markets,
+    outliers,
     stockouts,
     suppliers,
 )
@@ -267,7 +268,7 @@ def trimmed_delay_by_shipping_method(spark: SparkSession, data_dir: str) -> Data
 
 def delay_outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlier limits for the delay of each shipping method, found by three-sigma clipping."""
-    return delays.delay_outlier_clipping(direct_tables(spark, data_dir).orders)
+    return outliers.delay_outlier_clipping(direct_tables(spark, data_dir).orders)
 
 
 def late_delivery_stages(spark: SparkSession, data_dir: str) -> DataFrame:

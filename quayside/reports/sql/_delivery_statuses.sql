@@ -1,5 +1,5 @@
 -- Orders of known customers in every city, with cohort and delivery status.
--- uses: _judged_orders, clean_customers
+-- uses: _flagged_orders, clean_customers
 SELECT orderid, customerid, if(registrationdate > DATE '2024-03-01', 'New', 'Existing') AS cohort,
        if(orderstatus = 'CANCELLED', 1, 0) AS is_cancelled, delay_days,
        CASE
@@ -9,4 +9,4 @@ SELECT orderid, customerid, if(registrationdate > DATE '2024-03-01', 'New', 'Exi
            ELSE 'Cancelled'
        END AS delivery_status,
        shippingcity
-FROM _judged_orders JOIN clean_customers USING (customerid)
+FROM _flagged_orders JOIN clean_customers USING (customerid)

@@ -1,4 +1,4 @@
--- uses: _judged_orders
+-- uses: _flagged_orders
 SELECT ['city', 'state', NULL, 'all'][grouping(state, city) + 1] AS level, state, city,
        count(*) AS total_orders, count(*) FILTER (orderstatus = 'CANCELLED') AS cancelled_orders,
        count(delay_days) AS dated_orders, count(*) FILTER (delay_days > 3) AS late_orders,
@@ -6,7 +6,7 @@ SELECT ['city', 'state', NULL, 'all'][grouping(state, city) + 1] AS level, state
        round(100000 * late_orders // nullif(dated_orders, 0) * 0.001, 2) AS late_rate
 FROM (
     SELECT *, upper(trim(shippingstate, ' ')) AS state, upper(trim(shippingcity, ' ')) AS city
-    FROM _judged_orders
+    FROM _flagged_orders
 )
 GROUP BY ROLLUP (state, city)
 HAVING count(*) > 0

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, so split generated code rather than interpret it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One application is one session, whose generated code needs no class loader of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression is most of the planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

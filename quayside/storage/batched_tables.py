@@ -35,10 +35,12 @@ class BatchedTable(ABC):
 
     def version(self) -> int | None:
         """The number of the last batch: 0 before the first, None if nothing is stored."""
-        return self._batches.latest() or self._copies.latest()
+        stored = (self._batches.latest(), self._copies.latest())
+        return max((version for version in stored if version is not None), default=None)
 
-    def _append(self, rows: DataFrame, version: int | None = None) -> None:
-        if self._batches.write(rows, version) - (self._copies.latest() or 0) >= self.max_pending:
+    def _append(self, rows: DataFrame, version: int) -> None:
+        self._batches.write(rows, version)
+        if version - (self._copies.latest() or 0) >= self.max_pending:
             self.compact()
 
     def compact(self) -> None:
@@ -86,7 +88,7 @@ class KeyedTable(BatchedTable):
 
     def upsert(self, rows: DataFrame) -> None:
         """Apply a batch as a whole."""
-        self._append(rows)
+        self._append(rows, (self.version() or 0) + 1)
 
     def _winners(self, touched_rows: DataFrame, changes: DataFrame) -> DataFrame:
         # This filter reaches the Parquet reader, which then skips the starting rows unread.

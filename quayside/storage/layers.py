@@ -79,11 +79,11 @@ class Layer:
         ``accepted`` and ``rejected`` name the columns that each of the two shows.
         """
         snapshots = self._snapshots(name)
-        verdict = F.when(F.isnull("reason"), "accepted").otherwise("rejected")
-        version = snapshots.write(lines.withColumn("verdict", verdict), partition_by=["verdict"])
+        outcome = F.when(F.isnull("reason"), "accepted").otherwise("rejected")
+        version = snapshots.write(lines.withColumn("outcome", outcome), partition_by=["outcome"])
 
         def side(value: str, columns: Sequence[str]) -> StagedTable:
-            location = f"{snapshots.path(version)}/verdict={value}"
+            location = f"{snapshots.path(version)}/outcome={value}"
             files.make_folder(self.spark, location)
             return StagedTable(location, StructType([lines.schema[c] for c in columns]))
 

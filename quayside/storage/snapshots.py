@@ -1,6 +1,8 @@
 """Numbered folders, which count only once they are completely written."""
 
+import logging
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +11,12 @@ from pyspark.sql.types import StructType
 from quayside.operators.frames import literal_frame
 from quayside.storage import files
 
+log = logging.getLogger(__name__)
+
 # Write options that make a finished job leave its marker, even where the cluster turns that off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-_FOLDER_NAME = re.compile(r"(?P<version>\d+)(-retry\d+)?")
+_FOLDER_NAME = re.compile(r"(?P<version>\d+)(-retry-\w+)?")
 
 
 class Versions:
@@ -46,16 +50,17 @@ class Versions:
 
     def path(self, version: int | None = None) -> str:
         """The folder of a complete version; by default that of the latest."""
-        for _, path in self.complete() if version is None else self.complete(version - 1, version):
-            return path
+        matches = self.complete() if version is None else self.complete(version - 1, version)
+        if newest := next(matches, None):
+            return newest[1]
         raise FileNotFoundError(f"No such complete version in {self.folder}")
 
     def new_folder(self, version: int | None = None) -> tuple[int, str]:
-        """An unused path for the given version or for the next one, after that version's number."""
+        """The given version, or else the next one, and an unused path to write it to."""
         started = [number for number, _ in self._attempts()]
         if version is None:
             version = max(started, default=0) + 1
-        retry = f"-retry{started.count(version)}" if version in started else ""
+        retry = f"-retry-{uuid.uuid4().hex[:8]}" if version in started else ""
         return version, f"{self.folder}/{version:08d}{retry}"
 
 
@@ -76,6 +81,7 @@ class Snapshots(Versions):
         """Store the rows under the given number, or the next free one, and return that number."""
         version, path = self.new_folder(version)
         rows.write.options(**MARK_SUCCESS).parquet(path, partitionBy=list(partition_by) or None)
+        log.info("Stored %s", path)
         self._schema = rows.schema
         return version
 

@@ -34,7 +34,7 @@ def shop_dir():
 
 @pytest.fixture(scope="session")
 def large_shop_dir():
-    """A realistic shop that is large enough to judge models and sketches."""
+    """A realistic shop that is large enough to measure models and sketches."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -16,6 +16,7 @@ from quayside.reports import (
     first_orders,
     inventory,
     markets,
+    outliers,
     stockouts,
     suppliers,
 )
@@ -89,7 +90,7 @@ def test_sigma_clipping_matches_brute_force(spark):
     }
     expected = [(method, *clipped(values)) for method, values in samples.items()]
     assert max(row[3] for row in expected) > 3
-    assert bag(delays.delay_outlier_clipping(delayed_orders(spark, samples))) == bag(expected)
+    assert bag(outliers.delay_outlier_clipping(delayed_orders(spark, samples))) == bag(expected)
 
 
 def test_delay_bucket_boundaries(spark):

@@ -1,5 +1,7 @@
 """Upserts and the incremental report under late, replayed and interrupted batches."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +62,18 @@ def test_a_stale_row_never_wins_whenever_the_table_is_compacted(spark, tmp_path,
     assert bag(table.read(version=0)) == bag(start)
 
 
+def test_upserts_go_on_from_the_full_copy_alone(spark, tmp_path):
+    def upsert(folder, *record):
+        table = KeyedTable(spark, str(folder), ["key"], ["seq"])
+        table.upsert(frame(spark, "key string, seq int", [record]))
+        return table
+
+    upsert(tmp_path / "whole", "a", 1)
+    upsert(tmp_path / "whole", "b", 1).compact()
+    shutil.copytree(tmp_path / "whole" / "full", tmp_path / "expired" / "full")
+    assert bag(upsert(tmp_path / "expired", "a", 2).read()) == bag([("a", 2), ("b", 1)])
+
+
 def test_batches_may_come_late_twice_or_across_restarts(spark, odd_dir, tmp_path):
     silver, updates = cleaned(bronze_tables(spark, odd_dir)), order_updates(spark, odd_dir)
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from quayside.cleansing.fixes import standardize_category
 from quayside.models import delay_effects, demand, order_risks, queries, retention, substitutes
+from quayside.models.regression import fit_linear
 from quayside.sources.tables import Tables, direct_tables
 from quayside.sql_definitions import definition
-from tests.support import bag, direct, rows, sql_rows
+from tests.support import bag, direct, frame, rows, sql_rows
 
 
 def area_under_curve(outcomes, scores):
@@ -112,6 +113,13 @@ def test_demand_forecast_is_blind_to_the_future(spark, odd_dir):
     assert first and first == second
 
 
+def test_a_feature_that_never_varies_gets_no_weight(spark):
+    records = [(2.0 * x + 1, float(x), math.log(6)) for x in range(200)]
+    examples = frame(spark, "label double, x double, constant double", records)
+    model = fit_linear(examples, ["constant", "x"])
+    assert model.weights == {"x": pytest.approx(2, abs=1e-3)}
+
+
 def test_without_history_every_order_still_gets_a_risk(spark):
     order = {"orderid": "O1", "orderdate": "2024-11-01", "orderstatus": "Cancelled"}
     assert rows(order_risks.cancellation_risk(direct(spark, orders=[order]))) == [("O1", 1, 0.5)]

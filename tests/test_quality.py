@@ -88,13 +88,13 @@ def test_accounts_cluster_through_chains_of_contacts(spark):
     assert bag(duplicates.duplicate_customer_clusters(raw.customers)) == bag(expected)
 
 
-def test_the_watchlist_review_finds_new_offenders_and_stale_entries(spark):
+def test_the_watchlist_check_finds_new_offenders_and_stale_entries(spark):
     stocks = {"listed": [-1] * 10, "new": [-1] * 10, "mended": [5] * 40, "fine": [0] * 40 + [None]}
     catalogue = [{"supplierid": s, "stockquantity": n} for s, own in stocks.items() for n in own]
     raw = bronze(spark, products=catalogue)
-    review = products.stock_watchlist_review(raw.products, ["listed", "mended"])
-    assert bag(review, "supplierid", "stock_rows", "advice") == bag(
-        [("listed", 10, "keep"), ("new", 10, "add"), ("mended", 40, "review"), ("fine", 40, None)]
+    checked = products.stock_watchlist_check(raw.products, ["listed", "mended"])
+    assert bag(checked, "supplierid", "stock_rows", "advice") == bag(
+        [("listed", 10, "keep"), ("new", 10, "add"), ("mended", 40, "drop"), ("fine", 40, None)]
     )
 
 

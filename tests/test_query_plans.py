@@ -54,8 +54,8 @@ def test_reading_good_csv_rows_scans_and_parses_each_line_once(spark, shop_dir):
 def test_enforcing_constraints_parses_each_line_once(spark, shop_dir):
     source = restored_source(spark, shop_dir, ["order_items"])
     parsed = direct_feeds.parse_feed(spark, source, "order_items")
-    judged = enforce(parsed, CONSTRAINTS["order_items"], direct_tables(spark, shop_dir))
-    plan = final_plan(judged)
+    checked = enforce(parsed, CONSTRAINTS["order_items"], direct_tables(spark, shop_dir))
+    plan = final_plan(checked)
     assert (plan.count("FileScan csv"), plan.count("ReusedExchange")) == (1, 1)
 
 

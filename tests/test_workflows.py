@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from quayside import cli
 from quayside.jobs import all_jobs
 from quayside.plans.direct import DirectTrack
-from quayside.plans.loading import RejectedLinesError
+from quayside.plans.loading import LostValuesError, RejectedLinesError
 from quayside.plans.warehouse import Warehouse
 from quayside.schemas import TABLE_NAMES
 from quayside.sources.tables import Tables
 from quayside.sql_definitions import definition
 from quayside.streaming.order_files import OrderFileIngest
-from tests.support import bag, frame, rows, sql_rows
+from tests.support import bag, bronze, frame, rows, sql_rows
 
 FEEDS = {
     "suppliers": ["S1,Acme,,,,,,4.5", "S2,Best,,,,,,"],
@@ -127,6 +127,16 @@ def test_a_failed_silver_load_changes_no_table_and_views_follow_the_next(warehou
     assert rows(warehouse.gold.table(SUPPLIER_VIEW), "supplierid") == [("S1",)]
 
 
+def test_a_changed_date_format_stops_a_guarded_silver_load(spark, warehouse):
+    dates = ["2024-05-01"] * 3 + ["1 May 2024", None]
+    raw = bronze(spark, orders=[{"orderdate": text} for text in dates])
+    with pytest.raises(LostValuesError, match="in: orders.orderdate$"):
+        warehouse.load_silver(raw, max_loss_percent=24)
+    assert not spark.catalog.databaseExists(warehouse.silver.namespace)
+    warehouse.load_silver(raw, max_loss_percent=25)
+    assert warehouse.silver.table("orders").count() == 5
+
+
 def test_export_takes_every_view_of_the_layer_and_nothing_else(spark, warehouse, tmp_path):
     numbers = frame(spark, "n int", [(1,), (2,)])
     numbers.createOrReplaceTempView("passing_thought")
