@@ -36,25 +36,32 @@ def content_profile(rows: DataFrame) -> DataFrame:
     return summary_rows(rows, map(record, rows.schema))
 
 
-def cardinality_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: rows, nulls and the exact number of different values.
+def _value_counts(rows: DataFrame) -> DataFrame:
+    """One row per column ``position`` and different value: whether it ``is_null``, and its count.
 
-    Spark would answer many distinct counts by copying every whole row once per column. Unpivoting
-    shuffles one narrow row per different value instead.
+    Spark would answer many distinct counts by copying every whole row once per column. Here each
+    value gets a narrow row instead, with one slot per data type so that nothing is converted.
     """
+    types = list(dict.fromkeys(data_type for _, data_type in rows.dtypes))
+    cells = []
+    for position, (name, own_type) in enumerate(rows.dtypes):
+        column = identifier(name)
+        slots = (column if data_type == own_type else "NULL" for data_type in types)
+        cells += [str(position), f"{column} IS NULL", *slots]
+    values = rows.selectExpr(f"stack({len(rows.columns)}, {', '.join(cells)})")
+    values = values.withColumnsRenamed({"col0": "position", "col1": "is_null"})
+    return count_by(values, *values.columns).select("position", "is_null", "row_count")
 
-    def value_counts(rows: DataFrame) -> DataFrame:
-        texts = ", ".join(f"string({identifier(column)})" for column in rows.columns)
-        values = rows.selectExpr(f"posexplode(array({texts})) AS (position, value)")
-        return count_by(values, "position", "value")
 
+def cardinality_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, nulls and the exact number of different values."""
     counts = (
-        union_labelled("table_name", {name: value_counts(rows) for name, rows in tables.items()})
+        union_labelled("table_name", {name: _value_counts(rows) for name, rows in tables.items()})
         .groupBy("table_name", "position")
         .agg(
             F.sum("row_count").alias("row_count"),
-            sum_if(F.isnull("value"), "row_count").alias("null_count"),
-            F.count("value").alias("distinct_count"),
+            sum_if(F.col("is_null"), "row_count").alias("null_count"),
+            F.count_if(~F.col("is_null")).alias("distinct_count"),
         )
     )
     columns = literal_frame(

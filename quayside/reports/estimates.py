@@ -16,6 +16,9 @@ _PERCENTILE_ACCURACY = 10_000
 # A frequent-items sketch of this size overcounts by at most 0.035% of all items.
 _TRACKED_PRODUCTS = 10_000
 
+# Such sketches are merged in this many groups first, so that no task gets one from every other.
+_MERGE_GROUPS = 128
+
 
 def approx_customers_hit_by_stockouts(
     orders: DataFrame, items: DataFrame, products: DataFrame
@@ -70,13 +73,19 @@ def approx_top_cancelled_products(
     therefore reported and none below 0.1%.
     """
     lines = items.join(orders.where(is_cancelled()), "orderid", "left_semi")
-    tracked = F.lit(_TRACKED_PRODUCTS)
-    summary = lines.agg(
-        F.count("*").alias("all_lines"),
-        F.call_function("approx_top_k", F.col("productid"), tracked, tracked).alias("frequent"),
+    size = _TRACKED_PRODUCTS
+    groups = lines.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+        F.count("*").alias("lines"),
+        F.expr(f"approx_top_k_accumulate(productid, {size})").alias("sketch"),
+    )
+    # One constant group, because an ungrouped merge fails on a partition without any sketch.
+    summary = groups.groupBy(F.lit(True)).agg(
+        F.sum("lines").alias("all_lines"),
+        F.expr(f"approx_top_k_combine(sketch, {size})").alias("sketch"),
     )
+    frequent = F.expr(f"approx_top_k_estimate(sketch, {size})")
     return (
-        summary.select("all_lines", F.inline("frequent").alias("productid", "approx_lines"))
+        summary.select("all_lines", F.inline(frequent).alias("productid", "approx_lines"))
         .where(F.col("approx_lines") >= F.col("all_lines") * min_share)
         .drop("all_lines")
     )

@@ -73,7 +73,7 @@ class StockoutCancellations:
     def __init__(self, spark: SparkSession, folder: str, city: str = MARKET_CITY):
         self.city = city
         self._checkpoint = f"{folder}/checkpoint"
-        self._changes = Snapshots(spark, f"{folder}/changes")
+        self._last_batch = Snapshots(spark, f"{folder}/last_batch")
         self._hits = KeyedTable(spark, f"{folder}/hits", ["orderid", "productid"], ["sightings"])
 
     def start(
@@ -100,7 +100,7 @@ class StockoutCancellations:
 
         def attribute(changed: DataFrame, _batch_id: int) -> None:
             # Stored first, so that the join knows the batch's size and can adapt to skew.
-            stored = self._changes.read(self._changes.write(changed))
+            stored = self._last_batch.read(self._last_batch.write(changed))
             hits = forget_partitioning(lines.join(stored, "orderid"), "orderid")
             self._hits.upsert(hits.distinct())
 

@@ -74,7 +74,7 @@ class OverdueOrders:
     def __init__(self, spark: SparkSession, folder: str, late_days: int = LATE_AFTER_DAYS):
         self.late_days = late_days
         self._checkpoint = f"{folder}/checkpoint"
-        self._changes = Snapshots(spark, f"{folder}/changes")
+        self._last_batch = Snapshots(spark, f"{folder}/last_batch")
         self._watched = Snapshots(spark, f"{folder}/open_orders")
 
     def start(self, raw_updates: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -85,7 +85,9 @@ class OverdueOrders:
         return start_aggregate(states, self._watch, self._checkpoint, every)
 
     def _watch(self, changed: DataFrame, _batch_id: int) -> None:
-        known = self._changes.read(self._changes.write(changed)).unionByName(self._watched.read())
+        # Stored first, because it is read twice and must be computed only once.
+        stored = self._last_batch.read(self._last_batch.write(changed))
+        known = stored.unionByName(self._watched.read())
         keeps_date = F.col("changedat") == known.agg(F.max("changedat")).scalar()
         states = latest_per_key(known, ["orderid"], UPDATE_SEQUENCE)
         self._watched.write(states.where(_is_open() | keeps_date))

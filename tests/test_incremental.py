@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.cleansing.silver import cleaned
-from quayside.plans.history import order_status_history
+from quayside.plans.history import order_status_history, status_waiting_times
 from quayside.plans.incremental import CurrentOrders, SupplierReport, export_batches
+from quayside.schemas import ORDER_UPDATES
 from quayside.sources.tables import bronze_tables, order_updates
 from quayside.sql_definitions import definition
 from quayside.storage.batched_tables import KeyedTable, SummaryTable
@@ -105,3 +106,14 @@ def test_batches_may_come_late_twice_or_across_restarts(spark, odd_dir, tmp_path
 def test_history_is_the_same_when_orders_span_slices(spark, odd_dir):
     history = order_status_history(order_updates(spark, odd_dir), slices=17)
     assert bag(history) == expected(odd_dir, "order_status_history")
+
+
+def test_a_wait_lasts_from_the_first_update_of_a_status_to_the_next_status(spark):
+    changes = [("O1", "08:00", "Pending"), ("O1", "09:00", "pending"), ("O1", "09:30", "Shipped")]
+    changes += [("O2", "08:00", "Pending"), ("O2", "12:30", "Shipped"), ("O3", "08:00", "Pending")]
+    updates = [
+        {"updateid": n, "orderid": order, "changedat": f"2025-01-01 {at}", "orderstatus": status}
+        for n, (order, at, status) in enumerate(changes)
+    ]
+    waits = status_waiting_times(frame(spark, ORDER_UPDATES, updates * 2))
+    assert rows(waits) == [("PENDING", "SHIPPED", 2, 3, 4.5)]

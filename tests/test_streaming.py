@@ -4,13 +4,14 @@ import pytest
 
 from quayside.cleansing.products import clean_products
 from quayside.plans.incremental import export_batches
+from quayside.schemas import ORDER_UPDATES
 from quayside.sources.tables import bronze_tables, order_updates
 from quayside.sql_definitions import definition
 from quayside.streaming.cancellations import DailyCancellations, StockoutCancellations
 from quayside.streaming.order_files import OrderFileIngest
 from quayside.streaming.order_states import LatestOrderStates, OverdueOrders
 from quayside.streaming.runtime import stream_updates
-from tests.support import bag, sql_rows
+from tests.support import bag, frame, rows, sql_rows
 
 JOBS = {
     "stream_latest_order_state": LatestOrderStates,
@@ -51,6 +52,30 @@ def test_a_restarted_job_gives_the_batch_result(spark, odd_dir, tmp_path, name):
     assert bag(JOBS[name](spark, str(folder)).read()) == bag(expected)
 
 
+def test_a_silent_order_turns_overdue_until_its_delivery_is_reported(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    overdue = OverdueOrders(spark, str(tmp_path / "job"))
+    query = overdue.start(stream_updates(spark, str(inbox)), every="100 milliseconds")
+
+    def listed_after(order_id, status, day):
+        changed = f"2025-01-{day:02}"
+        update = {"updateid": day, "changedat": changed, "exportedat": changed, "orderid": order_id}
+        update |= {"orderstatus": status, "expecteddeliverydate": "2025-01-05"}
+        frame(spark, ORDER_UPDATES, [update]).write.mode("append").parquet(str(inbox))
+        # The first wait can end with a look into the inbox that began before the file was there.
+        for _ in range(2):
+            query.processAllAvailable()
+        return rows(overdue.read(), "orderid", "days_overdue")
+
+    try:
+        assert listed_after("silent", "Shipped", 2) == []
+        assert listed_after("other", "Delivered", 9) == [("silent", 4)]
+        assert listed_after("silent", "Delivered", 6) == []
+    finally:
+        query.stop()
+
+
 def test_order_files_are_ingested_exactly_once(spark, tmp_path):
     inbox, folder = tmp_path / "inbox", tmp_path / "job"
     inbox.mkdir()
