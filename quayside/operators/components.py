@@ -8,16 +8,11 @@ each over less data than the one before.
 
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.storage.scratch import materialize
 
-# Once contraction has left no more edges than this, about a megabyte, they are settled in one step
-# instead of in twenty more passes that would each occupy the cluster with next to nothing.
-TAIL_EDGES = 20_000
-
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the first among itself and its neighbours in a shuffled order."""
@@ -41,23 +36,7 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def _final_leaders(edges: pa.Table) -> pa.Table:
-    """One leader per component of a small remainder, by union-find with path halving."""
-    parent = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for a, b in zip(*edges.to_pydict().values(), strict=True):
-        parent[root(a)] = root(b)
-    schema = pa.schema({"node": edges["a"].type, "component": edges["a"].type})
-    return pa.table([list(parent), [root(node) for node in parent]], schema=schema)
-
-
-def connected_components(edges: DataFrame, tail_edges: int = TAIL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every end of the edges, which are pairs of non-null ids.
 
     A component is named after one of its nodes. Every pass is stored, so none is ever recomputed.
@@ -67,10 +46,10 @@ def connected_components(edges: DataFrame, tail_edges: int = TAIL_EDGES) -> Data
     for seed in count():
         merges.append(materialize(_leaders(edges, seed), "leaders"))
         edges = materialize(_contracted(edges, merges[-1]), "edges")
-        if edges.count() <= tail_edges:
+        if edges.isEmpty():
             break
 
-    components = edges.sparkSession.createDataFrame(_final_leaders(edges.toArrow()))
+    components = merges.pop()
     for earlier in reversed(merges):
         merged = earlier.join(components.toDF("component", "merged"), "component", "left")
         components = merged.select("node", F.coalesce("merged", "component").alias("component"))
