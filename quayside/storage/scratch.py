@@ -1,8 +1,8 @@
 """Working space in the cluster's shared checkpoint folder."""
 
-import tempfile
 import uuid
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.storage import files
@@ -15,7 +15,8 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    return tempfile.gettempdir()
+    # All of a local session is one process, so the folder that Spark keeps for it is shared.
+    return SparkFiles.getRootDirectory()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
