@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quayside.llm import kneser_ney
 from quayside.llm.arrays import grouped, pack, run_starts, starts_of, unpack, word_hashes
 from quayside.llm.corpus import MEGABYTE, document_id, text_bytes, whole_text
-from quayside.llm.kneser_ney import BLOCK_SCHEMA, FIRST_WORD, UNKNOWN, Counts, gram_keys
+from quayside.llm.kneser_ney import BLOCK_SCHEMA, FIRST_WORD, START, UNKNOWN, Counts, gram_keys
 from quayside.llm.tasks import map_batches, text_blocks
 from quayside.operators.joins import join_summary, join_summary_null_safe
 from quayside.storage.scratch import materialize
@@ -128,6 +128,7 @@ def train_trusted_model(trusted: DataFrame, order: int = 3, shards: int = 8) ->
 
     preceders = np.zeros(FIRST_WORD + len(words.value), np.int64)
     pair_filter = np.zeros(1 << _PAIR_FILTER_BITS - 3, np.uint8)
+    np.bitwise_or.at(pair_filter, *_filter_bits([np.uint8([START])] * 2))
     spectra = np.zeros((order - 1, 4), np.int64)
     for shard in counts.select("pairs", "spectra").toLocalIterator():
         pairs = unpack(shard.pairs)
