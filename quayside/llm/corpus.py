@@ -1,6 +1,5 @@
 """Column expressions and measures that all corpus operators share."""
 
-import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,8 +24,8 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def array_literal(values: Sequence, element_type: str) -> Column:
-    """A constant array. It reaches Spark as one value, where ``lit`` sends each element by itself."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+    """A constant array of numbers or words, sent as one value rather than element by element."""
+    return F.split(F.lit(" ".join(map(str, values))), " ").cast(f"array<{element_type}>")
 
 
 def text_bytes(documents: DataFrame) -> int:

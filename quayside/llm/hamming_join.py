@@ -93,14 +93,11 @@ def _entries(fingerprints: DataFrame, estimates: CandidateEstimates) -> DataFram
 def _probes(entries: DataFrame, partitions: list[Bits]) -> DataFrame:
     """Every key within a fingerprint's threshold of its own."""
     widest = entries.select(F.max("threshold")).first()[0] or 0
-    masks = [flips(bits, widest) for bits in partitions]
-    sizes = [[ball_size(len(bits), radius) for radius in range(widest + 1)] for bits in partitions]
+    masks = F.array(*(array_literal(flips(bits, widest), "long") for bits in partitions))
+    sizes = ([ball_size(len(bits), radius) for radius in range(widest + 1)] for bits in partitions)
+    counts = F.array(*(array_literal(by_radius, "int") for by_radius in sizes))
     partition, threshold = F.col("partition"), F.col("threshold")
-    ball = F.slice(
-        array_literal(masks, "array<long>")[partition],
-        1,
-        F.get(array_literal(sizes, "array<int>")[partition], threshold),
-    )
+    ball = F.slice(masks[partition], 1, F.get(counts[partition], threshold))
     probes = entries.where(threshold >= 0).withColumn("flip", F.explode(ball))
     return probes.withColumn("key", F.col("key").bitwiseXOR(F.col("flip")))
 
