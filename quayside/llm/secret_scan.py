@@ -112,8 +112,8 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
 def labelled_samples(documents: DataFrame, max_documents: int = 5_000) -> DataFrame:
     """Training samples for a corpus that has none: a dozen from each of ``max_documents`` texts.
 
-    Ordinary samples join two words of the text and two of source code in the usual naming styles.
-    Random samples are digests of the text in the usual encodings of keys.
+    Ordinary samples join two words of the text and two of source code in the usual naming styles, or
+    are placeholders of one repeated character. Random samples are digests of the text in the usual encodings of keys.
     """
     drawn = documents.select(whole_text(), F.xxhash64(whole_text()).alias("draw"))
     place = F.pmod("draw", F.greatest(F.length("text") - 60, F.lit(1))).cast("int") + 1
@@ -130,12 +130,13 @@ def labelled_samples(documents: DataFrame, max_documents: int = 5_000) -> DataFr
     made = excerpts.select(parts.alias("parts"), digest.alias("digest"))
 
     capitalized = F.transform("parts", lambda part: F.initcap(part))
+    base64 = F.base64(F.unhex("digest"))
     ordinary = [
         *(F.concat_ws(separator, "parts") for separator in ("", "_", "-", "/")),
         *(F.upper(F.concat_ws(separator, "parts")) for separator in ("", "_")),
         F.concat_ws("", capitalized),
+        F.repeat(F.left(base64, F.lit(1)), 12),
     ]
-    base64 = F.base64(F.unhex("digest"))
     plain = F.translate(F.left(base64, F.lit(20)), "+/", "")
     hexadecimal = F.left("digest", F.lit(24))
     random = [base64, F.translate(base64, "+/", "-_"), F.upper(plain), F.lower(plain)]
