@@ -58,6 +58,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats the benchmark, which items, and the longest passage."""
     benchmark = _table(spark, data_dir, "benchmark")
     found = decontamination.find_contamination(_table(spark, data_dir), benchmark)
+    longest = F.array_max("matches.length")
     return found.select(
         "doc_id",
         "n_words",
@@ -65,8 +66,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("matches").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "matches.item_id"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        F.coalesce(F.array_max("matches.length"), F.lit(0)).alias("longest_match"),
-        "matches",
+        F.zeroifnull(longest).alias("longest_match"),
+        F.array_min(F.filter("matches", lambda m: m.length == longest).start).alias("longest_start"),
     )
 
 
