@@ -1,5 +1,6 @@
 """Column expressions and measures that all corpus operators share."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,8 +44,8 @@ def keep_documents(documents: DataFrame, chosen: DataFrame) -> DataFrame:
 
     Of rows that share an id, the first by the other columns stays. Rows without an id go.
     """
-    tie_breaks = [name for name in ("text", "lang", "source", "n_chars") if name in documents.columns]
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(*tie_breaks))
-    numbered = documents.select("doc_id", F.struct("*").alias("row"), place.alias("place"))
-    unique = numbered.where(F.col("place") == 1)
-    return unique.join(chosen.select("doc_id"), "doc_id", "left_semi").select("row.*")
+    tie_breaks = [c for c in ("text", "lang", "source", "n_chars") if c in documents.columns]
+    same_id, place = Window.partitionBy("doc_id").orderBy(*tie_breaks), f"place_{uuid.uuid4().hex}"
+    unique = documents.withColumn(place, F.row_number().over(same_id)).where(F.col(place) == 1)
+    ids = chosen.select(F.col("doc_id").alias(place))
+    return unique.drop(place).join(ids, F.col("doc_id") == F.col(place), "left_semi")
