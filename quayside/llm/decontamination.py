@@ -5,7 +5,6 @@ searches it for every suffix of every benchmark item. The benchmark is read from
 blocks, so it may have any size. A document lies within one shard, so no text is ever shuffled.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import chain
 from urllib.parse import unquote

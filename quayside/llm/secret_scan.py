@@ -70,8 +70,11 @@ class RandomnessModel:
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """The evidence in bits that a token of the alphabet's characters is random."""
-        table = array_literal(self.log_ratios, "double")
-        return F.aggregate(_transitions(token), F.lit(0.0), lambda sum_, step: sum_ + table[step])
+
+        def summed(table: Column) -> Column:
+            return F.aggregate(_transitions(token), F.lit(0.0), lambda sum_, i: sum_ + table[i])
+
+        return bind(array_literal(self.log_ratios, "double"), summed)
 
 
 def _log_probabilities(counts: Counter) -> list[float]:
