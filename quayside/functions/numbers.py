@@ -14,6 +14,9 @@ DIGITS_ONLY = r"\d+"
 # For whole numbers that outgrow a long.
 EXACT_WHOLE = "decimal(38,0)"
 
+# The standard errors on each side of an estimate that make its 95% interval.
+Z_95 = 1.959964
+
 
 def parse_number(text: Column, data_type: DataType, spelling: str = DECIMAL_NUMBER) -> Column:
     """Read text as an int or a decimal, rounding half away from zero.

@@ -10,10 +10,9 @@ from quayside.defaults import (
     LATE_AFTER_DAYS,
     MARKET_CITY,
     NEW_CUSTOMER_CUTOFF,
-    PLAUSIBLE_DELAY_DAYS,
     SCORING_START,
 )
-from quayside.functions.numbers import sum_if
+from quayside.functions.numbers import Z_95, sum_if
 from quayside.functions.terms import delivery_delay, is_cancelled, registered_since, ships_to
 from quayside.functions.text import canonical
 from quayside.models.features import flag, log_scale
@@ -21,9 +20,6 @@ from quayside.models.regression import fit_logistic
 from quayside.operators.frames import count_by, union_labelled
 from quayside.storage.scratch import materialize
 
-# Half the width of a 95% confidence interval, in standard errors.
-_Z_95 = 1.959964
-
 
 def repeat_purchase_chance(
     orders: DataFrame,
@@ -105,7 +101,7 @@ def _rate_difference(
         F.try_divide(F.sqrt(F.sum(weight * weight * variance)), F.sum(weight)).alias("std_error"),
     )
     effect = F.col("late_repeat_rate") - F.col("on_time_repeat_rate")
-    margin = F.col("std_error") * _Z_95
+    margin = F.col("std_error") * Z_95
     interval = {"effect": effect, "effect_low": effect - margin, "effect_high": effect + margin}
     return pooled.withColumns(interval).drop("std_error")
 
@@ -127,10 +123,11 @@ def late_delivery_effect(
     ``follow_up_days`` from the day on which that delivery would count as late, and are compared
     only within equal cohort, market, shipping method, quarter and number of orders up to then.
 
-    Rates are fractions; ``effect_low`` and ``effect_high`` bound a 95% confidence interval.
+    Every delivery counts, however late. Rates are fractions; ``effect_low`` and ``effect_high``
+    bound a 95% confidence interval.
     """
     dated = orders.dropna(subset="orderdate")
-    deliveries = dated.where(~is_cancelled() & (F.abs(delivery_delay()) <= PLAUSIBLE_DELAY_DAYS))
+    deliveries = dated.where(~is_cancelled() & F.isnotnull(delivery_delay()))
     late = delivery_delay() > late_days
     delivery = F.struct(
         late.alias("first_late"),

@@ -10,7 +10,7 @@ firsts AS (
     FROM (
         SELECT *, bool_or(delay > 3) OVER (PARTITION BY customerid) AS ever_late
         FROM dated
-        WHERE NOT cancelled AND abs(delay) <= 30
+        WHERE NOT cancelled AND delay IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY customerid ORDER BY orderdate, orderid) = 1
     )
 ),

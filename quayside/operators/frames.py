@@ -3,12 +3,28 @@
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
+class Ranking(NamedTuple):
+    """The order of a report's rows: by some measures from the greatest down, then by their key."""
+
+    measures: Sequence[str]
+    key: Sequence[str]
+
+    def sort(self, rows: DataFrame) -> DataFrame:
+        """The rows in this order. A null measure comes last."""
+        return rows.orderBy(*map(F.desc, self.measures), *self.key)
+
+    def sql(self) -> str:
+        """The same order as an SQL clause."""
+        return "ORDER BY " + ", ".join([*(f"{name} DESC" for name in self.measures), *self.key])
+
+
 def literal_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

@@ -41,18 +41,20 @@ def order_status_history(raw_updates: DataFrame, slices: int | None = None) -> D
 
 
 def status_waiting_times(raw_updates: DataFrame, slices: int | None = None) -> DataFrame:
-    """Per change from one status to another: how often it happens, and after how many hours.
+    """Per status and the one that follows it: the number of such periods and their hours.
 
-    Periods that are still open are left out, as their length is not known yet.
+    Orders that are still in a status form a row of their own, marked ``is_open``. Its hours are
+    their age at the newest change of the whole log, which shows where orders have stalled.
     """
-    minutes = minutes_between("valid_from", "valid_to")
+    now = raw_updates.agg(F.max("changedat")).scalar()
     return (
         _status_periods(raw_updates, slices)
-        .where(F.isnotnull("valid_to"))
-        .groupBy("orderstatus", "next_status")
+        .withColumn("until", F.coalesce("valid_to", now))
+        .withColumn("minutes", minutes_between("valid_from", "until"))
+        .groupBy("orderstatus", "next_status", F.isnull("valid_to").alias("is_open"))
         .agg(
-            F.count("*").alias("transitions"),
-            ratio(F.sum(minutes), F.count("*") * 60).alias("mean_hours"),
-            ratio(F.max(minutes), F.lit(60)).alias("max_hours"),
+            F.count("*").alias("periods"),
+            ratio(F.sum("minutes"), F.count("*") * 60).alias("mean_hours"),
+            ratio(F.max("minutes"), F.lit(60)).alias("max_hours"),
         )
     )

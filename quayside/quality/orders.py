@@ -11,6 +11,7 @@ from quayside.functions.terms import is_cancelled, ships_to
 from quayside.operators.frames import count_by
 from quayside.operators.joins import join_summary, with_match
 from quayside.quality.lines import invalid_quantity_lines
+from quayside.storage.scratch import materialize
 
 # Impossible sequences of events: in each, the first date must not lie before the second.
 DATE_CONFLICTS = {
@@ -38,8 +39,10 @@ def order_drilldown(
     amounts = lookup_rows(orders, "orderid", order_ids).select(
         "orderid", "paymentstatus", "discountamount_ngn", "totalamount_ngn"
     )
-    lines = lookup_rows(raw_items, "orderid", order_ids)
+    # Once the lines are stored Spark knows how few they are, and filters the catalogue in place.
+    lines = materialize(lookup_rows(raw_items, "orderid", order_ids), "chosen-lines")
     catalogue = products.select("productid", "productname", "unitprice", "productstatus")
+    catalogue = catalogue.join(lines, "productid", "left_semi")
     columns = dict.fromkeys(amounts.columns + lines.columns + catalogue.columns)
     joined = amounts.join(lines, "orderid", "left").join(catalogue, "productid", "left")
     return joined.select(*columns)
@@ -91,27 +94,38 @@ def order_date_conflicts(orders: DataFrame) -> DataFrame:
 
 
 def market_spelling_variants(
-    raw_orders: DataFrame, city: str = MARKET_CITY, max_edits: int = 2
+    raw_orders: DataFrame, city: str = MARKET_CITY, typo_edits: int = 2
 ) -> DataFrame:
-    """The spellings that probably mean the city, their orders, and which track counts them.
+    """Every spelling of a city, its orders, how like the market it is, and which track counts it.
 
-    Neither track cleans the city, so every market report misses some of these orders. Spellings are
-    compared by their letters a-z alone, ignoring case, and may differ by up to ``max_edits``.
+    Neither track cleans the city, so every market report misses some orders. Spellings are compared
+    by their letters a-z alone, ignoring case. The ``match_kind`` is the first that fits of
+    'same_letters', 'initials', 'starts_with', 'typo' (up to ``typo_edits`` away) and 'other'.
     """
 
     def letters(text: Column | str) -> Column:
         return F.lower(F.regexp_replace(text, "[^A-Za-z]", ""))
 
+    spelling, name = letters("shippingcity"), letters(F.lit(city))
+    initials = letters(F.lit("".join(word[0] for word in city.split())))
+    edits = F.levenshtein(spelling, name)
+    match_kind = (
+        F.when(spelling == name, "same_letters")
+        .when(spelling == initials, "initials")
+        .when(spelling.startswith(name), "starts_with")
+        .when(edits <= typo_edits, "typo")
+        .otherwise("other")
+    )
     cancelled = normalize_order_status("orderstatus") == "CANCELLED"
     return (
         raw_orders.groupBy("shippingcity")
         .agg(F.count("*").alias("total_orders"), F.count_if(cancelled).alias("cancelled_orders"))
         .withColumns(
             {
-                "edits": F.levenshtein(letters("shippingcity"), letters(F.lit(city))),
+                "edits": edits,
+                "match_kind": match_kind,
                 "in_warehouse_market": F.col("shippingcity") == city,
                 "in_direct_market": ships_to(city),
             }
         )
-        .where(F.col("edits") <= max_edits)
     )

@@ -1,10 +1,17 @@
 -- uses: clean_orders
 SELECT shippingcity, count(*) AS total_orders,
        count(*) FILTER (orderstatus = 'CANCELLED') AS cancelled_orders,
-       levenshtein(lower(regexp_replace(shippingcity, '[^A-Za-z]', '', 'g')),
-                   'portharcourt')::INTEGER AS edits,
+       levenshtein(letters, 'portharcourt')::INTEGER AS edits,
+       CASE
+           WHEN edits = 0 THEN 'same_letters'
+           WHEN letters = 'ph' THEN 'initials'
+           WHEN letters LIKE 'portharcourt%' THEN 'starts_with'
+           WHEN edits <= 2 THEN 'typo'
+           ELSE 'other'
+       END AS match_kind,
        shippingcity = 'Port Harcourt' AS in_warehouse_market,
        lower(shippingcity) = 'port harcourt' AS in_direct_market
-FROM clean_orders
-GROUP BY shippingcity
-HAVING edits <= 2
+FROM (
+    SELECT *, lower(regexp_replace(shippingcity, '[^A-Za-z]', '', 'g')) AS letters FROM clean_orders
+)
+GROUP BY shippingcity, letters

@@ -10,7 +10,10 @@ from quayside.defaults import LATE_AFTER_DAYS, PLAUSIBLE_DELAY_DAYS
 from quayside.functions.dates import minutes_between
 from quayside.functions.numbers import EXACT_WHOLE, population_deviation, ratio, sum_if
 from quayside.functions.terms import delivery_delay
-from quayside.operators.frames import count_by
+from quayside.operators.frames import Ranking, count_by
+from quayside.storage.scratch import materialize
+
+MOST_FREQUENT_FIRST = Ranking(["frequency"], ["delivery_delay"])
 
 
 def with_delay(orders: DataFrame) -> DataFrame:
@@ -38,7 +41,7 @@ def _per_method(orders: DataFrame, days: Column, mean_name: str, deviation_name:
 def delay_histogram(orders: DataFrame) -> DataFrame:
     """The number of orders per day of delay, most frequent first."""
     counts = count_by(with_delay(orders), F.col("delay").alias("delivery_delay"), name="frequency")
-    return counts.orderBy(F.desc("frequency"), "delivery_delay")
+    return MOST_FREQUENT_FIRST.sort(counts)
 
 
 def delay_by_shipping_method(orders: DataFrame) -> DataFrame:
@@ -55,40 +58,49 @@ def trimmed_delay_by_shipping_method(
     return _per_method(with_delay(orders), days, "avg_delay_capped", "stddev_delay_capped")
 
 
-def late_delivery_stages(
-    orders: DataFrame, late_days: int = LATE_AFTER_DAYS, max_days: int = PLAUSIBLE_DELAY_DAYS
-) -> DataFrame:
+def late_delivery_stages(orders: DataFrame, late_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Per city and method, whether late orders lose their time before or after they are shipped.
 
-    Handling lasts from the order to shipping and transit from there to delivery. Each has its mean
-    hours for punctual and for late orders. The ``bottleneck`` is the stage that late orders overrun
-    by more, if they overrun any. Orders with dates out of sequence, or a delay beyond ``max_days``,
-    are taken for mistakes and left out.
+    Every order with a known delay counts, however long that is. Handling lasts from the order to
+    shipping and transit from there to delivery. Each has its mean hours for punctual and for late
+    orders, to which the ``untimed_orders``, with dates missing or out of sequence, add nothing.
+
+    The ``bottleneck`` is the stage that late orders overrun by more, if they overrun any. A route
+    that is never punctual is measured against the punctual orders of all routes.
     """
     stages = {"handling": ("orderdate", "shipdate"), "transit": ("shipdate", "actualdeliverydate")}
     groups = {"on_time": F.col("delay") <= late_days, "late": F.col("delay") > late_days}
-    in_sequence = F.col("shipdate").between(F.col("orderdate"), F.col("actualdeliverydate"))
+    timed = F.col("shipdate").between(F.col("orderdate"), F.col("actualdeliverydate"))
+    labels = {"city": F.lower(F.trim("shippingcity")), "shippingmethod": F.trim("shippingmethod")}
     routes = (
         with_delay(orders)
-        .where(in_sequence & (F.abs("delay") <= max_days))
-        .withColumns({stage: minutes_between(*ends) for stage, ends in stages.items()})
-        .groupBy(F.lower("shippingcity").alias("city"), "shippingmethod")
+        .withColumns(labels | {stage: minutes_between(*ends) for stage, ends in stages.items()})
+        .groupBy(*labels)
         .agg(
             *(F.count_if(member).alias(f"{group}_orders") for group, member in groups.items()),
+            (F.count("*") - F.count_if(timed)).alias("untimed_orders"),
+            *(F.count_if(timed & member).alias(group) for group, member in groups.items()),
             *(
-                sum_if(member, stage).alias(f"{group}_{stage}")
+                sum_if(timed & member, stage).alias(f"{group}_{stage}")
                 for stage in stages
                 for group, member in groups.items()
             ),
         )
     )
+    routes = materialize(routes, "routes")
 
     def mean_hours(group: str, stage: str) -> Column:
-        hours = ratio(F.col(f"{group}_{stage}"), F.col(f"{group}_orders") * 60)
-        return hours.alias(f"{group}_{stage}_hours")
+        return ratio(F.col(f"{group}_{stage}"), F.col(group) * 60)
 
-    hours = (mean_hours(group, stage) for stage in stages for group in groups)
-    handling, transit = (F.col(f"late_{s}_hours") - F.col(f"on_time_{s}_hours") for s in stages)
+    def overrun(stage: str) -> Column:
+        anywhere = routes.agg(ratio(F.sum(f"on_time_{stage}"), F.sum("on_time") * 60)).scalar()
+        return mean_hours("late", stage) - F.coalesce(mean_hours("on_time", stage), anywhere)
+
+    handling, transit = map(F.col, stages)
     worse = F.when(handling > transit, "handling").otherwise("transit")
-    means = routes.select("city", "shippingmethod", "on_time_orders", "late_orders", *hours)
-    return means.withColumn("bottleneck", F.when(F.greatest(handling, transit) > 0, worse))
+    return routes.withColumns({stage: overrun(stage) for stage in stages}).select(
+        *labels,
+        *(f"{group}_orders" for group in (*groups, "untimed")),
+        *(mean_hours(g, stage).alias(f"{g}_{stage}_hours") for stage in stages for g in groups),
+        F.when(F.greatest(handling, transit) > 0, worse).alias("bottleneck"),
+    )

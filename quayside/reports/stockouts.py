@@ -2,34 +2,34 @@
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.cleansing.fixes import standardize_category
 from quayside.defaults import MARKET_CITY, TOP_PERCENT
 from quayside.functions.dates import month_of
-from quayside.functions.numbers import percent, ratio, sum_if
+from quayside.functions.numbers import Z_95, percent, sum_if
 from quayside.functions.terms import is_cancelled, is_out_of_stock, ships_to
 from quayside.operators.coverage import greedy_cover
-from quayside.operators.frames import literal_frame
+from quayside.operators.frames import Ranking, literal_frame
 from quayside.operators.ordered import with_running_totals
 from quayside.operators.ranking import top_percent
 from quayside.reports.order_lines import lines_of, stockout_lines
 from quayside.storage.scratch import materialize
 
+MOST_STOCK_FIRST = Ranking(["outofstockcount"], ["productid"])
+MOST_CANCELLED_FIRST = Ranking(["cancelledorders"], ["productname", "category"])
+
 
 def out_of_stock_products(products: DataFrame) -> DataFrame:
     """The products labelled out of stock. Those that claim the most stock anyway come first."""
-    return (
-        products.where(is_out_of_stock())
-        .select(
-            "productid",
-            "productname",
-            standardize_category().alias("category"),
-            F.col("stockquantity").alias("outofstockcount"),
-        )
-        .orderBy(F.desc_nulls_last("outofstockcount"), "productid")
+    listed = products.where(is_out_of_stock()).select(
+        "productid",
+        "productname",
+        standardize_category().alias("category"),
+        F.col("stockquantity").alias("outofstockcount"),
     )
+    return MOST_STOCK_FIRST.sort(listed)
 
 
 def stockout_cancellations(
@@ -46,7 +46,7 @@ def stockout_cancellations(
         .groupBy(*names)
         .agg(F.count_distinct("orderid").alias("cancelledorders"))
         .where(F.col("cancelledorders") > min_orders)
-        .orderBy(F.desc("cancelledorders"), *names)
+        .transform(MOST_CANCELLED_FIRST.sort)
     )
 
 
@@ -90,7 +90,7 @@ def stockout_excess_cancellations(
     items: DataFrame,
     products: DataFrame,
     city: str = MARKET_CITY,
-    min_others: int = 30,
+    prior_orders: int = 20,
 ) -> DataFrame:
     """How many more of the city's orders are cancelled when they hold an out-of-stock product.
 
@@ -98,7 +98,10 @@ def stockout_excess_cancellations(
     would have been cancelled anyway. ``excess_cancellations`` takes off what the rate of the other
     orders predicts. Large orders meet more stockouts by chance, so orders are compared within size
     classes that start at ``min_lines`` of 1, 2, 4, 8 and so on. Only known products' lines count.
-    A class with fewer than ``min_others`` orders to compare with gets no estimate.
+
+    Each class's other orders are joined by ``prior_orders`` imagined ones with the rate of all
+    classes, so every class has an estimate. ``excess_low`` and ``excess_high`` bound its 95%
+    interval, which is wide where there is little to compare with.
     """
     baskets = (
         lines_of(items, orders.where(ships_to(city)), products)
@@ -113,14 +116,21 @@ def stockout_excess_cancellations(
         F.count_if(~stockout).alias("other_orders"),
         F.count_if(~stockout & cancelled).alias("other_cancelled"),
     )
-    at_other_rate = F.col("stockout_orders").cast("decimal(18,0)") * F.col("other_cancelled")
-    others = F.when(F.col("other_orders") >= min_others, F.col("other_orders"))
-    anyway = ratio(at_other_rate, others, precision=18, scale=0).cast("bigint")
+    # There are at most 63 classes. Half an order keeps the pooled rate defined without any others.
+    everywhere = Window.partitionBy()
+    all_cancelled = F.sum("other_cancelled").over(everywhere)
+    pooled_rate = (all_cancelled + 0.5) / (F.sum("other_orders").over(everywhere) + 1)
+    exposed, evidence = F.col("stockout_orders"), F.col("other_orders") + prior_orders
+    usual = (F.col("other_cancelled") + prior_orders * pooled_rate) / evidence
+    excess = F.col("stockout_cancelled") - exposed * usual
+    margin = Z_95 * F.sqrt(exposed * usual * (1 - usual) * (evidence + exposed) / (evidence + 1))
     return classes.withColumns(
         {
             "stockout_cancel_rate": percent("stockout_cancelled", "stockout_orders"),
             "other_cancel_rate": percent("other_cancelled", "other_orders"),
-            "excess_cancellations": F.col("stockout_cancelled") - anyway,
+            "excess_cancellations": excess,
+            "excess_low": excess - margin,
+            "excess_high": excess + margin,
         }
     )
 

@@ -173,10 +173,14 @@ def test_late_orders_are_traced_to_the_stage_that_they_overrun_most(spark):
         times = {"orderdate": placed, "shipdate": placed + timedelta(after_days)}
         return order(order_id, delay=delay, actualdeliverydate=PROMISED + timedelta(delay), **times)
 
-    mistakes = [shipped("O3", 9, delay=0), shipped("O4", 1, delay=31)]
-    shop = direct(spark, orders=[shipped("O1", 1, delay=0), shipped("O2", 4, delay=4), *mistakes])
-    stages = delays.late_delivery_stages(shop.orders).drop("city", "shippingmethod")
-    assert rows(stages) == [(1, 1, 24, 96, 48, 72, "handling")]
+    by_bus = [shipped("O1", 1, delay=0), shipped("O2", 4, delay=4) | {"shippingmethod": " bus "}]
+    untimed = [shipped("O3", 9, delay=0), order("O4", delay=5)]
+    always_late = [shipped(f"B{n}", 1, delay=40) | {"shippingmethod": "Barge"} for n in range(2)]
+    shop = direct(spark, orders=by_bus + untimed + always_late)
+    assert sorted(rows(delays.late_delivery_stages(shop.orders).drop("city"))) == [
+        ("barge", 0, 2, 0, None, 24, None, 42 * 24, "transit"),
+        ("bus", 2, 2, 2, 24, 96, 48, 72, "handling"),
+    ]
 
 
 def test_only_cancellations_beyond_the_usual_rate_are_put_down_to_stockouts(spark):
@@ -193,9 +197,11 @@ def test_only_cancellations_beyond_the_usual_rate_are_put_down_to_stockouts(spar
         ],
     )
     tables = shop.orders, shop.order_items, shop.products
-    assert bag(stockouts.stockout_excess_cancellations(*tables, min_others=4)) == bag(
-        [(1, 4, 3, 4, 1, 75, 25, 2), (2, 1, 1, 0, 0, 100, None, None)]
-    )
+    small, large = sorted(rows(stockouts.stockout_excess_cancellations(*tables, prior_orders=4)))
+    # The pooled rate is 1.5 / 5. It pulls the small class to 2.2 / 8 and is all that the large has.
+    assert small[:8] == (1, 4, 3, 4, 1, 75, 25, pytest.approx(3 - 4 * 0.275))
+    assert large[:8] == (2, 1, 1, 0, 0, 100, None, pytest.approx(1 - 0.3))
+    assert small[8:] + large[8:] == pytest.approx((-0.121, 3.921, -0.198, 1.598), abs=0.001)
 
 
 def test_the_scorecard_calls_the_promised_morning_late(spark):

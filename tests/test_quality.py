@@ -109,13 +109,18 @@ def test_only_dates_on_an_earlier_day_conflict(spark):
 
 def test_spellings_of_the_market_show_which_track_misses_them(spark):
     cities = ["Port Harcourt", "PORT HARCOURT", " port-harcourt", "Port Hacourt", "Portland", None]
+    cities += ["PH", "Port Harcourt - note"]
     raw = bronze(spark, orders=[{"shippingcity": city} for city in cities])
     variants = orders.market_spelling_variants(raw.orders).drop("total_orders", "cancelled_orders")
     assert bag(variants) == bag(
         [
-            ("Port Harcourt", 0, True, True),
-            ("PORT HARCOURT", 0, False, True),
-            (" port-harcourt", 0, False, False),
-            ("Port Hacourt", 1, False, False),
+            ("Port Harcourt", 0, "same_letters", True, True),
+            ("PORT HARCOURT", 0, "same_letters", False, True),
+            (" port-harcourt", 0, "same_letters", False, False),
+            ("Port Hacourt", 1, "typo", False, False),
+            ("PH", 10, "initials", False, False),
+            ("Port Harcourt - note", 4, "starts_with", False, False),
+            ("Portland", 7, "other", False, False),
+            (None, None, "other", None, None),
         ]
     )
