@@ -21,7 +21,6 @@ def supplier_delay_effects(
     items: DataFrame,
     products: DataFrame,
     max_days: int = PLAUSIBLE_DELAY_DAYS,
-    dense_limit: int = linear_system.DENSE_LIMIT,
 ) -> DataFrame:
     """Per factor and level, its order lines and the days that it adds to the mean delay.
 
@@ -65,7 +64,7 @@ def supplier_delay_effects(
         .agg(F.sum("lines").alias("weight"))
     )
     # The penalty keeps every eigenvalue at 1 or more, so the residual bounds each effect's error.
-    effects = linear_system.solve(levels, couplings, dense_limit=dense_limit)
+    effects = linear_system.solve(levels, couplings)
     return levels.join(effects, "id").select(
         "factor", "level", "line_count", F.col("solution").alias("effect_days")
     )

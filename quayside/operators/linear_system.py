@@ -1,74 +1,53 @@
 """Sparse, symmetric, positive definite linear systems held as tables."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.storage.scratch import materialize
 
-# Up to this many unknowns the matrix takes at most 8 MB and is solved in one piece.
-DENSE_LIMIT = 1_000
 
+def _with_image(state: DataFrame, couplings: DataFrame) -> DataFrame:
+    """Add the product of the matrix and the ``direction``."""
+    coupled = (
+        couplings.join(state.select(F.col("id").alias("other"), "direction"), "other")
+        .groupBy("id")
+        .agg(F.sum(F.col("weight") * F.col("direction")).alias("image"))
+    )
+    image = F.col("diagonal") * F.col("direction") + F.zeroifnull("image")
+    return state.join(coupled, "id", "left").withColumn("image", image)
 
-def _solve_dense(unknowns: DataFrame, couplings: DataFrame) -> DataFrame:
-    equations = unknowns.select("id", "diagonal", "target").toArrow().sort_by("id").to_pydict()
-    entries = couplings.toArrow().to_pydict()
-    position = {name: index for index, name in enumerate(equations["id"])}
-    matrix = np.diag(np.array(equations["diagonal"], dtype=float))
-    rows, columns = ([position[name] for name in entries[side]] for side in ("id", "other"))
-    matrix[rows, columns] = entries["weight"]
-    solution = np.linalg.solve(matrix, np.array(equations["target"], dtype=float))
-    solved = pa.table({"id": pa.array(equations["id"], pa.string()), "solution": solution})
-    return unknowns.sparkSession.createDataFrame(solved)
 
+def solve(unknowns: DataFrame, couplings: DataFrame, tolerance: float = 1e-3) -> DataFrame:
+    """The ``solution`` for each ``id``, leaving a residual no longer than ``tolerance``.
+
+    ``unknowns`` has a text ``id``, the ``diagonal`` entry and the right-hand side ``target``.
+    ``couplings`` has ``id``, ``other`` and ``weight`` for each other non-zero entry, both ways.
 
-def _solve_iteratively(
-    unknowns: DataFrame, couplings: DataFrame, tolerance: float, max_steps: int
-) -> DataFrame:
-    """Conjugate gradients with a diagonal preconditioner; a join and a stored table per step."""
-    diagonal, residual, direction = map(F.col, ("diagonal", "residual", "direction"))
+    The method is conjugate gradients with a diagonal preconditioner. Each step stores one table and
+    takes one row of sums from it, from which the size of the next residual follows as well.
+    """
+    diagonal, residual = F.col("diagonal"), F.col("residual")
+    direction, image = F.col("direction"), F.col("image")
+    products = residual * residual, residual * image, image * image
+    terms = [residual * residual, direction * image, *(product / diagonal for product in products)]
+    couplings = materialize(couplings, "matrix")
     state = unknowns.select("id", "diagonal", F.col("target").alias("residual"))
-    state = state.withColumns({"solution": F.lit(0.0), "direction": F.lit(0.0)})
-    previous_energy = 1.0
-    for _ in range(max_steps):
-        squared = residual * residual
-        error, energy = state.agg(F.sqrt(F.sum(squared)), F.sum(squared / diagonal)).first()
-        if error <= tolerance:
+    state = state.withColumns({"solution": F.lit(0.0), "direction": residual / diagonal})
+    while True:
+        state = materialize(_with_image(state, couplings), "step")
+        error, curvature, energy, overlap, spread = state.agg(*map(F.sum, terms)).first()
+        if not error or error <= tolerance**2:
             return state.select("id", "solution")
+        if not curvature > 0:
+            raise ArithmeticError("The matrix is not positive definite.")
 
-        turn = energy / previous_energy
-        state = state.withColumn("direction", residual / diagonal + direction * turn)
-        coupled = (
-            couplings.join(state.select(F.col("id").alias("other"), "direction"), "other")
-            .groupBy("id")
-            .agg(F.sum(F.col("weight") * direction).alias("image"))
-        )
-        image = diagonal * direction + F.zeroifnull("image")
-        state = materialize(state.join(coupled, "id", "left").withColumn("image", image), "step")
-        length = energy / state.agg(F.sum(direction * F.col("image"))).first()[0]
+        length = energy / curvature
+        turn = (energy - 2 * length * overlap + length**2 * spread) / energy
+        remaining = residual - image * length
         state = state.withColumns(
             {
                 "solution": F.col("solution") + direction * length,
-                "residual": residual - F.col("image") * length,
+                "residual": remaining,
+                "direction": remaining / diagonal + direction * turn,
             }
         ).drop("image")
-        previous_energy = energy
-    raise ArithmeticError(f"No solution within {tolerance} after {max_steps} steps")
-
-
-def solve(
-    unknowns: DataFrame,
-    couplings: DataFrame,
-    tolerance: float = 1e-3,
-    dense_limit: int = DENSE_LIMIT,
-    max_steps: int = 1_000,
-) -> DataFrame:
-    """The ``solution`` for each ``id``, leaving a residual no longer than ``tolerance``.
-
-    ``unknowns`` has a text ``id``, the ``diagonal`` entry and the right-hand side ``target``.
-    ``couplings`` has ``id``, ``other`` and ``weight`` for each other non-zero entry, both ways.
-    """
-    if unknowns.count() <= dense_limit:
-        return _solve_dense(unknowns, couplings)
-    return _solve_iteratively(unknowns, materialize(couplings, "matrix"), tolerance, max_steps)

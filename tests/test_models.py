@@ -125,8 +125,8 @@ def test_without_history_every_order_still_gets_a_risk(spark):
     assert rows(order_risks.cancellation_risk(direct(spark, orders=[order]))) == [("O1", 1, 0.5)]
 
 
-@pytest.mark.parametrize(("data", "dense_limit"), [("shop_dir", 1_000), ("odd_dir", 0)])
-def test_delay_effects_solve_the_ridge_problem(request, spark, data, dense_limit):
+@pytest.mark.parametrize("data", ["shop_dir", "odd_dir"])
+def test_delay_effects_solve_the_ridge_problem(request, spark, data):
     folder = request.getfixturevalue(data)
     source = f"({definition('_shop_lines')}) WHERE abs(delay) <= 30"
     _, lines = sql_rows(folder, f"SELECT supplierid, method, city, delay FROM {source}")
@@ -139,7 +139,7 @@ def test_delay_effects_solve_the_ridge_problem(request, spark, data, dense_limit
 
     shop = direct_tables(spark, folder)
     tables = shop.orders, shop.order_items, shop.products
-    found = sorted(rows(delay_effects.supplier_delay_effects(*tables, dense_limit=dense_limit)))
+    found = sorted(rows(delay_effects.supplier_delay_effects(*tables)))
     assert [row[:2] for row in found] == levels
     assert [row[2] for row in found] == design.sum(axis=0).tolist()
     assert [row[3] for row in found] == pytest.approx(best, abs=1e-3)
@@ -169,6 +169,42 @@ def test_the_effect_of_lateness_is_not_confused_with_buying_often(spark, quit_ch
     assert estimates["first_delivery"].effect == pytest.approx(-quit_chance * usual_rate, abs=0.04)
 
 
+def test_a_first_delivery_counts_however_late_it_was(spark):
+    def delivered(order_id, customer, day, delay):
+        placed = datetime(2024, 1, 1) + timedelta(day)
+        return order_id, customer, placed, None, placed, placed + timedelta(delay), "Delivered"
+
+    loyal = [delivered(f"O{day}", "loyal", day, delay=0) for day in (0, 30, 200)]
+    shop = direct(spark, orders=[delivered("O1", "lost", 0, delay=40), *loyal])
+    result = retention.late_delivery_effect(shop.orders, shop.customers).where("cohort = 'All'")
+    figures = "late_customers", "on_time_customers", "late_repeat_rate", "on_time_repeat_rate"
+    assert rows(result, *figures) == [(1, 1, 0, 1)] * 2
+
+
+def test_substitutes_beat_the_best_sellers_for_held_out_buyers_who_have_tastes(spark):
+    chance, tastes = random.Random(5), range(8)
+    catalogue = [(f"{t}-{n}", 9, "active") for t in tastes for n in range(4)]
+    catalogue += [(f"{t}-gone", 0, "outofstock") for t in tastes]
+
+    def buyer():
+        taste = chance.choice(tastes)
+        shelf = chance.choice(tastes) if chance.random() < 0.3 else taste
+        return f"{taste}-gone", f"{shelf}-{chance.randrange(4)}"
+
+    known, held_out = [buyer() for _ in range(600)], [buyer() for _ in range(600)]
+    shop = direct(
+        spark,
+        products=[(p, p, "all", "S", 1, stock, status) for p, stock, status in catalogue],
+        orders=[(f"O{n}", f"C{n}") for n in range(len(known))],
+        order_items=[("L", f"O{n}", item, 1) for n, items in enumerate(known) for item in items],
+    )
+    result = substitutes.stockout_substitutes(shop.orders, shop.order_items, shop.products)
+    suggested = bag(result, "stockout_productid", "substitute_productid")
+    best_sellers = dict(Counter(taken for _, taken in known).most_common(3))
+    by_popularity = sum(taken in best_sellers for _, taken in held_out)
+    assert sum(pair in suggested for pair in held_out) > 3 * by_popularity
+
+
 def test_substitutes_follow_the_taste_of_a_products_buyers(spark):
     catalogue = {
         "tea": ("drinks", 0, "outofstock"),

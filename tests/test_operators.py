@@ -99,8 +99,7 @@ def test_greedy_cover_is_exact_for_any_shortlist(spark, shortlist_size):
     assert picks == [Pick("a", 10), Pick("d", 2), Pick("e", 2)]
 
 
-@pytest.mark.parametrize("dense_limit", [0, 100])
-def test_both_solvers_match_numpy(spark, dense_limit):
+def test_the_solver_matches_numpy(spark):
     factor = np.random.default_rng(1).integers(0, 4, (5, 5))
     matrix, target = factor @ factor.T + np.eye(5), np.arange(5.0)
     unknowns = [(str(i), matrix[i, i], target[i]) for i in range(5)]
@@ -108,7 +107,6 @@ def test_both_solvers_match_numpy(spark, dense_limit):
     solved = linear_system.solve(
         frame(spark, "id string, diagonal double, target double", unknowns),
         frame(spark, "id string, other string, weight double", couplings),
-        dense_limit=dense_limit,
     )
     solution = [value for _, value in sorted(rows(solved))]
     assert solution == pytest.approx(np.linalg.solve(matrix, target), abs=1e-3)
