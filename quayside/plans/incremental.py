@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from quayside.cleansing.orders import clean_orders
 from quayside.defaults import MARKET_CITY
 from quayside.functions.dates import local_time
-from quayside.reports import gold
+from quayside.reports import supplier_counts
 from quayside.schemas import BRONZE, ORDER_UPDATES, UPDATE_SEQUENCE
 from quayside.sources.tables import Tables
-from quayside.storage.batched_tables import KeyedTable
+from quayside.storage.keyed_tables import KeyedTable, KeyLayout, LookupTable
+from quayside.storage.scratch import temporary_table
 from quayside.storage.snapshots import Snapshots
 
 
@@ -61,8 +63,8 @@ class SupplierReport:
     """A stored supplier report that follows ``CurrentOrders``.
 
     Each copy of the report is stored under the version of the orders that it reflects. A refresh
-    withdraws what the orders touched since then used to count and adds what they count now. One
-    that was stopped is simply made up for by the next.
+    compares the partitions rewritten since then, and joins the orders that now count differently to
+    their own partitions of the line counts. One that was stopped is made up for by the next.
     """
 
     def __init__(
@@ -75,23 +77,29 @@ class SupplierReport:
     ):
         self._copies = Snapshots(spark, folder)
         self._orders = orders.table
-        self._inputs = (silver.order_items, silver.products, silver.suppliers, city)
+        self._silver, self._city = silver, city
+
+    @cached_property
+    def _lines(self) -> LookupTable:
+        layout = KeyLayout.for_rows(self._silver.orders.count())
+        return LookupTable(supplier_counts.line_counts(self._silver), "orderid", layout)
 
     def refresh(self) -> None:
         """Bring the report up to date; the first call computes it in full."""
         reflected, current = self._copies.latest(), self._orders.version()
+        if reflected == current:
+            return
         if reflected is None:
-            report = gold.supplier_fulfillment(self._orders.read(current), *self._inputs)
-            self._copies.write(report, current)
-        elif reflected != current:
-            self._copies.write(self._advanced(reflected, current), current)
-
-    def _advanced(self, old: int, new: int) -> DataFrame:
-        before, after = self._orders.difference(old, new)
-        change = gold.supplier_fulfillment_change(before, after, *self._inputs)
-        totals = (F.sum(measure).alias(measure) for measure in change.columns[1:])
-        report = self._copies.read(old).unionByName(change).groupBy("supplierid").agg(*totals)
-        return report.where(F.col("products_supplied") > 0)
+            after = self._orders.read(current)
+            report, before = None, after.limit(0)
+        else:
+            report = self._copies.read(reflected)
+            before, after = self._orders.difference(reflected, current)
+        changes = supplier_counts.order_count_changes(before, after, self._city)
+        with temporary_table(changes, "order-changes") as stored:
+            advanced = supplier_counts.advanced_report(report, self._lines.near(stored), stored)
+            self._copies.write(advanced, current)
+        self._copies.expire(before=reflected or 0)
 
     def read(self) -> DataFrame:
         """The report as of the last refresh."""

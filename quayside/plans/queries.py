@@ -16,7 +16,7 @@ from quayside.plans.direct import DirectTrack
 from quayside.plans.incremental import CurrentOrders, SupplierReport, export_batches
 from quayside.plans.warehouse import Warehouse
 from quayside.quality import profiles
-from quayside.reports.gold import SUPPLIER_REPORT_ORDER_COLUMNS
+from quayside.reports import supplier_counts
 from quayside.schemas import TABLE_NAMES
 from quayside.sources.archive import restored_source
 from quayside.sources.direct_feeds import FEEDS
@@ -126,6 +126,7 @@ def merge_order_updates(
     orders.initialize(cleaned(bronze_tables(spark, data_dir)).orders)
     for batch in export_batches(order_updates(spark, data_dir), batches):
         orders.apply(batch)
+        orders.table.expire()
     return orders.read()
 
 
@@ -135,13 +136,14 @@ def incremental_supplier_fulfillment(
     """Keep the stored supplier report current through batches of updates and return it."""
     output_dir = output_dir or scratch_folder(spark, "supplier-report")
     silver = cleaned(bronze_tables(spark, data_dir))
-    orders = CurrentOrders(spark, output_dir, SUPPLIER_REPORT_ORDER_COLUMNS)
+    orders = CurrentOrders(spark, output_dir, supplier_counts.ORDER_COLUMNS)
     report = SupplierReport(spark, f"{output_dir}/supplier_fulfillment", orders, silver)
     orders.initialize(silver.orders)
     report.refresh()
     for batch in export_batches(order_updates(spark, data_dir), batches):
         orders.apply(batch)
         report.refresh()
+        orders.table.expire()
     return report.read()
 
 

@@ -11,7 +11,6 @@ them by their compressed size, from broadcasting the largest table.
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quayside.defaults import MARKET_CITY, NEW_CUSTOMER_CUTOFF, TOP_PERCENT
 from quayside.operators.sql_text import Statement
@@ -19,16 +18,6 @@ from quayside.operators.sql_text import Statement
 # A product's cancellation rate is high above this percentage.
 HIGH_CANCEL_RATE = 20
 
-# All that the supplier report reads of an order.
-SUPPLIER_REPORT_ORDER_COLUMNS = (
-    "orderid",
-    "shippingcity",
-    "orderstatus",
-    "paymentstatus",
-    "expecteddeliverydate",
-    "actualdeliverydate",
-)
-
 
 def _percent(part: str, whole: str) -> str:
     """SQL for an exact percentage with two decimals, rounded half up."""
@@ -53,6 +42,7 @@ demand AS (
            sum(if(cancelled AND NOT unpaid, copies, 0)) AS paid_cancels,
            sum(if(cancelled AND unpaid, copies, 0)) AS unpaid_cancels
     FROM {{order_items}} LEFT JOIN market_orders USING (orderid)
+    WHERE orderid IS NOT NULL
     GROUP BY productid
 ),
 catalogue AS (
@@ -192,16 +182,14 @@ FROM totals
 """
 )
 
-
-def _supplier_counts(order_weight: str, join: str) -> str:
-    """The supplier report, unsorted, with each order row counting ``order_weight`` times."""
-    return f"""
+_SUPPLIERS = Statement(
+    """
 WITH market_orders AS (
     SELECT orderid, orderstatus <=> 'CANCELLED' AS cancelled,
            $any_payment OR paymentstatus <> 'PAID' AS unpaid,
            orderstatus <=> 'CANCELLED' AND date(actualdeliverydate) > expecteddeliverydate AS late,
-           sum({order_weight}) AS copies
-    FROM {{orders}}
+           count(*) AS copies
+    FROM {orders}
     WHERE shippingcity = $city
     GROUP BY ALL
 ),
@@ -212,7 +200,8 @@ demand AS (
            sum(if(late, copies, 0)) AS late_cancels,
            sum(if(returnstatus = 'Completed', copies, 0)) AS completed,
            sum(if(returnstatus = 'Approved', copies, 0)) AS approved
-    FROM {{order_items}} {join} JOIN market_orders USING (orderid)
+    FROM {order_items} LEFT JOIN market_orders USING (orderid)
+    WHERE orderid IS NOT NULL
     GROUP BY productid
     HAVING lines IS NOT NULL
 ),
@@ -221,7 +210,7 @@ catalogue AS (
            count_if(productstatus = 'OUTOFSTOCK') AS out_of_stock,
            count_if(productstatus = 'ACTIVE') AS active,
            count_if(stockhealth = 'Negative Stock') AS negative_stock
-    FROM {{products}}
+    FROM {products}
     GROUP BY productid, supplierid
 ),
 supply AS (
@@ -235,7 +224,7 @@ supply AS (
     GROUP BY supplierid
 ),
 listed AS (
-    SELECT supplierid, count(*) AS copies FROM {{suppliers}} GROUP BY supplierid
+    SELECT supplierid, count(*) AS copies FROM {suppliers} GROUP BY supplierid
 )
 SELECT supplierid,
        copies * lines AS products_supplied,
@@ -248,12 +237,8 @@ SELECT supplierid,
        copies * approved AS total_return_approved,
        copies * negative_stock AS total_invalid_stocks
 FROM supply JOIN listed USING (supplierid)
+ORDER BY products_supplied DESC, products_outofstock_count DESC, supplierid
 """
-
-
-_SUPPLIERS = Statement(
-    _supplier_counts("1", "LEFT")
-    + "ORDER BY products_supplied DESC, products_outofstock_count DESC, supplierid"
 )
 
 
@@ -351,19 +336,3 @@ def supplier_fulfillment(
     return _SUPPLIERS.bind(city=city, any_payment=any_payment).over(
         orders=orders, order_items=items, products=products, suppliers=suppliers
     )
-
-
-def supplier_fulfillment_change(
-    removed_orders: DataFrame,
-    added_orders: DataFrame,
-    items: DataFrame,
-    products: DataFrame,
-    suppliers: DataFrame,
-    city: str = MARKET_CITY,
-) -> DataFrame:
-    """What to add to ``supplier_fulfillment`` when some order rows are replaced by others."""
-    signed = removed_orders.withColumn("sign", F.lit(-1)).unionByName(
-        added_orders.withColumn("sign", F.lit(1))
-    )
-    statement = Statement(_supplier_counts("sign", "INNER")).bind(city=city, any_payment=False)
-    return statement.over(orders=signed, order_items=items, products=products, suppliers=suppliers)

@@ -1,11 +1,13 @@
 """The archive that keeps delivered CSV files as one row per line, and restoring files from it."""
 
+import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside import schemas
+from quayside.operators.joins import join_summary
 from quayside.sources.csv_lines import stored_lines
 from quayside.sources.direct_feeds import FEEDS
 from quayside.sources.tables import read_table
@@ -59,3 +61,22 @@ def restored_source(spark: SparkSession, data_dir: str, feeds: Collection[str])
     source_dir = scratch_folder(spark, "source") + "/feeds"
     restore_files(read_archive(spark, data_dir), feeds, source_dir)
     return source_dir
+
+
+def deliver_new_lines(archive: DataFrame, feed: str, inbox: str) -> str:
+    """Restore the lines of a feed that are not in the inbox yet, and return the path to watch.
+
+    Each delivery notes the last line of every file in it, and appears whole or not at all.
+    """
+    spark, name = archive.sparkSession, uuid.uuid4().hex
+    lines = _data_rows(archive, [feed])
+    if any(entry.startswith("delivery-") for entry in files.list_names(spark, inbox)):
+        notes = spark.read.parquet(f"{inbox}/delivery-*/notes")
+        reached = notes.groupBy("filename").agg(F.max("last_line").alias("last_line"))
+        lines = join_summary(lines, reached, "filename", "left")
+        lines = lines.where(F.col("lineno") > F.zeroifnull("last_line"))
+    restore_files(lines, [feed], f"{inbox}/arriving-{name}/files")
+    last_lines = lines.groupBy("filename").agg(F.max("lineno").alias("last_line"))
+    last_lines.write.parquet(f"{inbox}/arriving-{name}/notes")
+    files.rename(spark, f"{inbox}/arriving-{name}", f"{inbox}/delivery-{name}")
+    return f"{inbox}/delivery-*/files"

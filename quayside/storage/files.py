@@ -1,5 +1,7 @@
 """The few file-system calls the jobs need, for any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -42,3 +44,36 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself created during this run."""
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is still free, within the same file system."""
+    file_system, location = _resolve(spark, path)
+    _, target = _resolve(spark, new_path)
+    if file_system.exists(target):
+        raise FileExistsError(new_path)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(location, target):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    file_system, location = _resolve(spark, f"{path}.new")
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+    rename(spark, f"{path}.new", path)

@@ -1,6 +1,8 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +28,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once and continue from a stored copy.
 
     The copy cuts the lineage and outlives any executor. Unlike a checkpoint it can be read column
     by column, and its true size tells the optimizer whether a broadcast is safe.
     """
+    return _stored(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a long-running job leaves no trail."""
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder, mode="append")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    try:
+        yield _stored(rows, folder)
+    finally:
+        files.remove_own_folder(rows.sparkSession, folder)

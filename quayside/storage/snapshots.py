@@ -3,7 +3,8 @@
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,13 +24,15 @@ class Versions:
     """The versions of one output, for one writer at a time.
 
     Every write goes to a folder of its own and replaces the earlier ones the moment it is complete,
-    so a stopped job never damages what readers see. Nothing is deleted, as running queries may
-    still read it; leave that to the storage's retention rules.
+    so a stopped job never damages what readers see. A write is complete once its folder holds the
+    ``marker`` file. Only folders that this very object began can be expired through it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, marker: str = "_SUCCESS"):
         self.spark = spark
         self.folder = folder
+        self._marker = marker
+        self._own: dict[str, int] = {}
 
     def _attempts(self) -> list[tuple[int, str]]:
         """The version and path of every write that was started, newest first."""
@@ -41,12 +44,16 @@ class Versions:
         """The version and path of the finished writes in a range, newest first."""
         for version, path in self._attempts():
             in_range = version > after and (up_to is None or version <= up_to)
-            if in_range and files.exists(self.spark, f"{path}/_SUCCESS"):
+            if in_range and files.exists(self.spark, f"{path}/{self._marker}"):
                 yield version, path
 
-    def latest(self, up_to: int | None = None) -> int | None:
+    def newest(self, count: int) -> list[int]:
+        """Up to so many complete versions, newest first."""
+        return [version for version, _ in islice(self.complete(), count)]
+
+    def latest(self) -> int | None:
         """The newest complete version, if there is one."""
-        return next((version for version, _ in self.complete(up_to=up_to)), None)
+        return max(self.newest(1), default=None)
 
     def path(self, version: int | None = None) -> str:
         """The folder of a complete version; by default that of the latest."""
@@ -61,7 +68,16 @@ class Versions:
         if version is None:
             version = max(started, default=0) + 1
         retry = f"-retry-{uuid.uuid4().hex[:8]}" if version in started else ""
-        return version, f"{self.folder}/{version:08d}{retry}"
+        name = f"{version:08d}{retry}"
+        self._own[name] = version
+        return version, f"{self.folder}/{name}"
+
+    def expire(self, before: int, besides: Collection[str] = ()) -> None:
+        """Remove this object's own folders of earlier versions, except for those named."""
+        for name, version in list(self._own.items()):
+            if version < before and name not in besides:
+                files.remove_own_folder(self.spark, f"{self.folder}/{name}")
+                del self._own[name]
 
 
 class Snapshots(Versions):

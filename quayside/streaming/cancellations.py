@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.cleansing.orders import normalize_order_status
 from quayside.defaults import MARKET_CITY
-from quayside.operators.joins import forget_partitioning, with_match
-from quayside.storage.batched_tables import KeyedTable, SummaryTable
-from quayside.storage.scratch import materialize
-from quayside.storage.snapshots import Snapshots
+from quayside.operators.frames import literal_frame
+from quayside.operators.joins import with_match
+from quayside.storage.keyed_tables import KeyedTable, KeyLayout, LookupTable
+from quayside.storage.scratch import temporary_table
+from quayside.storage.summary_tables import SummaryTable
 from quayside.streaming.runtime import first_sightings, start_aggregate
 
 
@@ -49,7 +50,8 @@ class DailyCancellations:
             "stack(2, updateid, late, NULL, NULL, NULL, if(cancelled, orderid, NULL))"
             " AS (updateid, late, orderid)",
         )
-        counts = first_sightings(facts.dropna("all", subset=["updateid", "orderid"])).selectExpr(
+        stated = facts.dropna("all", subset=["updateid", "orderid"])
+        counts = first_sightings(stated, "updateid", "orderid", *self._GROUP).selectExpr(
             *self._GROUP,
             "bigint(updateid IS NOT NULL) AS update_count",
             "bigint(orderid IS NOT NULL) AS cancelled_orders",
@@ -67,13 +69,13 @@ class StockoutCancellations:
     """Attributes the city's cancelled orders to the out-of-stock products on their lines.
 
     Cancellations are reduced to one row per order before they meet the lines, so an order that is
-    sent many times and has many lines is not multiplied out. Later updates do not undo a hit.
+    sent many times and has many lines is not multiplied out. Later updates do not undo a hit. Lines
+    and hits are laid out by order id, and a micro-batch reads only its own partitions of both.
     """
 
     def __init__(self, spark: SparkSession, folder: str, city: str = MARKET_CITY):
         self.city = city
         self._checkpoint = f"{folder}/checkpoint"
-        self._last_batch = Snapshots(spark, f"{folder}/last_batch")
         self._hits = KeyedTable(spark, f"{folder}/hits", ["orderid", "productid"], ["sightings"])
 
     def start(
@@ -85,8 +87,9 @@ class StockoutCancellations:
     ) -> StreamingQuery:
         """Start or resume following a stream of updates, given the lines and cleaned products."""
         stockouts = products.where(F.col("productstatus") == "OUTOFSTOCK")
-        lines = with_match(items.select("orderid", "productid"), stockouts, "productid")
-        lines = materialize(lines, "stockout-lines")
+        lines = with_match(items.select("orderid", "productid").distinct(), stockouts, "productid")
+        layout = KeyLayout.for_rows(items.count())
+        lookup = LookupTable(lines, "orderid", layout)
         cancelled = normalize_order_status("orderstatus") == "CANCELLED"
         orders = (
             raw_updates.where(cancelled & (F.col("shippingcity") == self.city))
@@ -100,11 +103,12 @@ class StockoutCancellations:
 
         def attribute(changed: DataFrame, _batch_id: int) -> None:
             # Stored first, so that the join knows the batch's size and can adapt to skew.
-            stored = self._last_batch.read(self._last_batch.write(changed))
-            hits = forget_partitioning(lines.join(stored, "orderid"), "orderid")
-            self._hits.upsert(hits.distinct())
+            with temporary_table(changed, "cancelled-orders") as stored:
+                self._hits.upsert(lookup.near(stored).join(stored, "orderid"))
+            self._hits.expire()
 
-        self._hits.declare(lines.join(orders, "orderid").schema)
+        no_hits = literal_frame(items.sparkSession, [], lines.join(orders, "orderid").schema)
+        self._hits.initialize(no_hits, layout)
         return start_aggregate(orders, attribute, self._checkpoint, every)
 
     def read(self) -> DataFrame:

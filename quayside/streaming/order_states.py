@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.cleansing.orders import clean_orders
 from quayside.defaults import LATE_AFTER_DAYS
-from quayside.operators.ranking import latest_per_key
+from quayside.operators.frames import literal_frame
 from quayside.schemas import UPDATE_SEQUENCE
-from quayside.storage.batched_tables import SummaryTable
-from quayside.storage.snapshots import Snapshots
+from quayside.storage.keyed_tables import KeyedTable, KeyLayout
+from quayside.storage.scratch import temporary_table
+from quayside.storage.summary_tables import SummaryTable
 from quayside.streaming.runtime import first_sightings, start_aggregate
 
 # Statuses of an order that the customer is still waiting for.
@@ -52,7 +53,7 @@ class LatestOrderStates:
         """Start or resume following a stream of updates."""
         sent = clean_orders(raw_updates.dropna(subset="orderid"))
         sent = sent.select("orderid", "updateid", "changedat", *self._COLUMNS)
-        updates = first_sightings(sent).withColumn("update_count", F.lit(1).cast("bigint"))
+        updates = first_sightings(sent, "updateid").withColumn("update_count", F.expr("1L"))
         self._states.declare(updates.schema)
         return start_aggregate(updates, self._states.add, self._checkpoint, every)
 
@@ -65,8 +66,8 @@ class OverdueOrders:
     """A live list of the open orders that are more than ``late_days`` past their promised date.
 
     "Today" is the day of the newest change in the whole stream, so a replay gives the same list.
-    Each micro-batch rewrites only the open orders, plus the newest update of all to keep the date.
-    An order that has gone silent stays among them and turns overdue as that date moves on.
+    It has a one-row table of its own. A micro-batch upserts only its changed orders into the table
+    of open ones, where an order that has gone silent stays and turns overdue as the date moves on.
     """
 
     _COLUMNS = ("orderstatus", "shippingcity", "expecteddeliverydate")
@@ -74,31 +75,34 @@ class OverdueOrders:
     def __init__(self, spark: SparkSession, folder: str, late_days: int = LATE_AFTER_DAYS):
         self.late_days = late_days
         self._checkpoint = f"{folder}/checkpoint"
-        self._last_batch = Snapshots(spark, f"{folder}/last_batch")
-        self._watched = Snapshots(spark, f"{folder}/open_orders")
+        self._open = KeyedTable(spark, f"{folder}/open_orders", ["orderid"], UPDATE_SEQUENCE)
+        self._clock = SummaryTable(spark, f"{folder}/clock", self._newest_change, max_pending=4)
+
+    @staticmethod
+    def _newest_change(rows: DataFrame) -> DataFrame:
+        return rows.agg(F.max("changedat").alias("changedat"))
 
     def start(self, raw_updates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of updates."""
+        spark = raw_updates.sparkSession
         states = clean_orders(raw_updates).groupBy("orderid").agg(_newest(*self._COLUMNS))
         states = states.select("orderid", "newest.*")
-        self._watched.declare(states.schema)
+        # Like the stream's state, the table keeps the number of partitions that it starts with.
+        layout = KeyLayout(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        self._open.initialize(literal_frame(spark, [], states.schema), layout)
+        self._clock.declare(states.select("changedat").schema)
         return start_aggregate(states, self._watch, self._checkpoint, every)
 
-    def _watch(self, changed: DataFrame, _batch_id: int) -> None:
+    def _watch(self, changed: DataFrame, batch_id: int) -> None:
         # Stored first, because it is read twice and must be computed only once.
-        stored = self._last_batch.read(self._last_batch.write(changed))
-        known = stored.unionByName(self._watched.read())
-        keeps_date = F.col("changedat") == known.agg(F.max("changedat")).scalar()
-        states = latest_per_key(known, ["orderid"], UPDATE_SEQUENCE)
-        self._watched.write(states.where(_is_open() | keeps_date))
+        with temporary_table(changed, "changed-orders") as stored:
+            self._open.upsert(stored, keep=_is_open())
+            self._clock.add(stored, batch_id)
+        self._open.expire()
 
     def read(self) -> DataFrame:
         """The overdue orders as of the last micro-batch, with their ``days_overdue``."""
-        watched = self._watched.read()
-        today = watched.agg(F.max("changedat")).scalar()
+        today = self._clock.read().scalar()
         days_overdue = F.datediff(today, "expecteddeliverydate").alias("days_overdue")
-        return (
-            watched.where(_is_open())
-            .select("orderid", *self._COLUMNS, days_overdue)
-            .where(F.col("days_overdue") > self.late_days)
-        )
+        listed = self._open.read().select("orderid", *self._COLUMNS, days_overdue)
+        return listed.where(F.col("days_overdue") > self.late_days)

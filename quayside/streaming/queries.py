@@ -7,8 +7,7 @@ Given an interval ``every``, it keeps watching for those until it is stopped.
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.cleansing.products import clean_products
-from quayside.sources.archive import restored_source
-from quayside.sources.csv_lines import locate_feed
+from quayside.sources.archive import deliver_new_lines, read_archive
 from quayside.sources.tables import bronze_tables, table_path
 from quayside.storage.scratch import scratch_folder
 from quayside.streaming.cancellations import DailyCancellations, StockoutCancellations
@@ -21,11 +20,14 @@ def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_updates(spark, table_path(data_dir, "order_updates"))
 
 
-def stream_order_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_files_to_silver(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Clean order files as they arrive and append them to a silver table exactly once."""
-    inbox = locate_feed(spark, restored_source(spark, data_dir, ["orders"]), "orders")
-    ingest = OrderFileIngest(spark, inbox, scratch_folder(spark, "order-files"))
-    ingest.start().awaitTermination()
+    folder = output_dir or scratch_folder(spark, "order-files")
+    inbox = deliver_new_lines(read_archive(spark, data_dir), "orders", f"{folder}/inbox")
+    ingest = OrderFileIngest(spark, inbox, folder)
+    ingest.start(every).awaitTermination()
     return ingest.read()
 
 

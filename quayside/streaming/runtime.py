@@ -22,6 +22,8 @@ _STATE_SETTINGS = {
 }
 _starting = threading.Lock()
 
+_LANES = 256
+
 
 def stream_updates(
     spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER_BATCH
@@ -34,15 +36,14 @@ def stream_updates(
     return spark.readStream.schema(ORDER_UPDATES).options(**options).parquet(path)
 
 
-def first_sightings(facts: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the micro-batch that first brings it. Needs update mode.
+def first_sightings(facts: DataFrame, *keys: str) -> DataFrame:
+    """One row for each key of a stream, in the micro-batch that first brings it.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before
-    the shuffle, so a sender that repeats itself endlessly holds nothing up.
+    Copies are first dropped within a few lanes, so a sender that repeats itself endlessly does not
+    hold up one task.
     """
-    sightings = facts.withColumn("batch_time", F.current_timestamp()).groupBy(*facts.columns)
-    is_new = F.min("batch_time") == F.max("batch_time")
-    return sightings.agg(is_new.alias("is_new")).where("is_new").drop("is_new")
+    in_lanes = facts.withColumn("lane", F.spark_partition_id() % _LANES)
+    return in_lanes.dropDuplicates([*keys, "lane"]).dropDuplicates(list(keys)).drop("lane")
 
 
 def triggered(rows: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:

@@ -1,7 +1,5 @@
 """Upserts and the incremental report under late, replayed and interrupted batches."""
 
-import shutil
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,9 +9,10 @@ from quayside.plans.incremental import CurrentOrders, SupplierReport, export_bat
 from quayside.schemas import ORDER_UPDATES
 from quayside.sources.tables import bronze_tables, order_updates
 from quayside.sql_definitions import definition
-from quayside.storage.batched_tables import KeyedTable, SummaryTable
+from quayside.storage.keyed_tables import KeyedTable, KeyLayout, LookupTable
 from quayside.storage.snapshots import Snapshots
-from tests.support import bag, frame, rows, sql_rows
+from quayside.storage.summary_tables import SummaryTable
+from tests.support import bag, bronze, frame, rows, sql_rows
 
 
 def expected(folder, name):
@@ -46,14 +45,14 @@ def test_a_summary_counts_each_batch_once_whenever_it_is_compacted(spark, tmp_pa
     assert bag(table.read()) == bag([("a", 11), (None, 20)])
 
 
-@pytest.mark.parametrize("max_pending", [1, 2, 100])
-def test_a_stale_row_never_wins_whenever_the_table_is_compacted(spark, tmp_path, max_pending):
+@pytest.mark.parametrize("partitions", [1, 2, 100])
+def test_a_stale_row_never_wins_however_the_table_is_partitioned(spark, tmp_path, partitions):
     def batch(*records):
         return frame(spark, "key string, seq int, value string", records)
 
-    table = KeyedTable(spark, str(tmp_path), ["key"], ["seq"], max_pending)
+    table = KeyedTable(spark, str(tmp_path), ["key"], ["seq"])
     start = [("a", None, "old"), ("a", None, "old too"), ("b", None, "kept"), ("b", None, "kept")]
-    table.initialize(batch(*start))
+    table.initialize(batch(*start), KeyLayout(partitions, ignored_characters=0))
     table.upsert(batch(("a", 5, None), (None, 1, "first")))
     table.upsert(batch(("c", 1, "new"), (None, 2, "second")))
     table.upsert(batch(("a", 4, "stale")))
@@ -63,16 +62,72 @@ def test_a_stale_row_never_wins_whenever_the_table_is_compacted(spark, tmp_path,
     assert bag(table.read(version=0)) == bag(start)
 
 
-def test_upserts_go_on_from_the_full_copy_alone(spark, tmp_path):
-    def upsert(folder, *record):
-        table = KeyedTable(spark, str(folder), ["key"], ["seq"])
+def test_a_writer_expires_only_its_own_superseded_versions(spark, tmp_path):
+    def upsert(table, *record):
         table.upsert(frame(spark, "key string, seq int", [record]))
-        return table
+        table.expire()
+
+    earlier, later = (KeyedTable(spark, str(tmp_path), ["key"], ["seq"]) for _ in range(2))
+    upsert(earlier, "a001", 1)
+    inherited = set(tmp_path.iterdir())
+    upsert(later, "idle001", 1)
+    for seq in range(2, 7):
+        upsert(later, "a001", seq)
+    assert inherited < set(tmp_path.iterdir()) and len(list(tmp_path.iterdir())) == 2 + 3
+    assert bag(later.read()) == bag([("a001", 6), ("idle001", 1)])
+
+
+def test_an_upsert_that_stops_before_its_commit_changes_nothing(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], ["seq"])
+    for seq in (1, 2):
+        table.upsert(frame(spark, "key string, seq int", [("a", seq)]))
+    max(tmp_path.glob("*/_partitions.json")).unlink()
+    table.upsert(frame(spark, "key string, seq int", [("b", 1)]))
+    assert bag(table.read()) == bag([("a", 1), ("b", 1)])
+
+
+def test_a_summary_keeps_a_bounded_number_of_folders(spark, tmp_path):
+    table = SummaryTable(spark, str(tmp_path), lambda n: n.agg(F.sum("n").alias("n")), 2)
+    for batch_id in range(9):
+        table.add(frame(spark, "n bigint", [(1,)]), batch_id)
+        assert len(list(tmp_path.glob("*/*"))) <= 5
+    assert rows(table.read()) == [(9,)]
+
+
+def test_a_batch_of_one_order_reads_and_rewrites_few_files(spark, tmp_path, monkeypatch):
+    def order(number, status):
+        return {"orderid": f"O{number:05}", "shippingcity": "Port Harcourt", "orderstatus": status}
+
+    def files(pattern):
+        return len(list(tmp_path.glob(f"orders/{pattern}/*/*.parquet")))
+
+    def counting_near(table, others, near=LookupTable.near):
+        found = near(table, others)
+        opened.append(found.select(F.input_file_name()).distinct().count())
+        return found
+
+    raw = bronze(
+        spark,
+        suppliers=[("S1",)],
+        products=[{"productid": "P1", "supplierid": "S1"}],
+        orders=[order(number, "Pending") for number in range(2_000)],
+        order_items=[("L", f"O{number:05}", "P1") for number in range(2_000)],
+    )
+    opened, orders = [], CurrentOrders(spark, str(tmp_path))
+    monkeypatch.setattr(LookupTable, "near", counting_near)
+    report = SupplierReport(spark, f"{tmp_path}/report", orders, cleaned(raw))
+    orders.initialize(cleaned(raw).orders)
+    report.refresh()
+    for update_id, status in enumerate(["Shipped", "Cancelled"]):
+        update = {"updateid": update_id, "changedat": "2025-01-01"} | order(77, status)
+        orders.apply(frame(spark, ORDER_UPDATES, [update]))
+        report.refresh()
 
-    upsert(tmp_path / "whole", "a", 1)
-    upsert(tmp_path / "whole", "b", 1).compact()
-    shutil.copytree(tmp_path / "whole" / "full", tmp_path / "expired" / "full")
-    assert bag(upsert(tmp_path / "expired", "a", 2).read()) == bag([("a", 2), ("b", 1)])
+    assert rows(report.read(), "products_supplied", "total_cancelled_products") == [(2_000, 1)]
+    assert files("*0") >= 16 and files("*1") == files("*2") == 1
+    assert [len(side.inputFiles()) for side in orders.table.difference(0, 2)] == [1, 1]
+    # Shipping changes nothing that the report counts, so it opens no lines at all.
+    assert opened[0] >= 16 and opened[1:] == [0, 1]
 
 
 def test_batches_may_come_late_twice_or_across_restarts(spark, odd_dir, tmp_path):
@@ -92,11 +147,11 @@ def test_batches_may_come_late_twice_or_across_restarts(spark, odd_dir, tmp_path
     # The job stops here, between the upsert and the refresh.
     orders, report = restart()
     orders.apply(first)
-    orders.table.compact()
     report.refresh()
     for batch in (second, first):
         orders.apply(batch)
         report.refresh()
+        orders.table.expire()
 
     assert bag(orders.read()) == expected(odd_dir, "merge_order_updates")
     assert bag(report.read()) == expected(odd_dir, "incremental_supplier_fulfillment")
@@ -116,4 +171,5 @@ def test_a_wait_lasts_from_the_first_update_of_a_status_to_the_next_status(spark
         for n, (order, at, status) in enumerate(changes)
     ]
     waits = status_waiting_times(frame(spark, ORDER_UPDATES, updates * 2))
-    assert rows(waits) == [("PENDING", "SHIPPED", 2, 3, 4.5)]
+    stalled, moving = ("PENDING", None, True, 1, 4.5, 4.5), ("SHIPPED", None, True, 2, 1.5, 3)
+    assert bag(waits) == bag([("PENDING", "SHIPPED", False, 2, 3, 4.5), stalled, moving])

@@ -1,17 +1,19 @@
 """Streaming jobs that get their input out of order and are stopped before a commit."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from quayside.cleansing.products import clean_products
 from quayside.plans.incremental import export_batches
-from quayside.schemas import ORDER_UPDATES
+from quayside.schemas import ORDER_UPDATES, SOURCE_LINES
 from quayside.sources.tables import bronze_tables, order_updates
 from quayside.sql_definitions import definition
 from quayside.streaming.cancellations import DailyCancellations, StockoutCancellations
 from quayside.streaming.order_files import OrderFileIngest
 from quayside.streaming.order_states import LatestOrderStates, OverdueOrders
+from quayside.streaming.queries import stream_order_files_to_silver
 from quayside.streaming.runtime import stream_updates
-from tests.support import bag, frame, rows, sql_rows
+from tests.support import arrow_table, bag, frame, rows, settings, sql_rows
 
 JOBS = {
     "stream_latest_order_state": LatestOrderStates,
@@ -81,19 +83,49 @@ def test_order_files_are_ingested_exactly_once(spark, tmp_path):
     inbox.mkdir()
 
     def run_after(name, *lines):
-        (inbox / name).write_text("".join(f"{line}\n" for line in ("HEADER", *lines)))
+        (inbox / name).write_text("".join(f"{line}\n" for line in lines))
         ingest = OrderFileIngest(spark, str(inbox), str(folder))
         ingest.start().awaitTermination()
         return ingest
 
     # The blank and the cut-off line are made up to be refused.
     line = "O1,C1,,,,,canceled,,,,Aba,,,,,Paid,,,10"
-    run_after("monday.csv", line, line, "")
+    run_after("monday.csv", "HEADER", line, line, "")
     forget_last_commit(folder)
-    ingest = run_after("tuesday.csv", line.replace("O1", "O2"), "O3,C1")
+    ingest = run_after("tuesday.csv", "", line.replace("O1", "O2"), "O3,C1")
     assert bag(ingest.read(), "orderid", "orderstatus") == bag(
         [("O1", "CANCELLED"), ("O1", "CANCELLED"), ("O2", "CANCELLED")]
     )
     assert bag(ingest.rejected(), "filename", "rawline") == bag(
         [("monday.csv", ""), ("tuesday.csv", "O3,C1")]
     )
+
+
+def test_the_order_file_job_resumes_with_the_lines_archived_since(spark, tmp_path):
+    def run_with(*places):
+        lines = [(0, "orders", name, n, f"{name}{n}" + "," * 18) for name, n in places]
+        pq.write_table(arrow_table(SOURCE_LINES, lines), tmp_path / "source_csv_lines.parquet")
+        return bag(stream_order_files_to_silver(spark, str(tmp_path), f"{tmp_path}/job"), "orderid")
+
+    first = [("a", 1), ("a", 2)]
+    assert run_with(*first) == run_with(*first) == bag([("a2",)])
+    assert run_with(*first, ("a", 3), ("b", 1), ("b", 2)) == bag([("a2",), ("a3",), ("b2",)])
+
+
+@pytest.mark.parametrize(("job", "most"), [(OverdueOrders, 8), (StockoutCancellations, 2)])
+def test_many_micro_batches_leave_a_bounded_number_of_folders(spark, tmp_path, job, most):
+    inbox, folder = tmp_path / "inbox", tmp_path / "job"
+    inbox.mkdir()
+    for day in range(1, 13):
+        update = {"updateid": day, "changedat": f"2025-01-{day:02}", "orderid": f"O{day % 2}"}
+        update |= {"shippingcity": "Port Harcourt", "expecteddeliverydate": "2025-01-01"}
+        update["orderstatus"] = "Cancelled" if day % 2 else "Pending"
+        pq.write_table(arrow_table(ORDER_UPDATES, [update]), inbox / f"{day}.parquet")
+    lines = frame(spark, "orderid string, productid string", [("O1", "P1")])
+    static = (lines, lines.selectExpr("productid", "'OUTOFSTOCK' AS productstatus"))
+
+    running, updates = job(spark, str(folder)), stream_updates(spark, str(inbox), bytes_per_batch=1)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        running.start(updates, *(static if job is StockoutCancellations else ())).awaitTermination()
+    versions = [path for path in folder.rglob("[0-9]" * 8) if "checkpoint" not in path.parts]
+    assert running.read().count() == 1 and len(versions) <= most
