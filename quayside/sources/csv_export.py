@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quayside.sources.csv_lines import QUOTING
+from quayside.storage import files
 from quayside.storage.snapshots import MARK_SUCCESS, Versions
 
 # By default Spark trims text and escapes quotes with a backslash.
@@ -32,28 +33,37 @@ def read_report(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     """Read a report written by ``write_report``."""
     # A missing field is always null. An unused marker keeps a quoted empty field from being so too.
     reader = spark.read.schema(schema).options(**_FORMAT, nullValue=uuid.uuid4().hex)
-    return reader.csv(folder, multiLine=True, mode="FAILFAST")
+    return reader.csv(folder, multiLine=True, mode="FAILFAST", pathGlobFilter="part-*")
 
 
 class Export:
-    """A report that is exported again and again under one name.
+    """A report that is exported again and again to the folder ``<export_dir>/<name>``.
 
-    Each export replaces the one before, but only once it is whole: it goes to the next numbered
-    folder, and readers take the latest complete one.
+    Each export is written beside that folder and takes its place only once it is whole. The export
+    that it replaces is kept under ``<export_dir>/_replaced/<name>``. Files that others have put
+    into the folder stay in it.
     """
 
     def __init__(self, spark: SparkSession, export_dir: str, name: str):
-        self._versions = Versions(spark, f"{export_dir}/{name}")
-
-    def replace(self, rows: DataFrame) -> None:
-        """Export the rows."""
-        _, folder = self._versions.new_folder()
-        write_report(rows, folder)
+        self._spark, self._export_dir, self._name = spark, export_dir, name
 
     def folder(self) -> str:
         """Where the files of the current export are."""
-        return self._versions.path()
+        return f"{self._export_dir}/{self._name}"
+
+    def replace(self, rows: DataFrame) -> None:
+        """Export the rows."""
+        spark, current = self._spark, self.folder()
+        staged = f"{self._export_dir}/_{self._name}-{uuid.uuid4().hex}"
+        write_report(rows, staged)
+        _, replaced = Versions(spark, f"{self._export_dir}/_replaced/{self._name}").new_folder()
+        if files.exists(spark, current):
+            files.rename(spark, current, replaced)
+        files.rename(spark, staged, current)
+        for name in files.list_names(spark, replaced):
+            if not name.startswith(("part-", "_SUCCESS")):
+                files.rename(spark, f"{replaced}/{name}", f"{current}/{name}")
 
     def read(self, schema: StructType) -> DataFrame:
         """The rows of the current export."""
-        return read_report(self._versions.spark, self.folder(), schema)
+        return read_report(self._spark, self.folder(), schema)

@@ -5,19 +5,23 @@ must refuse such lines and hand them back to the sender, so files are read line
 line is checked before it is parsed. Large files are still divided among tasks.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from quayside.functions.text import fullmatch
+from quayside.operators.frames import literal_frame
 from quayside.storage import files
 
 _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
-# No line holds a line feed, so using it as separator and quote keeps each line in one piece.
-_WHOLE_LINE_OPTIONS = {"header": True, "sep": "\n", "quote": "\n"}
+# The lower 33 bits of a generated row id count the rows of its partition.
+_ROWS_PER_PARTITION_ID = 1 << 33
 
 # Inner quotes are doubled. Without the second option the parser drops NUL from quoted text.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -47,48 +51,73 @@ def _delivered_name(path: str) -> Column:
 
 
 def _without_carriage_return(line: str) -> Column:
-    return F.when(F.endswith(line, F.lit("\r")), F.left(line, F.length(line) - 1)).otherwise(
-        F.col(line)
-    )
+    shortened = F.when(F.endswith(line, F.lit("\r")), F.left(line, F.length(line) - 1))
+    return shortened.otherwise(F.col(line)).alias("rawline")
 
 
-def _data_lines(reader: Callable[[], DataFrameReader | DataStreamReader], path: str) -> DataFrame:
-    """Lines below the header.
+def _data_lines(text: DataFrame, starts_piece: Callable[[Column], Column]) -> DataFrame:
+    """All lines but the very first of each file, whatever that holds.
 
-    The CSV reader knows where files begin but drops blank lines, so a plain scan adds those. They
-    are marked by a constant, which lets Spark skip that scan for a job that wants only good rows.
+    Files are read in pieces. Given a piece's id, ``starts_piece`` tells if a line is its first.
     """
-    filled = reader().schema("value string").options(**_LINE_OPTIONS, **_WHOLE_LINE_OPTIONS)
-    blank = reader().options(**_LINE_OPTIONS).text(path)
-    blank = blank.where((F.col("value") < "!") & fullmatch("value", r"[\x00-\x20]*"))
-    columns = (
-        F.col("_metadata.file_path").alias("path"),
-        _without_carriage_return("value").alias("rawline"),
-    )
-    return (
-        filled.csv(path)
-        .select(*columns, F.lit(False).alias("blank"))
-        .unionByName(blank.select(*columns, F.lit(True).alias("blank")))
-    )
+    path, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    is_header = starts_piece(F.xxhash64(path, offset)) & (offset == 0)
+    marked = text.select(path.alias("path"), "value", is_header.alias("is_header"))
+    return marked.where("NOT is_header").select("path", _without_carriage_return("value"))
+
+
+def _one_piece_per_partition(spark: SparkSession) -> SparkSession:
+    """A session like this one, in which opening a file counts as filling a whole partition."""
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        # Settings of the whole application are refused, and need no copy.
+        with suppress(AnalysisException):
+            own.conf.set(key, value)
+    partition_bytes = own.conf.get("spark.sql.files.maxPartitionBytes")
+    own.conf.set("spark.sql.files.openCostInBytes", partition_bytes)
+    own.conf.set("spark.sql.sources.useV1SourceList", "text")
+    own.conf.unset("spark.sql.files.maxPartitionNum")
+    return own
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``path``, ``rawline`` and ``blank`` for each data line of the LF or CRLF files."""
-    return _data_lines(lambda: spark.read, path)
+    """``path`` and ``rawline`` for each data line of the LF or CRLF files, from a single scan.
+
+    Spark's own header option takes the first line that is not blank, and drops all blank ones.
+    Instead the files are opened in a session that gives every piece of a file a partition of its
+    own, so that a header is known by its row number.
+    """
+    text = _one_piece_per_partition(spark).read.options(**_LINE_OPTIONS).text(path)
+    row_number = F.monotonically_increasing_id() % _ROWS_PER_PARTITION_ID
+    lines = _data_lines(text, lambda _: row_number == 0)
+    # The union hands the lines to the caller's session, while their scan keeps its own settings.
+    return literal_frame(spark, [], lines.schema).limit(0).union(lines)
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The same as ``read_lines``, for files as they arrive in a folder."""
+    """The same as ``read_lines``, for files as they arrive in a folder.
+
+    Streams have no row numbers, so an Arrow function marks where pieces begin. It sees one number
+    per line, never the text.
+    """
+
+    def changes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = pa.array([None], pa.int64())
+        for pieces in batches:
+            shifted = pa.concat_arrays([last, pieces])
+            last = shifted[-1:]
+            yield pc.not_equal(pieces, shifted[:-1]).fill_null(True)
+
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return _data_lines(lambda: spark.readStream.options(**options), folder)
+    text = spark.readStream.options(**_LINE_OPTIONS, **options).text(folder)
+    return _data_lines(text, F.arrow_udf(changes, "boolean").asNondeterministic())
 
 
 def stored_lines(rows: DataFrame) -> DataFrame:
     """The same as ``read_lines``, for data lines kept as rows of ``filename`` and ``rawline``."""
     return rows.select(
         F.replace(F.url_encode("filename"), F.lit("+"), F.lit("%20")).alias("path"),
-        _without_carriage_return("rawline").alias("rawline"),
-        (F.col("rawline") == "").alias("blank"),
+        _without_carriage_return("rawline"),
     )
 
 
@@ -103,8 +132,7 @@ def with_fields(lines: DataFrame, names: list[str]) -> DataFrame:
     fields = F.when(sound, F.from_csv("rawline", schema, _FIELD_OPTIONS))
     # Filters do not pass a generator, so a line is parsed once however many conditions read it.
     parsed = lines.select("*", F.explode(F.array(fields)).alias("fields"))
-    malformed = F.col("blank") | F.isnull("fields")
-    return parsed.select("path", "rawline", malformed.alias("malformed"), "fields.*")
+    return parsed.select("path", "rawline", F.isnull("fields").alias("malformed"), "fields.*")
 
 
 def keep_origin_if_refused(lines: DataFrame) -> DataFrame:

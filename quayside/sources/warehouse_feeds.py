@@ -52,8 +52,7 @@ def parse_feed(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
 
 def read_raw_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """The acceptable rows of a CSV file or folder, under the feed's bronze schema."""
-    lines = csv_lines.read_lines(spark, path).where(~F.col("blank"))
-    return accepted_rows(parse_lines(lines, feed))
+    return accepted_rows(parse_lines(csv_lines.read_lines(spark, path), feed))
 
 
 def all_rejected_lines(lines_of: Callable[[str], DataFrame]) -> DataFrame:

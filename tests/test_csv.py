@@ -43,6 +43,18 @@ def test_only_the_first_line_of_a_split_file_is_its_header(spark, tmp_path):
         assert bag(read, "rawline") == bag([(line,) for line in lines])
 
 
+@pytest.mark.parametrize("header", ["", " ", "\r"])
+def test_a_blank_first_line_is_the_header_and_costs_no_data(spark, tmp_path, header):
+    for number in range(30):
+        content = f"{header}\nS{number},,,,,,,\n\nS,,,,,,,\n"
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    with settings(spark, {"spark.sql.files.openCostInBytes": "0"}):
+        lines = csv_lines.read_lines(spark, str(tmp_path))
+        parsed = warehouse_feeds.parse_lines(lines, "suppliers")
+        loaded = [(name, None) for number in range(30) for name in (f"S{number}", "S")]
+        assert bag(parsed, "supplierid", "reason") == bag(loaded + [(None, "malformed")] * 30)
+
+
 def test_each_line_is_loaded_or_refused_with_a_reason(spark, tmp_path):
     reasons = {
         "L,O,P, +2 ,0.00005,-1,": None,
@@ -150,6 +162,14 @@ def test_an_export_is_replaced_only_by_a_whole_one_and_deletes_nothing(spark, tm
     assert note.exists()
 
 
+def test_a_plain_reader_finds_exactly_the_last_export_at_a_fixed_path(spark, tmp_path):
+    for numbers in (range(20), range(50, 53)):
+        report = frame(spark, "n int", [(n,) for n in numbers]).repartition(3)
+        csv_export.Export(spark, str(tmp_path), "report").replace(report)
+    found = spark.read.csv(str(tmp_path / "report"), header=True)
+    assert sorted(rows(found)) == [("50",), ("51",), ("52",)]
+
+
 def test_an_empty_report_is_exported_with_its_header(spark, tmp_path):
     csv_export.write_report(frame(spark, "a string, b int", []), str(tmp_path / "report"))
     assert [part.read_text() for part in tmp_path.glob("report/*.csv")] == ["a,b\n"]
