@@ -1,7 +1,6 @@
 """The direct track's three repairs. Applying one twice changes nothing more."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,44 +35,45 @@ def standardize_category() -> Column:
     return F.coalesce(F.try_element_at(names, F.lower(category)), category)
 
 
-@dataclass(frozen=True)
-class Fix:
-    """A new value for one column of a table."""
-
-    column: str
-    value: Callable[[], Column]
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """The fixed table, with the same schema and number of rows."""
-        return rows.withColumn(self.column, self.value())
+# For each table, the column that is fixed and its new value.
+FIXES = {
+    "order_items": ("totalitemprice_ngn", backfill_line_total),
+    "suppliers": ("supplierrating", default_supplier_rating),
+    "products": ("category", standardize_category),
+}
 
-    def changes(self, rows: DataFrame, key: str) -> DataFrame:
-        """The old and the new value, as text, of each row that the fix alters."""
-        old, new = F.col(self.column), self.value()
-        return rows.where(~F.equal_null(old, new)).select(
-            F.col(key).alias("row_id"),
-            F.lit(self.column).alias("column_name"),
-            old.cast("string").alias("old_value"),
-            new.cast("string").alias("new_value"),
-        )
+NOTE = "fix_note"
+NOTE_SCHEMA = f"{NOTE} struct<row_id: string, old_value: string, new_value: string>"
 
 
-FIXES = {
-    "order_items": Fix("totalitemprice_ngn", backfill_line_total),
-    "suppliers": Fix("supplierrating", default_supplier_rating),
-    "products": Fix("category", standardize_category),
-}
+def with_fix(table: str, rows: DataFrame, applies: Column) -> DataFrame:
+    """The table's rows, fixed where ``applies`` holds, with a ``NOTE`` on each changed one."""
+    column, value = FIXES[table]
+    old, new = F.col(column), F.when(applies, value()).otherwise(F.col(column))
+    note = F.struct(
+        F.col(schemas.CONSTRAINTS[table].primary_key).alias("row_id"),
+        old.cast("string").alias("old_value"),
+        new.cast("string").alias("new_value"),
+    )
+    return rows.withColumns({column: new, NOTE: F.when(~F.equal_null(old, new), note)})
 
 
 def fixed_tables(tables: Tables) -> dict[str, DataFrame]:
     """The three tables that have a fix, after it."""
-    return {name: fix.apply(tables[name]) for name, fix in FIXES.items()}
+    return {table: with_fix(table, tables[table], F.lit(True)).drop(NOTE) for table in FIXES}
+
+
+def noted_changes(noted: Mapping[str, DataFrame]) -> DataFrame:
+    """Every changed value as text, by table and primary key, from the notes of ``with_fix``."""
+
+    def changes(table: str) -> DataFrame:
+        notes = noted[table].where(F.isnotnull(NOTE)).select(f"{NOTE}.*")
+        column_name = F.lit(FIXES[table][0]).alias("column_name")
+        return notes.select("row_id", column_name, "old_value", "new_value")
+
+    return union_labelled("table_name", {table: changes(table) for table in noted})
 
 
 def fix_log(tables: Tables) -> DataFrame:
-    """Every value that the fixes change, by table and primary key."""
-    changes = {
-        name: fix.changes(tables[name], schemas.CONSTRAINTS[name].primary_key)
-        for name, fix in FIXES.items()
-    }
-    return union_labelled("table_name", changes)
+    """Every value that the fixes would change in these tables."""
+    return noted_changes({table: with_fix(table, tables[table], F.lit(True)) for table in FIXES})

@@ -21,6 +21,14 @@ from quayside.storage.layers import Layer, StagedLoad
 
 FIX_LOG = "fix_log"
 
+# Stored rows have no order, so each of these reports is a sorted view of the table <name>_rows.
+SORTED_REPORTS = {
+    "out_of_stock_products": stockouts.MOST_STOCK_FIRST,
+    "stockout_cancellations": stockouts.MOST_CANCELLED_FIRST,
+    "delay_histogram": delays.MOST_FREQUENT_FIRST,
+    "supplier_scorecard": suppliers.MOST_STOCKOUTS_FIRST,
+}
+
 
 def standard_reports(
     shop: Tables, city: str = MARKET_CITY, cutoff: date = NEW_CUSTOMER_CUTOFF
@@ -59,20 +67,28 @@ class DirectTrack:
             for name in ("direct", "direct_quarantine", "direct_reports")
         )
 
-    def load(self, source_dir: str, strict: bool = False) -> None:
+    def load(self, source_dir: str, strict: bool = False, with_fixes: bool = False) -> None:
         """Reload the five tables so that all constraints hold, quarantining the other lines.
 
         Parents are loaded before their children, so a refused row takes its dependants with it.
+        ``with_fixes`` applies the fixes on the way, so that no table is written twice or ever seen
+        without them, and logs their changes.
         """
+        applied = fixes.FIXES if with_fixes else {}
 
         def stage(name: str, load_of: Callable[[str], StagedLoad]) -> StagedLoad:
             parents = Tables(lambda parent: load_of(parent).accepted.read(self.spark))
             parsed = direct_feeds.parse_feed(self.spark, source_dir, name)
             lines = enforce(parsed, schemas.CONSTRAINTS[name], parents)
-            return self.tables.stage_load(name, lines, schemas.DIRECT[name].names, lines.columns)
+            fixed = fixes.with_fix(name, lines, F.isnull("reason")) if name in applied else lines
+            return self.tables.stage_load(name, fixed, schemas.DIRECT[name].names, lines.columns)
 
         loads = run_dependent(self.spark, stage, schemas.TABLE_NAMES)
         publish_load(loads, self.tables, self.quarantine, strict)
+        if applied:
+            notes = self.spark.read.schema(fixes.NOTE_SCHEMA)
+            noted = {name: notes.parquet(loads[name].accepted.location) for name in applied}
+            self.tables.replace([FIX_LOG], lambda _: fixes.noted_changes(noted))
 
     def load_outcomes(self) -> DataFrame:
         """How many lines of the last load each table took, and how many it refused and why."""
@@ -95,7 +111,11 @@ class DirectTrack:
     def deliver_reports(self, city: str = MARKET_CITY, cutoff: date = NEW_CUSTOMER_CUTOFF) -> None:
         """Store the twelve reports over the present tables."""
         reports = standard_reports(Tables(self.tables.table), city, cutoff)
-        self.reports.replace(reports, lambda name: reports[name]())
+        tables = {f"{n}_rows" if n in SORTED_REPORTS else n: rows for n, rows in reports.items()}
+        self.reports.replace(tables, lambda name: tables[name]())
+        for name, ranking in SORTED_REPORTS.items():
+            stored = self.reports.full_name(f"{name}_rows")
+            self.reports.define_view(name, f"SELECT * FROM {stored} {ranking.sql()}")
 
     def full_run(
         self,
@@ -105,6 +125,5 @@ class DirectTrack:
         strict: bool = False,
     ) -> None:
         """Run every step from the CSV feeds to the stored reports."""
-        self.load(source_dir, strict)
-        self.apply_fixes()
+        self.load(source_dir, strict, with_fixes=True)
         self.deliver_reports(city, cutoff)

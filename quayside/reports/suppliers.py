@@ -10,6 +10,7 @@ from quayside.defaults import MARKET_CITY, NEW_CUSTOMER_CUTOFF
 from quayside.functions.numbers import percent, sum_if
 from quayside.functions.terms import is_cancelled, is_out_of_stock, is_returned, reached_customer
 from quayside.functions.text import is_label
+from quayside.operators.frames import Ranking
 from quayside.operators.joins import join_summary
 from quayside.operators.ranking import with_rank
 from quayside.reports.customers import new_customer_orders
@@ -17,6 +18,8 @@ from quayside.reports.order_lines import lines_of
 from quayside.sources.tables import Tables
 from quayside.storage.scratch import materialize
 
+MOST_STOCKOUTS_FIRST = Ranking(["cancelledduetostockout", "productsoutofstock"], ["supplierid"])
+
 
 def supplier_scorecard(
     tables: Tables, city: str = MARKET_CITY, cutoff: date = NEW_CUSTOMER_CUTOFF
@@ -59,7 +62,7 @@ def supplier_scorecard(
     return (
         tables.suppliers.select("supplierid", "suppliername")
         .join(per_supplier, "supplierid")
-        .orderBy(F.desc("cancelledduetostockout"), F.desc("productsoutofstock"), "supplierid")
+        .transform(MOST_STOCKOUTS_FIRST.sort)
     )
 
 

@@ -14,10 +14,10 @@ from quayside.plans.direct import DirectTrack
 from quayside.plans.loading import LostValuesError, RejectedLinesError
 from quayside.plans.warehouse import Warehouse
 from quayside.schemas import TABLE_NAMES
-from quayside.sources.tables import Tables
+from quayside.sources.tables import Tables, direct_tables
 from quayside.sql_definitions import definition
 from quayside.streaming.order_files import OrderFileIngest
-from tests.support import bag, bronze, frame, rows, sql_rows
+from tests.support import bag, bronze, frame, rows, settings, sql_rows
 
 FEEDS = {
     "suppliers": ["S1,Acme,,,,,,4.5", "S2,Best,,,,,,"],
@@ -62,9 +62,8 @@ def deliver(folder, feeds):
 
 
 def exported(folder):
-    """The data rows of the latest complete export under a folder, read by an independent parser."""
-    folder = max(folder.rglob("_SUCCESS")).parent
-    parts = sorted(folder.glob("*.csv"))
+    """The data rows of all files under a folder, read by an independent parser."""
+    parts = sorted(folder.rglob("*.csv"))
     return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
 
 
@@ -172,6 +171,29 @@ def test_the_direct_track_enforces_constraints_and_can_run_again(spark, source,
         assert rows(track.reports.table("out_of_stock_products"), "category") == [("Local Crafts",)]
         assert bag(track.tables.table("order_items"), "totalitemprice_ngn") == bag([(20,), (10,)])
     assert len(spark.catalog.listTables(track.reports.namespace)) >= 12
+    assert len(list((tmp_path / "direct" / "order_items").iterdir())) == 2
+    assert sorted(rows(track.tables.table("fix_log"))) == [
+        ("order_items", "L0", "totalitemprice_ngn", None, "20.00"),
+        ("products", "P1", "category", " local crafts", "Local Crafts"),
+        ("suppliers", "S1", "supplierrating", None, "0"),
+    ]
+
+
+def test_delivered_reports_keep_their_order_across_many_files(spark, large_shop_dir, tmp_path):
+    measures = {
+        "out_of_stock_products": ["outofstockcount"],
+        "stockout_cancellations": ["cancelledorders"],
+        "delay_histogram": ["frequency"],
+        "supplier_scorecard": ["cancelledduetostockout", "productsoutofstock"],
+    }
+    track = DirectTrack(spark, str(tmp_path), unique_prefix())
+    track.tables.replace(TABLE_NAMES, direct_tables(spark, large_shop_dir).__getitem__)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        track.deliver_reports()
+        for name, columns in measures.items():
+            for report in (track.reports.table(name), all_jobs()[name](spark, large_shop_dir)):
+                keys = [[(row[c] is not None, row[c]) for c in columns] for row in report.collect()]
+                assert len(keys) > 1 and keys == sorted(keys, reverse=True)
 
 
 def test_the_command_line_refreshes_a_warehouse_for_another_city(spark, source, tmp_path):
