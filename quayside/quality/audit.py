@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import schemas
-from quayside.concurrency import run_each
-from quayside.operators.frames import any_of, summary_rows, union_labelled
+from quayside.concurrency import run_dependent
+from quayside.operators.frames import count_by, summary_rows, union_all, union_labelled
 from quayside.operators.sql_text import literal
 from quayside.quality import keys, lines, products, values
 from quayside.sources.tables import Tables
+from quayside.storage.scratch import materialize
 from quayside.storage.snapshots import replace_table
 
 
@@ -19,11 +20,11 @@ from quayside.storage.snapshots import replace_table
 class Check:
     """A probe and the tables that it examines.
 
-    Offending rows are normally counted from the findings. A probe that can report one row under
-    several columns gives its ``column_tests`` instead, so that the row counts once.
+    The ``findings`` come from the raw tables. For a probe made of ``column_tests`` they come from
+    its flagged values instead, which one scan per table collects for all such probes.
     """
 
-    findings: Callable[[Tables], DataFrame]
+    findings: Callable[[Tables], DataFrame] | Callable[[DataFrame], DataFrame]
     tables: tuple[str, ...]
     column_tests: Callable[[], Mapping[str, values.Tests]] | None = None
 
@@ -31,11 +32,15 @@ class Check:
 CHECKS = {
     "duplicate_keys": Check(keys.duplicate_keys, tuple(keys.UNIQUE_COLUMNS)),
     "padded_values": Check(
-        values.padded_values, tuple(values.PADDING_COLUMNS), values.padding_tests
+        lambda flagged: count_by(flagged, "table_name", "column_name", "raw_value"),
+        tuple(values.PADDING_COLUMNS),
+        values.padding_tests,
     ),
     "orphan_rows": Check(keys.orphan_rows, ("orders", "products")),
     "date_format_violations": Check(
-        values.date_format_violations, ("orders", "products"), values.date_format_tests
+        lambda flagged: flagged.select("table_name", "row_id", "column_name", "raw_value"),
+        ("orders", "products"),
+        values.date_format_tests,
     ),
     "negative_price_products": Check(
         lambda bronze: products.negative_price_products(bronze.products), ("products",)
@@ -48,38 +53,60 @@ CHECKS = {
     ),
 }
 
+_FLAGGING = "flagging"
 
-def _scanned_counts(bronze: Tables) -> DataFrame:
-    """From one scan per table: its size for each check, and the rows that column tests flag."""
+
+def flagged_values(bronze: Tables) -> DataFrame:
+    """Each value that a column test flags, and whether it is its row's ``first`` for that check."""
     tests = {name: check.column_tests() for name, check in CHECKS.items() if check.column_tests}
 
-    def counts(table: str) -> DataFrame:
-        flags = {
-            name: any_of(tests[name][table].values() if name in tests else ())
+    def flagged(table: str) -> DataFrame:
+        tested, fields = {}, []
+        for check, by_table in tests.items():
+            earlier = ["NULL"]
+            for column, test in by_table.get(table, {}).items():
+                name, is_first = f"{check}_{column}", f"coalesce({', '.join(earlier)}) IS NULL"
+                tested[name] = F.when(test, F.col(column))
+                fields += [literal(check), literal(column), name, is_first]
+                earlier.append(name)
+        stacked = f"stack({len(tested)}, {', '.join(fields)})"
+        return (
+            bronze[table]
+            .withColumns(tested)
+            .selectExpr(
+                f"{schemas.CONSTRAINTS[table].primary_key} AS row_id",
+                f"{stacked} AS (check_name, column_name, raw_value, first)",
+            )
+            .dropna(subset="raw_value")
+        )
+
+    tables = dict.fromkeys(table for by_table in tests.values() for table in by_table)
+    return union_labelled("table_name", {table: flagged(table) for table in tables})
+
+
+def _checked_counts(bronze: Tables) -> DataFrame:
+    """The size of each table, for each check that examines it. No column is read."""
+
+    def sizes(table: str) -> DataFrame:
+        records = (
+            {"check_name": literal(name), "checked_rows": "count(*)", "offending_rows": "0"}
             for name, check in CHECKS.items()
             if table in check.tables
-        }
-        records = (
-            {
-                "check_name": literal(name),
-                "checked_rows": "count(*)",
-                "offending_rows": f"count_if({name})",
-            }
-            for name in flags
         )
-        return summary_rows(bronze[table].withColumns(flags), records)
+        return summary_rows(bronze[table], records)
 
-    return union_labelled("table_name", {table: counts(table) for table in schemas.TABLE_NAMES})
+    return union_labelled("table_name", {table: sizes(table) for table in schemas.TABLE_NAMES})
 
 
-def _found_counts(findings: DataFrame, check: Check) -> DataFrame:
+def _offending_counts(found: DataFrame, name: str) -> DataFrame:
     """The table and the number of rows behind each finding."""
 
-    def column_or(name: str, default: str | int) -> Column:
-        return F.col(name) if name in findings.columns else F.lit(default)
+    def column_or(column: str, default: str | int) -> Column:
+        return F.col(column) if column in found.columns else F.lit(default)
 
-    return findings.select(
-        column_or("table_name", check.tables[0]).alias("table_name"),
+    return found.select(
+        F.lit(name).alias("check_name"),
+        column_or("table_name", CHECKS[name].tables[0]).alias("table_name"),
         F.lit(0).alias("checked_rows"),
         column_or("row_count", 1).alias("offending_rows"),
     )
@@ -88,18 +115,19 @@ def _found_counts(findings: DataFrame, check: Check) -> DataFrame:
 def audit(spark: SparkSession, bronze: Tables, findings_dir: str) -> DataFrame:
     """Store each check's findings under its name, and summarize them per check and table."""
 
-    def run(name: str) -> DataFrame:
-        return replace_table(CHECKS[name].findings(bronze), f"{findings_dir}/{name}")
-
-    findings = run_each(spark, run, CHECKS)
-    found = {
-        name: _found_counts(findings[name], check)
-        for name, check in CHECKS.items()
-        if not check.column_tests
-    }
+    def run(name: str, result_of: Callable[[str], DataFrame]) -> DataFrame:
+        if name == _FLAGGING:
+            return materialize(flagged_values(bronze), "flagged-values")
+        check, folder = CHECKS[name], f"{findings_dir}/{name}"
+        if not check.column_tests:
+            return _offending_counts(replace_table(check.findings(bronze), folder), name)
+        flagged = result_of(_FLAGGING).where(F.col("check_name") == name)
+        replace_table(check.findings(flagged), folder)
+        return _offending_counts(flagged.where("first"), name)
+
+    offending = run_dependent(spark, run, [_FLAGGING, *CHECKS])
     return (
-        _scanned_counts(bronze)
-        .unionByName(union_labelled("check_name", found))
+        union_all([_checked_counts(bronze), *(offending[name] for name in CHECKS)])
         .groupBy("check_name", "table_name")
         .agg(*(F.sum(count).alias(count) for count in ("checked_rows", "offending_rows")))
         .withColumn("passed", F.col("offending_rows") == 0)

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.cleansing.silver import cleaned
+from quayside.defaults import SCORING_START
 from quayside.jobs import all_jobs, jobs_of
+from quayside.models import features
 from quayside.plans.constraints import enforce
-from quayside.quality import keys, orders
+from quayside.quality import audit, keys, orders
 from quayside.reports import comparisons, customers, gold, inventory, stockouts, suppliers
 from quayside.reports.order_lines import lines_of
 from quayside.schemas import CONSTRAINTS
@@ -56,7 +58,19 @@ def test_enforcing_constraints_parses_each_line_once(spark, shop_dir):
     parsed = direct_feeds.parse_feed(spark, source, "order_items")
     checked = enforce(parsed, CONSTRAINTS["order_items"], direct_tables(spark, shop_dir))
     plan = final_plan(checked)
-    assert (plan.count("FileScan csv"), plan.count("ReusedExchange")) == (1, 1)
+    assert plan.count("ReusedExchange") == 1
+    assert re.findall("FileScan (csv|text)", plan) == ["text"]
+
+
+def test_a_drilldown_filters_the_catalogue_before_any_shuffle(spark, shop_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        plan = JOBS["order_drilldown"](spark, shop_dir)._jdf.queryExecution().executedPlan()
+    assert re.findall(r"(\w+Join) \[productid.*LeftSemi", plan.toString()) == ["BroadcastHashJoin"]
+
+
+def test_the_audit_flags_a_table_in_one_scan_and_tests_each_date_once(spark, shop_dir):
+    plan = final_plan(audit.flagged_values(bronze_tables(spark, shop_dir)))
+    assert (plan.count("FileScan"), plan.count("RLIKE")) == (4, 5)
 
 
 def with_hot_key(tables, table, key, value):
@@ -117,6 +131,13 @@ SKEWED_JOBS = {
         lambda *source: with_hot_key(direct_tables(*source), "order_items", "productid", "P0001"),
         lambda t: lines_of(t.order_items, t.orders.hint("broadcast"), t.products).distinct(),
     ),
+    "track records of the models": (
+        lambda *source: with_hot_key(direct_tables(*source), "orders", "shippingcity", "Aba"),
+        lambda t: features.with_track_records(
+            features.split_in_time(t.orders, F.lit(1), SCORING_START),
+            ["shippingcity", "shippingmethod"],
+        ),
+    ),
     "scorecard": (orders_of_one_customer(direct_tables), suppliers.supplier_scorecard),
     "cancel gap": (
         orders_of_one_customer(direct_tables),
