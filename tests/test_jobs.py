@@ -1,5 +1,6 @@
 """Every job against its SQL definition, on realistic, odd and empty tables."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -17,18 +18,35 @@ FORBIDDEN_OPERATORS = ("EvalPython", "InPandas", "CartesianProduct", "BroadcastN
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, shop_dir, odd_dir, empty_dir):
-    """The selected jobs' columns, rows and plans. They are small, so several run at a time."""
+    """The selected jobs' columns, rows and plans. They are small, so several run at a time.
+
+    On the odd tables, the plans include those of every table that a job writes on its way.
+    """
     folders = {"shop_dir": shop_dir, "odd_dir": odd_dir, "empty_dir": empty_dir}
 
+    frame_class, written = type(spark.range(0)), defaultdict(list)
+
+    def plan_of(result):
+        return result._jdf.queryExecution().sparkPlan().toString()
+
+    def recording_write(result, write=frame_class.write.fget):
+        # Local properties pass to the threads that a job starts.
+        if name := spark.sparkContext.getLocalProperty("recorded.job"):
+            written[name].append(plan_of(result))
+        return write(result)
+
     def run(name, data):
+        spark.sparkContext.setLocalProperty("recorded.job", name if data == "odd_dir" else None)
         result = JOBS[name](spark, folders[data])
-        return result.columns, bag(result), result._jdf.queryExecution().sparkPlan().toString()
+        return result.columns, bag(result), "".join([plan_of(result), *written[name]])
 
     own_tests = [item for item in request.session.items if "outcomes" in item.fixturenames]
     cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in own_tests]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_class, "write", property(recording_write))
+        yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
