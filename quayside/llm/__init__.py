@@ -1,6 +1,6 @@
 """Preparing a text corpus for training language models.
 
-The operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. They read only
-the columns that they name, so other columns never clash with theirs. A null text counts as empty,
-and every text is processed whole. Nothing else in the library depends on this package.
+The operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. They read
+only the columns that they name, so other columns never clash with theirs. A null text counts as
+empty, and every text is processed whole. Nothing else in the library depends on this package.
 """

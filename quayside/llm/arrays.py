@@ -68,7 +68,7 @@ def grouped(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def lower_bounds(
     values: np.ndarray, low: np.ndarray, high: np.ndarray, targets: np.ndarray
 ) -> np.ndarray:
-    """Binary searches, side by side: where each target belongs in its sorted ``values[low:high]``."""
+    """Where each target belongs in its sorted ``values[low:high]``, by parallel binary search."""
     found = low.astype(np.int64)
     for bit in reversed(range(int((high - low).max(initial=0)).bit_length())):
         probes = found + ((1 << bit) - 1)

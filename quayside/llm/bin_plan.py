@@ -47,10 +47,10 @@ class _FreeItems:
 
     def pair_exceeds(self, size: int, room: int, besides: tuple[int, ...]) -> bool:
         """Whether two items fit the room that are together larger than ``size``."""
-        larger_ones = self.sizes[bisect_right(self.sizes, size // 2) : bisect_left(self.sizes, room)]
+        larger = self.sizes[bisect_right(self.sizes, size // 2) : bisect_left(self.sizes, room)]
         return any(
             first + self.largest(room - first, (*besides, first)) > size
-            for first in reversed(larger_ones)
+            for first in reversed(larger)
             if self.counts[first] > besides.count(first)
         )
 

@@ -120,7 +120,8 @@ def _findings(benchmark: DataFrame, window: int, shard_bytes: int) -> Column:
         raise ValueError("A window has at least one word.")
     items = benchmark.select(F.col("item_id").cast("string"), whole_text()).hint("rebalance")
     item_files = [unquote(uri) for uri in materialize(items, "benchmark").inputFiles()]
-    return per_text(whole_text(), partial(_search_shard, item_files, window), _FINDINGS, shard_bytes)
+    search = partial(_search_shard, item_files, window)
+    return per_text(whole_text(), search, _FINDINGS, shard_bytes)
 
 
 def find_contamination(
@@ -138,7 +139,8 @@ def find_contamination(
     Every input row gives one row, even if it is repeated or has no id. A null text has no words.
     Items that share an id, null included, count as one. An empty benchmark matches nothing.
     """
-    found = documents.select(document_id(), _findings(benchmark, window, shard_bytes).alias("found"))
+    findings = _findings(benchmark, window, shard_bytes)
+    found = documents.select(document_id(), findings.alias("found"))
     return found.select("doc_id", "found.*").withColumn("matches", F.sort_array("matches"))
 
 

@@ -59,7 +59,8 @@ def _chunks(documents: DataFrame, hash_bits: int) -> DataFrame:
         content_defined_chunks(F.col("text")).alias("chunks"),
     )
     # The outer form keeps Spark from cutting every text twice, to see first if it has any chunk.
-    chunks = cut.select("doc_id", "text_sha256", F.posexplode_outer("chunks").alias("place", "chunk"))
+    numbered = F.posexplode_outer("chunks").alias("place", "chunk")
+    chunks = cut.select("doc_id", "text_sha256", numbered)
     return chunks.withColumn("hash", F.shiftrightunsigned(F.xxhash64("chunk"), 64 - hash_bits))
 
 
@@ -73,7 +74,8 @@ def _collisions(chunks: DataFrame) -> DataFrame:
 def chunk_recipes(documents: DataFrame, hash_bits: int = 64) -> DataFrame:
     """``doc_id``, ``text_sha256`` and a ``recipe`` that is equal exactly if the texts are.
 
-    Fewer ``hash_bits`` only lengthen the list of collisions, which is otherwise almost always empty.
+    Fewer ``hash_bits`` only lengthen the list of collisions, which is otherwise almost always
+    empty.
     """
     chunks = _chunks(documents, hash_bits)
     collisions = materialize(_collisions(chunks), "chunk-collisions")

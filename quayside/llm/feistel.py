@@ -1,8 +1,8 @@
 """A keyed permutation of the numbers below any size, computed for each number by itself.
 
-Follows Black and Rogaway, "Ciphers with arbitrary finite domains" (2002). A Feistel network permutes
-the numbers of an even bit width, and a result beyond the size is sent through again until it falls
-inside. It shuffles well but is no encryption.
+Follows Black and Rogaway, "Ciphers with arbitrary finite domains" (2002). A Feistel network
+permutes the numbers of an even bit width, and a result beyond the size is sent through again until
+it falls inside. It shuffles well but is no encryption.
 """
 
 import hashlib

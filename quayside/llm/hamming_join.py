@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm import hamming_plan
@@ -49,7 +49,10 @@ def _bit_pairs(fingerprints: np.ndarray) -> np.ndarray:
     return np.append(bits.T @ bits, len(bits)).astype(np.int64)
 
 
-def _estimates(fingerprints: DataFrame, distance: int, partitions: int | None) -> CandidateEstimates:
+def _estimates(
+    fingerprints: DataFrame, distance: int, partitions: int | None
+) -> CandidateEstimates:
+    """Group correlated bits into partitions and slices, and count the values of each slice."""
     sums = _sum_over(fingerprints, BITS * BITS + 1, _bit_pairs)
     both_set, total = sums[:-1].reshape(BITS, BITS), int(sums[-1])
     related = hamming_plan.correlations(both_set, total)
@@ -87,7 +90,8 @@ def _entries(fingerprints: DataFrame, estimates: CandidateEstimates) -> DataFram
             }
             yield pa.record_batch(columns)
 
-    return map_batches(fingerprints, spread, "fingerprint long, partition int, key long, threshold int")
+    schema = "fingerprint long, partition int, key long, threshold int"
+    return map_batches(fingerprints, spread, schema)
 
 
 def _probes(entries: DataFrame, partitions: list[Bits]) -> DataFrame:
@@ -118,7 +122,7 @@ def _meeting_halfway(queries: DataFrame, entries: DataFrame, distance: int) -> D
     """
 
     def ball(rows: DataFrame, radius: int) -> DataFrame:
-        flip: Column = F.explode(array_literal(flips(range(BITS), radius), "long"))
+        flip = F.explode(array_literal(flips(range(BITS), radius), "long"))
         near = rows.select("fingerprint").distinct().withColumn("flip", flip)
         return near.withColumn("midpoint", F.col("fingerprint").bitwiseXOR(F.col("flip")))
 

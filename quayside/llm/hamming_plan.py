@@ -118,7 +118,7 @@ def choose_partitions(both_set: np.ndarray, total: int, distance: int) -> list[B
 
 
 def distance_shares(histogram: np.ndarray, distance: int) -> np.ndarray:
-    """For each distance up to the given one and each value, the share of the counts that far off."""
+    """By distance, up to the given one, and by value: the share of the counts that far off."""
     values, shares = np.arange(len(histogram)), np.zeros((distance + 1, len(histogram)))
     shares[0] = histogram / max(histogram.sum(), 1)
     for bit in range(len(histogram).bit_length() - 1):
@@ -128,7 +128,7 @@ def distance_shares(histogram: np.ndarray, distance: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CandidateEstimates:
-    """Estimates from exact histograms of each partition's slices, which are taken as independent."""
+    """Estimates from exact histograms of each partition's slices, taken as independent."""
 
     total: int
     slices: list[list[Bits]]

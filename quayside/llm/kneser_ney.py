@@ -73,7 +73,7 @@ class Counts:
         return cls(columns[:order], columns[order:]).summed()
 
     def blocks(self, shards: np.ndarray) -> Iterator[tuple[int, bytes]]:
-        """A packed block for each of the rows' shards. First words are sorted and stored as gaps."""
+        """A packed block for each of the rows' shards. Sorted first words are stored as gaps."""
         by_word = np.argsort(self.words[0])
         for shard, places in grouped(narrow(shards)[by_word]):
             rows = by_word[places]

@@ -3,8 +3,8 @@
 After Lui, Lau and Baldwin, "Automatic detection and language identification of multilingual
 documents" (2014). Each word is taken to come from one language, with a likelihood given by its byte
 n-grams. Expectation-maximisation estimates the languages' proportions in a document, and a language
-joins the document's set only if it raises the likelihood by more than a penalty. One more component,
-to which all n-grams are alike, takes the words of languages that were never learned.
+joins the document's set only if it raises the likelihood by more than a penalty. One more
+component, to which all n-grams are alike, takes the words of languages that were never learned.
 """
 
 import math
@@ -111,7 +111,8 @@ def train_language_profiles(labelled: DataFrame) -> LanguageProfiles:
         raise ValueError(f"At most {MAX_LANGUAGES} languages can be learned.")
     counted = map_batches(texts, _count_ngrams, "lang string, bucket long, uses double")
     totals = counted.groupBy("lang", "bucket").agg(F.sum("uses").alias("uses"))
-    by_language = totals.groupBy("lang").agg(F.collect_list(F.struct("bucket", "uses")).alias("all"))
+    every_bucket = F.collect_list(F.struct("bucket", "uses"))
+    by_language = totals.groupBy("lang").agg(every_bucket.alias("all"))
     stored = materialize(by_language.select("lang", "all.bucket", "all.uses"), "ngram-counts")
 
     profiles = {}

@@ -211,9 +211,10 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """How likely the model finds each whole text. Nothing is shuffled.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score`` (the
-    log10 probability by add-one unigrams, as a yardstick), ``score`` (the model's log10 probability)
-    and ``perplexity``. Every input row gives one row, even if it is repeated or has no id. A null or
-    empty text is one end mark. A model of no text at all gives every text the probability 1.
+    log10 probability by add-one unigrams, as a yardstick), ``score`` (the model's log10
+    probability) and ``perplexity``. Every input row gives one row, even if it is repeated or has no
+    id. A null or empty text is one end mark. A model of no text at all gives every text the
+    probability 1.
     """
     fields = "n_tokens long, n_known long, base_score double, score double"
     scores = per_text(whole_text(), partial(_score_block, model), fields, 2 * MEGABYTE)

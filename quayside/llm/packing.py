@@ -104,8 +104,8 @@ def pack_documents(
     ids), the ``ids`` themselves on request, ``sequence_id`` and the gapless ``offset`` there.
 
     A null or empty text is one piece that holds ``end_id``. Every row is packed, even if it is
-    repeated or has no id. Pieces of equal length are placed in the order of their ids, so the result
-    does not depend on the partitioning. No documents give no pieces.
+    repeated or has no id. Pieces of equal length are placed in the order of their ids, so the
+    result does not depend on the partitioning. No documents give no pieces.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one id.")

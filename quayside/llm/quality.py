@@ -1,9 +1,9 @@
 """A quality filter: documents that a model of trusted text finds too surprising are rejected.
 
-The model is an interpolated modified Kneser-Ney model whose counts stay in a table. They are sharded
-by the last word of the context, so one shard holds all that a token needs above the unigrams and a
-single join scores it. That join is striped by input partition, each stripe meeting its own copy of
-the shard, so a frequent word never gathers the corpus in one task.
+The model is an interpolated modified Kneser-Ney model whose counts stay in a table. They are
+sharded by the last word of the context, so one shard holds all that a token needs above the
+unigrams and a single join scores it. That join is striped by input partition, each stripe meeting
+its own copy of the shard, so a frequent word never gathers the corpus in one task.
 """
 
 from collections.abc import Iterator
@@ -246,8 +246,9 @@ def with_thresholds(scored: DataFrame, keep_quantile: float) -> DataFrame:
     """Judge rows with a ``lang``, a ``perplexity`` and a flag ``calibrates`` by their language.
 
     ``threshold`` is the quantile of the language's calibrating rows, or of all its rows if it has
-    none, rounded up by at most a quarter of a percent. ``bucket`` is the third of all the language's
-    rows that a row lies in: head, middle or tail. Only histograms are sorted, never a language.
+    none, rounded up by at most a quarter of a percent. ``bucket`` is the third of all the
+    language's rows that a row lies in: head, middle or tail. Only histograms are sorted, never a
+    language.
     """
     binned = scored.withColumn("bin", F.floor(F.log10("perplexity") * _BINS_PER_DECADE))
     histogram = binned.groupBy("lang", "bin").agg(

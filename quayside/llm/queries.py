@@ -49,7 +49,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.classify_quality(_table(spark, data_dir), trusted)
 
 
-def training_sequences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def training_sequences(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write all documents as shuffled binary sequences, and list where each sequence is."""
     return training_order.write_training_order(_table(spark, data_dir), output_dir)
 
@@ -59,6 +61,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     benchmark = _table(spark, data_dir, "benchmark")
     found = decontamination.find_contamination(_table(spark, data_dir), benchmark)
     longest = F.array_max("matches.length")
+    starts = F.filter("matches", lambda match: match["length"] == longest)["start"]
     return found.select(
         "doc_id",
         "n_words",
@@ -67,7 +70,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "matches.item_id"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
         F.zeroifnull(longest).alias("longest_match"),
-        F.array_min(F.filter("matches", lambda m: m.length == longest).start).alias("longest_start"),
+        F.array_min(starts).alias("longest_start"),
     )
 
 

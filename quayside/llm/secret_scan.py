@@ -29,15 +29,17 @@ _CLASS_WEIGHT = 0.25
 _CODE_WORDS = """
     abstract account add api application array async auth base64 buffer build cache callback check
     class client component config connection context controller count create data database default
-    delete error event exception factory field file filter format function get handler helper http id
-    index init input instance int32 interface item json key length list load local log manager map
-    max message method model module name node number object options output page parse path process
-    property query read request resource response result select server service session set sha256 size
-    source state status stream string system table test time type update url user utf8 util v1 v2
-    value view window with write x86 xml 01 10 2024
+    delete error event exception factory field file filter format function get handler helper http
+    id index init input instance int32 interface item json key length list load local log manager
+    map max message method model module name node number object options output page parse path
+    process property query read request resource response result select server service session set
+    sha256 size source state status stream string system table test time type update url user utf8
+    util v1 v2 value view window with write x86 xml 01 10 2024
 """.split()
 
-_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 def _assigned_length(value: Column) -> Column:
@@ -115,8 +117,9 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
 def labelled_samples(documents: DataFrame, max_documents: int = 5_000) -> DataFrame:
     """Training samples for a corpus that has none: a dozen from each of ``max_documents`` texts.
 
-    Ordinary samples join two words of the text and two of source code in the usual naming styles, or
-    are placeholders of one repeated character. Random samples are digests of the text in the usual encodings of keys.
+    Ordinary samples join two words of the text and two of source code in the usual naming styles,
+    or are placeholders of one repeated character. Random samples are digests of the text in the
+    usual encodings of keys.
     """
     drawn = documents.select(whole_text(), F.xxhash64(whole_text()).alias("draw"))
     place = F.pmod("draw", F.greatest(F.length("text") - 60, F.lit(1))).cast("int") + 1
@@ -144,8 +147,11 @@ def labelled_samples(documents: DataFrame, max_documents: int = 5_000) -> DataFr
     hexadecimal = F.left("digest", F.lit(24))
     random = [base64, F.translate(base64, "+/", "-_"), F.upper(plain), F.lower(plain)]
     random += [hexadecimal, F.upper(hexadecimal)]
-    samples = [F.struct(sample.alias("sample"), F.lit(False).alias("is_random")) for sample in ordinary]
-    samples += [F.struct(sample.alias("sample"), F.lit(True).alias("is_random")) for sample in random]
+    samples = (
+        F.struct(sample.alias("sample"), F.lit(is_random).alias("is_random"))
+        for is_random, forms in ((False, ordinary), (True, random))
+        for sample in forms
+    )
     return made.select(F.inline(F.array(*samples)))
 
 
@@ -159,11 +165,11 @@ def find_secrets(
 
     The base kinds are values assigned to a password or key (assign), cloud access keys (access) and
     long hexadecimal strings (hex). They are always reported, with the score 1. The kind 'random' is
-    any other token of ``min_length`` characters whose log-likelihood ratio reaches the threshold; its
-    score is that ratio per character. Digits alone are a number, not a secret.
+    any other token of ``min_length`` characters whose log-likelihood ratio reaches the threshold;
+    its score is that ratio per character. Digits alone are a number, not a secret.
 
-    Nothing is shuffled. A null or empty text has no spans. Every input row gives one row, even if it
-    is repeated or has no id. A model trained on no samples adds nothing to the base kinds.
+    Nothing is shuffled. A null or empty text has no spans. Every input row gives one row, even if
+    it is repeated or has no id. A model trained on no samples adds nothing to the base kinds.
     """
 
     def score(token: Column, _: Column) -> Column:

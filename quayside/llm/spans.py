@@ -31,7 +31,7 @@ class Recognizer:
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each element combined with all before it, in a logarithmic number of passes over the array."""
+    """Each element combined with all before it, in a logarithmic number of passes."""
 
     def widen(partial: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)

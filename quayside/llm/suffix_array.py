@@ -1,8 +1,8 @@
 """A suffix array over one shard of word ids, searched for many suffixes side by side.
 
-Built by prefix doubling (Manber and Myers, 1993). A search doubles too: the suffixes that begin with
-two strings in a row are found by one binary search among those that begin with the first. Repetitive
-text therefore costs a logarithmic number of steps, never one for each word of a match.
+Built by prefix doubling (Manber and Myers, 1993). A search doubles too: the suffixes that begin
+with two strings in a row are found by one binary search among those that begin with the first.
+Repetitive text therefore costs a logarithmic number of steps, never one for each word of a match.
 """
 
 from typing import NamedTuple
@@ -26,8 +26,8 @@ class Ranges(NamedTuple):
 class SuffixArray:
     """All suffixes of a text of non-negative ids in sorted order.
 
-    Each document must end in an id that occurs nowhere else, so that no match runs on into the next.
-    ``positions`` gives the start of the suffix of each rank, and ``ranks`` is its inverse.
+    Each document must end in an id that occurs nowhere else, so that no match runs on into the
+    next. ``positions`` gives the start of the suffix of each rank, and ``ranks`` is its inverse.
     """
 
     def __init__(self, text: np.ndarray):
@@ -43,7 +43,7 @@ class SuffixArray:
             tied, depth = self._rank(tied, keys[order]), 2 * depth
 
     def _rank(self, places: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """Give suffixes with equal sorted keys the rank of the first. Return the places still tied."""
+        """Give suffixes with equal keys the rank of the first, and return the places still tied."""
         starts = run_starts(keys)
         sizes = np.diff(starts, append=len(keys))
         self.ranks[self.positions[places]] = np.repeat(places[starts], sizes)
@@ -54,7 +54,7 @@ class SuffixArray:
         return Ranges(*(np.searchsorted(self._first_ids, ids, side) for side in ("left", "right")))
 
     def followed_by(self, first: Ranges, lengths: np.ndarray | int, second: Ranges) -> Ranges:
-        """The suffixes that begin with the first string, of the given length, and then the second."""
+        """The suffixes that begin with the first string, of this length, and then the second."""
         low, high = first.low, np.where(second.low < second.high, first.high, first.low)
         bounds = np.stack([low, low])
         targets, lengths = np.stack(second), np.broadcast_to(lengths, low.shape)
@@ -68,7 +68,7 @@ class SuffixArray:
 
 
 class Search:
-    """A search for every suffix of a query, in which a negative id, such as its last, never matches."""
+    """A search for every suffix of a query. Negative ids never match, and the last must be one."""
 
     def __init__(self, index: SuffixArray, query: np.ndarray):
         self.index = index

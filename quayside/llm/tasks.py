@@ -61,7 +61,8 @@ def per_text(
     """A column with one value for each non-null text, computed block by block."""
 
     def by_block(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in _block_slices(texts, block_bytes)])
+        blocks = (texts[rows] for rows in _block_slices(texts, block_bytes))
+        return pa.concat_arrays([compute(block) for block in blocks])
 
     expose_library(SparkSession.active())
     return F.arrow_udf(by_block, result_type)(text)

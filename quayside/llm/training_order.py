@@ -37,7 +37,7 @@ _INDEX = (
 
 @dataclass(frozen=True)
 class Manifest:
-    """All that a reader needs to know. It is written last, so it also marks a folder as complete."""
+    """All that a reader needs to know. It is written last, and so marks a folder as complete."""
 
     tokenizer: str
     id_type: str
@@ -183,9 +183,10 @@ def write_training_order(
 ) -> DataFrame:
     """Write the shards, their ``index`` table and a manifest to an empty folder; return the index.
 
-    The index has one row per sequence: its ``slot``, its ``sequence_id`` before shuffling, ``shard``
-    and ``byte_offset``, ``n_tokens``, the ``ids_crc32`` of its bytes, and the ``doc_ids`` in it with
-    the ``doc_offsets`` at which they begin. Without a folder, the files last for the application.
+    The index has one row per sequence: its ``slot``, its ``sequence_id`` before shuffling,
+    ``shard`` and ``byte_offset``, ``n_tokens``, the ``ids_crc32`` of its bytes, and the ``doc_ids``
+    in it with the ``doc_offsets`` at which they begin. Without a folder, the files last for the
+    application.
 
     ``end_id`` follows every document and pads the one sequence that is not full, so a null or empty
     text is that id alone. Every row is written, even if it is repeated. Rows without an id come

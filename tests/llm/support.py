@@ -13,8 +13,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
-    "row place hash chunk recipe kept keep score spans found verdict fingerprint group count length "
-    "size ids shard document perplexity component_id offset rank draw"
+    "row place hash chunk recipe kept keep score spans found verdict fingerprint group count "
+    "length size ids shard document perplexity component_id offset rank draw"
 ).split()
 
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)

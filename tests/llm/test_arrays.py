@@ -19,7 +19,8 @@ def test_packed_columns_come_back_unchanged(rows):
 
 def test_blocks_hold_every_row_once_and_never_cut_a_text():
     texts = ["", "a" * 500, "bc", "", "d" * 30, "e" * 30, "f" * 30, "g"]
-    blocks = [block["text"].to_pylist() for block in text_blocks([pa.record_batch({"text": texts})], 64)]
+    batches = [pa.record_batch({"text": texts})]
+    blocks = [block["text"].to_pylist() for block in text_blocks(batches, 64)]
     assert sum(blocks, []) == texts
     assert all(sum(map(len, block[1:])) <= 64 for block in blocks)
 

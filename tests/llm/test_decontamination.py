@@ -15,7 +15,7 @@ ITEMS = "item_id long, text string, found string"
 
 
 def common(first, second):
-    return next((i for i, (a, b) in enumerate(zip(first, second)) if a != b), min(len(first), len(second)))
+    return [*(a == b for a, b in zip(first, second)), False].index(False)
 
 
 def brute_force(text, items, window):
@@ -46,7 +46,8 @@ def test_suffixes_are_sorted_and_longest_matches_found(alphabet):
     for start, length, low, high in zip(starts, lengths, *found, strict=True):
         agreeing = [common(query[start:], text[place:]) for place in range(len(text))]
         assert length == max(agreeing)
-        assert sorted(index.positions[low:high]) == [p for p, n in enumerate(agreeing) if n == length]
+        places = [place for place, number in enumerate(agreeing) if number == length]
+        assert sorted(index.positions[low:high]) == places
 
 
 @pytest.mark.parametrize(("window", "shard_bytes"), [(10, 10**6), (4, 300)])

@@ -18,8 +18,8 @@ SENTENCES = [prose(CHANCE, 6) + ".\n" for _ in range(400)]
 def test_chunks_add_up_to_the_text_and_survive_an_insertion(spark):
     whole = "".join(SENTENCES[:120])
     texts = [whole, "A new start. " + whole, "", ".", "\n\r\n", "😀" * 70_000, "same." * 3_000]
-    cut = corpus(spark, list(enumerate(texts))).select(exact_dedup.content_defined_chunks(F.col("text")))
-    chunks = [of_text for (of_text,) in rows(cut)]
+    cut = exact_dedup.content_defined_chunks(F.col("text"))
+    chunks = [of_text for (of_text,) in rows(corpus(spark, list(enumerate(texts))), cut)]
     assert ["".join(of_text) for of_text in chunks] == texts
     assert len(chunks[0]) > 3 and set(chunks[0][1:]) <= set(chunks[1])
     assert len(chunks[-2]) > 1 and len(chunks[-1]) > 1

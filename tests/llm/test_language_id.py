@@ -68,7 +68,8 @@ def test_texts_without_letters_or_in_an_unlearned_script_are_rejected(spark, pro
 
 def test_languages_that_tie_halve_the_score_of_the_first(spark):
     documents = corpus(spark, [(1, "same words", "b"), (2, "same words", "a")])
-    found = language_id.identify_languages(documents, language_id.train_language_profiles(documents))
+    twins = language_id.train_language_profiles(documents)
+    found = language_id.identify_languages(documents, twins)
     assert rows(found, "lang_pred", "score") == [("a", 0.5)] * 2
 
 

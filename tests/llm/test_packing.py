@@ -50,8 +50,8 @@ def listed(plan):
 def test_the_reduction_never_costs_a_bin():
     chance, set_sizes = random.Random(1), Counter()
     for _ in range(1_000):
-        smallest = chance.choice([1, 6, 8])
-        sizes = [chance.randint(smallest, chance.choice([15, 30])) for _ in range(chance.randint(1, 9))]
+        smallest, number = chance.choice([1, 6, 8]), chance.randint(1, 9)
+        sizes = [chance.randint(smallest, chance.choice([15, 30])) for _ in range(number)]
         fixed, rest = reduce_by_dominance(Counter(sizes), 30)
         bins, rest = listed(fixed), list(Counter(rest).elements())
         assert sorted(sum(bins, rest)) == sorted(sizes) and all(sum(b) <= 30 for b in bins)
@@ -64,7 +64,8 @@ def test_the_reduction_can_beat_best_fit_alone():
     counts = Counter([12, 9, 7, 5, 4, 3])
     assert len(listed(best_fit_decreasing(counts, 20))) == 3
     assert listed(plan_bins(counts, 20)) == [[12, 5, 3], [9, 7, 4]]
-    assert listed(reduce_by_dominance({99: 1, 70: 2, 30: 2, 5: 9}, 100)[0]) == [[99], [70, 30], [70, 30]]
+    fixed, rest = reduce_by_dominance({99: 1, 70: 2, 30: 2, 5: 9}, 100)
+    assert (listed(fixed), rest) == ([[99], [70, 30], [70, 30]], {5: 9})
 
 
 def test_grouped_best_fit_fills_bins_as_item_by_item_best_fit_does():

@@ -59,7 +59,8 @@ def test_all_tokens_are_packed_tightly_and_written_in_training_order(spark, shop
     pieces = queries.packed_sequences(spark, shop_dir).collect()
     tokens = sum(row.length for row in pieces)
     assert len({row.sequence_id for row in pieces}) <= tokens // 4096 + 2
-    assert sum(row.n_tokens for row in queries.training_sequences(spark, shop_dir).collect()) == tokens
+    sequences = queries.training_sequences(spark, shop_dir).collect()
+    assert sum(row.n_tokens for row in sequences) == tokens
 
 
 def test_spans_and_fingerprints_are_reported_as_text(spark, tmp_path):

@@ -6,6 +6,7 @@ Every address, number and credential here is made up for the test.
 import random
 import re
 import string
+from functools import partial
 
 import pytest
 
@@ -70,11 +71,12 @@ def find_secrets(spark):
     chance = random.Random(2)
     documents = corpus(spark, [(n, prose(chance, 30)) for n in range(400)] + [(None, None)])
     model = secret_scan.train_randomness_model(secret_scan.labelled_samples(documents))
-    return lambda documents: secret_scan.find_secrets(documents, model)
+    return partial(secret_scan.find_secrets, model=model)
 
 
 def test_base_personal_data_matches_the_plain_patterns(spark):
-    scraps = [*"@..  -+_(😀é\n٣", "a", "x@y.z", "0", "18", "255", "256", "1.2", "0042", "4242", "+44"]
+    scraps = [*"@..  -+_(😀é\n٣", "a", "x@y.z"]
+    scraps += ["0", "18", "255", "256", "1.2", "0042", "4242", "+44"]
     assert_base_spans(spark, personal_data.find_personal_data, PERSONAL, scraps)
 
 
@@ -126,8 +128,9 @@ def test_held_out_random_strings_are_found_and_identifiers_are_not(spark, find_s
 
 def test_the_labels_decide_what_counts_as_random(spark):
     def kinds(samples):
-        model = secret_scan.train_randomness_model(frame(spark, "sample string, is_random boolean", samples))
-        found = found_in(spark, lambda d: secret_scan.find_secrets(d, model), ["klm" * 9, "xyz" * 9])
+        labelled = frame(spark, "sample string, is_random boolean", samples)
+        find = partial(secret_scan.find_secrets, model=secret_scan.train_randomness_model(labelled))
+        found = found_in(spark, find, ["klm" * 9, "xyz" * 9])
         return [[span[0] for span in spans] for spans in found]
 
     odd = [(None, True), ("", False), ("é ü", True), ("xyz" * 900, None)]
