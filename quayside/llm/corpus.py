@@ -39,6 +39,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bounded_sample(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
+    """At most ``limit`` different rows: those whose ``draw``, a 64-bit hash, is smallest.
+
+    Draws that are far too large are dropped first, or every task would send ``limit`` rows to one.
+    """
+    share = min(4 * limit / max(rows.count(), 1), 1)
+    contenders = rows.where(draw <= min(int(share * 2**64) - 2**63, 2**63 - 1))
+    return contenders.distinct().orderBy(draw).limit(limit)
+
+
 def keep_documents(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row for each ``doc_id`` of ``chosen``. The texts cross the network once.
 

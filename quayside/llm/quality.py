@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm import kneser_ney
 from quayside.llm.arrays import grouped, pack, run_starts, starts_of, unpack, word_hashes
-from quayside.llm.corpus import MEGABYTE, document_id, text_bytes, whole_text
+from quayside.llm.corpus import MEGABYTE, bounded_sample, document_id, text_bytes, whole_text
 from quayside.llm.kneser_ney import BLOCK_SCHEMA, FIRST_WORD, START, UNKNOWN, Counts, gram_keys
 from quayside.llm.tasks import map_batches, text_blocks
 from quayside.operators.joins import join_summary, join_summary_null_safe
@@ -288,7 +288,7 @@ def _training_sample(
 ) -> DataFrame:
     """Whole texts of the candidates, taken in a fixed pseudo-random order up to both bounds."""
     draw = F.xxhash64("doc_id", F.lit("sample"))
-    chosen = F.broadcast(candidates.select("doc_id").orderBy(draw).limit(max_documents))
+    chosen = F.broadcast(bounded_sample(candidates.select("doc_id"), draw, max_documents))
     texts = documents.select(document_id(), whole_text()).join(chosen, "doc_id", "left_semi")
     texts = materialize(texts, "trusted-texts")
     sizes = texts.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("size"))

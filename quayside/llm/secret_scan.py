@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.corpus import array_literal, bind, document_id, whole_text
+from quayside.llm.corpus import array_literal, bind, bounded_sample, document_id, whole_text
 from quayside.llm.spans import Recognizer, find_spans
 
 _CLASSES = (ascii_lowercase, ascii_uppercase, digits, "+/_-")
@@ -25,6 +25,7 @@ _CLASS_OF = ["", *(members for members in _CLASSES for _ in members)]
 # The weight of transitions between classes of characters, which carry over to unfamiliar words.
 _CLASS_WEIGHT = 0.25
 
+_EXCERPT_LENGTH = 60
 # Common parts of the names in source code, for corpora that hold little of it.
 _CODE_WORDS = """
     abstract account add api application array async auth base64 buffer build cache callback check
@@ -115,16 +116,16 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
 
 
 def labelled_samples(documents: DataFrame, max_documents: int = 5_000) -> DataFrame:
-    """Training samples for a corpus that has none: a dozen from each of ``max_documents`` texts.
+    """Training samples for a corpus that has none, from at most ``max_documents`` of its texts.
 
     Ordinary samples join two words of the text and two of source code in the usual naming styles,
     or are placeholders of one repeated character. Random samples are digests of the text in the
     usual encodings of keys.
     """
     drawn = documents.select(whole_text(), F.xxhash64(whole_text()).alias("draw"))
-    place = F.pmod("draw", F.greatest(F.length("text") - 60, F.lit(1))).cast("int") + 1
-    excerpts = drawn.select("draw", F.substr("text", place, F.lit(60)).alias("excerpt"))
-    excerpts = excerpts.orderBy("draw").limit(max_documents).distinct()
+    place = F.pmod("draw", F.greatest(F.length("text") - _EXCERPT_LENGTH, F.lit(1))).cast("int")
+    excerpt = F.substr("text", place + 1, F.lit(_EXCERPT_LENGTH)).alias("excerpt")
+    excerpts = bounded_sample(drawn.select("draw", excerpt), F.col("draw"), max_documents)
 
     def code_word(salt: int) -> Column:
         choice = F.pmod(F.xxhash64("draw", F.lit(salt)), F.lit(len(_CODE_WORDS))).cast("int")

@@ -28,7 +28,7 @@ def test_chunks_add_up_to_the_text_and_survive_an_insertion(spark):
 @pytest.mark.parametrize("hash_bits", [64, 1])
 def test_groups_are_those_of_equal_texts_even_if_hashes_collide(spark, hash_bits):
     long_text = "".join(SENTENCES) * 30
-    texts = [None, "", " ", "Été", "été", "ÉTé", "a.b", "A.B", "a.b\n", "b.a", "K", "k", "a\0"]
+    texts = [None, "", " ", "Été", "été", "ÉTé", "a.b", "A.B", "a.b\n", "b.a", "\u212a", "k", "a\0"]
     texts += [long_text, long_text + "!", long_text.replace("ka", "KA"), *["hot"] * 200]
     texts += ["".join(CHANCE.sample(SENTENCES[:3], 3)) for _ in range(30)]
     groups = defaultdict(list)

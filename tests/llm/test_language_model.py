@@ -12,7 +12,7 @@ from tests.support import rows
 
 CHANCE = random.Random(3)
 TRAINING = [prose(CHANCE, CHANCE.randint(1, 150)) for _ in range(60)]
-TRAINING += [None, "", "KA ka\tKa\x0bÉ é ka", *TRAINING[:3], "ka " * 3_000]
+TRAINING += [None, "", "KA ka\tKa\x0bÉ é\u00a0ka", *TRAINING[:3], "ka " * 3_000]
 UNSEEN = [prose(CHANCE, 80), "never seen words", " \n ", prose(CHANCE, 60_000)]
 
 

@@ -81,7 +81,7 @@ def test_base_personal_data_matches_the_plain_patterns(spark):
 
 
 def test_base_secrets_match_the_plain_patterns(spark, find_secrets):
-    scraps = [*"=: \"'😀\n", "token", "ToKen=", "toKen=", "Api_Key", "passwd:", "secret", "AKIA"]
+    scraps = [*"=: \"'😀\n", "token", "ToKen=", "to\u212aen=", "Api_Key", "passwd:", "secret", "AKIA"]
     scraps += ["AKIA", "Q7ZX4M2", "deadbeef", "01234"]
     assert_base_spans(spark, find_secrets, SECRET, scraps)
 

@@ -37,7 +37,8 @@ def test_the_allocation_is_the_cheapest_valid_one(partitions, distance):
 
 def test_correlated_bits_share_a_partition():
     chance = np.random.default_rng(2)
-    bits = (chance.random((3_000, 4)) < 0.5)[:, np.arange(64) % 4] ^ (chance.random((3_000, 64)) < 0.2)
+    bits = (chance.random((3_000, 4)) < 0.5)[:, np.arange(64) % 4]
+    bits ^= chance.random(bits.shape) < 0.2
     related = hamming_plan.correlations(bits.T.astype(float) @ bits, len(bits))
     groups = hamming_plan.group_bits(related, range(64), 4)
     assert sorted(groups) == [tuple(range(first, 64, 4)) for first in range(4)]
@@ -54,13 +55,15 @@ def test_a_fingerprint_avoids_the_partition_in_which_it_is_common():
     skewed[0] = 10**6
     slices = [tuple(range(first, first + 12)) for first in (0, 12, 24)]
     shares = [hamming_plan.distance_shares(histogram, 2) for histogram in (skewed, even, even)]
-    estimates = hamming_plan.CandidateEstimates(10**5, [[s] for s in slices], dict(zip(slices, shares)))
+    partitions = [[bits] for bits in slices]
+    estimates = hamming_plan.CandidateEstimates(10**5, partitions, dict(zip(slices, shares)))
     common, rare = estimates.thresholds(np.array([0, 0b111])).tolist()
     assert common[0] == -1 and sorted(common) == [-1, 0, 1] and rare == [0, 0, 0]
 
 
 @pytest.mark.parametrize(
-    ("distance", "partitions", "bucket_limit"), [(2, None, 512), (2, 2, 5), (3, None, 20), (0, None, 9)]
+    ("distance", "partitions", "bucket_limit"),
+    [(2, None, 512), (2, 2, 5), (3, None, 20), (0, None, 9)],
 )
 def test_pairs_match_brute_force(spark, distance, partitions, bucket_limit):
     chance = random.Random(distance)
@@ -77,7 +80,8 @@ def test_pairs_match_brute_force(spark, distance, partitions, bucket_limit):
 
 def test_groups_follow_chains_of_links(spark):
     chance = random.Random(9)
-    texts = [None, "", " \t", "One", "one two", "ONE\ntwo", "a b c d", "É é é", prose(chance, 70_000)]
+    texts = [None, "", " \t", "One", "one two", "ONE\ntwo", "a b c d", "É é\u00a0é"]
+    texts.append(prose(chance, 70_000))
     words = prose(chance, 600).split()
     for _ in range(60):
         words[chance.randrange(len(words))] = prose(chance, 1)

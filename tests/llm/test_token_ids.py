@@ -11,8 +11,8 @@ from quayside.llm import token_ids
 
 # Made-up scraps that are awkward for normalizing and splitting.
 SCRAPS = [
-    *("The", "don't", "'s", "ΟΔΟΣ", "İ", "e", "́", "̸", "12", "...", "😀", "中文", "\x00"),
-    *(" ", " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x85", " ", " ", "<|endoftext|>"),
+    *("The", "don't", "'s", "ΟΔΟΣ", "İ", "e", "\u0301", "\u0338", "12", "...", "😀", "中文", "\x00"),
+    *(" ", " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x85", "\u00a0", "\u2003", "<|endoftext|>"),
 ]
 
 
@@ -22,11 +22,13 @@ def test_ids_are_those_of_the_tokenizer(monkeypatch, name, cache_bytes):
     monkeypatch.setattr(token_ids, "_CACHE_BYTES", cache_bytes)
     path, chance = token_ids.tokenizer_file(name), random.Random(1)
     tokenizer, encoder = Tokenizer.from_file(path), token_ids.Encoder(path)
-    texts = ["", " ", *("".join(chance.choices(SCRAPS, k=chance.randrange(25))) for _ in range(600))]
+    texts = ["", " "]
+    texts += ["".join(chance.choices(SCRAPS, k=chance.randrange(25))) for _ in range(600)]
+    expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
     for block in (slice(0, 1), slice(1, 2), slice(2, 300), slice(100, 400), slice(0, None)):
         ids, sizes = encoder.encode(pa.array(texts)[block], end_id=1)
         found = [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])]
-        assert found == [[*tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in texts[block]]
+        assert found == expected[block]
 
 
 def test_a_missing_folder_is_explained(monkeypatch):

@@ -15,7 +15,8 @@ from tests.support import rows
 
 LAYOUT = {"key": "epoch 1", "sequence_length": 32, "sequences_per_shard": 300}
 CHANCE = random.Random(4)
-RECORDS = [(None, "no id"), (1, None), (2, ""), (3, "twice"), (3, "twice"), (4, prose(CHANCE, 20_000))]
+RECORDS = [(None, "no id"), (1, None), (2, ""), (3, "twice"), (3, "twice")]
+RECORDS += [(4, prose(CHANCE, 20_000))]
 RECORDS += [(n, prose(CHANCE, CHANCE.randint(1, 40))) for n in range(5, 90)]
 
 
@@ -70,7 +71,10 @@ def test_reading_resumes_at_any_slot(written):
 
 def test_the_bytes_do_not_depend_on_the_partitioning(spark, written, tmp_path):
     write_training_order(corpus(spark, RECORDS[::-1]).repartition(7), str(tmp_path), **LAYOUT)
-    first, second = ({p.name: p.read_bytes() for p in d.glob("*.bin")} for d in (written[0], tmp_path))
+    first, second = (
+        {shard.name: shard.read_bytes() for shard in folder.glob("*.bin")}
+        for folder in (written[0], tmp_path)
+    )
     assert first == second and len(first) > 3
 
 
