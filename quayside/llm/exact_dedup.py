@@ -60,7 +60,7 @@ def _chunks(documents: DataFrame, hash_bits: int) -> DataFrame:
     )
     # The outer form keeps Spark from cutting every text twice, to see first if it has any chunk.
     numbered = F.posexplode_outer("chunks").alias("place", "chunk")
-    chunks = cut.select("doc_id", "text_sha256", numbered)
+    chunks = cut.select("doc_id", "text_sha256", F.spark_partition_id().alias("task"), numbered)
     return chunks.withColumn("hash", F.shiftrightunsigned(F.xxhash64("chunk"), 64 - hash_bits))
 
 
@@ -82,15 +82,20 @@ def chunk_recipes(documents: DataFrame, hash_bits: int = 64) -> DataFrame:
     verified = chunks.join(collisions, ["hash", "chunk"], "left")
     identifier = F.struct("hash", F.coalesce("variant", F.lit(0)).alias("variant")).alias("id")
     steps = F.sort_array(F.collect_set(F.struct("place", identifier)))
-    return verified.groupBy("doc_id", "text_sha256").agg(steps["id"].alias("recipe"))
+    # Repeated rows cannot be told apart, so each task's are merged, counted and then restored.
+    merged = verified.groupBy("doc_id", "text_sha256", "task").agg(
+        steps["id"].alias("recipe"), F.count_if(F.col("place") == 0).alias("rows")
+    )
+    restored = merged.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+    return restored.select("doc_id", "text_sha256", "recipe")
 
 
 def find_exact_duplicates(documents: DataFrame, hash_bits: int = 64) -> DataFrame:
     """Group the texts that are identical once A-Z is in lower case. The largest id of each stays.
 
-    Returns for every document ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the
-    ``text_sha256`` of the normalized text. A null text equals the empty one. Rows with the same id
-    and equal texts are one document, listed and counted once. A null id is smaller than any other.
+    Returns for every row ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the
+    ``text_sha256`` of the normalized text. A null text equals the empty one. Repeated rows are
+    each listed and counted, and share their verdict. A null id is smaller than any other.
     """
     recipes = materialize(chunk_recipes(documents, hash_bits), "recipes")
     groups = recipes.groupBy("recipe").agg(

@@ -47,9 +47,8 @@ def test_repeated_rows_and_missing_ids(spark):
     records = [(1, "a"), (2, "A", "en"), (2, "A", "en"), (None, "a"), (None, "b"), (3, None)]
     documents = corpus(spark, records)
     found = exact_dedup.find_exact_duplicates(documents).drop("text_sha256")
-    assert bag(found) == bag(
-        [(1, 2, 3, False), (2, 2, 3, True), (None, 2, 3, False), (None, None, 1, True), (3, 3, 1, True)]
-    )
+    of_a = [(1, 2, 4, False), (2, 2, 4, True), (2, 2, 4, True), (None, 2, 4, False)]
+    assert bag(found) == bag([*of_a, (None, None, 1, True), (3, 3, 1, True)])
     kept = exact_dedup.remove_exact_duplicates(documents)
     assert kept.columns == documents.columns
     assert bag(kept) == bag(corpus(spark, [(2, "A", "en"), (3, None)]))
