@@ -168,7 +168,8 @@ def _write_shards(fragments: DataFrame, folder: str, manifest: Manifest) -> Data
         return pa.table(columns)
 
     # The slots are dense, so the ranges are known without sampling the data.
-    by_range = fragments.repartitionById(max(manifest.shards, 1), "shard")
+    partitions = max(min(manifest.shards, shuffle_partitions(fragments)), 1)
+    by_range = fragments.repartitionById(partitions, "shard")
     return by_range.groupBy("shard").applyInArrow(write, _INDEX)
 
 
