@@ -94,10 +94,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_model_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each document's log probability by a trigram model of six documents in seven."""
     documents, held_out = _table(spark, data_dir), _held_out(folds=7, fold=2)
-    model = language_model.train_language_model(documents.where(~held_out))
+    model = language_model.train_language_model(documents.where(~held_out), folder=output_dir)
     return language_model.score_documents(documents, model).select(
         "doc_id",
         held_out,

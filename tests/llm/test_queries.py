@@ -6,6 +6,8 @@ import zlib
 import pytest
 
 from quayside.llm import definitions, queries
+from quayside.llm.__main__ import main
+from quayside.llm.training_order import read_sequences
 from tests.llm.support import DOCUMENTS
 from tests.support import bag, frame, rows, sql_rows
 
@@ -80,3 +82,13 @@ def test_spans_and_fingerprints_are_reported_as_text(spark, tmp_path):
         (2, 0, 0, 0, *report("")),
     ]
     assert (2, "0" * 16, 2) in rows(queries.near_duplicate_groups(spark, str(tmp_path)))
+
+
+def test_the_command_line_keeps_shards_where_it_is_told(spark, tmp_path):
+    frame(spark, DOCUMENTS, [(1, "a b")]).write.parquet(str(tmp_path / "documents.parquet"))
+    folders = ["--data", str(tmp_path), "--store", f"{tmp_path}/shards"]
+    main(["training_sequences", *folders, "--output", f"{tmp_path}/index"])
+    assert rows(spark.read.parquet(f"{tmp_path}/index"), "n_tokens") == [(3,)]
+    assert [len(ids) for ids in read_sequences(f"{tmp_path}/shards")] == [2048]
+    with pytest.raises(SystemExit):
+        main(["secret_spans", *folders])
