@@ -125,6 +125,11 @@ def train_language_profiles(labelled: DataFrame) -> LanguageProfiles:
     return LanguageProfiles(languages, labelled.sparkSession.sparkContext.broadcast(weights))
 
 
+def _relative(logs: np.ndarray) -> np.ndarray:
+    """Each row's log likelihoods against its best, kept from underflowing when exponentiated."""
+    return np.maximum(logs - logs.max(axis=1, keepdims=True), -100.0, dtype=float)
+
+
 def fit_proportions(likelihoods: np.ndarray) -> tuple[np.ndarray, float]:
     """The most likely mixture of the columns for all rows, and its log likelihood."""
     rows, columns = likelihoods.shape
@@ -142,7 +147,7 @@ def select_mixture(logs: np.ndarray, penalty: float) -> np.ndarray:
     Starting from the best single column, the others are tried in the order of their proportions in
     the mixture of all, whose likelihood also tells when no further one can pay.
     """
-    logs = np.maximum(logs - logs.max(axis=1, keepdims=True), -100.0, dtype=float)
+    logs = _relative(logs)
     likelihoods, alone = np.exp(logs), logs.sum(axis=0)
     unrestricted, ceiling = fit_proportions(likelihoods)
     chosen, shares, reached = [int(alone.argmax())], np.ones(1), alone.max()
@@ -158,10 +163,12 @@ def select_mixture(logs: np.ndarray, penalty: float) -> np.ndarray:
 
 def _verdict(logs: np.ndarray, languages: list[str], penalty: float) -> tuple:
     shares = select_mixture(logs, penalty * math.log(len(logs) + 1))
-    alone = logs[:, :-1].sum(axis=0, dtype=float)
-    best = max(range(len(languages)), key=lambda language: (shares[language], alone[language]))
-    # A short text may fit a language outside its set almost as well.
-    odds_against = np.exp(np.minimum(alone - alone[best], 0))[shares[:-1] == 0].sum()
+    learned = logs[:, :-1]
+    best = int(shares[:-1].argmax() if shares[:-1].any() else learned.sum(axis=0).argmax())
+    # The words put down to the best language may fit one outside the set almost as well.
+    joint = np.exp(_relative(logs)) * shares
+    fits = (joint[:, best] / joint.sum(axis=1)) @ learned
+    odds_against = np.exp(np.minimum(fits - fits[best], 0))[shares[:-1] == 0].sum()
     names = [*languages, UNDETERMINED]
     mixture = [(names[i], shares[i]) for i in np.argsort(-shares, kind="stable") if shares[i]]
     return languages[best], min(shares[best], 1.0) / (1 + odds_against), mixture

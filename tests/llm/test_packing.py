@@ -63,7 +63,7 @@ def test_the_reduction_never_costs_a_bin():
 def test_the_reduction_can_beat_best_fit_alone():
     counts = Counter([12, 9, 7, 5, 4, 3])
     assert len(listed(best_fit_decreasing(counts, 20))) == 3
-    assert listed(plan_bins(counts, 20)) == [[12, 5, 3], [9, 7, 4]]
+    assert sorted(map(sorted, listed(plan_bins(counts, 20)))) == [[3, 5, 12], [4, 7, 9]]
     fixed, rest = reduce_by_dominance({99: 1, 70: 2, 30: 2, 5: 9}, 100)
     assert (listed(fixed), rest) == ([[99], [70, 30], [70, 30]], {5: 9})
 
