@@ -144,20 +144,21 @@ def fit_proportions(likelihoods: np.ndarray) -> tuple[np.ndarray, float]:
 def select_mixture(logs: np.ndarray, penalty: float) -> np.ndarray:
     """The columns' proportions, which are zero for those that do not earn their penalty.
 
-    Starting from the best single column, the others are tried in the order of their proportions in
-    the mixture of all, whose likelihood also tells when no further one can pay.
+    The best single column competes with the two, three and more columns that are largest in the
+    mixture of all, whose likelihood also tells when no larger set can pay.
     """
     logs = _relative(logs)
     likelihoods, alone = np.exp(logs), logs.sum(axis=0)
     unrestricted, ceiling = fit_proportions(likelihoods)
-    chosen, shares, reached = [int(alone.argmax())], np.ones(1), alone.max()
-    for candidate in np.argsort(-unrestricted, kind="stable").tolist():
-        if ceiling - reached <= penalty:
+    ranking = np.argsort(-unrestricted, kind="stable")
+    chosen, shares, best_fit = [alone.argmax()], [1.0], alone.max()
+    for size in range(2, len(ranking) + 1):
+        cost = penalty * (size - 1)
+        if ceiling - cost <= best_fit:
             break
-        if candidate not in chosen:
-            trial, likelihood = fit_proportions(likelihoods[:, [*chosen, candidate]])
-            if likelihood - reached > penalty:
-                chosen, shares, reached = [*chosen, candidate], trial, likelihood
+        trial, likelihood = fit_proportions(likelihoods[:, ranking[:size]])
+        if likelihood - cost > best_fit:
+            chosen, shares, best_fit = ranking[:size], trial, likelihood - cost
     return np.bincount(chosen, shares, logs.shape[1])
 
 

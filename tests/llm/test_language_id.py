@@ -43,6 +43,11 @@ def test_a_language_must_earn_its_penalty():
     assert language_id.select_mixture(logs, 30).tolist() == [1, 0, 0]
 
 
+def test_a_compromise_between_two_languages_is_not_in_their_set():
+    logs = np.array([[0.0, -9.0, -3.0]] * 55 + [[-9.0, 0.0, -3.0]] * 45)
+    assert np.flatnonzero(language_id.select_mixture(logs, 10)).tolist() == [0, 1]
+
+
 def test_sets_and_proportions_of_mixed_documents(spark, profiles):
     recipes = [{"aa": 80}, {"bb": 15}, {"cc": 60_000}, {"aa": 90, "cc": 210}]
     recipes += [{"aa": 100, "bb": 300, "cc": 100}, {"aa": 20_000, "bb": 30_000}]
