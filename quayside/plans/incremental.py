@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.cleansing.orders import clean_orders
+from quayside.concurrency import run_each
 from quayside.defaults import MARKET_CITY
 from quayside.functions.dates import local_time
 from quayside.reports import supplier_counts
@@ -50,9 +51,9 @@ class CurrentOrders:
 
     def apply(self, raw_updates: DataFrame) -> None:
         """Clean and upsert one batch."""
-        self.quarantine.upsert(raw_updates.where(F.isnull("orderid")))
-        usable = raw_updates.where(F.isnotnull("orderid"))
-        self.table.upsert(clean_orders(usable).select(*self._columns))
+        usable = clean_orders(raw_updates.where(F.isnotnull("orderid"))).select(*self._columns)
+        batches = {self.table: usable, self.quarantine: raw_updates.where(F.isnull("orderid"))}
+        run_each(self.table.spark, lambda table: table.upsert(batches[table]), batches)
 
     def read(self) -> DataFrame:
         """The orders, with the id and time of the update that each reflects, if any."""

@@ -15,15 +15,16 @@ classes AS (
     GROUP BY min_lines
 ),
 pooled AS (
-    SELECT (count(*) FILTER (cancelled) + 0.5) / (count(*) + 1) FROM baskets WHERE NOT stockout
+    SELECT *, (sum(other_cancelled) OVER () + 0.5) / (sum(other_orders) OVER () + 1) AS overall
+    FROM classes
 ),
 estimates AS (
-    SELECT *, (other_cancelled + 20 * (FROM pooled)) / (other_orders + 20) AS usual,
+    SELECT *, (other_cancelled + 20 * overall) / (other_orders + 20) AS usual,
            1.959964 * sqrt(stockout_orders * usual * (1 - usual)
                            * (other_orders + 20 + stockout_orders) / (other_orders + 21)) AS margin
-    FROM classes
+    FROM pooled
 )
-SELECT * EXCLUDE (usual, margin),
+SELECT * EXCLUDE (overall, usual, margin),
        round(100000 * stockout_cancelled // nullif(stockout_orders, 0) * 0.001, 2)
            AS stockout_cancel_rate,
        round(100000 * other_cancelled // nullif(other_orders, 0) * 0.001, 2) AS other_cancel_rate,
