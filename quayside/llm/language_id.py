@@ -35,6 +35,7 @@ _BUCKETS = 1 << _BUCKET_BITS
 # One odd hash multiplier for each length of n-gram.
 _MULTIPLIERS = {1: 0x9E3779B1, 2: 0x85EBCA77, 3: 0xC2B2AE3D, 4: 0x27D4EB2F}
 _PADDING = bytes(3)
+_ANY_LETTER = r"\p{L}"
 _LETTERS = word_alphabet(rb"[a-z\x80-\xFF]")
 # The share of a language's probability that is spread evenly over all buckets.
 _SMOOTHING = 0.05
@@ -178,7 +179,7 @@ def _verdict(logs: np.ndarray, languages: list[str], penalty: float) -> tuple:
 def _identify(profiles: LanguageProfiles, penalty: float, texts: pa.Array) -> pa.Array:
     words = _Words(texts)
     logs = words.log_likelihoods(profiles.weights.value)
-    has_letter = pc.match_substring_regex(texts, r"\p{L}").to_pylist()
+    has_letter = pc.match_substring_regex(texts, _ANY_LETTER).to_pylist()
     verdicts = [
         _verdict(logs.take(uses, axis=0), profiles.languages, penalty)
         if readable and profiles.languages
@@ -212,5 +213,10 @@ def identify_languages(
 def keep_identified(
     documents: DataFrame, profiles: LanguageProfiles, min_score: float = 0.3, penalty: float = 2.0
 ) -> DataFrame:
-    """The rows, with all their columns, that ``identify_languages`` scores above ``min_score``."""
+    """The rows, with all their columns, that ``identify_languages`` scores above ``min_score``.
+
+    Empty profiles can reject no language, so then every text that has a letter stays.
+    """
+    if not profiles.languages:
+        return documents.where(whole_text().rlike(_ANY_LETTER))
     return documents.where(_verdicts(profiles, penalty)["score"] > min_score)

@@ -3,8 +3,9 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyarrow import fs
 
-from quayside.llm import arrays
+from quayside.llm import arrays, shared_files
 from quayside.llm.hash_arrays import HashArrays
 from quayside.llm.tasks import text_blocks
 
@@ -44,3 +45,15 @@ def test_hash_arrays_act_as_a_dictionary(tmp_path, whole_keys, size):
 def test_a_lost_shard_is_an_error_rather_than_an_empty_one(tmp_path):
     with pytest.raises(FileNotFoundError):
         HashArrays(str(tmp_path / "table"), shards=1, width=1).look_up(np.uint64([7]))
+
+
+def test_a_remote_file_is_fetched_once_before_it_is_mapped(spark, tmp_path, monkeypatch):
+    def resolve(path, usual=shared_files._resolve):
+        store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+        return (store, "array") if path.startswith("store:") else usual(path)
+
+    monkeypatch.setattr(shared_files, "_resolve", resolve)
+    for content in (b"first", b"second"):
+        shared_files.publish(f"store:{tmp_path}", content)
+        assert shared_files.memory_map(f"store:{tmp_path}").to_pybytes() == b"first"
+    assert [path.read_bytes() for path in tmp_path.iterdir()] == [b"second"]

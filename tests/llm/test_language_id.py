@@ -82,6 +82,8 @@ def test_empty_tables_teach_and_yield_nothing(spark, profiles):
     untaught = language_id.train_language_profiles(corpus(spark, []))
     found = language_id.identify_languages(corpus(spark, [(1, "word")]), untaught)
     assert rows(found) == [(1, "und", 0.0, [])]
+    kept = language_id.keep_identified(corpus(spark, [(1, "word"), (2, "?"), (3, None)]), untaught)
+    assert rows(kept, "doc_id") == [(1,)]
     assert not rows(language_id.identify_languages(corpus(spark, []), profiles))
 
 
