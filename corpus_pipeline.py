@@ -14,7 +14,7 @@ from quayside.storage.scratch import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in no language that ``lang`` teaches.
 
-    A document needs no label of its own to stay, but if none has a label, none stays.
+    A document needs no label of its own to stay. If none has one, all texts with a letter stay.
     """
     return language_id.keep_identified(docs, language_id.train_language_profiles(docs))
 
