@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 from quayside.llm import kneser_ney, shared_files
 from quayside.llm.arrays import starts_of, word_hashes
-from quayside.llm.corpus import MEGABYTE, document_id, text_bytes, whole_text
+from quayside.llm.corpus import MEGABYTE, document_id, shuffle_partitions, text_bytes, whole_text
 from quayside.llm.hash_arrays import HashArrays
 from quayside.llm.kneser_ney import BLOCK_SCHEMA, Counts, block_batch, gram_keys
 from quayside.llm.tasks import map_batches, per_text, text_blocks
 
 # The model has one shard for this much training text, which bounds the memory of a task.
-TEXT_BYTES_PER_SHARD = 6 * MEGABYTE
+TEXT_BYTES_PER_SHARD = 8 * MEGABYTE
+# Words repeat far more than n-grams and take less memory, so more of them are summed at a time.
+_WORD_BLOCK_BYTES, _GRAM_BLOCK_BYTES = 24 * MEGABYTE, 8 * MEGABYTE
 
 _DESCRIPTION = "model.json"
 _CONTEXT_TERMS = 4
@@ -71,9 +73,9 @@ def _scatter(counts: Counts, table: HashArrays) -> pa.RecordBatch:
 
 
 def _count_words(tables: _Tables, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
-        hashes, _ = word_hashes(block["text"])
-        yield _scatter(Counts.of([hashes]), tables.vocabulary)
+    for block in text_blocks(batches, _WORD_BLOCK_BYTES):
+        hashes, counts = np.unique(word_hashes(block["text"])[0], return_counts=True)
+        yield _scatter(Counts([hashes], [counts]), tables.vocabulary)
 
 
 def _store_words(tables: _Tables, shard: int, blocks: list[bytes]) -> pa.RecordBatch:
@@ -87,7 +89,7 @@ def _store_words(tables: _Tables, shard: int, blocks: list[bytes]) -> pa.RecordB
 
 
 def _count_grams(tables: _Tables, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, _GRAM_BLOCK_BYTES):
         hashes, lengths = word_hashes(block["text"])
         _, ids = tables.vocabulary.look_up(gram_keys([hashes]))
         grams = Counts.of(kneser_ney.ngrams(ids, lengths, tables.order))
@@ -124,7 +126,9 @@ def _per_shard(
 
     every_shard = blocks.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
     complete = blocks.unionByName(every_shard, allowMissingColumns=True)
-    return complete.groupBy("shard").applyInArrow(apply, BLOCK_SCHEMA)
+    # Dealt in turn, because hashing would give some tasks many shards and others none.
+    dealt = complete.repartitionById(min(shards, shuffle_partitions(blocks)), "shard")
+    return dealt.groupBy("shard").applyInArrow(apply, BLOCK_SCHEMA)
 
 
 def _totals(spark: SparkSession, tables: _Tables) -> np.ndarray:

@@ -28,9 +28,10 @@ def expose_library(spark: SparkSession) -> None:
 
 
 def _block_slices(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
-    """Consecutive rows that hold at most ``block_bytes`` besides their first text."""
+    """Even runs of rows, each holding at most ``block_bytes`` besides its first text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // block_bytes)) + 1
+    blocks = -(-ends[-1] // block_bytes)
+    cuts = np.flatnonzero(np.diff((ends - 1) * blocks // ends[-1])) + 1
     return (slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
