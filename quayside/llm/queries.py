@@ -13,6 +13,7 @@ from quayside.llm import (
     packing,
     personal_data,
     quality,
+    secret_samples,
     secret_scan,
     simhash,
     spans,
@@ -125,5 +126,5 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials or strings that look random."""
     documents = _table(spark, data_dir)
-    model = secret_scan.train_randomness_model(secret_scan.labelled_samples(documents))
+    model = secret_scan.train_randomness_model(secret_samples.labelled_samples(documents))
     return _span_report(secret_scan.find_secrets(documents, model), secret_scan.BASE)

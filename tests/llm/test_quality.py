@@ -42,6 +42,7 @@ def test_each_language_has_its_own_quantiles(spark):
 
 def test_junk_goes_and_odd_rows_have_a_verdict(spark):
     good = [(doc_id, text, "xx") for doc_id, text in enumerate(TRUSTED)]
+    # The first of these is made-up junk.
     odd = [(100, "$$$ ### %%% &&&", "xx"), (101, None, None), (None, TRUSTED[0], "xx"), good[1]]
     trusted = frame(spark, "doc_id long", [(n,) for n in [*range(80), 3, None, 999]])
     judged = quality.classify_quality(corpus(spark, good + odd), trusted, keep_quantile=1.0)

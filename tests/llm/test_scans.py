@@ -10,7 +10,7 @@ from functools import partial
 
 import pytest
 
-from quayside.llm import personal_data, secret_scan
+from quayside.llm import personal_data, secret_samples, secret_scan
 from tests.llm.support import corpus, prose
 from tests.support import final_plan, frame, rows
 
@@ -70,7 +70,7 @@ def found_in(spark, find, texts):
 def find_secrets(spark):
     chance = random.Random(2)
     documents = corpus(spark, [(n, prose(chance, 30)) for n in range(400)] + [(None, None)])
-    model = secret_scan.train_randomness_model(secret_scan.labelled_samples(documents))
+    model = secret_scan.train_randomness_model(secret_samples.labelled_samples(documents))
     return partial(secret_scan.find_secrets, model=model)
 
 
@@ -81,8 +81,8 @@ def test_base_personal_data_matches_the_plain_patterns(spark):
 
 
 def test_base_secrets_match_the_plain_patterns(spark, find_secrets):
-    scraps = [*"=: \"'😀\n", "token", "ToKen=", "to\u212aen=", "Api_Key", "passwd:", "secret", "AKIA"]
-    scraps += ["AKIA", "Q7ZX4M2", "deadbeef", "01234"]
+    scraps = [*"=: \"'😀\n", "token", "ToKen=", "to\u212aen=", "Api_Key", "passwd:", "secret"]
+    scraps += ["AKIA", "AKIA", "Q7ZX4M2", "deadbeef", "01234"]
     assert_base_spans(spark, find_secrets, SECRET, scraps)
 
 

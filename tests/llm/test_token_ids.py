@@ -12,7 +12,8 @@ from quayside.llm import token_ids
 # Made-up scraps that are awkward for normalizing and splitting.
 SCRAPS = [
     *("The", "don't", "'s", "ΟΔΟΣ", "İ", "e", "\u0301", "\u0338", "12", "...", "😀", "中文", "\x00"),
-    *(" ", " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x85", "\u00a0", "\u2003", "<|endoftext|>"),
+    *(" ", " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x85", "\u00a0", "\u2003"),
+    "<|endoftext|>",
 ]
 
 
