@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from quayside.functions.dates import local_time
 from quayside.reports import supplier_counts
 from quayside.schemas import BRONZE, ORDER_UPDATES, UPDATE_SEQUENCE
 from quayside.sources.tables import Tables
-from quayside.storage.keyed_tables import KeyedTable, KeyLayout, LookupTable
+from quayside.storage.keyed_tables import KeyedTable
 from quayside.storage.scratch import temporary_table
 from quayside.storage.snapshots import Snapshots
 
@@ -78,19 +77,16 @@ class SupplierReport:
     ):
         self._copies = Snapshots(spark, folder)
         self._orders = orders.table
+        self._lines = KeyedTable(spark, f"{folder}/line_counts", ["orderid", "supplierid"])
         self._silver, self._city = silver, city
 
-    @cached_property
-    def _lines(self) -> LookupTable:
-        layout = KeyLayout.for_rows(self._silver.orders.count())
-        return LookupTable(supplier_counts.line_counts(self._silver), "orderid", layout)
-
     def refresh(self) -> None:
-        """Bring the report up to date; the first call computes it in full."""
+        """Bring the report up to date; the first call counts the lines and all orders."""
         reflected, current = self._copies.latest(), self._orders.version()
         if reflected == current:
             return
         if reflected is None:
+            self._lines.initialize(supplier_counts.line_counts(self._silver), self._orders.layout())
             after = self._orders.read(current)
             report, before = None, after.limit(0)
         else:

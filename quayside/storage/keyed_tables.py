@@ -13,7 +13,7 @@ from quayside.operators.frames import literal_frame
 from quayside.operators.joins import with_keys_in, without_keys_in
 from quayside.operators.ranking import latest_per_key
 from quayside.storage import files
-from quayside.storage.scratch import scratch_folder, temporary_table
+from quayside.storage.scratch import temporary_table
 from quayside.storage.snapshots import Versions
 
 ROWS_PER_PARTITION = 5_000_000
@@ -55,22 +55,6 @@ class KeyLayout:
         placed.write.partitionBy(_PARTITION).parquet(folder)
 
 
-class LookupTable:
-    """Unchanging rows, stored so that a join to a few keys reads only those keys' partitions."""
-
-    def __init__(self, rows: DataFrame, key: str, layout: KeyLayout):
-        folder = f"{scratch_folder(rows.sparkSession, 'lookup')}/rows"
-        layout.write(rows, key, folder)
-        schema = StructType([*rows.schema]).add(_PARTITION, "integer")
-        self._rows = rows.sparkSession.read.schema(schema).parquet(folder)
-        self._key, self._layout = key, layout
-
-    def near(self, others: DataFrame) -> DataFrame:
-        """The rows of the partitions in which the keys of ``others`` can have a match."""
-        touched = self._layout.touched_by(others, self._key)
-        return self._rows.where(F.col(_PARTITION).isin(touched)).drop(_PARTITION)
-
-
 @dataclass(frozen=True)
 class _Listing:
     """A version of a table: for each partition with rows, the folder of the write that made it."""
@@ -99,7 +83,7 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], newest_by: Sequence[str]
+        self, spark: SparkSession, folder: str, keys: Sequence[str], newest_by: Sequence[str] = ()
     ):
         self.spark = spark
         self.keys = list(keys)
@@ -161,6 +145,15 @@ class KeyedTable:
         listing = self._listing(version)
         return self._scan(listing, listing.written_in)
 
+    def layout(self) -> KeyLayout:
+        """How the table is partitioned."""
+        return self._listing().layout
+
+    def near(self, others: DataFrame) -> DataFrame:
+        """The rows of those partitions in which the keys of ``others`` can have a match."""
+        listing = self._listing()
+        return self._scan(listing, listing.layout.touched_by(others, self.keys[0]))
+
     def difference(self, old: int, new: int) -> tuple[DataFrame, DataFrame]:
         """The rows, before and after, of the partitions rewritten between two versions."""
         before, after = self._listing(old), self._listing(new)

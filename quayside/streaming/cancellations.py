@@ -10,8 +10,8 @@ from quayside.cleansing.orders import normalize_order_status
 from quayside.defaults import MARKET_CITY
 from quayside.operators.frames import literal_frame
 from quayside.operators.joins import with_match
-from quayside.storage.keyed_tables import KeyedTable, KeyLayout, LookupTable
-from quayside.storage.scratch import temporary_table
+from quayside.storage.keyed_tables import KeyedTable, KeyLayout
+from quayside.storage.scratch import scratch_folder, temporary_table
 from quayside.storage.summary_tables import SummaryTable
 from quayside.streaming.runtime import first_sightings, start_aggregate
 
@@ -88,8 +88,9 @@ class StockoutCancellations:
         """Start or resume following a stream of updates, given the lines and cleaned products."""
         stockouts = products.where(F.col("productstatus") == "OUTOFSTOCK")
         lines = with_match(items.select("orderid", "productid").distinct(), stockouts, "productid")
-        layout = KeyLayout.for_rows(items.count())
-        lookup = LookupTable(lines, "orderid", layout)
+        spark, layout = items.sparkSession, KeyLayout.for_rows(items.count())
+        lookup = KeyedTable(spark, scratch_folder(spark, "stockout-lines"), lines.columns)
+        lookup.initialize(lines, layout)
         cancelled = normalize_order_status("orderstatus") == "CANCELLED"
         orders = (
             raw_updates.where(cancelled & (F.col("shippingcity") == self.city))
@@ -107,7 +108,7 @@ class StockoutCancellations:
                 self._hits.upsert(lookup.near(stored).join(stored, "orderid"))
             self._hits.expire()
 
-        no_hits = literal_frame(items.sparkSession, [], lines.join(orders, "orderid").schema)
+        no_hits = literal_frame(spark, [], lines.join(orders, "orderid").schema)
         self._hits.initialize(no_hits, layout)
         return start_aggregate(orders, attribute, self._checkpoint, every)
 

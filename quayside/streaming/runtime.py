@@ -22,6 +22,7 @@ _STATE_SETTINGS = {
 }
 _starting = threading.Lock()
 
+# Among how many tasks the copies of one row are shared before they meet.
 _LANES = 256
 
 

@@ -9,7 +9,7 @@ from quayside.plans.incremental import CurrentOrders, SupplierReport, export_bat
 from quayside.schemas import ORDER_UPDATES
 from quayside.sources.tables import bronze_tables, order_updates
 from quayside.sql_definitions import definition
-from quayside.storage.keyed_tables import KeyedTable, KeyLayout, LookupTable
+from quayside.storage.keyed_tables import KeyedTable, KeyLayout
 from quayside.storage.snapshots import Snapshots
 from quayside.storage.summary_tables import SummaryTable
 from tests.support import bag, bronze, frame, rows, sql_rows
@@ -101,9 +101,9 @@ def test_a_batch_of_one_order_reads_and_rewrites_few_files(spark, tmp_path, monk
     def files(pattern):
         return len(list(tmp_path.glob(f"orders/{pattern}/*/*.parquet")))
 
-    def counting_near(table, others, near=LookupTable.near):
+    def counting_near(table, others, near=KeyedTable.near):
         found = near(table, others)
-        opened.append(found.select(F.input_file_name()).distinct().count())
+        opened.append(len(found.inputFiles()))
         return found
 
     raw = bronze(
@@ -114,10 +114,12 @@ def test_a_batch_of_one_order_reads_and_rewrites_few_files(spark, tmp_path, monk
         order_items=[("L", f"O{number:05}", "P1") for number in range(2_000)],
     )
     opened, orders = [], CurrentOrders(spark, str(tmp_path))
-    monkeypatch.setattr(LookupTable, "near", counting_near)
+    monkeypatch.setattr(KeyedTable, "near", counting_near)
     report = SupplierReport(spark, f"{tmp_path}/report", orders, cleaned(raw))
     orders.initialize(cleaned(raw).orders)
     report.refresh()
+    # A later run needs none of the lines or products again.
+    report = SupplierReport(spark, f"{tmp_path}/report", orders, cleaned(bronze(spark)))
     for update_id, status in enumerate(["Shipped", "Cancelled"]):
         update = {"updateid": update_id, "changedat": "2025-01-01"} | order(77, status)
         orders.apply(frame(spark, ORDER_UPDATES, [update]))
