@@ -6,9 +6,9 @@ unigrams and a single join scores it. That join is striped by input partition, e
 its own copy of the shard, so a frequent word never gathers the corpus in one task.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -221,19 +221,26 @@ def _answer(unigrams: Broadcast, discounts: list, requests: pa.Table, shard: pa.
     )
 
 
+def _striped(counts: DataFrame, stripes: int) -> DataFrame:
+    """A copy of each shard for every stripe, made in two steps so that no task makes them all."""
+    step = math.isqrt(stripes - 1) + 1
+    seeds = counts.withColumn("seed", F.expr(f"explode(sequence(0, {stripes - 1}, {step}))"))
+    own = F.expr(f"explode(sequence(seed, least(seed + {step}, {stripes}) - 1))")
+    return seeds.repartition(step, "shard", "seed").select(*counts.columns, own.alias("stripe"))
+
+
 def perplexities(
     documents: DataFrame, model: TrustedModel, text_bytes_per_task: int = TEXT_BYTES_PER_TASK
 ) -> DataFrame:
     """``doc_id``, ``lang`` and ``perplexity`` of each document. Repeated rows are listed once."""
     stripes = text_bytes(documents) // (text_bytes_per_task * model.shards) + 1
     requests = _requests(documents, model).withColumn("stripe", F.spark_partition_id() % stripes)
-    copies = model.counts.withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))))
-    answer = partial(_answer, model.unigrams, model.discounts)
+    unigrams, discounts = model.unigrams, model.discounts
     answers = (
         requests.groupBy("shard", "stripe")
-        .cogroup(copies.groupBy("shard", "stripe"))
+        .cogroup(_striped(model.counts, stripes).groupBy("shard", "stripe"))
         .applyInArrow(
-            lambda asked, shard: answer(asked, shard),
+            lambda asked, shard: _answer(unigrams, discounts, asked, shard),
             f"document {_DOCUMENT}, tokens long, log_sum long",
         )
     )
