@@ -14,12 +14,19 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from quayside.llm import kneser_ney
 from quayside.llm.arrays import grouped, pack, run_starts, starts_of, unpack, word_hashes
-from quayside.llm.corpus import MEGABYTE, bounded_sample, document_id, text_bytes, whole_text
+from quayside.llm.corpus import (
+    MEGABYTE,
+    bounded_sample,
+    document_id,
+    shuffle_partitions,
+    text_bytes,
+    whole_text,
+)
 from quayside.llm.kneser_ney import BLOCK_SCHEMA, FIRST_WORD, START, UNKNOWN, Counts, gram_keys
 from quayside.llm.tasks import map_batches, text_blocks
 from quayside.operators.joins import join_summary, join_summary_null_safe
@@ -235,15 +242,19 @@ def perplexities(
     """``doc_id``, ``lang`` and ``perplexity`` of each document. Repeated rows are listed once."""
     stripes = text_bytes(documents) // (text_bytes_per_task * model.shards) + 1
     requests = _requests(documents, model).withColumn("stripe", F.spark_partition_id() % stripes)
+    partitions = min(stripes * model.shards, shuffle_partitions(documents))
     unigrams, discounts = model.unigrams, model.discounts
-    answers = (
-        requests.groupBy("shard", "stripe")
-        .cogroup(_striped(model.counts, stripes).groupBy("shard", "stripe"))
-        .applyInArrow(
-            lambda asked, shard: _answer(unigrams, discounts, asked, shard),
-            f"document {_DOCUMENT}, tokens long, log_sum long",
-        )
-    )
+
+    def by_cell(side: DataFrame) -> GroupedData:
+        # Dealt in turn, because hashing would give some tasks many cells and others none.
+        cells = side.withColumn("cell", F.col("stripe") * model.shards + F.col("shard"))
+        return cells.repartitionById(partitions, "cell").groupBy("cell")
+
+    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        return _answer(unigrams, discounts, asked, shard)
+
+    joined = by_cell(requests).cogroup(by_cell(_striped(model.counts, stripes)))
+    answers = joined.applyInArrow(answer, f"document {_DOCUMENT}, tokens long, log_sum long")
     surprise = -F.sum("log_sum") / F.sum("tokens") / _FIXED_POINT
     by_document = answers.groupBy("document.doc_id", "document.lang", "document.checksum")
     return by_document.agg(F.pow(10.0, surprise).alias("perplexity")).drop("checksum")

@@ -1,12 +1,13 @@
 """Perplexities by sharded joins, and the thresholds per language."""
 
 import random
+import re
 
 import pytest
 
 from quayside.llm import quality
 from tests.llm.support import PlainKneserNey, corpus, prose
-from tests.support import bag, frame, rows
+from tests.support import bag, final_plan, frame, rows
 
 CHANCE = random.Random(5)
 TRUSTED = [prose(CHANCE, CHANCE.randint(20, 120)) for _ in range(80)]
@@ -21,6 +22,7 @@ def test_perplexities_match_the_definition_across_shards_and_stripes(spark, orde
     plain = PlainKneserNey(TRUSTED, order)
     expected = {doc_id: plain.perplexity(text) for doc_id, text in enumerate(texts)}
     assert dict(rows(found, "doc_id", "perplexity")) == pytest.approx(expected, rel=1e-5)
+    assert len(re.findall(r"Exchange \S*\(cell", final_plan(found))) == 2
 
 
 def test_each_language_has_its_own_quantiles(spark):
