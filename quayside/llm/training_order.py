@@ -13,6 +13,7 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,11 @@ from quayside.operators.ordered import with_running_totals
 END_OF_TEXT = 49_407
 
 _MANIFEST = "manifest.json"
-_DOCUMENTS_PER_FILE = 200_000
+_STORED_IDS_OPTIONS = {
+    "maxRecordsPerFile": 200_000,
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 6,
+}
 _FRAGMENTS = "shard int, slot long, sequence_id long, offset long, doc_id long, ids binary"
 _INDEX = (
     "slot long, sequence_id long, shard int, byte_offset long, n_tokens long, ids_crc32 long, "
@@ -94,9 +99,7 @@ def _store_ids(documents: DataFrame, tokenizer_path: str, end_id: int, folder: s
     texts = documents.select(document_id(), whole_text())
     encoded = map_batches(texts, encode, "doc_id long, size long, ids binary")
     encoded = encoded.withColumn("checksum", F.xxhash64("ids"))
-    encoded.write.option("maxRecordsPerFile", _DOCUMENTS_PER_FILE).parquet(
-        folder, mode="append", compression="zstd"
-    )
+    encoded.write.options(**_STORED_IDS_OPTIONS).parquet(folder, mode="append")
     stored = documents.sparkSession.read.schema(encoded.schema).parquet(folder)
     return stored.select("doc_id", "size", "checksum", "_metadata.file_name", "_metadata.row_index")
 
@@ -117,13 +120,15 @@ def _fragments(stored: DataFrame, folder: str, manifest: Manifest) -> DataFrame:
         sizes = np.minimum(ends[owners] - sequences * length, length) - offsets
         slots = feistel.permute(sequences, manifest.sequences, manifest.key)
         ids = np.frombuffer(b"".join(documents["ids"].to_pylist()), manifest.id_type)
+        # The shuffle's own codec has no entropy coding, which is what shrinks token ids.
+        compress = zstandard.ZstdCompressor().compress
         columns = {
             "shard": (slots // manifest.sequences_per_shard).astype(np.int32),
             "slot": slots,
             "sequence_id": sequences,
             "offset": offsets,
             "doc_id": documents["doc_id"].take(owners),
-            "ids": _binary_column(ids, sizes),
+            "ids": [compress(part.tobytes()) for part in np.split(ids, starts_of(sizes)[1:])],
         }
         return pa.record_batch(columns)
 
@@ -152,7 +157,7 @@ def _write_shards(fragments: DataFrame, folder: str, manifest: Manifest) -> Data
         shape = len(firsts), manifest.sequence_length
         content, filled = np.full(shape, manifest.end_id, manifest.id_type), np.zeros(shape[0], int)
         for place, offset, fragment in zip(places, offsets, rows["ids"], strict=True):
-            ids = np.frombuffer(fragment.as_buffer(), manifest.id_type)
+            ids = np.frombuffer(zstandard.decompress(fragment.as_py()), manifest.id_type)
             filled[place] = offset + len(ids)
             content[place, offset : filled[place]] = ids
         shared_files.publish(_shard_file(folder, shard), pa.py_buffer(content))
