@@ -68,7 +68,7 @@ class HashArrays:
         examples[row_numbers] = np.arange(len(keys))
         rows = np.stack([column[examples].astype(np.int64) for column in counts]).ravel()
 
-        arrays = Shard(narrow(directory), rest, row_numbers, rows)
+        arrays = Shard(narrow(directory), rest, row_numbers, narrow(rows))
         lists = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays]
         batch = pa.record_batch(lists, names=Shard._fields)
         content = pa.BufferOutputStream()
@@ -92,7 +92,7 @@ class HashArrays:
         """``width`` arrays with the counts of each key, which are zero for an absent key."""
         places, distinct = pd.factorize(keys)
         numbers = np.zeros(len(distinct), np.int64)
-        rows, taken = [np.zeros((self.width, 1), np.int64)], 1
+        rows, taken = [np.zeros((self.width, 1), np.uint8)], 1
         for shard, asked in grouped(self.shard_of(distinct)):
             stored = self._shard(shard)
             if not len(stored.keys):

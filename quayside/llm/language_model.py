@@ -131,6 +131,12 @@ def _per_shard(
     return dealt.groupBy("shard").applyInArrow(apply, BLOCK_SCHEMA)
 
 
+def _build_vocabulary(texts: DataFrame, tables: _Tables) -> None:
+    """Count and store the words. Nothing refers to their shuffle later, so Spark may drop it."""
+    words = map_batches(texts, partial(_count_words, tables), BLOCK_SCHEMA)
+    _per_shard(words, tables.shards, partial(_store_words, tables)).count()
+
+
 def _totals(spark: SparkSession, tables: _Tables) -> np.ndarray:
     """For the words and then each length of n-gram: the summed context terms and the spectrum."""
 
@@ -168,8 +174,7 @@ def train_language_model(
     shards = text_bytes(texts) // text_bytes_per_shard + 1
     tables = _Tables(shared_files.new_folder(spark, "language-model", folder), order, shards)
 
-    words = map_batches(texts, partial(_count_words, tables), BLOCK_SCHEMA)
-    _per_shard(words, shards, partial(_store_words, tables)).count()
+    _build_vocabulary(texts, tables)
     grams = map_batches(texts, partial(_count_grams, tables), BLOCK_SCHEMA)
     for length in range(order, 0, -1):
         grams = _per_shard(grams, shards, partial(_store_grams, tables, length))
