@@ -13,21 +13,45 @@ from quayside.llm.arrays import grouped, lower_bounds, narrow
 
 # The directory has one entry for every 8 to 16 keys.
 _BUCKET_BITS = 4
+# So many rows of counts are named by one byte, whose last value stands for any other row.
+_COMMON_ROWS = 255
 
 
 class Shard(NamedTuple):
     """The arrays of one file.
 
     ``directory`` tells where the keys with each value of the leading bits begin, so ``keys`` holds
-    only the bits that follow. Few different rows of counts exist, so ``rows`` lists each of them
-    once and ``row_numbers`` tells which one a key has.
+    only the bits that follow. Most keys share a few rows of counts, so ``rows`` lists those once
+    and ``row_numbers`` tells which one a key has. The rows of the keys at ``rare_places`` follow.
     """
 
     directory: np.ndarray
     keys: np.ndarray
     row_numbers: np.ndarray
+    rare_places: np.ndarray
     rows: np.ndarray
 
+    def rows_at(self, places: np.ndarray) -> np.ndarray:
+        """Where in ``rows`` the counts of the keys at these places are."""
+        numbers = self.row_numbers[places].astype(np.int64)
+        rare = np.flatnonzero(numbers == _COMMON_ROWS)
+        numbers[rare] += self.rare_places.searchsorted(places[rare].astype(self.rare_places.dtype))
+        return numbers
+
+
+def _shared_rows(counts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's ``row_numbers``, ``rare_places`` and flattened ``rows``."""
+    kinds = pd.DataFrame(dict(enumerate(counts))).groupby([*range(len(counts))]).ngroup().to_numpy()
+    uses = np.bincount(kinds)
+    common = np.argsort(-uses, kind="stable")[:_COMMON_ROWS]
+    numbers, examples = np.full(len(uses), _COMMON_ROWS, np.uint8), np.zeros(len(uses), np.int64)
+    numbers[common], examples[kinds] = np.arange(len(common)), np.arange(len(kinds))
+    row_numbers = numbers[kinds]
+    rare_places = np.flatnonzero(row_numbers == _COMMON_ROWS)
+    listed = np.concatenate([examples[common], rare_places])
+    rows = np.concatenate([column[listed].astype(np.int64) for column in counts])
+    return row_numbers, narrow(rare_places), narrow(rows)
+
 
 def _split(keys: np.ndarray, leading_bits: int, kept: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The keys' leading bits, and as many of the following bits as fit the type."""
@@ -62,13 +86,7 @@ class HashArrays:
         leading_bits = max(len(keys).bit_length() - _BUCKET_BITS, 1)
         buckets, rest = _split(keys, leading_bits, np.dtype("u8" if whole_keys else "u4"))
         directory = np.searchsorted(buckets, np.arange((1 << leading_bits) + 1))
-        row_numbers = pd.DataFrame(dict(enumerate(counts))).groupby([*range(self.width)]).ngroup()
-        row_numbers = narrow(row_numbers.to_numpy())
-        examples = np.zeros(int(row_numbers.max()) + 1 if len(keys) else 0, np.int64)
-        examples[row_numbers] = np.arange(len(keys))
-        rows = np.stack([column[examples].astype(np.int64) for column in counts]).ravel()
-
-        arrays = Shard(narrow(directory), rest, row_numbers, narrow(rows))
+        arrays = Shard(narrow(directory), rest, *_shared_rows(counts))
         lists = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays]
         batch = pa.record_batch(lists, names=Shard._fields)
         content = pa.BufferOutputStream()
@@ -86,7 +104,7 @@ class HashArrays:
     def first_counts(self, shard: int) -> np.ndarray:
         """The first count of every key of a shard."""
         stored = self._shard(shard)
-        return stored.rows[0][stored.row_numbers]
+        return stored.rows[0][stored.rows_at(np.arange(len(stored.keys)))]
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """``width`` arrays with the counts of each key, which are zero for an absent key."""
@@ -102,7 +120,7 @@ class HashArrays:
             ends = stored.directory[buckets + 1]
             found = lower_bounds(stored.keys, stored.directory[buckets], ends, rest)
             hits = np.flatnonzero((found < ends) & (stored.keys.take(found, mode="clip") == rest))
-            rows.append(stored.rows.take(stored.row_numbers[found[hits]], axis=1))
+            rows.append(stored.rows.take(stored.rows_at(found[hits]), axis=1))
             numbers[asked[hits]] = np.arange(taken, taken + len(hits))
             taken += len(hits)
         return narrow(np.concatenate(rows, axis=1)).take(numbers[places], axis=1)

@@ -42,6 +42,19 @@ def test_hash_arrays_act_as_a_dictionary(tmp_path, whole_keys, size):
     assert not table.look_up(absent).any()
 
 
+@pytest.mark.parametrize("different_rows", [255, 256, 257, 1_000])
+def test_a_few_rare_counts_do_not_widen_all_the_others(tmp_path, different_rows):
+    chance = np.random.default_rng(3)
+    keys = np.unique(chance.integers(0, 2**64, 100_000, np.uint64))
+    counts = np.ones(len(keys), np.int64)
+    counts[chance.choice(len(keys), different_rows, replace=False)] += np.arange(different_rows)
+    table = HashArrays(str(tmp_path / "table"), shards=1, width=1)
+    table.write(0, keys, [counts])
+
+    assert table.first_counts(0).tolist() == table.look_up(keys)[0].tolist() == counts.tolist()
+    assert sum(file.stat().st_size for file in tmp_path.iterdir()) < 5.5 * len(keys)
+
+
 def test_a_lost_shard_is_an_error_rather_than_an_empty_one(tmp_path):
     with pytest.raises(FileNotFoundError):
         HashArrays(str(tmp_path / "table"), shards=1, width=1).look_up(np.uint64([7]))
