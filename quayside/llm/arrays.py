@@ -2,12 +2,21 @@
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from xxhash import xxh3_64_intdigest
 
+# Steps of many passes take this much input at a time, which stays in the processor's cache.
+CACHED_BYTES = 1 << 17
+
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([256**size - 1 for size in range(9)], np.uint64)
+# Words of up to this many bytes are hashed side by side, and the few longer ones one by one.
+_SHORT_WORD_BYTES = 24
+
 
 def word_alphabet(word_byte: bytes) -> bytes:
     """A byte translation that lower-cases A-Z and blanks what the character class then rejects."""
@@ -23,16 +32,40 @@ def split_words(texts: pa.Array, alphabet: bytes = ALL_BUT_WHITESPACE) -> Iterat
     return (text.translate(alphabet).split() for text in texts.cast(pa.large_binary()).to_pylist())
 
 
+def mix_in(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Extend each 64-bit hash by one unsigned value, in place."""
+    hashes += values
+    for _ in range(2):
+        hashes *= _GOLDEN_RATIO
+        hashes ^= hashes >> np.uint64(32)
+    return hashes
+
+
+def _hash_words(texts: list[bytes], alphabet: bytes) -> tuple[np.ndarray, np.ndarray]:
+    joined = b" ".join([b"", *texts, b" " * 8]).translate(alphabet)
+    edges = run_starts(np.frombuffer(joined, np.uint8) == ord(" "))
+    starts, sizes = edges[1::2], edges[2::2] - edges[1::2]
+    windows = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+    hashes, longer = sizes.view(np.uint64) * _GOLDEN_RATIO, slice(None)
+    for done in range(0, _SHORT_WORD_BYTES, 8):
+        within_word = _FIRST_BYTES.take(sizes[longer] - done, mode="clip")
+        hashes[longer] = mix_in(hashes[longer], windows[starts[longer] + done] & within_word)
+        longer = np.flatnonzero(sizes > done + 8)
+    for word in longer:
+        hashes[word] = xxh3_64_intdigest(joined[starts[word] : starts[word] + sizes[word]])
+    ends = starts.searchsorted(np.cumsum([len(text) + 1 for text in texts]))
+    return np.insert(hashes, ends, 0), np.diff(ends, prepend=0) + 1
+
+
 def word_hashes(texts: pa.Array, alphabet: bytes = ALL_BUT_WHITESPACE) -> tuple[np.ndarray, ...]:
     """The 64-bit hashes of all tokens, and their number per text.
 
     The tokens of a text are its words and then the empty word, which marks its end.
     """
-    hashes = [
-        np.fromiter(map(xxh3_64_intdigest, [*words, b""]), np.uint64, len(words) + 1)
-        for words in split_words(texts, alphabet)
-    ]
-    return np.concatenate(hashes), np.array([len(of_text) for of_text in hashes])
+    contents = texts.cast(pa.large_binary()).to_pylist()
+    cuts = [*run_starts(np.cumsum([*map(len, contents)]) // CACHED_BYTES), len(contents)]
+    parts = (_hash_words(contents[first:end], alphabet) for first, end in pairwise(cuts))
+    return tuple(map(np.concatenate, zip(*parts, strict=True)))
 
 
 def starts_of(lengths: np.ndarray) -> np.ndarray:
@@ -65,6 +98,38 @@ def grouped(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(labels[order[starts]].tolist(), np.split(order, starts[1:]))
 
 
+def order_within(labels: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The positions by unsigned label, and then by as many of the values' leading bits as fit.
+
+    Label, value and position are sorted as one 64-bit number, which is far quicker than an argsort.
+    """
+    label_bits, value_bits = (int(c.max(initial=1)).bit_length() for c in (labels, values))
+    position = np.uint64((1 << len(values).bit_length()) - 1)
+    numbers = np.left_shift(values, np.uint64(64 - value_bits))
+    numbers >>= np.uint64(label_bits)
+    numbers |= labels << np.uint64(64 - label_bits)
+    numbers &= ~position
+    numbers |= np.arange(len(values), dtype=np.uint64)
+    numbers.sort()
+    numbers &= position
+    return numbers.view(np.int64)
+
+
+def sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in ascending order, and the position that each came from."""
+    order = order_within(np.zeros(1, np.uint8), hashes)
+    hashes = hashes.take(order)
+    # Hardly any two share their leading bits, so a merge sort finishes in one pass.
+    exact = np.argsort(hashes, kind="stable")
+    return hashes.take(exact), order.take(exact)
+
+
+def runs(labels: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each run of equal labels, with its label."""
+    bounds = [*run_starts(labels).tolist(), len(labels)]
+    return ((int(labels[first]), slice(first, end)) for first, end in pairwise(bounds))
+
+
 def lower_bounds(
     values: np.ndarray, low: np.ndarray, high: np.ndarray, targets: np.ndarray
 ) -> np.ndarray:

@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 
 from quayside.llm import shared_files
-from quayside.llm.arrays import grouped, lower_bounds, narrow
+from quayside.llm.arrays import lower_bounds, narrow, order_within, run_starts, runs
 
 # The directory has one entry for every 8 to 16 keys.
 _BUCKET_BITS = 4
@@ -33,15 +33,41 @@ class Shard(NamedTuple):
 
     def rows_at(self, places: np.ndarray) -> np.ndarray:
         """Where in ``rows`` the counts of the keys at these places are."""
-        numbers = self.row_numbers[places].astype(np.int64)
+        numbers = self.row_numbers.take(places).astype(np.int64)
         rare = np.flatnonzero(numbers == _COMMON_ROWS)
         numbers[rare] += self.rare_places.searchsorted(places[rare].astype(self.rare_places.dtype))
         return numbers
 
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The row of counts of each key, which holds zeros for an absent one."""
+        if not len(self.keys):
+            return np.zeros((len(keys), self.rows.shape[1]), np.uint8)
+        buckets, rest = _split(keys, len(self.directory).bit_length() - 1, self.keys.dtype)
+        ends = self.directory.take(buckets + 1)
+        found = lower_bounds(self.keys, self.directory.take(buckets), ends, rest)
+        places = np.minimum(found, len(self.keys) - 1)
+        rows = self.rows.take(self.rows_at(places), axis=0)
+        rows[np.flatnonzero((found == ends) | (self.keys.take(places) != rest))] = 0
+        return rows
+
+
+def _row_kinds(counts: Sequence[np.ndarray]) -> np.ndarray:
+    """Numbers from 0 on that are equal exactly where the rows of counts are."""
+
+    def numbered(values: np.ndarray) -> np.ndarray:
+        return pd.factorize(values, size_hint=_COMMON_ROWS)[0]
+
+    kinds = np.zeros(len(counts[0]), np.int64)
+    for column in counts:
+        if (int(kinds.max(initial=0)) + 1) * (int(column.max(initial=0)) + 1) >= 2**63:
+            kinds, column = numbered(kinds), numbered(column)
+        kinds = kinds * (int(column.max(initial=0)) + 1) + column.astype(np.int64)
+    return numbered(kinds)
+
 
 def _shared_rows(counts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A shard's ``row_numbers``, ``rare_places`` and flattened ``rows``."""
-    kinds = pd.DataFrame(dict(enumerate(counts))).groupby([*range(len(counts))]).ngroup().to_numpy()
+    kinds = _row_kinds(counts)
     uses = np.bincount(kinds)
     common = np.argsort(-uses, kind="stable")[:_COMMON_ROWS]
     numbers, examples = np.full(len(uses), _COMMON_ROWS, np.uint8), np.zeros(len(uses), np.int64)
@@ -49,7 +75,7 @@ def _shared_rows(counts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray,
     row_numbers = numbers[kinds]
     rare_places = np.flatnonzero(row_numbers == _COMMON_ROWS)
     listed = np.concatenate([examples[common], rare_places])
-    rows = np.concatenate([column[listed].astype(np.int64) for column in counts])
+    rows = np.stack([column[listed].astype(np.int64) for column in counts], axis=1).ravel()
     return row_numbers, narrow(rare_places), narrow(rows)
 
 
@@ -70,7 +96,8 @@ class HashArrays:
 
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
         """The shard of each key."""
-        return keys % np.uint64(self.shards)
+        # NumPy divides by a constant several times faster than it takes remainders.
+        return narrow(keys - keys // np.uint64(self.shards) * np.uint64(self.shards))
 
     def _file(self, shard: int) -> str:
         return f"{self.path}-{shard:06d}.arrow"
@@ -85,7 +112,7 @@ class HashArrays:
         """
         leading_bits = max(len(keys).bit_length() - _BUCKET_BITS, 1)
         buckets, rest = _split(keys, leading_bits, np.dtype("u8" if whole_keys else "u4"))
-        directory = np.searchsorted(buckets, np.arange((1 << leading_bits) + 1))
+        directory = np.bincount(buckets + 1, minlength=(1 << leading_bits) + 1).cumsum()
         arrays = Shard(narrow(directory), rest, *_shared_rows(counts))
         lists = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays]
         batch = pa.record_batch(lists, names=Shard._fields)
@@ -98,29 +125,23 @@ class HashArrays:
         if shard not in self._mapped:
             batch = pa.ipc.open_file(shared_files.memory_map(self._file(shard))).get_batch(0)
             *arrays, rows = (column.values.to_numpy() for column in batch.columns)
-            self._mapped[shard] = Shard(*arrays, rows.reshape(self.width, -1))
+            self._mapped[shard] = Shard(*arrays, rows.reshape(-1, self.width))
         return self._mapped[shard]
 
     def first_counts(self, shard: int) -> np.ndarray:
         """The first count of every key of a shard."""
         stored = self._shard(shard)
-        return stored.rows[0][stored.rows_at(np.arange(len(stored.keys)))]
+        return stored.rows[:, 0].take(stored.rows_at(np.arange(len(stored.keys))))
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """``width`` arrays with the counts of each key, which are zero for an absent key."""
-        places, distinct = pd.factorize(keys)
-        numbers = np.zeros(len(distinct), np.int64)
-        rows, taken = [np.zeros((self.width, 1), np.uint8)], 1
-        for shard, asked in grouped(self.shard_of(distinct)):
-            stored = self._shard(shard)
-            if not len(stored.keys):
-                continue
-            leading_bits = len(stored.directory).bit_length() - 1
-            buckets, rest = _split(distinct[asked], leading_bits, stored.keys.dtype)
-            ends = stored.directory[buckets + 1]
-            found = lower_bounds(stored.keys, stored.directory[buckets], ends, rest)
-            hits = np.flatnonzero((found < ends) & (stored.keys.take(found, mode="clip") == rest))
-            rows.append(stored.rows.take(stored.rows_at(found[hits]), axis=1))
-            numbers[asked[hits]] = np.arange(taken, taken + len(hits))
-            taken += len(hits)
-        return narrow(np.concatenate(rows, axis=1)).take(numbers[places], axis=1)
+        # Keys are asked in their stored order, and one that is repeated only once.
+        order = order_within(self.shard_of(keys), keys)
+        keys = keys.take(order)
+        starts = run_starts(keys)
+        asked = keys.take(starts)
+        rows = [np.zeros((0, self.width), np.uint8)]
+        rows += (self._shard(shard).find(asked[own]) for shard, own in runs(self.shard_of(asked)))
+        answers = np.empty(len(keys), np.int64)
+        answers[order] = np.repeat(np.arange(len(asked)), np.diff(starts, append=len(keys)))
+        return narrow(np.concatenate(rows)).take(answers, axis=0).T

@@ -12,7 +12,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from quayside.llm.arrays import grouped, narrow, pack, ranges, run_starts, starts_of, unpack
+from quayside.llm.arrays import (
+    CACHED_BYTES,
+    mix_in,
+    narrow,
+    order_within,
+    pack,
+    ranges,
+    run_starts,
+    runs,
+    sorted_hashes,
+    starts_of,
+    unpack,
+)
 
 UNKNOWN, START, FIRST_WORD = 0, 1, 2
 
@@ -21,17 +33,14 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 BLOCK_SCHEMA = "shard int, block binary"
 
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-
 
 def gram_keys(words: Sequence[np.ndarray]) -> np.ndarray:
     """A 64-bit hash of each n-gram, given one array of word ids per position."""
     keys = np.ones(len(words[0]), np.uint64)
-    for ids in words:
-        keys += ids
-        for _ in range(2):
-            keys *= _GOLDEN_RATIO
-            keys ^= keys >> np.uint64(32)
+    step = CACHED_BYTES // keys.itemsize
+    for first in range(0, len(keys), step):
+        for ids in words:
+            mix_in(keys[first : first + step], ids[first : first + step])
     return keys
 
 
@@ -74,27 +83,34 @@ class Counts:
 
     def blocks(self, shards: np.ndarray) -> Iterator[tuple[int, bytes]]:
         """A packed block for each of the rows' shards. Sorted first words are stored as gaps."""
-        by_word = np.argsort(self.words[0])
-        for shard, places in grouped(narrow(shards)[by_word]):
-            rows = by_word[places]
-            gaps, *others = (column[rows] for column in self.words + self.values)
-            gaps[1:] = np.diff(gaps)
-            yield shard, pack([gaps, *others])
+        shards = narrow(shards)
+        order = order_within(shards, self.words[0])
+        firsts, *others = (column.take(order) for column in self.words + self.values)
+        for shard, rows in runs(shards.take(order)):
+            # A word out of order gives a gap that wraps around, and still adds up right.
+            gaps = np.diff(firsts[rows], prepend=np.uint64(0))
+            yield shard, pack([gaps, *(column[rows] for column in others)])
 
     def summed(self) -> "Counts":
         """One row per distinct n-gram, in the order of their keys."""
-        keys = gram_keys(self.words)
-        order = np.argsort(keys)
-        starts = run_starts(keys[order])
-        bounds = np.append(starts, len(order))
-        totals = np.zeros(len(order) + 1, np.uint64)
+        keys, order = sorted_hashes(gram_keys(self.words))
+        starts, repeats = run_starts(keys), np.flatnonzero(keys[1:] == keys[:-1])
+        firsts, later = order.take(starts), order.take(repeats + 1)
+        # Most n-grams are listed once, so only the later rows of the others are added up.
+        owners = repeats - np.arange(len(repeats))
+        groups = run_starts(owners)
+        repeated = owners[groups]
 
         def sums(column: np.ndarray) -> np.ndarray:
-            np.cumsum(column[order], dtype=np.uint64, out=totals[1:])
-            return narrow(np.diff(totals[bounds]))
-
-        firsts = order[starts]
-        return Counts([ids[firsts] for ids in self.words], [sums(c) for c in self.values])
+            totals = column.take(firsts)
+            grown = np.add.reduceat(column.take(later), groups, dtype=np.uint64)
+            grown = narrow(grown + totals[repeated])
+            totals = totals.astype(np.promote_types(totals.dtype, grown.dtype), copy=False)
+            totals[repeated] = grown
+            return totals
+
+        words = [ids.take(firsts) for ids in self.words]
+        return Counts(words, [sums(narrow(column)) for column in self.values])
 
     def continuations(self) -> "Counts":
         """For distinct n-grams: their suffixes, each with the number of words that precede it."""

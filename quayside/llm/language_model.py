@@ -200,10 +200,10 @@ def _score_block(model: LanguageModel, texts: pa.Array) -> pa.Array:
     # The n-gram that ends just before a token is its context at the next order.
     probabilities, context = 1 / (model.vocabulary_size + 1), model.empty_context
     for (length, table), discounts in zip(model.grams.items(), model.discounts, strict=True):
-        found = table.look_up(gram_keys([np.roll(stream, back) for back in range(length)][::-1]))
-        counts = found[0][positions]
+        keys = gram_keys([np.roll(stream, back) for back in range(length)][::-1])
+        counts, *sums = table.look_up(keys)
         probabilities = kneser_ney.interpolate(probabilities, counts, context, discounts)
-        context = found[1:].take(positions - 1, axis=1)
+        context = [np.roll(column, 1) for column in sums]
 
     add_one = (word_counts + 1.0) / (model.train_tokens + model.vocabulary_size + 1)
     starts = starts_of(lengths)
@@ -211,7 +211,7 @@ def _score_block(model: LanguageModel, texts: pa.Array) -> pa.Array:
         "n_tokens": lengths,
         "n_known": np.add.reduceat(word_counts > 0, starts, dtype=np.int64),
         "base_score": np.add.reduceat(np.log10(add_one), starts),
-        "score": np.add.reduceat(np.log10(probabilities), starts),
+        "score": np.add.reduceat(np.log10(probabilities[positions]), starts),
     }
     return pa.record_batch(columns).to_struct_array()
 

@@ -7,6 +7,7 @@ from pyarrow import fs
 
 from quayside.llm import arrays, shared_files
 from quayside.llm.hash_arrays import HashArrays
+from quayside.llm.kneser_ney import Counts
 from quayside.llm.tasks import text_blocks
 
 
@@ -18,6 +19,24 @@ def test_packed_columns_come_back_unchanged(rows):
     assert [column.tolist() for column in unpacked] == [column.tolist() for column in columns]
 
 
+def test_words_get_equal_hashes_exactly_if_they_are_equal():
+    words = ["a" * size + last for size in range(40) for last in ("a", "A", "b", "\0", "é")]
+    texts = ["", " ", *words, "\t".join(words), " \n".join(words[::-1]) * 100, "", "end"]
+    hashes, lengths = arrays.word_hashes(pa.array(texts))
+    tokens = [[*text.encode().lower().split(), b""] for text in texts]
+    pairs = set(zip(sum(tokens, []), hashes.tolist(), strict=True))
+    assert lengths.tolist() == [*map(len, tokens)]
+    assert len(pairs) == len(dict(pairs)) == len(set(hashes.tolist()))
+
+
+def test_blocks_of_counts_add_up_even_if_words_differ_only_in_their_last_bits():
+    words = np.uint64(2**63) + np.uint64([3, 1, 2, 1, 0])
+    counts = Counts([words], [np.uint8([1, 200, 3, 100, 5])])
+    blocks = dict(counts.blocks(np.uint8([0, 0, 0, 1, 0])))
+    total = Counts.from_blocks(blocks.values(), order=1)
+    assert dict(zip(total.words[0] % 4, total.values[0])) == {0: 5, 1: 300, 2: 3, 3: 1}
+
+
 def test_blocks_hold_every_row_once_and_never_cut_a_text():
     texts = ["", "a" * 500, "bc", "", "d" * 30, "e" * 30, "f" * 30, "g"]
     batches = [pa.record_batch({"text": texts})]
@@ -55,6 +74,13 @@ def test_a_few_rare_counts_do_not_widen_all_the_others(tmp_path, different_rows)
     assert sum(file.stat().st_size for file in tmp_path.iterdir()) < 5.5 * len(keys)
 
 
+def test_rows_of_huge_counts_stay_apart(tmp_path):
+    keys, counts = np.uint64([1, 2, 3]) << np.uint64(60), np.uint64([[2**40, 2**41, 2**40]] * 3)
+    table = HashArrays(str(tmp_path / "table"), shards=1, width=3)
+    table.write(0, keys, counts)
+    assert table.look_up(keys).tolist() == counts.tolist()
+
+
 def test_a_lost_shard_is_an_error_rather_than_an_empty_one(tmp_path):
     with pytest.raises(FileNotFoundError):
         HashArrays(str(tmp_path / "table"), shards=1, width=1).look_up(np.uint64([7]))
