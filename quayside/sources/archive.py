@@ -3,19 +3,16 @@
 import uuid
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import schemas
 from quayside.operators.joins import join_summary
-from quayside.sources.csv_lines import stored_lines
-from quayside.sources.direct_feeds import FEEDS
+from quayside.sources.csv_lines import stored_lines, without_carriage_return
 from quayside.sources.tables import read_table
 from quayside.storage import files
 from quayside.storage.scratch import scratch_folder
 
-_LAYOUTS = {**{feed: schemas.DIRECT[table] for table, feed in FEEDS.items()}, **schemas.BRONZE}
-
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of a data folder."""
@@ -36,20 +33,17 @@ def restore_files(
 ) -> None:
     """Write the feeds' files to the new folder ``source_dir``, in the layout that the loads read.
 
-    Each file becomes a folder of parts, so that a huge one is written by many tasks. Every part
-    starts with a header that names the feed's columns.
+    Each file becomes a folder of parts of at most ``part_lines`` lines. Every task writes the lines
+    that it has read, so nothing is shuffled. Fields bind by position, and a part's header is blank.
     """
-    header_of = F.create_map(
-        *(F.lit(text) for feed in feeds for text in (feed, ",".join(_LAYOUTS[feed].names)))
-    )
-    folders = ["feed", "filename", "part"]
-    is_first = F.row_number().over(Window.partitionBy(*folders).orderBy("lineno")) == 1
+    # The line feed of each CRLF is written with the next line. That opens every part with an empty
+    # line, without any row having to know that it is the first.
+    line = F.concat_ws("", F.lit("\n"), without_carriage_return("rawline"))
     (
         _data_rows(archive, feeds)
-        .withColumn("part", F.floor(F.col("lineno") / part_lines))
-        .select(*folders, F.concat_ws("\n", F.when(is_first, header_of[F.col("feed")]), "rawline"))
-        .write.partitionBy(*folders)
-        .option("maxRecordsPerFile", 0)
+        .select("feed", "filename", line)
+        .write.partitionBy("feed", "filename")
+        .options(lineSep="\r", maxRecordsPerFile=part_lines)
         .text(source_dir)
     )
     for feed in feeds:

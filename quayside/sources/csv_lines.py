@@ -50,7 +50,8 @@ def _delivered_name(path: str) -> Column:
     return _percent_decoded(F.coalesce(_percent_decoded(folder), F.substring_index(path, "/", -1)))
 
 
-def _without_carriage_return(line: str) -> Column:
+def without_carriage_return(line: str) -> Column:
+    """The line as ``rawline``, less one carriage return at its end."""
     shortened = F.when(F.endswith(line, F.lit("\r")), F.left(line, F.length(line) - 1))
     return shortened.otherwise(F.col(line)).alias("rawline")
 
@@ -63,7 +64,7 @@ def _data_lines(text: DataFrame, starts_piece: Callable[[Column], Column]) -> Da
     path, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     is_header = starts_piece(F.xxhash64(path, offset)) & (offset == 0)
     marked = text.select(path.alias("path"), "value", is_header.alias("is_header"))
-    return marked.where("NOT is_header").select("path", _without_carriage_return("value"))
+    return marked.where("NOT is_header").select("path", without_carriage_return("value"))
 
 
 def _one_piece_per_partition(spark: SparkSession) -> SparkSession:
@@ -117,7 +118,7 @@ def stored_lines(rows: DataFrame) -> DataFrame:
     """The same as ``read_lines``, for data lines kept as rows of ``filename`` and ``rawline``."""
     return rows.select(
         F.replace(F.url_encode("filename"), F.lit("+"), F.lit("%20")).alias("path"),
-        _without_carriage_return("rawline"),
+        without_carriage_return("rawline"),
     )
 
 

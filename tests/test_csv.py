@@ -129,13 +129,26 @@ def test_a_large_archived_file_is_restored_in_parts(spark, tmp_path):
     name = "week 1+2: 50%/é.csv"
     lines = [(n, "suppliers", name, n, "" if n % 5 == 0 else f"line {n}") for n in range(1, 30)]
     source = tmp_path / "source"
-    archived = frame(spark, schemas.SOURCE_LINES, lines)
+    archived = frame(spark, schemas.SOURCE_LINES, lines).coalesce(1)
     archive.restore_files(archived, ["suppliers"], str(source), part_lines=10)
     assert len(list(source.rglob("*.txt"))) == 3
     restored = warehouse_feeds.parse_feed(spark, str(source), "suppliers")
     assert bag(restored, "filename", "rawline") == bag([(name, line[4]) for line in lines[1:]])
 
 
+@pytest.mark.parametrize("part_lines", [1, 100])
+def test_each_task_restores_its_own_lines_exactly(spark, tmp_path, part_lines):
+    # Made-up damaged lines, any of which may come first or last in a part.
+    texts = [None, "", "\r", "a\r", "a\r\r", "a\rb", "\ufeffa", " ", "\0"]
+    lines = [(n, "suppliers", "feed.csv", n, text) for n, text in enumerate(texts, start=2)]
+    archived = frame(spark, schemas.SOURCE_LINES, lines).repartition(3)
+    source = tmp_path / "source"
+    archive.restore_files(archived, ["suppliers"], str(source), part_lines)
+    assert len(list(source.rglob("*.txt"))) == max(3, len(texts) // part_lines)
+    restored = warehouse_feeds.parse_feed(spark, str(source), "suppliers")
+    assert bag(restored, "rawline") == bag([((text or "").removesuffix("\r"),) for text in texts])
+
+
 def test_reports_survive_an_export_unchanged(spark, tmp_path):
     texts = [None, "", " ", ' a, "b" ', "\\", 'end\\"', "#1", "é😀", "two\nlines", "cr\r\nlf", '""']
     moment = datetime(2024, 3, 10, 2, 30)
