@@ -36,11 +36,11 @@ def _block_slices(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
 
 
 def text_blocks(
-    batches: Iterator[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
+    batches: Iterator[pa.RecordBatch], block_bytes: int = BLOCK_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """The batches, cut between rows by the size of their non-null ``text`` column."""
+    """The batches, cut between rows by the size of a non-null text or binary column."""
     for batch in batches:
-        yield from (batch[rows] for rows in _block_slices(batch["text"], block_bytes))
+        yield from (batch[rows] for rows in _block_slices(batch[column], block_bytes))
 
 
 def map_batches(

@@ -13,13 +13,13 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm import feistel, shared_files
 from quayside.llm.arrays import ranges, run_starts, starts_of
 from quayside.llm.corpus import document_id, shuffle_partitions, whole_text
+from quayside.llm.id_codec import IdCodec, joined_ids
 from quayside.llm.tasks import map_batches, text_blocks
 from quayside.llm.token_ids import TOKEN_BLOCK_BYTES, encoder_for, tokenizer_file
 from quayside.operators.ordered import with_running_totals
@@ -88,7 +88,7 @@ def _binary_column(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
 
 
 def _store_ids(documents: DataFrame, tokenizer_path: str, end_id: int, folder: str) -> DataFrame:
-    """Store every document's ids, and list where they are and how many, without the ids."""
+    """Store every document's ids and their number, and tell the file and row that hold them."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, TOKEN_BLOCK_BYTES):
@@ -101,10 +101,10 @@ def _store_ids(documents: DataFrame, tokenizer_path: str, end_id: int, folder: s
     encoded = encoded.withColumn("checksum", F.xxhash64("ids"))
     encoded.write.options(**_STORED_IDS_OPTIONS).parquet(folder, mode="append")
     stored = documents.sparkSession.read.schema(encoded.schema).parquet(folder)
-    return stored.select("doc_id", "size", "checksum", "_metadata.file_name", "_metadata.row_index")
+    return stored.select("*", "_metadata.file_name", "_metadata.row_index")
 
 
-def _fragments(stored: DataFrame, folder: str, manifest: Manifest) -> DataFrame:
+def _fragments(stored: DataFrame, folder: str, manifest: Manifest, codec: IdCodec) -> DataFrame:
     """The part of each document that falls into each sequence, with that sequence's slot.
 
     The documents' places in the stream are sent to the stored files, not the other way round.
@@ -119,16 +119,13 @@ def _fragments(stored: DataFrame, folder: str, manifest: Manifest) -> DataFrame:
         offsets = np.maximum(begins[owners] - sequences * length, 0)
         sizes = np.minimum(ends[owners] - sequences * length, length) - offsets
         slots = feistel.permute(sequences, manifest.sequences, manifest.key)
-        ids = np.frombuffer(b"".join(documents["ids"].to_pylist()), manifest.id_type)
-        # The shuffle's own codec has no entropy coding, which is what shrinks token ids.
-        compress = zstandard.ZstdCompressor().compress
         columns = {
             "shard": (slots // manifest.sequences_per_shard).astype(np.int32),
             "slot": slots,
             "sequence_id": sequences,
             "offset": offsets,
             "doc_id": documents["doc_id"].take(owners),
-            "ids": [compress(part.tobytes()) for part in np.split(ids, starts_of(sizes)[1:])],
+            "ids": codec.compress(joined_ids(documents["ids"], np.dtype(manifest.id_type)), sizes),
         }
         return pa.record_batch(columns)
 
@@ -141,12 +138,14 @@ def _fragments(stored: DataFrame, folder: str, manifest: Manifest) -> DataFrame:
 
     partitions = shuffle_partitions(stored)
     order = ["doc_id", "checksum", "file_name", "row_index"]
-    placed = with_running_totals(stored, [], order, {"end": "size"}, slices=partitions)
+    placed = with_running_totals(stored.drop("ids"), [], order, {"end": "size"}, slices=partitions)
     by_file = placed.select("file_name", "row_index", "end").repartition(partitions, "file_name")
     return by_file.groupBy("file_name").applyInArrow(cut_file, _FRAGMENTS)
 
 
-def _write_shards(fragments: DataFrame, folder: str, manifest: Manifest) -> DataFrame:
+def _write_shards(
+    fragments: DataFrame, folder: str, manifest: Manifest, codec: IdCodec
+) -> DataFrame:
     """Write each shard as its rows of the index are computed. Any attempt writes the same bytes."""
 
     def write(rows: pa.Table) -> pa.Table:
@@ -157,7 +156,7 @@ def _write_shards(fragments: DataFrame, folder: str, manifest: Manifest) -> Data
         shape = len(firsts), manifest.sequence_length
         content, filled = np.full(shape, manifest.end_id, manifest.id_type), np.zeros(shape[0], int)
         for place, offset, fragment in zip(places, offsets, rows["ids"], strict=True):
-            ids = np.frombuffer(zstandard.decompress(fragment.as_py()), manifest.id_type)
+            ids = codec.restore(fragment.as_py())
             filled[place] = offset + len(ids)
             content[place, offset : filled[place]] = ids
         shared_files.publish(_shard_file(folder, shard), pa.py_buffer(content))
@@ -214,7 +213,8 @@ def write_training_order(
         sequence_length=sequence_length,
         sequences_per_shard=sequences_per_shard,
     )
-    index = _write_shards(_fragments(stored, ids_folder, manifest), folder, manifest)
+    codec = IdCodec.fit(stored, np.dtype(manifest.id_type))
+    index = _write_shards(_fragments(stored, ids_folder, manifest, codec), folder, manifest, codec)
     index.write.parquet(f"{folder}/index")
     shared_files.publish(f"{folder}/{_MANIFEST}", json.dumps(asdict(manifest), indent=2).encode())
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
