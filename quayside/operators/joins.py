@@ -19,6 +19,15 @@ def forget_partitioning(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.withColumns({key: F.greatest(key, key) for key in keys})
 
 
+def spread_evenly(rows: DataFrame, *keys: str) -> DataFrame:
+    """The same rows in tasks of bounded size, ahead of an aggregate by keys that seldom repeat.
+
+    Straight after a join, that aggregate would begin in the join's tasks and keep nearly every row
+    of a hot join key in the memory of one. A key that does repeat is still shared among tasks.
+    """
+    return forget_partitioning(rows.hint("rebalance", *keys), *keys)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows, among which one key may be very common, to an aggregate with one row per key.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside.functions.numbers import sum_if
 from quayside.functions.terms import delivery_delay
 from quayside.operators.frames import any_of, count_by
-from quayside.operators.joins import join_summary
+from quayside.operators.joins import join_summary, spread_evenly
 from quayside.sources.tables import Tables
 
 # All that the report reads of an order.
@@ -50,11 +50,18 @@ def line_counts(silver: Tables) -> DataFrame:
     described = ("productid", "supplierid", "productstatus", "stockhealth")
     products = count_by(silver.products, *described, name="copies")
     catalogue = join_summary(products, count_by(silver.suppliers, "supplierid"), "supplierid")
+    items = silver.order_items.dropna(subset="orderid")
+    # A hash join holds only its share of the catalogue; a sort would hold a best seller's lines.
+    lines = join_summary(items, catalogue.hint("shuffle_hash"), "productid").select(
+        "orderid",
+        "supplierid",
+        (F.col("copies") * F.col("row_count")).alias("copies"),
+        *(is_kind.alias(kind) for kind, is_kind in kinds.items()),
+    )
     return (
-        join_summary(silver.order_items.dropna(subset="orderid"), catalogue, "productid")
-        .withColumn("copies", F.col("copies") * F.col("row_count"))
+        spread_evenly(lines, "orderid", "supplierid")
         .groupBy("orderid", "supplierid")
-        .agg(*(sum_if(is_kind, "copies").alias(kind) for kind, is_kind in kinds.items()))
+        .agg(*(sum_if(F.col(kind), "copies").alias(kind) for kind in kinds))
     )
 
 
