@@ -19,13 +19,14 @@ def forget_partitioning(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.withColumns({key: F.greatest(key, key) for key in keys})
 
 
-def spread_evenly(rows: DataFrame, *keys: str) -> DataFrame:
-    """The same rows in tasks of bounded size, ahead of an aggregate by keys that seldom repeat.
+def spread_evenly(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """The rows dealt to so many tasks, ahead of an aggregate by keys that seldom repeat.
 
     Straight after a join, that aggregate would begin in the join's tasks and keep nearly every row
-    of a hot join key in the memory of one. A key that does repeat is still shared among tasks.
+    of a hot join key in the memory of one. A key that does repeat is still shared among tasks, by
+    the added column ``share``. Grouping by the keys and that column needs no further shuffle.
     """
-    return forget_partitioning(rows.hint("rebalance", *keys), *keys)
+    return rows.withColumn("share", F.spark_partition_id()).repartition(tasks, *keys, "share")
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:

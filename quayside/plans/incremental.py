@@ -86,7 +86,8 @@ class SupplierReport:
         if reflected == current:
             return
         if reflected is None:
-            self._lines.initialize(supplier_counts.line_counts(self._silver), self._orders.layout())
+            lines = supplier_counts.line_counts(self._silver)
+            self._lines.initialize(lines, self._orders.layout(), self._silver.order_items)
             after = self._orders.read(current)
             report, before = None, after.limit(0)
         else:

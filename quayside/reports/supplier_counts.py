@@ -11,6 +11,7 @@ from quayside.functions.numbers import sum_if
 from quayside.functions.terms import delivery_delay
 from quayside.operators.frames import any_of, count_by
 from quayside.operators.joins import join_summary, spread_evenly
+from quayside.operators.sizing import tasks_for
 from quayside.sources.tables import Tables
 
 # All that the report reads of an order.
@@ -58,10 +59,14 @@ def line_counts(silver: Tables) -> DataFrame:
         (F.col("copies") * F.col("row_count")).alias("copies"),
         *(is_kind.alias(kind) for kind, is_kind in kinds.items()),
     )
+    keys, tasks = ("orderid", "supplierid"), tasks_for(silver.order_items.count())
     return (
-        spread_evenly(lines, "orderid", "supplierid")
-        .groupBy("orderid", "supplierid")
+        spread_evenly(lines, tasks, *keys)
+        .groupBy(*keys, "share")
         .agg(*(sum_if(F.col(kind), "copies").alias(kind) for kind in kinds))
+        .repartition(tasks, *keys)
+        .groupBy(*keys)
+        .agg(*(F.sum(kind).alias(kind) for kind in kinds))
     )
 
 
@@ -87,7 +92,9 @@ def order_count_changes(before: DataFrame, after: DataFrame, city: str) -> DataF
 def advanced_report(report: DataFrame | None, lines: DataFrame, changes: DataFrame) -> DataFrame:
     """The report, or an empty one, after the ``order_count_changes``, given ``line_counts``."""
     figures = ((F.col(of) * F.col(times)).alias(name) for name, (of, times) in _FIGURES.items())
-    terms = lines.join(changes, "orderid").select("supplierid", *figures)
+    # Spark deals the lines to as many tasks as the changes, unless it can broadcast those.
+    dealt = changes.repartition(tasks_for(lines.count() + changes.count()), "orderid")
+    terms = lines.join(dealt, "orderid").select("supplierid", *figures)
     return (
         (terms if report is None else terms.unionByName(report))
         .groupBy("supplierid")

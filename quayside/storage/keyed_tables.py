@@ -2,16 +2,19 @@
 
 import json
 import math
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.operators.frames import literal_frame
+from quayside.operators.frames import count_by, literal_frame
 from quayside.operators.joins import with_keys_in, without_keys_in
 from quayside.operators.ranking import latest_per_key
+from quayside.operators.sizing import tasks_for
 from quayside.storage import files
 from quayside.storage.scratch import temporary_table
 from quayside.storage.snapshots import Versions
@@ -20,6 +23,7 @@ ROWS_PER_PARTITION = 5_000_000
 MIN_PARTITIONS = 16
 
 _PARTITION = "key_partition"
+_WRITER = "key_writer"
 _LISTING = "_partitions.json"
 
 
@@ -45,13 +49,26 @@ class KeyLayout:
         run = F.left(key, F.length(key) - self.ignored_characters)
         return F.pmod(F.xxhash64(run), F.lit(self.partitions)).cast("int")
 
-    def touched_by(self, rows: DataFrame, key: str) -> list[int]:
-        """The partitions that the rows fall into."""
-        return sorted(row[0] for row in rows.select(self.partition_of(key)).distinct().collect())
+    def touched_by(self, rows: DataFrame, key: str) -> Counter[int]:
+        """The partitions that the rows fall into, each with its number of them."""
+        return Counter(dict(sorted(count_by(rows, self.partition_of(key)).collect())))
 
-    def write(self, rows: DataFrame, key: str, folder: str) -> None:
-        """Write the rows to a new folder. A partition with a hot key is shared among tasks."""
-        placed = rows.withColumn(_PARTITION, self.partition_of(key)).hint("rebalance", _PARTITION)
+    def write(self, rows: DataFrame, key: str, folder: str, sizes: Counter[int]) -> None:
+        """Write the rows to a new folder, given roughly how many each partition has.
+
+        A task sorts all that it writes, so a large partition is shared among tasks. So is a hot
+        key, by the task that its rows come from. Wrong sizes only make the tasks uneven.
+        """
+        writers = [tasks_for(sizes[n]) if sizes[n] else 0 for n in range(self.partitions)]
+        first = F.lit([0, *accumulate(writers)])[F.col(_PARTITION)]
+        shares = F.greatest(F.lit(writers)[F.col(_PARTITION)], F.lit(1))
+        share = (F.pmod(F.xxhash64(key, _PARTITION), shares) + F.spark_partition_id()) % shares
+        placed = (
+            rows.withColumn(_PARTITION, self.partition_of(key))
+            .withColumn(_WRITER, first + share.cast("int"))
+            .repartitionById(max(sum(writers), 1), _WRITER)
+            .drop(_WRITER)
+        )
         placed.write.partitionBy(_PARTITION).parquet(folder)
 
 
@@ -108,29 +125,35 @@ class KeyedTable:
             return literal_frame(self.spark, [], listing.schema)
         return self.spark.read.schema(listing.schema).parquet(*paths)
 
-    def _commit(self, rows: DataFrame, kept: _Listing, version: int | None = None) -> None:
+    def _commit(
+        self, rows: DataFrame, sizes: Counter[int], kept: _Listing, version: int | None = None
+    ) -> None:
         _, folder = self._versions.new_folder(version)
-        kept.layout.write(rows.select(*kept.schema.names), self.keys[0], folder)
+        kept.layout.write(rows.select(*kept.schema.names), self.keys[0], folder, sizes)
         names = (name.partition("=") for name in files.list_names(self.spark, folder))
         written = {int(number): folder.rpartition("/")[2] for _, _, number in names if number}
         listing = _Listing(kept.layout, kept.schema, kept.written_in | written)
         files.write_text(self.spark, f"{folder}/{_LISTING}", listing.to_json())
 
-    def initialize(self, rows: DataFrame, layout: KeyLayout | None = None) -> None:
+    def initialize(
+        self, rows: DataFrame, layout: KeyLayout | None = None, sized_like: DataFrame | None = None
+    ) -> None:
         """Store the starting rows, unless the table exists already. Their number sets the layout.
 
         They may repeat keys. Those that are null in the ``newest_by`` columns lose to any upsert.
+        If they are costly to compute, ``sized_like`` gives similar keys to count for the write.
         """
         if self.version() is None:
             layout = layout or KeyLayout.for_rows(rows.count())
-            self._commit(rows, _Listing(layout, rows.schema, {}), version=0)
+            sizes = layout.touched_by(rows if sized_like is None else sized_like, self.keys[0])
+            self._commit(rows, sizes, _Listing(layout, rows.schema, {}), version=0)
 
     def upsert(self, rows: DataFrame, keep: Column | str = "true") -> None:
         """Apply a batch as a whole. A key whose winning row fails ``keep`` leaves the table."""
         with temporary_table(rows, "batch") as changes:
             self.initialize(changes.limit(0), KeyLayout())
             listing = self._listing()
-            if not (touched := set(listing.layout.touched_by(changes, self.keys[0]))):
+            if not (touched := listing.layout.touched_by(changes, self.keys[0])):
                 return
             present = self._scan(listing, touched)
             # This filter reaches the Parquet reader, which then skips the starting rows unread.
@@ -138,7 +161,8 @@ class KeyedTable:
             winners = latest_per_key(rivals.unionByName(changes), self.keys, self.newest_by)
             merged = without_keys_in(present, changes, self.keys).unionByName(winners.where(keep))
             others = {n: folder for n, folder in listing.written_in.items() if n not in touched}
-            self._commit(merged, _Listing(listing.layout, listing.schema, others))
+            sizes = touched + listing.layout.touched_by(present, self.keys[0])
+            self._commit(merged, sizes, _Listing(listing.layout, listing.schema, others))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table now, or as it was at an earlier version."""

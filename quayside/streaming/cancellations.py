@@ -90,7 +90,7 @@ class StockoutCancellations:
         lines = with_match(items.select("orderid", "productid").distinct(), stockouts, "productid")
         spark, layout = items.sparkSession, KeyLayout.for_rows(items.count())
         lookup = KeyedTable(spark, scratch_folder(spark, "stockout-lines"), lines.columns)
-        lookup.initialize(lines, layout)
+        lookup.initialize(lines, layout, sized_like=items)
         cancelled = normalize_order_status("orderstatus") == "CANCELLED"
         orders = (
             raw_updates.where(cancelled & (F.col("shippingcity") == self.city))
