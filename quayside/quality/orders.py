Filter orders before the shuffle in orders_with_invalid_lines

Symptom: orders_with_invalid_lines wrote and read 105 MB of shuffle for 47 MB of input.
Evidence: The orders scan wrote 104 MB of that, sending 704,514 whole rows into a semi-join that keeps 29,664.
Fix: Drop orders that cannot match with Spark's Bloom filter of the invalid lines' order ids, fixed at 2 MB, ahead of the same exact join. Both share one scan of the lines, and no table broadcast is added. Past a few million ids the filter saves less, but results stay exact.
Effect: at 1 GB of input CPU 236 -> 179 s, shuffle 1.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 582 -> 340 s, shuffle 6.39 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 219 -> 147 MB; with hot keys, at 1 GB of input CPU 199 -> 206 s, shuffle 1.07 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -10,6 +10,7 @@ from quayside.defaults import MARKET_CITY
 from quayside.functions.terms import is_cancelled, ships_to
 from quayside.operators.frames import count_by
 from quayside.operators.joins import join_summary, with_match
+from quayside.operators.prefilter import possible_matches
 from quayside.quality.lines import invalid_quantity_lines
 from quayside.storage.scratch import materialize
 
@@ -24,7 +25,9 @@ DATE_CONFLICTS = {
 
 def orders_with_invalid_lines(orders: DataFrame, raw_items: DataFrame) -> DataFrame:
     """The orders that have a raw line with a zero or negative quantity."""
-    return with_match(orders, invalid_quantity_lines(raw_items), "orderid")
+    invalid = invalid_quantity_lines(raw_items)
+    # Orders are wide and few have such a line, so the others are dropped before the shuffle.
+    return with_match(possible_matches(orders, invalid, "orderid"), invalid, "orderid")
 
 
 def lookup_rows(rows: DataFrame, key: str, values: Collection[str]) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from quayside.cleansing.silver import cleaned
 from quayside.quality import audit, duplicates, keys, orders, previews, products
 from quayside.storage.snapshots import Snapshots
-from tests.support import bag, bronze, direct, frame, rows
+from tests.support import bag, bronze, direct, frame, rows, settings
 
 
 @pytest.mark.parametrize(
@@ -27,6 +27,43 @@ def test_a_negative_price_shows_all_rows_of_its_product_once(spark):
     assert bag(found, "productid", "unitprice") == bag(prices[:3])
 
 
+@pytest.mark.parametrize(
+    "overrides",
+    [{}, {"spark.sql.optimizer.runtime.bloomFilter.maxNumBits": "64"}],
+    ids=["roomy filter", "overfull filter"],
+)
+def test_orders_match_their_invalid_lines_exactly(spark, overrides):
+    invalid = ["", "é", "O1", *(f"O{number}" for number in range(500))]
+    others = [None, " ", "o1", "O1 ", "valid", "unknown", "no lines"]
+    lines = [(order_id, 0) for order_id in invalid]
+    lines += [("O2", -1), ("O2", 3), (None, 0), ("valid", 1), ("unknown", None), ("no order", 0)]
+    raw = bronze(
+        spark,
+        orders=[{"orderid": order_id} for order_id in invalid + others],
+        order_items=[{"orderid": order_id, "quantity": units} for order_id, units in lines],
+    )
+    with settings(spark, overrides):
+        found = orders.orders_with_invalid_lines(raw.orders, raw.order_items)
+        assert bag(found, "orderid") == bag([(order_id,) for order_id in invalid])
+    assert found.schema == raw.orders.schema
+
+
+@pytest.mark.parametrize("lines", [[], [{"orderid": "O1", "quantity": 1}], [{"quantity": 0}]])
+def test_no_order_is_listed_unless_an_invalid_line_names_it(spark, lines):
+    raw = bronze(spark, orders=[{"orderid": "O1"}, {}], order_items=lines)
+    assert rows(orders.orders_with_invalid_lines(raw.orders, raw.order_items)) == []
+
+
+@pytest.mark.parametrize(
+    ("order_id", "named_as"),
+    [("7", "7L"), ("'07'", "7"), ("'a' COLLATE UTF8_LCASE", "'A' COLLATE UTF8_LCASE")],
+)
+def test_an_invalid_line_may_name_its_order_by_any_equal_value(spark, order_id, named_as):
+    order = spark.sql(f"SELECT {order_id} AS orderid")
+    line = spark.sql(f"SELECT {named_as} AS orderid, 0 AS quantity")
+    assert rows(orders.orders_with_invalid_lines(order, line)) == rows(order)
+
+
 def test_order_totals_are_reconciled_exactly(spark):
     amounts = {"shippingcost_ngn": 5, "discountamount_ngn": 1, "totalamount_ngn": 30}
     raw = bronze(

@@ -73,6 +73,22 @@ def test_the_audit_flags_a_table_in_one_scan_and_tests_each_date_once(spark, sho
     assert (plan.count("FileScan"), plan.count("RLIKE")) == (4, 5)
 
 
+def test_orders_without_invalid_lines_are_not_shuffled(spark, shop_dir):
+    with settings(spark, NO_BROADCASTS):
+        found = JOBS["orders_with_invalid_lines"](spark, shop_dir)
+        assert "Broadcast" not in final_plan(found)
+    join = found._jdf.queryExecution().executedPlan().executedPlan().plan()
+    shuffled_orders = join.collectLeaves().head()
+    assert "shippingaddress" in shuffled_orders.schema().fieldNames()
+    assert shuffled_orders.getRuntimeStatistics().rowCount().get() < 1.1 * found.count()
+
+
+def test_one_scan_of_the_invalid_lines_serves_the_filter_and_the_join(spark, shop_dir):
+    with settings(spark, NO_BROADCASTS):
+        plan = final_plan(JOBS["orders_with_invalid_lines"](spark, shop_dir))
+    assert (plan.count("might_contain"), plan.count("ReusedExchange")) == (1, 1)
+
+
 def with_hot_key(tables, table, key, value):
     """The tables, with many more rows in one of them that all hold the same key."""
     copies = tables[table].repartition(8).withColumn("copy", F.explode(F.lit(list(range(20)))))
@@ -115,6 +131,12 @@ SKEWED_JOBS = {
         lambda *source: with_hot_key(silver_tables(*source), "orders", "orderid", None),
         lambda t: orders.reconcile_order_totals(t.orders, t.order_items),
     ),
+    "orders with invalid lines": (
+        lambda *source: with_hot_key(
+            lines_of_one_order(bronze_tables)(*source), "orders", "orderid", "ORD00001"
+        ),
+        lambda t: orders.orders_with_invalid_lines(t.orders, t.order_items),
+    ),
     "stockouts": (
         lines_of_one_order(direct_tables),
         lambda t: stockouts.stockout_cancellations(t.orders, t.order_items, t.products),
